@@ -1,0 +1,111 @@
+"""Paths on any file system that the Spark session can reach. Only metadata passes through here."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, resolved with the session's Hadoop configuration and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        unqualified = self._hadoop_path(path)
+        self._fs = unqualified.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._path = self._fs.makeQualified(unqualified)
+        self.uri: str = self._path.toString()
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Location({self.uri!r})"
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this one."""
+        return Location(self.spark, self.uri.rpartition("/")[0] + "/")
+
+    @property
+    def pattern(self) -> str:
+        """The path for Spark's readers, which take brackets and stars in a name as wildcards."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+
+    def exists(self) -> bool:
+        """True if a file or folder is here."""
+        return self._fs.exists(self._path)
+
+    def is_folder(self) -> bool:
+        """True if a folder is here."""
+        return self._fs.isDirectory(self._path)
+
+    def contains(self, other: Location) -> bool:
+        """True if ``other`` is this path or lies beneath it."""
+        return f"{other.uri}/".startswith(f"{self.uri.rstrip('/')}/")
+
+    def size_bytes(self) -> int:
+        """The logical size of everything beneath, replicas not counted; 0 if nothing is here."""
+        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+
+    def has(self, pattern: str) -> bool:
+        """True if anything in this folder matches the glob pattern."""
+        return len(self._matches(pattern)) > 0
+
+    def glob(self, pattern: str) -> Iterator[Location]:
+        """What matches the glob pattern in this folder, in name order."""
+        return (Location(self.spark, status.getPath().toString()) for status in self._matches(pattern))
+
+    def make_folder(self) -> None:
+        """Create the folder and any missing parents."""
+        if not self._fs.mkdirs(self._path):
+            raise OSError(f"could not create {self.uri}")
+
+    def move_to(self, target: Location) -> None:
+        """Rename, merging into a folder that is already there, so a broken-off move can be repeated."""
+        if target.is_folder():
+            for child in self.glob("*"):
+                if child.name != "_SUCCESS":
+                    child.move_to(target / child.name)
+            return
+        self._fs.mkdirs(target._path.getParent())
+        if not self._fs.rename(self._path, target._path):
+            raise OSError(f"could not move {self.uri} to {target.uri}")
+
+    def _hadoop_path(self, path: str):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+    def _matches(self, pattern: str):
+        return self._fs.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or []
+
+
+class OwnFolder(Location):
+    """A folder that this process creates. It is the only kind of path the library can remove."""
+
+    def __init__(self, parent: Location, name: str) -> None:
+        super().__init__(parent.spark, f"{parent.uri.rstrip('/')}/{name}")
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self.make_folder()
+
+    def remove(self) -> None:
+        """Remove the folder and its contents."""
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the Spark application's JVM ends."""
+        self._fs.deleteOnExit(self._path)
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Refuse a target that is the source, holds it or lies inside it."""
+    first, second = Location(spark, source), Location(spark, target)
+    if first.contains(second) or second.contains(first):
+        raise ValueError(f"the target {target} must be separate from the source {source}")

@@ -1,0 +1,51 @@
+"""Working space on the cluster's shared storage, under ``spark.checkpoint.dir``.
+
+Intermediate results are written there as tables, so they survive the loss of any executor. Each
+application gets one folder, which is removed when the application ends.
+"""
+
+import tempfile
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from farelake.errors import FarelakeError
+from farelake.sources.filesystem import Location, OwnFolder
+
+_application_folders: dict[str, str] = {}
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new path in the application's working space. Nothing is there yet."""
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = OwnFolder(Location(spark, _shared_folder(spark)), f"farelake-{uuid4().hex}")
+        folder.remove_at_exit()
+        _application_folders[application] = folder.uri
+    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and read them back: the lineage is cut and Spark learns their true size."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, together with aggregates that are taken during the write at no extra cost."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.partition("[")[0] != "local":
+        raise FarelakeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    return tempfile.gettempdir()
