@@ -30,6 +30,8 @@ from farelake.sources.store import TripStore
 # beyond this size is written in pieces: part_0007.parquet, part_0007-1.parquet and so on.
 MAX_BYTES_PER_TASK = 2 * GIB
 
+_HAS_GAPS = "last_position - (rows - 1) != first_position"
+
 
 def compact_folder(spark: SparkSession, source: str, target: str, band: SizeBand = DEFAULT_BAND) -> DataFrame:
     """Compact any folder of Parquet files that share a schema; differing schemas are refused."""
@@ -57,16 +59,15 @@ def compact(
     Returns one row per output with its sources and, as read back, ``row_count`` and ``tip_sum`` (0 for
     data without tips). An output without rows is reported but leaves no file.
     """
-    plan = materialize(plan_pass(files.withColumn("folder", F.lit("")), band))
-    sources, read = materialize_with(
-        plan.selectExpr("explode(array(first_source, second_source)) AS file_path", "*")
-        .withColumn("pieces", F.expr(f"planned_bytes div {max_bytes_per_task} + 1"))
-        .join(file_census(placed_rows), "file_path")
-        .withColumn("has_gaps", F.expr("action = 'split' AND last_position - (rows - 1) != first_position")),
+    pieces = F.expr(f"planned_bytes div {max_bytes_per_task} + 1")
+    plan = materialize(plan_pass(files.withColumn("folder", F.lit("")), band).withColumn("pieces", pieces))
+    # What has to come out is counted without the plan, so a fault in the plan cannot verify itself.
+    census, read = materialize_with(
+        file_census(placed_rows).join(files, "file_path", "semi"),
         **census_totals(),
-        with_gaps=F.count_if("has_gaps"),
+        with_gaps=F.count_if(F.expr(_HAS_GAPS)),
     )
-    routes = _routes(sources, placed_rows, any_gaps=bool(read["with_gaps"]))
+    routes = _routes(plan, census, placed_rows, any_gaps=bool(read["with_gaps"]))
 
     with publishing(files.sparkSession, target, Replaces.EVERYTHING) as staged:
         written_rows = write_named_files(_with_out_names(placed_rows, routes), staged)
@@ -86,19 +87,25 @@ def compact(
     )
 
 
-def _routes(sources: DataFrame, placed_rows: DataFrame, any_gaps: bool) -> DataFrame:
-    """Per source file, its output, and for a split file the position at which the second half begins.
+def _routes(plan: DataFrame, census: DataFrame, placed_rows: DataFrame, any_gaps: bool) -> DataFrame:
+    """Per source file, its first output, and for a split file the position at which the second begins.
 
     Where positions run without gaps that is simple arithmetic; only other files have their rows ranked.
     """
-    second_half = F.expr("if(action = 'split', first_position + rows div 2, NULL)")
+    sources = (
+        plan.withColumn("file_path", F.explode(F.array("first_source", "second_source")))
+        .groupBy("file_path", "action")
+        .agg(F.min("out_no").alias("out_no"), F.max("pieces").alias("pieces"))
+        .join(census, "file_path")
+    )
+    middle = F.expr("if(action = 'split', first_position + rows div 2, NULL)")
     if any_gaps:
-        gapped = sources.where("has_gaps").select(F.col("file_path").alias(FILE))
+        gapped = sources.where(f"action = 'split' AND {_HAS_GAPS}").select(F.col("file_path").alias(FILE))
         positions = join_lookup(placed_rows.select(FILE, POSITION), gapped, [FILE], "semi")
         middles = rank_within(positions, [FILE], [POSITION], "place").where("place = group_size div 2")
-        sources = materialize(sources.join(middles.select(FILE, POSITION).toDF("file_path", "middle"), "file_path", "left"))
-        second_half = F.coalesce("middle", second_half)
-    return sources.select("file_path", "out_no", "pieces", second_half).toDF(FILE, "_out_no", "_pieces", "_second_half")
+        sources = materialize(sources.join(middles, F.col("file_path") == F.col(FILE), "left"))
+        middle = F.coalesce(POSITION, middle)
+    return sources.select("file_path", "out_no", "pieces", middle).toDF(FILE, "_out_no", "_pieces", "_middle")
 
 
 def _with_out_names(placed_rows: DataFrame, routes: DataFrame) -> DataFrame:
@@ -106,7 +113,7 @@ def _with_out_names(placed_rows: DataFrame, routes: DataFrame) -> DataFrame:
     name = f"""format_string('part_%04d%s{PARQUET_SUFFIX}',
                              _out_no + slot div _pieces, if(slot % _pieces = 0, '', '-' || slot % _pieces))"""
     named = routes.withColumn("_names", F.expr(f"transform(sequence(0, 2 * _pieces - 1), slot -> {name})"))
-    slot = f"if({POSITION} >= _second_half, _pieces, 0) + pmod(hash({POSITION}), _pieces)"
+    slot = f"if({POSITION} >= _middle, _pieces, 0) + pmod(hash({POSITION}), _pieces)"
     return join_lookup(placed_rows, named, [FILE], "inner").select(
         *placed_rows.columns, F.expr(f"_names[{slot}]").alias(OUT_NAME)
     )

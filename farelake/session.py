@@ -1,0 +1,41 @@
+"""The Spark session for command line runs, and settings that hold for a single job."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark import SparkConf, SparkContext
+from pyspark.sql import SparkSession
+
+# Applied only where spark-submit and spark-defaults.conf say nothing.
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
+
+def build_session(name: str) -> SparkSession:
+    """The running session, or a new one. The master and the executors' sizes are left to spark-submit."""
+    if running := SparkSession.getActiveSession():
+        return running
+    SparkContext._ensure_initialized()
+    conf = SparkConf().setIfMissing("spark.app.name", name)
+    for setting, value in _DEFAULTS.items():
+        conf.setIfMissing(setting, value)
+    return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change SQL settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -100,14 +100,18 @@ def code_table(document: DataFrame) -> DataFrame:
 
 
 def write_zone_document(entries: DataFrame, path: str) -> None:
-    """Publish zone entries as one JSON file. Keys stay text, and the last entry for a key wins."""
-    record = F.struct("borough", F.col("zone_name").alias("zone"))
-    members = _last_per_key(entries).select(F.struct("key", record.alias("record")).alias("member"))
+    """Publish zone entries as one JSON file. Keys stay text, and the last entry for a key wins.
+
+    Entries keep their order, which later decides between keys of one value such as ``9`` and ``009``.
+    """
+    members = _last_per_key(entries).selectExpr(
+        "struct(position, struct(key, struct(borough, zone_name AS zone) AS labels) AS entry) AS member"
+    )
     size = members.agg(F.sum(F.octet_length(_to_json(F.col("member"))))).first()[0] or 0
     if size > MAX_DOCUMENT_BYTES:
         raise FarelakeError(f"{size} bytes of zones are too many for one JSON object; keep a zone table")
 
-    document = members.agg(_to_json(F.map_from_entries(F.sort_array(F.collect_list("member")))))
+    document = members.agg(_to_json(F.map_from_entries(F.sort_array(F.collect_list("member"))["entry"])))
     with publishing(entries.sparkSession, path, Replaces.EVERYTHING) as staged:
         parts = staged.parent / "parts"
         document.write.text(parts.uri)
@@ -125,9 +129,10 @@ def _json_entries(document: DataFrame, value_type: str) -> DataFrame:
 
 
 def _by_integer_key(entries: DataFrame) -> DataFrame:
-    return _last_per_key(entries.withColumn("key", digits_as_integer(F.col("key"))).where("key IS NOT NULL"))
+    numbered = entries.withColumn("key", digits_as_integer(F.col("key"))).where("key IS NOT NULL")
+    return _last_per_key(numbered).drop("position")
 
 
 def _last_per_key(entries: DataFrame) -> DataFrame:
-    labels = [name for name in entries.columns if name not in ("position", "key")]
-    return entries.groupBy("key").agg(F.max_by(F.struct(*labels), "position").alias("last")).select("key", "last.*")
+    entry = F.struct(*[name for name in entries.columns if name != "key"])
+    return entries.groupBy("key").agg(F.max_by(entry, "position").alias("last")).select("key", "last.*")

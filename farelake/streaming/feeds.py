@@ -1,7 +1,6 @@
 """Read arriving files as a stream, and run streaming jobs."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -9,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from farelake.functions.sizes import MIB
 from farelake.operators.months import month_batches
+from farelake.session import session_settings
 from farelake.sources.filesystem import Location
 from farelake.sources.publishing import write_parquet
 from farelake.sources.scratch import scratch_path
@@ -55,19 +55,7 @@ def replay(history: DataFrame, month: Column, job: Job, batches: int = 3) -> Non
         "spark.sql.shuffle.partitions": min(partitions, waiting.size_bytes() // _FEED_BYTES_PER_STATE_PARTITION + 2),
         "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-    with _session_settings(spark, settings):
+    with session_settings(spark, settings):
         for number in range(1, len(first_months) + 1):
             (waiting / f"batch_no={number}").move_to(inbox / f"batch-{number}")
             catch_up(job(read_feed(spark, inbox.uri, history.schema)), (work / "checkpoint").uri)
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
