@@ -11,6 +11,8 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DoubleType,
+    FloatType,
     IntegralType,
     NumericType,
     StringType,
@@ -41,6 +43,9 @@ def lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
             return from_instant(value)
         if isinstance(source, DateType):
             return value.cast(target)
+    elif isinstance(source, (DoubleType, FloatType)) and isinstance(target, IntegralType):
+        # Spark would turn 2^63 into the greatest bigint. NaN fails the same test.
+        return F.when(value < 2.0**63, value.try_cast(target))
     elif isinstance(source, (NumericType, BooleanType)):
         return nan_as_null(value, source).try_cast(target)
     return F.lit(None).cast(target)

@@ -6,8 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from farelake.functions.numbers import nan_as_null
-
 
 def per_column(
     rows: DataFrame,
@@ -26,12 +24,6 @@ def per_column(
     return rows.groupBy(*keys).agg(F.array(*entries).alias("_entries")).select(*keys, F.inline("_entries"))
 
 
-def present_value(field: StructField) -> Column:
-    """The column's value, or null where it is null or NaN. Empty text and infinities are values."""
-    quoted = "`" + field.name.replace("`", "``") + "`"
-    return nan_as_null(F.col(quoted), field.dataType)
-
-
 def first_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, number_as: str
 ) -> DataFrame:

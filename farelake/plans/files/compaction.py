@@ -16,12 +16,13 @@ from farelake.plans.files.rewriting import (
     OUT_NAME,
     census_totals,
     file_census,
+    read_placed,
     read_uniform_folder,
     verify_same_rows,
     write_named_files,
 )
 from farelake.sources.filesystem import Location, require_apart
-from farelake.sources.parquet_folder import FILE, POSITION, data_files
+from farelake.sources.parquet_folder import FILE, POSITION, data_files, data_schema
 from farelake.sources.publishing import Replaces, publishing
 from farelake.sources.scratch import materialize, materialize_with
 from farelake.sources.store import TripStore
@@ -70,7 +71,10 @@ def compact(
     routes = _routes(plan, census, placed_rows, any_gaps=bool(read["with_gaps"]))
 
     with publishing(files.sparkSession, target, Replaces.EVERYTHING) as staged:
-        written_rows = write_named_files(_with_out_names(placed_rows, routes), staged)
+        staged.make_folder()
+        if read["rows"]:
+            write_named_files(_with_out_names(placed_rows, routes), staged)
+        written_rows = read_placed(staged, data_schema(placed_rows))
         tips = F.col("tip_amount") if "tip_amount" in written_rows.columns else F.lit(0.0)
         outputs, written = materialize_with(file_census(written_rows, tip_sum=F.sum(tips)), **census_totals())
         verify_same_rows(read, written)

@@ -18,12 +18,13 @@ from farelake.plans.files.rewriting import (
     OUT_NAME,
     census_totals,
     file_census,
+    read_placed,
     read_uniform_folder,
     verify_same_rows,
     write_named_files,
 )
 from farelake.sources.filesystem import Location, require_apart
-from farelake.sources.parquet_folder import FILE, POSITION
+from farelake.sources.parquet_folder import FILE, POSITION, data_schema
 from farelake.sources.publishing import Replaces, publishing
 from farelake.sources.scratch import materialize, materialize_with
 
@@ -50,9 +51,9 @@ def resize_folder(spark: SparkSession, source: str, target: str, band: SizeBand
             if pass_no > _MAX_PASSES:
                 raise NotConvergedError(f"files are still outside {band} after {_MAX_PASSES} passes")
             folder = staged.parent / f"pass-{pass_no}"
-            rows = write_named_files(_recut(rows, misfits, state["misfit_bytes"], band, pass_no), folder)
+            write_named_files(_recut(rows, misfits, state["misfit_bytes"], band, pass_no), folder)
             files, state = materialize_with(
-                file_census(rows),
+                file_census(read_placed(folder, data_schema(rows))),
                 misfit_bytes=F.when(
                     (F.count_if(band.is_large(size)) > 0) | (F.count_if(band.is_small(size)) > 1),
                     F.sum(F.when(out_of_band, size)),
@@ -63,6 +64,7 @@ def resize_folder(spark: SparkSession, source: str, target: str, band: SizeBand
             for (name,) in accepted.select(file_name(F.col("file_path"))).toLocalIterator():
                 (folder / name).move_to(staged / name)
             finished.append(accepted.withColumn("pass_no", F.lit(pass_no)))
+            rows = read_placed(folder, data_schema(rows))
         report, written = materialize_with(union_all(finished), **census_totals())
         verify_same_rows(read, written)
 

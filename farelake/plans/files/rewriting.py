@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.errors import SchemaMismatchError, VerificationError
+from farelake.functions.columns import hashable, named
 from farelake.sources.filesystem import Location
 from farelake.sources.landing import READ_ERRORS, error_summary
 from farelake.sources.parquet_folder import (
@@ -14,7 +15,7 @@ from farelake.sources.parquet_folder import (
     FILE_BYTES,
     PLACE_COLUMNS,
     POSITION,
-    data_columns,
+    data_schema,
     no_placed_rows,
     place_columns,
     scan_own_files,
@@ -52,7 +53,7 @@ def file_census(placed_rows: DataFrame, **aggregates: Column) -> DataFrame:
     return placed_rows.groupBy(F.col(FILE).alias("file_path")).agg(
         F.max(FILE_BYTES).alias("size_bytes"),
         F.count("*").alias("rows"),
-        F.sum(F.hash(F.lit(0), *data_columns(placed_rows))).alias("checksum"),
+        F.sum(F.hash(F.lit(0), *map(hashable, data_schema(placed_rows)))).alias("checksum"),
         F.min(POSITION).alias("first_position"),
         F.max(POSITION).alias("last_position"),
         *[aggregate.alias(name) for name, aggregate in aggregates.items()],
@@ -70,24 +71,26 @@ def verify_same_rows(read: dict, written: dict) -> None:
         raise VerificationError(f"read {read} but wrote {written}")
 
 
-def write_named_files(placed_rows: DataFrame, folder: Location) -> DataFrame:
-    """Write one Snappy Parquet file per value of :data:`OUT_NAME`, and read the rows back with places.
+def write_named_files(placed_rows: DataFrame, folder: Location) -> None:
+    """Write one Snappy Parquet file per value of :data:`OUT_NAME`.
 
     Rows stay in the order they had, which keeps compression and column statistics as good as they were.
     """
     ordered = placed_rows.repartition(OUT_NAME).sortWithinPartitions(OUT_NAME, FILE, POSITION).drop(*PLACE_COLUMNS)
     by_name = folder.parent / f"{folder.name}-by-name"
     ordered.write.partitionBy(OUT_NAME).option("maxRecordsPerFile", 0).parquet(by_name.uri, compression="snappy")
-    folder.make_folder()
     for part in by_name.glob(f"{OUT_NAME}=*/part-*"):
         part.move_to(folder / part.uri.split("/")[-2].removeprefix(f"{OUT_NAME}="))
-    written = folder.spark.read.schema(ordered.drop(OUT_NAME).schema).parquet(folder.pattern)
-    return written.select("*", *place_columns())
+
+
+def read_placed(folder: Location, schema: StructType) -> DataFrame:
+    """The rows now in a folder of written files, with their places."""
+    return folder.spark.read.schema(schema).parquet(folder.pattern).select("*", *place_columns())
 
 
 def _refuse_missing_columns(scan: DataFrame) -> None:
     """A merged schema hides a missing column behind nulls, so files with an all-null column are opened."""
-    has_empty_column = F.least(F.lit(1), *[F.count(name) for name in scan.columns]) == 0
+    has_empty_column = F.least(F.lit(1), *[F.count(named(name)) for name in scan.columns]) == 0
     per_file = scan.groupBy(F.col("_metadata.file_path").alias("uri")).agg(has_empty_column.alias("suspect"))
     for suspect in per_file.where("suspect").toLocalIterator():
         path = unquote(suspect.uri)

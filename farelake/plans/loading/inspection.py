@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
+from farelake.functions.columns import present_value
 from farelake.functions.sketches import distinct_sketch
 from farelake.operators.cleaning import keep_trip_columns
-from farelake.operators.profiling import first_rows, per_column, present_value
+from farelake.operators.profiling import first_rows, per_column
 from farelake.schemas import TRIP_COLUMNS
 from farelake.sources.filesystem import Location
+from farelake.sources.landing import landed_schema, read_landed
 
 _BOOKKEEPING = ("row_id", "source_month")
 
@@ -46,9 +48,9 @@ def inspect(raw: DataFrame, keys: Sequence[str] = ("source_month",), rows: int =
 
 def inspect_files(spark: SparkSession, path: str, rows: int = 5) -> Inspection:
     """:func:`inspect` for a Parquet file, read with its own schema and its column names in lower case."""
-    scan = spark.read.parquet(Location(spark, path).pattern)
-    raw = scan.withColumns({"file_name": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")})
-    return inspect(raw.toDF(*[name.lower() for name in raw.columns]), ["file_name"], rows)
+    file = Location(spark, path)
+    place = {"file_name": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")}
+    return inspect(read_landed([file], landed_schema(file), place), ["file_name"], rows)
 
 
 def estimate_distinct_values(raw: DataFrame) -> DataFrame:

@@ -3,23 +3,28 @@
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+from farelake.functions.clock import from_micros
+from farelake.functions.numbers import floor_div
+from farelake.schemas import DROPOFF, PICKUP
+from farelake.session import session_settings
 from farelake.sources.filesystem import Location
 
 # What Spark raises when a file cannot be read.
 READ_ERRORS = (PySparkException, Py4JJavaError)
 
 _MONTH_IN_NAME = r"([0-9]{4})[-_](0[1-9]|1[0-2])\.parquet$"
+_NANOSECONDS = "nanoseconds"
 
 
 @dataclass(frozen=True)
@@ -51,7 +56,6 @@ class FolderLanding(Landing):
     """Files whose names end in ``YYYY-MM.parquet``. Column names are read in lower case."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
         self._files: dict[date, list[Location]] = defaultdict(list)
         self._schemas: dict[date, StructType] = {}
         location = Location(spark, folder)
@@ -83,17 +87,15 @@ class FolderLanding(Landing):
 
     def _schema(self, month: date) -> StructType:
         if month not in self._schemas:
-            self._schemas[month] = self._spark.read.parquet(self._files[month][0].pattern).schema
+            self._schemas[month] = landed_schema(self._files[month][0])
         return self._schemas[month]
 
     def _read_alike(self, months: list[date]) -> DataFrame:
-        schema = self._schema(months[0])
-        rows = self._spark.read.schema(schema).parquet(*[self._files[month][0].pattern for month in months])
         # A month may also be a folder of part files, so its name is not always the last part of the path.
         in_path = _MONTH_IN_NAME.replace("$", "(?:/[^/]*)?$")
         month = F.regexp_replace("_metadata.file_path", f"^.*{in_path}", "$1-$2").cast("date")
-        rows = rows.withColumn("source_month", month)
-        return rows.toDF(*[name.lower() for name in rows.columns])
+        files = [self._files[each][0] for each in months]
+        return read_landed(files, self._schema(months[0]), {"source_month": month})
 
 
 class TableLanding(Landing):
@@ -118,6 +120,29 @@ class TableLanding(Landing):
         return {month: LandedMonth(size, columns) for month, size, columns in files.collect()}
 
 
+def landed_schema(file: Location) -> StructType:
+    """A file's own schema. Spark has no nanosecond times, so those appear as specially marked integers."""
+    try:
+        return file.spark.read.parquet(file.pattern).schema
+    except READ_ERRORS as error:
+        if "TIMESTAMP(NANOS" not in str(error):
+            raise
+    with session_settings(file.spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
+        schema = file.spark.read.parquet(file.pattern).schema
+    for field in schema:
+        if field.name.lower() in (PICKUP, DROPOFF) and isinstance(field.dataType, LongType):
+            field.metadata = {_NANOSECONDS: True}
+    return schema
+
+
+def read_landed(files: Sequence[Location], schema: StructType, extra: Mapping[str, Column]) -> DataFrame:
+    """Files of one :func:`landed_schema`, with the extra columns and all names in lower case."""
+    rows = files[0].spark.read.schema(schema).parquet(*[file.pattern for file in files])
+    in_nanoseconds = [field.name for field in schema if field.metadata.get(_NANOSECONDS)]
+    rows = rows.withColumns({**extra, **{name: from_micros(floor_div(F.col(name), 1000)) for name in in_nanoseconds}})
+    return rows.toDF(*[name.lower() for name in rows.columns])
+
+
 def error_summary(error: Exception) -> str:
     """One line that says what went wrong, without the Java stack."""
     message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)

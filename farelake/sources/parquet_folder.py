@@ -69,9 +69,9 @@ def no_placed_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return local_table(spark, [], placed)
 
 
-def data_columns(placed_rows: DataFrame) -> list[str]:
+def data_schema(placed_rows: DataFrame) -> StructType:
     """The columns that belong to the data itself."""
-    return [name for name in placed_rows.columns if name not in PLACE_COLUMNS]
+    return placed_rows.drop(*PLACE_COLUMNS).schema
 
 
 def literal_path(uri: Column) -> Column:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from farelake.session import session_settings
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,6 +38,26 @@ def sample_dir(data_root: str) -> str:
     return f"{data_root}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Run a test on the sample tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=["small", "large"])
+def at_any_size(request: pytest.FixtureRequest) -> None:
+    """Run a test as it is and once more :func:`as_if_large`."""
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: no lookup fits a broadcast and groups span tasks."""

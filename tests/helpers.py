@@ -1,10 +1,13 @@
 """Small inputs and comparisons for the tests."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake import plain_sql, schemas
+from farelake.sources.filesystem import Location
 from farelake.sources.tables import local_table
 
 NOON = datetime(2024, 3, 5, 12)
@@ -70,6 +74,31 @@ def write_file(path: Path, rows: Iterable[Mapping[str, Any]], schema: StructType
     pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), path)
 
 
+def land(folder: Path, month: date, trips: Iterable[Mapping[str, Any]]) -> Path:
+    """Write a month's file as a meter supplier would."""
+    path = folder / f"trips_{month:%Y-%m}.parquet"
+    write_file(path, trips, schemas.RAW_TRIPS[2:])
+    return path
+
+
+class Stopped(BaseException):
+    """Stands for the process being killed: the library gets no chance to tidy up."""
+
+
+@contextmanager
+def stopped_after_moves(moves: int) -> Iterator[None]:
+    """Stop the block just before it would move a file or folder for the ``moves + 1``-th time."""
+    move, calls = Location.move_to, count()
+
+    def move_or_stop(source: Location, target: Location) -> None:
+        if next(calls) >= moves:
+            raise Stopped
+        move(source, target)
+
+    with patch.object(Location, "move_to", move_or_stop), suppress(Stopped):
+        yield
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, in the order delivered."""
     return _tuples((frame.select(*columns) if columns else frame).toArrow())

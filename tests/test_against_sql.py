@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as that SQL on the sample tables."""
+"""Every query that SQL can state gives the same columns, types and rows as that SQL."""
 
 import pytest
 
@@ -12,3 +12,9 @@ STATED_IN_SQL = [name for name in QUERIES if plain_sql.has_statement(name)]
 @pytest.mark.parametrize("name", STATED_IN_SQL)
 def test_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), name, sample_dir)
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", STATED_IN_SQL)
+def test_awkward_tables(spark, awkward_dir, name):
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
