@@ -26,7 +26,6 @@ from farelake.functions.numbers import nan_as_null
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INFINITY = r"[+-]?(?i:inf|infinity)"
 _ISO_CLOCK = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?)?"
-_PADDING = r"\p{IsWhite_Space}*+"
 
 
 def lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
@@ -58,24 +57,30 @@ def digits_as_integer(text: Column) -> Column:
 
 def _parse(text: Column, target: DataType) -> Column:
     if isinstance(target, TimestampNTZType):
-        return _unpadded(text, _ISO_CLOCK).try_cast(target)
+        return _matching(text, _ISO_CLOCK).try_cast(target)
     if isinstance(target, IntegralType):
         return _whole_part(text).try_cast(target)
-    return _unpadded(text, f"{_DECIMAL}|{_INFINITY}").try_cast(target)
+    return _matching(text, f"{_DECIMAL}|{_INFINITY}").try_cast(target)
 
 
-def _unpadded(text: Column, pattern: str) -> Column:
-    """The text without surrounding white space if it matches, else empty text, which casts to null."""
-    return F.regexp_extract(text, rf"\A{_PADDING}({pattern}){_PADDING}\z", 1)
+def _matching(text: Column, pattern: str) -> Column:
+    """The text without surrounding white space if it matches, else null.
+
+    Nearly all values take the first branch. Junk must not reach the cast, where it costs an exception.
+    """
+    padded = rf"(?U)\A\s*+({pattern})\s*+\z"
+    bare = text.rlike(rf"\A(?:{pattern})\z")
+    return F.when(bare, text).when(text.rlike(padded), F.regexp_extract(text, padded, 1))
 
 
 def _whole_part(text: Column) -> Column:
     """A decimal number cut toward zero. Going through a double would blur values above 2^53."""
-    plain = F.regexp_extract(text, rf"\A{_PADDING}([+-]?[0-9]++)(?:\.[0-9]*+)?{_PADDING}\z", 1)
-    number = _unpadded(text, _DECIMAL)
+    # A plain fraction is cut as text, since the decimal cast would round a long row of nines up.
+    number = F.regexp_replace(_matching(text, _DECIMAL), r"\.[0-9]*\z", ".0")
     # The magnitude keeps absurd exponents away from the decimal cast, which would expand them.
     magnitude = F.abs(number.try_cast("double"))
-    scientific = F.when(magnitude < 1, 0).when(
-        magnitude < 1e19, number.try_cast("decimal(38,18)").try_cast("long")
+    return (
+        F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
+        .when(magnitude < 0.5, 0)
+        .when(magnitude < 1e19, number.try_cast("decimal(38,18)").try_cast("long"))
     )
-    return F.coalesce(plain.try_cast("long"), scientific)

@@ -14,23 +14,27 @@ def _epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def _exact_seconds(start: Column, end: Column) -> Column:
-    return (end - start).cast("decimal(19,6)")
+def _microsecond() -> Column:
+    return F.expr("INTERVAL '0.000001' SECOND")
+
+
+def _micros_between(start: Column, end: Column) -> Column:
+    return F.call_function("div", end - start, _microsecond())
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """``end`` minus ``start`` in seconds, fractions kept."""
-    return _exact_seconds(start, end).cast("double")
+    return _micros_between(start, end) / MICROS_PER_SECOND
 
 
 def to_micros(reading: Column) -> Column:
     """Microseconds since the clock read 1970-01-01 00:00."""
-    return (_exact_seconds(_epoch(), reading) * MICROS_PER_SECOND).cast("long")
+    return _micros_between(_epoch(), reading)
 
 
 def from_micros(micros: Column) -> Column:
     """The inverse of :func:`to_micros`."""
-    return _epoch() + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return _epoch() + _microsecond() * micros
 
 
 def to_instant(reading: Column) -> Column:

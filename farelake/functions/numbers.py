@@ -10,6 +10,11 @@ def floor_div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within the bounds. NaN becomes the upper bound."""
+    return F.least(F.greatest(value, F.lit(float(lowest))), F.lit(float(highest)))
+
+
 def is_finite(value: Column | str) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
     return F.abs(value) < float("inf")

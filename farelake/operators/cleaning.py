@@ -39,7 +39,11 @@ def trip_casts(rows: DataFrame) -> dict[str, Column]:
 
 def conform(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The ``carry`` columns and the trip columns in their stored types. No row is dropped."""
-    return rows.select(*carry, *[cast.alias(name) for name, cast in trip_casts(rows).items()])
+    casts = [cast.alias(name) for name, cast in trip_casts(rows).items()]
+    if not any(kind == "string" for _, kind in rows.select(TRIP_COLUMNS).dtypes):
+        return rows.select(*carry, *casts)
+    # Spark would copy plain casts into any later filter and parse each value twice; a generator stops that.
+    return rows.select(*carry, F.inline(F.array(F.struct(*casts))))
 
 
 def is_complete(rows: DataFrame) -> Column:

@@ -1,11 +1,13 @@
 """Sigma clipping: a mean from which extreme values are removed again and again until none is left.
 
-Clipping only ever cuts the tails, so a group's remaining values are an interval. Each step joins those
-intervals to a histogram of the values and aggregates; the rows themselves are read once.
+The rows are read once, into a histogram per group. A group with few enough distinct values is then
+clipped to the end inside one task. Larger groups take one distributed step at a time until they settle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,67 +15,86 @@ from farelake.operators.joins import join_lookup
 from farelake.operators.unions import union_all
 from farelake.sources.scratch import materialize, materialize_with
 
-_STEPS_PER_CHECK = 6
+MAX_VALUES_PER_TASK = 100_000
+
+_RESULTS = {"rows": "bigint", "kept": "bigint", "cuts": "int", "mean": "double"}
 
 
 def sigma_clipped_means(
     rows: DataFrame, keys: Sequence[str], column: str, sigmas: float, margin: float
 ) -> DataFrame:
-    """Per group: ``rows``, the number ``kept``, their ``mean``, and ``cuts``, the steps that removed any.
+    """Per group: ``rows``, the number ``kept``, ``cuts`` (the steps that removed any) and the ``mean``.
 
     A step removes all values farther from the mean than ``sigmas`` population standard deviations plus
     ``margin``. Keys must not be null, and values must be finite.
     """
-    if sigmas < 1:
-        raise ValueError("clipping at less than one standard deviation can remove every value")
+    if sigmas < 1 or margin <= 0:
+        raise ValueError("clipping below one deviation, or without a margin, can remove every value")
     histogram = materialize(rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("n")))
-    groups, state = materialize_with(
-        histogram.groupBy(*keys).agg(
-            F.expr("sum(n) AS rows"),
-            F.expr("sum(n) AS kept"),
-            F.expr("0 AS cuts"),
-            F.expr("sum(n * value) / sum(n) AS mean"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-        ),
-        unsettled=F.count("*"),
+    large, found = materialize_with(
+        histogram.groupBy(*keys)
+        .agg(F.expr("count(*) AS values"), F.expr("sum(n) AS rows"), F.expr("sum(n * value) / sum(n) AS mean"))
+        .where(F.col("values") > MAX_VALUES_PER_TASK),
+        groups=F.count("*"),
+    )
+    small = join_lookup(histogram, large.select(keys), keys, "anti", max_lookup_rows=found["groups"])
+    return union_all(
+        [
+            _clip_in_tasks(small, keys, sigmas, margin),
+            *_clip_by_joins(histogram, large, found["groups"], keys, sigmas, margin),
+        ]
     )
-    result_columns = [*keys, "rows", "kept", "cuts", "mean"]
-    settled = [groups.select(result_columns).limit(0)]
-    while state["unsettled"]:
-        for _ in range(_STEPS_PER_CHECK):
-            inside = join_lookup(histogram, groups, keys, "inner", max_lookup_rows=state["unsettled"])
-            groups = _clip(inside.where("value BETWEEN low AND high"), keys, sigmas, margin)
-        groups, state = materialize_with(groups, unsettled=F.count_if(~F.col("settled")))
-        settled.append(groups.where("settled").select(result_columns))
-        groups = groups.where("NOT settled")
-    return union_all(settled)
 
 
-def _clip(values: DataFrame, keys: Sequence[str], sigmas: float, margin: float) -> DataFrame:
-    """Measure the remaining values and narrow their interval.
+def _clip_in_tasks(histogram: DataFrame, keys: Sequence[str], sigmas: float, margin: float) -> DataFrame:
+    def clip(group: pa.Table) -> pa.Table:
+        values, counts = group["value"].to_numpy(), group["n"].to_numpy()
+        rows, cuts = counts.sum(), np.int32(0)
+        while True:
+            mean = np.average(values, weights=counts)
+            deviation = np.sqrt(np.average((values - mean) ** 2, weights=counts))
+            extreme = np.abs(values - mean) > sigmas * deviation + margin
+            if not extreme.any():
+                results = {"rows": [rows], "kept": [counts.sum()], "cuts": [cuts], "mean": [mean]}
+                return pa.table({key: group[key][:1] for key in keys} | results)
+            values, counts, cuts = values[~extreme], counts[~extreme], cuts + 1
 
-    Moments are taken about the previous mean, so a large mean does not swamp a small spread.
-    """
-    moments = values.groupBy(*keys, "rows", "cuts", "mean").agg(
-        F.expr("sum(n) AS kept"),
-        F.expr("sum(n * value) / sum(n) AS new_mean"),
-        F.expr("sum(n * pow(value - mean, 2)) / sum(n) AS square"),
-        F.expr("min(value) AS least"),
-        F.expr("max(value) AS greatest"),
-    )
+    types = dict(histogram.select(keys).dtypes) | _RESULTS
+    return histogram.groupBy(*keys).applyInArrow(clip, ", ".join(map(" ".join, types.items())))
+
+
+def _clip_by_joins(
+    histogram: DataFrame, groups: DataFrame, unsettled: int, keys: Sequence[str], sigmas: float, margin: float
+) -> Iterator[DataFrame]:
+    """Only tails are ever cut, so a group's remaining values are those from ``low`` to ``high``."""
+    # Moments are taken about the previous mean, so that a large mean does not swamp a small spread.
     radius = f"{sigmas!r}D * sqrt(greatest(0D, square - pow(new_mean - mean, 2))) + {margin!r}D"
-    return (
-        moments.withColumn("radius", F.expr(radius))
-        .withColumn("settled", F.expr("least >= new_mean - radius AND greatest <= new_mean + radius"))
-        .selectExpr(
+    groups = groups.selectExpr("*", "0 AS cuts", "double('-inf') AS low", "double('inf') AS high")
+    while unsettled:
+        measured = (
+            join_lookup(histogram, groups, keys, "inner", max_lookup_rows=unsettled)
+            .where("value BETWEEN low AND high")
+            .groupBy(*keys, "rows", "cuts", "mean")
+            .agg(
+                F.expr("sum(n) AS kept"),
+                F.expr("sum(n * value) / sum(n) AS new_mean"),
+                F.expr("sum(n * pow(value - mean, 2)) / sum(n) AS square"),
+                F.expr("min(value) AS lowest"),
+                F.expr("max(value) AS highest"),
+            )
+            .withColumn("radius", F.expr(radius))
+            .withColumn("settled", F.expr("lowest >= new_mean - radius AND highest <= new_mean + radius"))
+        )
+        narrowed = measured.selectExpr(
             *keys,
             "rows",
             "kept",
             "cuts + if(settled, 0, 1) AS cuts",
             "new_mean AS mean",
-            "greatest(least, new_mean - radius) AS low",
-            "least(greatest, new_mean + radius) AS high",
+            "greatest(lowest, new_mean - radius) AS low",
+            "least(highest, new_mean + radius) AS high",
             "settled",
         )
-    )
+        stepped, state = materialize_with(narrowed, unsettled=F.expr("count_if(NOT settled)"))
+        yield stepped.where("settled").select(*keys, *_RESULTS)
+        groups, unsettled = stepped.where("NOT settled"), state["unsettled"]

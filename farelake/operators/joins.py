@@ -9,13 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from farelake.sources.scratch import materialize_with
+from farelake.functions.columns import hashable
+from farelake.operators.skew import hot_keys
+from farelake.sources.tables import local_table
 
+_KEY_HASH = "_key_hash"
 _SALT = "_salt"
 _SALTS = "_salts"
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
-_HOT_KEY_SAMPLE = 0.01
 
 
 def join_lookup(
@@ -60,22 +62,27 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """The sample only decides how work is spread; every fact meets its lookup rows exactly once."""
-    shares = 4 * int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts, sample = materialize_with(
-        facts.select(on).sample(_HOT_KEY_SAMPLE, seed=0).groupBy(on).count(), rows=F.sum("count")
-    )
-    salts = F.ceil(F.col("count") * shares / (sample["rows"] or 1))
-    # Fewer than ``shares`` keys can each hold more than one share, which bounds this broadcast.
-    hot_keys = F.broadcast(counts.select(*on, salts.alias(_SALTS)).where(F.col(_SALTS) > 1))
-
-    salt_count = F.coalesce(F.col(_SALTS), F.lit(1))
+    """Each fact of a hot key draws one salt, and the key's lookup rows are copied to every salt."""
+    # Equal keys must hash alike on both sides, even if one side is int and the other bigint.
+    common = facts.select(on).union(lookup.select(on)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
+    whole_row = [hashable(field) for field in facts.schema]
+    hot = hot_keys(facts, key_hash, whole_row)
+    if not hot:
+        return facts.join(lookup, on, how)
+
+    listed = ({_KEY_HASH: key, _SALTS: salts} for key, salts in hot.items())
+    salts = F.broadcast(local_table(facts.sparkSession, listed, f"{_KEY_HASH} bigint, {_SALTS} int"))
+    salt_count = F.coalesce(_SALTS, F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn(_KEY_HASH, key_hash).join(salts, _KEY_HASH, "left")
+        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+
     # The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
-    one_salt = F.pmod(F.xxhash64(*facts.columns), salt_count)
-    every_salt = F.explode(F.sequence(F.lit(0), salt_count - 1))
-    spread = facts.join(hot_keys, on, "left").withColumn(_SALT, one_salt)
-    copies = lookup.join(hot_keys, on, "left").withColumn(_SALT, every_salt)
-    return spread.drop(_SALTS).join(copies.drop(_SALTS), [*on, _SALT], how).drop(_SALT)
+    spread = salted(facts, F.pmod(F.xxhash64(*whole_row), salt_count))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return spread.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
 def _variable_bytes(field: StructField) -> Column | None:

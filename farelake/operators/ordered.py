@@ -1,19 +1,19 @@
 """Running sums and ranks within groups of any size.
 
-A window sends each group to a single task. Here the rows are range partitioned on group *and* order,
-so a large group spans many slices. Each slice is summed by itself and then shifted by the slices
-before it.
+A window sends each group to a single task. That is fine for most groups, but the hot ones are first
+range partitioned on group *and* order, so that each spans many slices. Every slice is summed by itself
+and then shifted by the slices before it.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from farelake.operators.skew import hot_keys
 from farelake.sources.scratch import materialize
 
 _SLICE = "_slice"
-_PIECE = "_piece"
 
 
 def running_sums(
@@ -24,28 +24,13 @@ def running_sums(
     ``w_before`` adds up the group's earlier rows and ``w_total`` all of them. ``order`` must be unique
     within a group. Null keys form groups like any other, and no keys at all form one group.
     """
-    # Range bounds come from a sample, so the slices are written down before they are used twice.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-
-    piece = Window.partitionBy(*keys, _SLICE).orderBy(*order)
-    earlier_rows = piece.rowsBetween(Window.unboundedPreceding, -1)
-    all_rows = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local, shifted = {}, {}
-    for weight in weights:
-        before, total = f"{weight}_before", f"{weight}_total"
-        local[before] = F.sum(weight).over(earlier_rows)
-        local[total] = F.sum(weight).over(all_rows)
-        shifted[before] = F.zeroifnull(before) + F.zeroifnull(f"_{before}")
-        shifted[total] = F.coalesce(f"_{total}", total)
-
-    # Only a slice's first and last group can go on in another slice: two rows per slice at most.
-    carries = F.broadcast(_carries(sliced, keys, weights))
-    return (
-        sliced.withColumns({**local, _PIECE: F.struct(*keys, _SLICE)})
-        .join(carries, _PIECE, "left")
-        .withColumns(shifted)
-        .select(*rows.columns, *shifted)
-    )
+    group_hash = F.xxhash64(F.lit(0), *keys)
+    hot = list(hot_keys(rows, group_hash, unique=[*keys, *order]))
+    whole_groups = Window.partitionBy(F.lit(0), *keys).orderBy(*order)
+    summed = rows.where(~group_hash.isin(hot)).withColumns(_sums(weights, whole_groups))
+    if not hot:
+        return summed
+    return summed.unionByName(_sum_in_slices(rows.where(group_hash.isin(hot)), keys, order, weights))
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -54,19 +39,38 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return counted.drop("_one").withColumnsRenamed({"_one_before": name, "_one_total": "group_size"})
 
 
-def _carries(sliced: DataFrame, keys: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """What each piece of a group that spans several slices has to know about the other pieces."""
-    group = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
+def _sum_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
+) -> DataFrame:
+    # Range bounds come from a random sample, so the slices are written down before they are used twice.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    piece = F.struct(*keys, _SLICE).alias("_piece")
+    within_slice = _sums(weights, Window.partitionBy(*keys, _SLICE).orderBy(*order))
+    across_slices = _sums(weights, Window.partitionBy(F.lit(0), *keys).orderBy(_SLICE))
+    carries = (
         sliced.groupBy(*keys, _SLICE)
         .agg(*[F.sum(weight).alias(weight) for weight in weights])
-        .select(
-            F.struct(*keys, _SLICE).alias(_PIECE),
-            F.count("*").over(all_slices).alias("_slices"),
-            *[F.sum(weight).over(earlier_slices).alias(f"_{weight}_before") for weight in weights],
-            *[F.sum(weight).over(all_slices).alias(f"_{weight}_total") for weight in weights],
-        )
-        .where(F.col("_slices") > 1)
+        .select(piece, F.struct(*[total.alias(name) for name, total in across_slices.items()]).alias("_carry"))
     )
+    shifted = {}
+    for weight in weights:
+        shifted[f"{weight}_before"] = F.col(f"{weight}_before") + F.col(f"_carry.{weight}_before")
+        shifted[f"{weight}_total"] = F.col(f"_carry.{weight}_total")
+    # There is at most one carry per slice plus one per hot group, which bounds the broadcast.
+    return (
+        sliced.withColumns(within_slice)
+        .select("*", piece)
+        .join(F.broadcast(carries), "_piece")
+        .withColumns(shifted)
+        .drop(_SLICE, "_piece", "_carry")
+    )
+
+
+def _sums(weights: Sequence[str], ordered: WindowSpec) -> dict[str, Column]:
+    earlier_rows = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    all_rows = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {}
+    for weight in weights:
+        sums[f"{weight}_before"] = F.zeroifnull(F.sum(weight).over(earlier_rows))
+        sums[f"{weight}_total"] = F.sum(weight).over(all_rows)
+    return sums

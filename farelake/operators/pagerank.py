@@ -3,16 +3,23 @@
 Random jumps are routed through one extra node, the hub, so a step needs no sum over all nodes: each
 node sends the hub what it does not pass along its edges, and the hub passes that on evenly. Leaving
 the hub out of the resulting distribution gives PageRank.
+
+Every few steps the iterates are mixed so that their changes cancel as far as possible (reduced rank
+extrapolation), which saves about three steps in four.
 """
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import materialize, materialize_with
+from farelake.sources.scratch import cached, materialize, materialize_with
 
 _HUB = -(2**63)
-_STEPS_PER_CHECK = 6
+_STEPS = 8
+_STEP_PAIRS = list(combinations_with_replacement(range(_STEPS), 2))
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -24,25 +31,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     edges = materialize(edges.select(F.col("src").cast("long"), F.col("dst").cast("long"), "weight"))
     ends = edges.select("src", "weight").union(edges.select("dst", F.lit(0)))
     nodes, graph = materialize_with(ends.groupBy("src").agg(F.sum("weight").alias("out")), nodes=F.count("*"))
-    node_count = graph["nodes"]
-    if node_count == 0:
-        return nodes.select(F.col("src").alias("node"), F.lit(0.0).alias("score"))
-
-    moves = materialize(_moves(edges, nodes, node_count, damping))
-    mass = moves.where(F.col("src") == _HUB).select(F.col("dst").alias("src"), F.col("chance").alias("mass"))
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            mass = _step(moves, mass, node_count)
-        mass, state = materialize_with(
-            mass,
-            change=F.sum(F.abs(F.col("mass") - F.col("mass_before"))),
-            outside_hub=F.sum(F.when(F.col("src") != _HUB, F.col("mass"))),
-        )
-        # Each step shrinks the error by the damping factor at least; rescaling can double it.
-        error = 2 * state["change"] * damping / (1 - damping) / state["outside_hub"]
-        if error <= tolerance:
-            scores = (F.col("mass") / state["outside_hub"]).alias("score")
-            return mass.where(F.col("src") != _HUB).select(F.col("src").alias("node"), scores)
+    if not graph["nodes"]:
+        return nodes.selectExpr("src AS node", "0D AS score")
+    # Held by destination, the moves need no shuffle in any step.
+    with cached(_moves(edges, nodes, graph["nodes"], damping).repartition("dst")) as moves:
+        return _settle(moves, graph["nodes"], damping, tolerance)
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
@@ -54,15 +47,53 @@ def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float)
     into_hub = nodes.select("src", hub, F.when(F.col("out") > 0, 1 - damping).otherwise(1.0))
     out_of_hub = nodes.select(hub, "src", F.lit(damping / node_count))
     within_hub = nodes.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(1 - damping))
-    # A loop that is never taken lets each step see the node's previous mass without another join.
+    # A loop that is never taken carries each node's earlier masses along without another join.
     idle = nodes.select("src", "src", F.lit(0.0))
-    return along_edges.union(into_hub).union(out_of_hub).union(within_hub).union(idle).hint("rebalance")
+    return along_edges.union(into_hub).union(out_of_hub).union(within_hub).union(idle)
 
 
-def _step(moves: DataFrame, mass: DataFrame, node_count: int) -> DataFrame:
-    return (
-        join_lookup(moves, mass.select("src", "mass"), ["src"], "inner", max_lookup_rows=node_count + 1)
-        .groupBy("dst")
-        .agg(F.expr("sum(mass * chance) AS mass"), F.expr("max(if(src = dst, mass, 0)) AS mass_before"))
-        .withColumnRenamed("dst", "src")
-    )
+def _settle(moves: DataFrame, node_count: int, damping: float, tolerance: float) -> DataFrame:
+    last = f"mass_{_STEPS}"
+    changes = [f"(mass_{step + 1} - mass_{step})" for step in range(_STEPS)]
+    mass = moves.where(F.col("src") == _HUB).selectExpr("dst AS src", "chance AS mass_0")
+    least_error = float("inf")
+    while True:
+        iterates, state = materialize_with(
+            _advance(moves, mass, node_count),
+            change=F.expr(f"sum(abs({changes[-1]}))"),
+            outside_hub=F.sum(F.when(F.col("src") != _HUB, F.col(last))),
+            **{f"overlap_{i}_{j}": F.expr(f"sum({changes[i]} * {changes[j]})") for i, j in _STEP_PAIRS},
+        )
+        # Each step shrinks the error by the damping factor at least; rescaling can double it.
+        error = 2 * state["change"] * damping / (1 - damping) / abs(state["outside_hub"])
+        if error <= tolerance:
+            scores = (F.col(last) / state["outside_hub"]).alias("score")
+            return iterates.where(F.col("src") != _HUB).select(F.col("src").alias("node"), scores)
+        # Plain steps always converge, so they take over for as long as mixing has not paid off.
+        mix = _best_mix(state) if error < least_error * damping else last
+        least_error = min(least_error, error)
+        mass = iterates.selectExpr("src", f"{mix} AS mass_0")
+
+
+def _advance(moves: DataFrame, mass: DataFrame, node_count: int) -> DataFrame:
+    """From ``mass_0``, add a column for the mass after each further step."""
+    for step in range(_STEPS):
+        earlier = [F.expr(f"max(if(src = dst, mass_{n}, NULL)) AS mass_{n}") for n in range(step + 1)]
+        mass = (
+            join_lookup(moves, mass, ["src"], "inner", max_lookup_rows=node_count + 1)
+            .groupBy("dst")
+            .agg(*earlier, F.expr(f"sum(mass_{step} * chance) AS mass_{step + 1}"))
+            .withColumnRenamed("dst", "src")
+        )
+    return mass
+
+
+def _best_mix(state: dict[str, float]) -> str:
+    """The weighted mean of the iterates whose change in one more step is least."""
+    overlap = np.zeros((_STEPS, _STEPS))
+    for i, j in _STEP_PAIRS:
+        overlap[i, j] = overlap[j, i] = state[f"overlap_{i}_{j}"]
+    scale = np.sqrt(np.diag(overlap))
+    weights = np.linalg.solve(overlap / np.outer(scale, scale) + 1e-13 * np.eye(_STEPS), 1 / scale) / scale
+    weights /= weights.sum()
+    return " + ".join(f"{weight!r}D * mass_{step}" for step, weight in enumerate(weights.tolist(), start=1))

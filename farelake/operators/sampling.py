@@ -45,8 +45,8 @@ def stratified_sample(
         .select("_stratum", "stratum_rows", "_still_wanted", F.col("_range").alias("_last_range"))
     )
 
-    placed = join_lookup(lots, ends, ["_stratum"], "inner")
-    certain = placed.where("_range < _last_range")
-    ranked = rank_within(placed.where("_range = _last_range"), keys, ["_lot", id_column], "_place")
+    candidates = materialize(join_lookup(lots, ends, ["_stratum"], "inner").where("_range <= _last_range"))
+    certain = candidates.where("_range < _last_range")
+    ranked = rank_within(candidates.where("_range = _last_range"), keys, ["_lot", id_column], "_place")
     columns = [*rows.columns, "stratum_rows"]
     return certain.select(columns).union(ranked.where("_place < _still_wanted").select(columns))

@@ -4,11 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import materialize_with
-
-# Cost and legs travel as one number, cost * _LEG_ROOM + legs. Sums and minima of it order paths by
-# cost and then by legs, and a plain minimum can be taken in a hash table instead of by sorting.
-_LEG_ROOM = 10**9
+from farelake.session import shuffle_partitions
+from farelake.sources.scratch import materialize, materialize_with
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -16,24 +13,34 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     ``cost`` is the least total, and ``legs`` the fewest edges among the paths with that total.
     """
-    length = F.col("cost").cast("decimal(20,0)") * _LEG_ROOM + 1
-    legs = (F.col("length") % _LEG_ROOM).cast("int")
-    candidates = edges.select("src", "dst", length.alias("length"))
+    edges = materialize(edges)
+    sources, dearest = edges.agg(F.count_distinct("src"), F.zeroifnull(F.max("cost"))).first()
+    # Cost and legs travel as one length, cost * room + legs. Sums and minima of it order paths by cost
+    # and then by legs, and the minimum of a plain number is found by hashing rather than by sorting.
+    room = 2 * sources + 2
+    kind = "bigint" if (dearest + 1) * room * room < 2**63 else "decimal(38, 0)"
+    legs = f"int(length % {room})"
+
+    candidates = edges.selectExpr("src", "dst", f"CAST(cost AS {kind}) * {room} + 1 AS length")
     max_legs = 1
     while True:
         best, state = materialize_with(
-            candidates.where(F.col("src") != F.col("dst"))
-            .groupBy("src", "dst")
-            .agg(F.min("length").alias("length")),
+            candidates.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length")),
             paths=F.count("*"),
-            longest=F.count_if(legs == max_legs),
+            longest=F.expr(f"count_if({legs} = {max_legs})"),
         )
         if not state["longest"]:
-            cost = F.call_function("div", F.col("length"), F.lit(_LEG_ROOM))
-            return best.select("src", "dst", cost.alias("cost"), legs.alias("legs"))
-        # A best path with more legs starts with a best path of exactly ``max_legs``.
-        heads = best.where(legs == max_legs).toDF("src", "via", "head")
-        tails = best.toDF("via", "dst", "tail")
-        joined = join_lookup(heads, tails, ["via"], "inner", max_lookup_rows=state["paths"])
-        candidates = best.union(joined.select("src", "dst", F.col("head") + F.col("tail")))
+            return best.selectExpr("src", "dst", f"length div {room} AS cost", f"{legs} AS legs")
+        # A best path with more legs starts with a best path of exactly ``max_legs``. The join multiplies
+        # those heads, so even few of them are spread over all tasks.
+        heads = best.where(f"{legs} = {max_legs}").repartition(shuffle_partitions(edges.sparkSession), "src")
+        joined = join_lookup(
+            heads.toDF("src", "via", "head"),
+            best.toDF("via", "dst", "tail"),
+            ["via"],
+            "inner",
+            max_lookup_rows=state["paths"],
+        )
+        longer = joined.groupBy("src", "dst").agg(F.expr("min(head + tail)"))
+        candidates = best.union(longer)
         max_legs *= 2

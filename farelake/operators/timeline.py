@@ -70,18 +70,16 @@ def count_neighbours(events: DataFrame, keys: Sequence[str], reach: int) -> Data
 
 
 def peak_overlap(spans: DataFrame, period: int) -> DataFrame:
-    """For spans from ``start`` (inclusive) to ``end`` (exclusive), one row per period that any touches.
+    """For spans from ``start`` to a later ``end`` (exclusive), one row per period that any touches.
 
     ``peak`` is the most spans open at once in the period, and ``at`` the first instant with that many.
     """
-    start, end = F.col("start"), F.col("end")
-    # A span is opened again at the start of each period it runs into, so periods are independent.
-    touched = F.sequence(floor_div(start, period), floor_div(end, period))
-    openings = spans.select("start", F.explode(touched).alias("period")).select(
-        F.greatest(start, F.col("period") * period).alias("at"), F.lit(1).alias("change")
-    )
+    # A span is cut at the ends of the periods it runs through, so periods are independent.
+    touched = F.sequence(floor_div(F.col("start"), period), floor_div(F.col("end") - 1, period))
     changes = (
-        openings.union(spans.select(end, F.lit(-1)))
+        spans.select("start", "end", F.explode(touched).alias("period"))
+        .selectExpr("period", f"stack(2, greatest(start, period * {period}), 1, end, -1) AS (at, change)")
+        .where(f"at < (period + 1) * {period}")
         .groupBy("at")
         .agg(F.sum("change").alias("change"))
         .withColumn("period", floor_div(F.col("at"), period))
@@ -101,7 +99,6 @@ def peak_overlap(spans: DataFrame, period: int) -> DataFrame:
         .groupBy("period")
         .agg(highest_then_earliest)
         .select(F.col("best.level").alias("peak"), best_at)
-        .where(F.col("peak") > 0)
     )
 
 

@@ -13,16 +13,15 @@ from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import rank_within
 from farelake.plans.files.planning import plan_pass
 from farelake.plans.files.rewriting import (
-    OUT_NAME,
     census_totals,
     file_census,
     read_placed,
     read_uniform_folder,
     verify_same_rows,
-    write_named_files,
+    write_numbered_files,
 )
 from farelake.sources.filesystem import Location, require_apart
-from farelake.sources.parquet_folder import FILE, POSITION, data_files, data_schema
+from farelake.sources.parquet_folder import FILE, FILE_BYTES, POSITION, data_files, data_schema
 from farelake.sources.publishing import Replaces, publishing
 from farelake.sources.scratch import materialize, materialize_with
 from farelake.sources.store import TripStore
@@ -73,7 +72,7 @@ def compact(
     with publishing(files.sparkSession, target, Replaces.EVERYTHING) as staged:
         staged.make_folder()
         if read["rows"]:
-            write_named_files(_with_out_names(placed_rows, routes), staged)
+            _write_outputs(placed_rows, routes, staged)
         written_rows = read_placed(staged, data_schema(placed_rows))
         tips = F.col("tip_amount") if "tip_amount" in written_rows.columns else F.lit(0.0)
         outputs, written = materialize_with(file_census(written_rows, tip_sum=F.sum(tips)), **census_totals())
@@ -97,8 +96,8 @@ def _routes(plan: DataFrame, census: DataFrame, placed_rows: DataFrame, any_gaps
     Where positions run without gaps that is simple arithmetic; only other files have their rows ranked.
     """
     sources = (
-        plan.withColumn("file_path", F.explode(F.array("first_source", "second_source")))
-        .groupBy("file_path", "action")
+        plan.selectExpr("*", "posexplode(array(first_source, second_source)) AS (source_no, file_path)")
+        .groupBy("file_path", "source_no", "action")
         .agg(F.min("out_no").alias("out_no"), F.max("pieces").alias("pieces"))
         .join(census, "file_path")
     )
@@ -109,15 +108,18 @@ def _routes(plan: DataFrame, census: DataFrame, placed_rows: DataFrame, any_gaps
         middles = rank_within(positions, [FILE], [POSITION], "place").where("place = group_size div 2")
         sources = materialize(sources.join(middles, F.col("file_path") == F.col(FILE), "left"))
         middle = F.coalesce(POSITION, middle)
-    return sources.select("file_path", "out_no", "pieces", middle).toDF(FILE, "_out_no", "_pieces", "_middle")
+    routes = sources.select("file_path", "source_no", "out_no", "pieces", middle)
+    return routes.toDF(FILE, "_source_no", "_out_no", "_pieces", "_middle")
 
 
-def _with_out_names(placed_rows: DataFrame, routes: DataFrame) -> DataFrame:
-    """Names are formatted once per file and picked per row, which is far cheaper than formatting each."""
-    name = f"""format_string('part_%04d%s{PARQUET_SUFFIX}',
-                             _out_no + slot div _pieces, if(slot % _pieces = 0, '', '-' || slot % _pieces))"""
-    named = routes.withColumn("_names", F.expr(f"transform(sequence(0, 2 * _pieces - 1), slot -> {name})"))
-    slot = f"if({POSITION} >= _middle, _pieces, 0) + pmod(hash({POSITION}), _pieces)"
-    return join_lookup(placed_rows, named, [FILE], "inner").select(
-        *placed_rows.columns, F.expr(f"_names[{slot}]").alias(OUT_NAME)
-    )
+def _write_outputs(placed_rows: DataFrame, routes: DataFrame, folder: Location) -> None:
+    def name(out_no: int, piece: int) -> str:
+        return f"part_{out_no:04d}{f'-{piece}' if piece else ''}{PARQUET_SUFFIX}"
+
+    numbers = {
+        "_out_no": F.expr(f"_out_no + if({POSITION} >= _middle, 1, 0)"),
+        "_piece": F.expr(f"pmod(hash({POSITION}), _pieces)"),
+    }
+    routed = join_lookup(placed_rows, routes, [FILE], "inner").withColumns(numbers)
+    slim = routed.drop(FILE, FILE_BYTES, "_middle", "_pieces")
+    write_numbered_files(slim, folder, list(numbers), ["_source_no", POSITION], name)

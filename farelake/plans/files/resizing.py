@@ -5,6 +5,8 @@ still out of band end to end, cuts them into stretches expected to hit the middl
 those and measures the result. Rows keep their neighbours, so the expectation is rarely far off.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,16 +17,15 @@ from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import running_sums
 from farelake.operators.unions import union_all
 from farelake.plans.files.rewriting import (
-    OUT_NAME,
     census_totals,
     file_census,
     read_placed,
     read_uniform_folder,
     verify_same_rows,
-    write_named_files,
+    write_numbered_files,
 )
 from farelake.sources.filesystem import Location, require_apart
-from farelake.sources.parquet_folder import FILE, POSITION, data_schema
+from farelake.sources.parquet_folder import FILE, PLACE_COLUMNS, POSITION, data_schema
 from farelake.sources.publishing import Replaces, publishing
 from farelake.sources.scratch import materialize, materialize_with
 
@@ -51,7 +52,8 @@ def resize_folder(spark: SparkSession, source: str, target: str, band: SizeBand
             if pass_no > _MAX_PASSES:
                 raise NotConvergedError(f"files are still outside {band} after {_MAX_PASSES} passes")
             folder = staged.parent / f"pass-{pass_no}"
-            write_named_files(_recut(rows, misfits, state["misfit_bytes"], band, pass_no), folder)
+            recut = _recut(rows, misfits, state["misfit_bytes"], band)
+            write_numbered_files(recut, folder, ["_stretch"], ["_offset"], partial(_output_name, pass_no))
             files, state = materialize_with(
                 file_census(read_placed(folder, data_schema(rows))),
                 misfit_bytes=F.when(
@@ -77,14 +79,21 @@ def resize_folder(spark: SparkSession, source: str, target: str, band: SizeBand
     )
 
 
-def _recut(rows: DataFrame, files: DataFrame, total_bytes: int, band: SizeBand, pass_no: int) -> DataFrame:
-    """The rows of these files, each named after the stretch of bytes in which it falls."""
+def _recut(rows: DataFrame, files: DataFrame, total_bytes: int, band: SizeBand) -> DataFrame:
+    """The rows of these files, each with its ``_offset`` in bytes and the ``_stretch`` it falls in."""
     stretch_bytes = total_bytes if total_bytes <= band.max_bytes else (band.min_bytes + band.max_bytes) / 2
     offsets = materialize(
         running_sums(files, [], ["file_path"], ["size_bytes"]).selectExpr(
             f"file_path AS {FILE}", "size_bytes_before AS _offset", "size_bytes / rows AS _row_bytes"
         )
     )
-    stretch = F.floor((F.col("_offset") + F.col(POSITION) * F.col("_row_bytes")) / stretch_bytes)
-    name = F.concat(F.lit(f"part_p{pass_no}_"), F.lpad(stretch.cast("string"), 9, "0"), F.lit(PARQUET_SUFFIX))
-    return join_lookup(rows, offsets, [FILE], "inner").select(*rows.columns, name.alias(OUT_NAME))
+    return (
+        join_lookup(rows, offsets, [FILE], "inner")
+        .withColumn("_offset", F.col("_offset") + F.col(POSITION) * F.col("_row_bytes"))
+        .withColumn("_stretch", F.floor(F.col("_offset") / stretch_bytes))
+        .drop("_row_bytes", *PLACE_COLUMNS)
+    )
+
+
+def _output_name(pass_no: int, stretch: int) -> str:
+    return f"part_p{pass_no}_{stretch:06d}{PARQUET_SUFFIX}"

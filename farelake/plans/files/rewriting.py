@@ -1,5 +1,6 @@
 """What the jobs that rewrite files share: reading a folder as one table, naming files, and verifying."""
 
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -22,8 +23,6 @@ from farelake.sources.parquet_folder import (
     scan_partitions,
 )
 
-OUT_NAME = "_out_name"
-
 
 def read_uniform_folder(folder: Location) -> DataFrame:
     """The folder's rows with their places. Raises :class:`SchemaMismatchError` if its files differ."""
@@ -71,16 +70,21 @@ def verify_same_rows(read: dict, written: dict) -> None:
         raise VerificationError(f"read {read} but wrote {written}")
 
 
-def write_named_files(placed_rows: DataFrame, folder: Location) -> None:
-    """Write one Snappy Parquet file per value of :data:`OUT_NAME`.
+def write_numbered_files(
+    rows: DataFrame, folder: Location, numbers: Sequence[str], order: Sequence[str], name: Callable[..., str]
+) -> None:
+    """Write one Snappy Parquet file for each combination of the integer columns ``numbers``.
 
-    Rows stay in the order they had, which keeps compression and column statistics as good as they were.
+    ``name`` turns those numbers into the file's name. Rows are written in ``order``, which keeps
+    compression and statistics as good as they were. Neither kind of column is written itself.
     """
-    ordered = placed_rows.repartition(OUT_NAME).sortWithinPartitions(OUT_NAME, FILE, POSITION).drop(*PLACE_COLUMNS)
-    by_name = folder.parent / f"{folder.name}-by-name"
-    ordered.write.partitionBy(OUT_NAME).option("maxRecordsPerFile", 0).parquet(by_name.uri, compression="snappy")
-    for part in by_name.glob(f"{OUT_NAME}=*/part-*"):
-        part.move_to(folder / part.uri.split("/")[-2].removeprefix(f"{OUT_NAME}="))
+    ordered = rows.repartition(*numbers).sortWithinPartitions(*numbers, *order).drop(*order)
+    nested = folder.parent / f"{folder.name}-nested"
+    writer = ordered.write.partitionBy(*numbers).option("maxRecordsPerFile", 0)
+    writer.parquet(nested.uri, compression="snappy")
+    for part in nested.glob("*=*/" * len(numbers) + "part-*"):
+        partitions = part.uri.split("/")[-1 - len(numbers) : -1]
+        part.move_to(folder / name(*[int(partition.split("=")[1]) for partition in partitions]))
 
 
 def read_placed(folder: Location, schema: StructType) -> DataFrame:

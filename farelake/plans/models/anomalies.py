@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.numbers import clamp
 from farelake.functions.trips import duration_seconds
 from farelake.operators.joins import join_lookup
 from farelake.operators.regression import least_squares
@@ -93,4 +94,4 @@ def _with_surprise(trips: DataFrame, plausible: DataFrame, expectation: _Expecta
 
 def _signed_log(value: Column) -> Column:
     """Like a logarithm for large values, but defined for zero and negative ones."""
-    return F.asinh(F.greatest(F.least(value, F.lit(_LARGEST_VALUE)), F.lit(-_LARGEST_VALUE)))
+    return F.asinh(clamp(value, -_LARGEST_VALUE, _LARGEST_VALUE))

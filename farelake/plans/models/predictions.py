@@ -1,29 +1,20 @@
-"""Learn from earlier months and predict the later ones.
+"""Explain tips, and learn from earlier months to predict tips and durations in the later ones."""
 
-The models are linear in a few numbers and hashed categories. Hashing needs no pass to learn a
-vocabulary and has a place for values never seen. With a thousand features, each pass over the trips
-shrinks to one small matrix, so a fit takes one pass or a handful however many trips there are.
-"""
-
-from collections.abc import Mapping
 from datetime import date
 
-from pyspark.ml import Estimator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import trips as trip
 from farelake.functions.clock import iso_weekday
+from farelake.functions.numbers import clamp
+from farelake.operators.glm import Category, Family, Model
 from farelake.operators.regression import least_squares
 from farelake.plans.boroughs import with_borough
-from farelake.schemas import PICKUP
+from farelake.schemas import PICKUP, ROUTE
 
-_HASHED_FEATURES = 1024
-# A category's effect is pulled toward none with the weight of this many trips, which tames rare ones.
-_PRIOR_TRIPS = 5.0
-_LOGISTIC_TOLERANCE = 0.01
+# Enough room that the few common rates and boroughs rarely share an effect.
+_HASHED_LEVELS = 61
 
 
 def explain_tips(trips: DataFrame, zones: DataFrame, min_trips: int = 100) -> DataFrame:
@@ -40,78 +31,58 @@ def explain_tips(trips: DataFrame, zones: DataFrame, min_trips: int = 100) -> Da
 
 def predict_tips(trips: DataFrame, zones: DataFrame, first_month: date) -> DataFrame:
     """``predicted_tip`` for the usual card trips filed from ``first_month`` on."""
-    examples = _card_trip_features(trips, zones).withColumn("label", F.col("tip_amount"))
-    predicted = _learn_and_predict(examples, first_month, GeneralizedLinearRegression())
-    tip = _clamp(F.col("prediction"), 0, trip.LARGEST_USUAL_TIP)
+    predicted = _predict_card_trips(trips, zones, first_month, Family.AMOUNT, F.col("tip_amount"))
+    tip = clamp(F.col("prediction"), 0, trip.LARGEST_USUAL_TIP)
     return predicted.select("row_id", "tip_amount", tip.alias("predicted_tip"))
 
 
 def predict_missing_tips(trips: DataFrame, zones: DataFrame, first_month: date) -> DataFrame:
     """``no_tip_probability`` for the usual card trips filed from ``first_month`` on."""
     no_tip = F.col("tip_amount") == 0
-    examples = _card_trip_features(trips, zones).withColumn("label", no_tip.cast("double"))
-    logistic = GeneralizedLinearRegression(family="binomial", tol=_LOGISTIC_TOLERANCE)
-    predicted = _learn_and_predict(examples, first_month, logistic)
+    predicted = _predict_card_trips(trips, zones, first_month, Family.CHANCE, no_tip.cast("double"))
     return predicted.select("row_id", no_tip.alias("no_tip"), F.col("prediction").alias("no_tip_probability"))
 
 
 def predict_durations(trips: DataFrame, first_month: date) -> DataFrame:
-    """``predicted_seconds`` from what is known at pickup, for usual trips filed from ``first_month`` on.
-
-    Traffic stretches a trip by a factor rather than by a number of minutes, so the logarithm is modelled.
-    """
+    """``predicted_seconds`` from what is known at pickup, for usual trips filed from ``first_month`` on."""
+    model = Model(
+        Family.AMOUNT,
+        label=trip.duration_seconds(),
+        numbers=[F.log(F.col("trip_distance") + 0.1), F.log1p("trip_distance")],
+        bands=[_distance_band()],
+        categories=[*_hour_and_rate(), Category(iso_weekday(F.col(PICKUP)), 7)],
+        corrected_by=ROUTE,
+    )
     usual = trips.where(trip.has_usual_distance() & trip.has_usual_duration())
-    numbers = {"log_miles": F.log("trip_distance"), "log1p_miles": F.log1p("trip_distance")}
-    examples = _with_features(usual, numbers, _trip_categories()).withColumn("label", F.log(trip.duration_seconds()))
-    predicted = _learn_and_predict(examples, first_month, GeneralizedLinearRegression())
-    seconds = _clamp(F.exp("prediction"), trip.SHORTEST_USUAL_SECONDS, trip.LONGEST_USUAL_SECONDS)
-    return predicted.select("row_id", trip.duration_seconds().alias("actual_seconds"), seconds.alias("predicted_seconds"))
-
-
-def _trip_categories() -> dict[str, Column]:
-    weekend = iso_weekday(F.col(PICKUP)) > 5
-    return {
-        "hour": F.hour(PICKUP),
-        "weekend_hour": F.when(weekend, F.hour(PICKUP)),
-        "rate": F.col("ratecodeid"),
-        "from_zone": F.col("pulocationid"),
-        "to_zone": F.col("dolocationid"),
-    }
+    seconds = clamp(F.col("prediction"), trip.SHORTEST_USUAL_SECONDS, trip.LONGEST_USUAL_SECONDS)
+    return _predict_later(model, usual, first_month).select(
+        "row_id", model.label.alias("actual_seconds"), seconds.alias("predicted_seconds")
+    )
 
 
-def _card_trip_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
+def _predict_card_trips(
+    trips: DataFrame, zones: DataFrame, first_month: date, family: Family, label: Column
+) -> DataFrame:
     """The amounts are no features: the total includes the tip."""
-    usual = with_borough(trips.where(trip.is_usual_card_trip()), zones)
-    minutes = trip.duration_seconds() / 60
-    numbers = {
-        "miles": F.col("trip_distance"),
-        "minutes": minutes,
-        "log1p_miles": F.log1p("trip_distance"),
-        "log1p_minutes": F.log1p(minutes),
-    }
-    return _with_features(usual, numbers, {**_trip_categories(), "to_borough": F.col("borough")})
-
-
-def _with_features(trips: DataFrame, numbers: Mapping[str, Column], categories: Mapping[str, Column]) -> DataFrame:
-    rows = trips.withColumns({**numbers, **categories})
-    names = list(categories)
-    for stage in (
-        FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=names, categoricalCols=names, outputCol="hashed"),
-        VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-    ):
-        rows = stage.transform(rows)
-    return rows
+    model = Model(
+        family,
+        label,
+        numbers=[F.col("trip_distance") / 10, F.log1p("trip_distance"), F.log(trip.duration_seconds() / 600)],
+        bands=[_distance_band()],
+        categories=[*_hour_and_rate(), Category(F.xxhash64("borough"), _HASHED_LEVELS)],
+        corrected_by=["dolocationid"],
+    )
+    return _predict_later(model, with_borough(trips.where(trip.is_usual_card_trip()), zones), first_month)
+
+
+def _predict_later(model: Model, trips: DataFrame, first_month: date) -> DataFrame:
+    is_later = F.col("source_month") >= first_month
+    return model.learn_and_predict(trips.where(~is_later), trips.where(is_later))
 
 
-def _learn_and_predict(examples: DataFrame, first_month: date, learner: Estimator) -> DataFrame:
-    """Add ``prediction`` to the later examples. Labels that never vary are simply repeated."""
-    is_later = F.col("source_month") >= first_month
-    earlier, later = examples.where(~is_later), examples.where(is_later)
-    count, least, greatest = earlier.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if least == greatest:
-        return later.withColumn("prediction", F.lit(least or 0.0))
-    return learner.setRegParam(_PRIOR_TRIPS / count).fit(earlier).transform(later)
+def _hour_and_rate() -> list[Category]:
+    return [Category(F.hour(PICKUP), 24), Category(F.xxhash64("ratecodeid"), _HASHED_LEVELS)]
 
 
-def _clamp(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(float(lowest))), F.lit(float(highest)))
+def _distance_band() -> Column:
+    return F.floor(3 * F.log1p("trip_distance"))

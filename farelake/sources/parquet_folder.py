@@ -92,7 +92,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     scan = spark.read.load(location.pattern, format="binaryFile", recursiveFileLookup=True)
     sized = scan.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime")
     # A scan skips empty files, but Spark's file index still knows their names.
-    named = local_table(spark, ({"uri": uri} for uri in scan.inputFiles()), StructType().add("uri", "string"))
+    named = local_table(spark, ({"uri": uri} for uri in scan.inputFiles()), "uri string")
     return (
         sized.unionByName(named, allowMissingColumns=True)
         .groupBy(literal_path(F.col("uri")).alias("file_path"))

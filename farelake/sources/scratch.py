@@ -5,6 +5,8 @@ application gets one folder, which is removed when the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -30,7 +32,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back: the lineage is cut and Spark learns their true size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -41,6 +43,15 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep the rows on the executors for the length of a block. Lost parts are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

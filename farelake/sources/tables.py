@@ -81,6 +81,7 @@ class Tables:
 LISTED_STORE_FOLDER = "/store/trips"
 
 
-def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType) -> DataFrame:
+def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few bookkeeping rows. Going through Arrow spares starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

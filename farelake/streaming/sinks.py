@@ -11,6 +11,7 @@ from farelake.operators.joins import same_keys
 from farelake.operators.months import distinct_months
 from farelake.sources.filesystem import Location
 from farelake.sources.publishing import Replaces, publishing, recover, replace_table, write_parquet
+from farelake.sources.scratch import cached
 from farelake.sources.tables import local_table
 
 MONTH = "event_month"
@@ -20,10 +21,8 @@ def for_each_batch(stream: DataFrame, output_mode: str, handle: Callable[[DataFr
     """A writer that hands every batch to ``handle``, cached so that it may be used more than once."""
 
     def handle_cached(batch: DataFrame, _: int) -> None:
-        try:
-            handle(batch.persist())
-        finally:
-            batch.unpersist()
+        with cached(batch):
+            handle(batch)
 
     return stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached)
 

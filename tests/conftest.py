@@ -59,8 +59,11 @@ def at_any_size(request: pytest.FixtureRequest) -> None:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession) -> Iterator[None]:
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Make small inputs take the paths of large ones: no lookup fits a broadcast and groups span tasks."""
+    monkeypatch.setattr("farelake.operators.skew.MIN_HOT_ROWS", 2)
+    monkeypatch.setattr("farelake.operators.skew.SAMPLE_ONE_IN", 2)
+    monkeypatch.setattr("farelake.operators.clipping.MAX_VALUES_PER_TASK", 2)
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with session_settings(spark, settings):
         yield

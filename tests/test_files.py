@@ -147,8 +147,8 @@ def test_partitions_null_columns_and_awkward_column_names_are_carried_over(spark
 
 
 def test_outputs_that_lack_a_row_are_not_published(spark, source, tmp_path, monkeypatch):
-    write = compaction.write_named_files
-    monkeypatch.setattr(compaction, "write_named_files", lambda rows, *rest: write(rows.where("n != 4999"), *rest))
+    write = compaction.write_numbered_files
+    monkeypatch.setattr(compaction, "write_numbered_files", lambda rows, *rest: write(rows.where("n != 4999"), *rest))
     with pytest.raises(VerificationError):
         compact_folder(spark, str(source), str(tmp_path / "target"))
     assert not (tmp_path / "target").exists()
