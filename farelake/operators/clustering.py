@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farelake.errors import NotConvergedError
 from farelake.operators.joins import join_lookup
 from farelake.sources.scratch import materialize
+from farelake.sources.tables import local_table
 
 _MAX_STEPS = 1000
 _MAX_SEEDS = 50
@@ -26,14 +27,19 @@ def cluster_points(points: DataFrame, id_column: str, clusters: int, restarts: i
     else:
         vectors = points.withColumn("features", array_to_vector("point"))
         model = _best_model(vectors, clusters, restarts)
-        centres = F.from_json(F.lit(str([c.tolist() for c in model.clusterCenters()])), "array<array<double>>")
-        squares = F.zip_with("point", centres[F.col("prediction")], lambda a, b: (a - b) ** 2)
-        distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-        assigned = model.transform(vectors).withColumn("centre_distance", distance).drop("features")
+        assigned = _with_centre_distance(model.transform(vectors).drop("features"), model)
     names = assigned.groupBy("prediction").agg(F.min(id_column).alias("cluster_id"))
     return join_lookup(assigned, names, ["prediction"], max_lookup_rows=clusters).drop("prediction")
 
 
+def _with_centre_distance(assigned: DataFrame, model: KMeansModel) -> DataFrame:
+    listed = ({"prediction": n, "centre": centre} for n, centre in enumerate(model.clusterCenters()))
+    centres = local_table(assigned.sparkSession, listed, "prediction int, centre array<double>")
+    squares = F.zip_with("point", "centre", lambda a, b: (a - b) ** 2)
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    return join_lookup(assigned, centres, ["prediction"]).withColumn("centre_distance", distance).drop("centre")
+
+
 def _best_model(vectors: DataFrame, clusters: int, restarts: int) -> KMeansModel:
     models = []
     for seed in range(_MAX_SEEDS):

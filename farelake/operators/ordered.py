@@ -24,9 +24,11 @@ def running_sums(
     ``w_before`` adds up the group's earlier rows and ``w_total`` all of them. ``order`` must be unique
     within a group. Null keys form groups like any other, and no keys at all form one group.
     """
-    group_hash = F.xxhash64(F.lit(0), *keys)
+    if not keys:
+        return _sum_in_slices(rows, keys, order, weights)
+    group_hash = F.xxhash64(*keys)
     hot = list(hot_keys(rows, group_hash, unique=[*keys, *order]))
-    whole_groups = Window.partitionBy(F.lit(0), *keys).orderBy(*order)
+    whole_groups = Window.partitionBy(*keys).orderBy(*order)
     summed = rows.where(~group_hash.isin(hot)).withColumns(_sums(weights, whole_groups))
     if not hot:
         return summed
@@ -46,7 +48,7 @@ def _sum_in_slices(
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
     piece = F.struct(*keys, _SLICE).alias("_piece")
     within_slice = _sums(weights, Window.partitionBy(*keys, _SLICE).orderBy(*order))
-    across_slices = _sums(weights, Window.partitionBy(F.lit(0), *keys).orderBy(_SLICE))
+    across_slices = _sums(weights, Window.partitionBy(*keys).orderBy(_SLICE))
     carries = (
         sliced.groupBy(*keys, _SLICE)
         .agg(*[F.sum(weight).alias(weight) for weight in weights])

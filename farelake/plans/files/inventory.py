@@ -1,6 +1,6 @@
 """Reports over a recursive file listing of ``file_path`` and ``size_bytes``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import paths
@@ -63,6 +63,24 @@ def missing_months(listing: DataFrame) -> DataFrame:
     )
 
 
+def months_against_budget(listing: DataFrame, budget_bytes: int = DEFAULT_BUDGET_BYTES) -> DataFrame:
+    """Per folder and stored month, whether a backfill into an empty folder would have reached the month.
+
+    A month is ``within_budget`` if the newer months weigh less than the budget. The others are the ones
+    to archive first.
+    """
+    month = paths.month_in_name(paths.file_name(F.col("file_path"))).alias("source_month")
+    newest_first = Window.partitionBy("folder").orderBy(F.desc("source_month"))
+    return (
+        parquet_files(listing)
+        .groupBy("folder", month)
+        .agg(F.count("*").alias("file_count"), F.sum("size_bytes").alias("month_bytes"))
+        .where(F.col("source_month").isNotNull())
+        .withColumn("newer_bytes", F.sum("month_bytes").over(newest_first) - F.col("month_bytes"))
+        .withColumn("within_budget", F.col("newer_bytes") < budget_bytes)
+    )
+
+
 def reconcile(listing: DataFrame, folder: str, trips: DataFrame) -> DataFrame:
     """Hold a store folder's listed files against the trips read from it.
 

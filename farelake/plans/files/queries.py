@@ -27,6 +27,11 @@ def pending_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.missing_months(Tables(spark, data_dir).lake_files)
 
 
+def months_within_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stored months of each lake folder fit the storage budget, counting from the newest."""
+    return inventory.months_against_budget(Tables(spark, data_dir).lake_files)
+
+
 def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the store's listing and the trips read from it agree, file by file."""
     tables = Tables(spark, data_dir)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import duration_seconds, months_late
+from farelake.plans.boroughs import borough_tip_totals
 from farelake.sources.filesystem import Location
 from farelake.sources.publishing import Replaces, publishing, write_parquet
 
@@ -50,3 +51,18 @@ def quarantine(trips: DataFrame, target: str) -> Verdicts:
             write_parquet(rows, staged / name)
     folder = Location(spark, target)
     return Verdicts(*[spark.read.schema(rows.schema).parquet((folder / name).pattern) for name, rows in tables.items()])
+
+
+def effect_on_ranking(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Each borough's mean tip over all trips and over the plausible ones, and how far the others shift it."""
+    totals = borough_tip_totals(trips, zones, plausible=~is_implausible())
+    return (
+        totals.groupBy("borough")
+        .agg(
+            F.expr("sum(trips) AS trips"),
+            F.expr("sum(if(plausible, 0, trips)) AS quarantined_trips"),
+            F.expr("sum(tip_sum) / sum(trips) AS avg_tip_all"),
+            F.expr("max(tip_sum / trips) FILTER (WHERE plausible) AS avg_tip_accepted"),
+        )
+        .withColumn("shift", F.col("avg_tip_accepted") - F.col("avg_tip_all"))
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.quality import repeats
-from farelake.plans.quality.quarantine import faults, quarantine
+from farelake.plans.quality.quarantine import effect_on_ranking, faults, quarantine
 from farelake.sources.scratch import scratch_path
 from farelake.sources.tables import Tables
 
@@ -29,3 +29,9 @@ def quarantine_implausible_trips(spark: SparkSession, data_dir: str) -> DataFram
     """Divide the store into accepted and quarantined trips, and give the reasons for the latter."""
     verdicts = quarantine(Tables(spark, data_dir).stored_trips, scratch_path(spark, "screened"))
     return verdicts.quarantined.select("row_id", "source_month", *faults())
+
+
+def quarantine_bias_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each borough's mean tip would move if the implausible trips were set aside."""
+    tables = Tables(spark, data_dir)
+    return effect_on_ranking(tables.stored_trips, tables.taxi_zones)

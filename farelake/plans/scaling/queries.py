@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.operators.unions import union_all
 from farelake.plans.scaling import reports
 from farelake.plans.scaling.reports import Experiment
 from farelake.sources.run_logs import read_run_log
@@ -20,6 +21,17 @@ def vertical_scaling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.scaling_report(Tables(spark, data_dir).run_log, Experiment.vertical)
 
 
+def scaling_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The speedup that more workers or cores brought, and how much of a linear one that is."""
+    runs = Tables(spark, data_dir).run_log
+    return union_all(reports.efficiency_report(runs, experiment) for experiment in Experiment)
+
+
+def warmup_overhead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the discarded first run of each setting cost beyond a warm run."""
+    return reports.warmup_costs(Tables(spark, data_dir).run_log)
+
+
 def mean_time_by_config(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean run time for every setting that was tried."""
     return reports.mean_times(Tables(spark, data_dir).run_log)

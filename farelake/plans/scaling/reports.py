@@ -12,6 +12,8 @@ from farelake.operators.regression import least_squares
 from farelake.sources.run_logs import append_to_run_log
 from farelake.sources.scratch import materialize
 
+_CONFIGURATION = ["log_name", "workers", "total_cores", "executor_memory"]
+
 
 class Experiment(Enum):
     """A kind of scaling experiment, and the setting that it varies."""
@@ -34,30 +36,62 @@ def log_runs(runs: DataFrame, folder: str) -> None:
 def scaling_report(runs: DataFrame, experiment: Experiment) -> DataFrame:
     """Per log and setting, the median time beside the time that perfectly linear scaling would give.
 
-    The ideal starts from the log's smallest setting. Runs that name no experiment are taken to be of this one.
+    The ideal starts from the log's smallest setting. Runs that name no experiment count as this one's.
     """
-    setting = experiment.value
-    of_this_kind = F.coalesce("experiment", F.lit(experiment.name)) == experiment.name
-    usable = measured_runs(runs).where(of_this_kind & (F.col(setting) > 0))
-    median = {"median_seconds": Quantile("time_seconds", 0.5)}
-    medians = materialize(exact_quantiles(usable, ["log_name", setting], median, count_as="runs"))
-    work = F.min_by(F.col("median_seconds") * F.col(setting), setting)
-    baselines = medians.groupBy("log_name").agg(work.alias("work"))
-    return join_lookup(medians, baselines, ["log_name"], "inner").select(
-        *medians.columns, (F.col("work") / F.col(setting)).alias("ideal_seconds")
+    return _against_baseline(runs, experiment).drop("baseline_seconds")
+
+
+def efficiency_report(runs: DataFrame, experiment: Experiment) -> DataFrame:
+    """Per log and ``setting``, the ``speedup`` over the smallest setting and its share of linear speedup."""
+    return _against_baseline(runs, experiment).select(
+        "log_name",
+        F.lit(experiment.name).alias("experiment"),
+        F.col(experiment.value).alias("setting"),
+        "runs",
+        F.try_divide("baseline_seconds", "median_seconds").alias("speedup"),
+        F.try_divide("ideal_seconds", "median_seconds").alias("efficiency"),
+    )
+
+
+def warmup_costs(runs: DataFrame) -> DataFrame:
+    """How much longer each setting's warm-up took than its measured runs: the price of a one-off job."""
+    time, run = F.col("time_seconds"), F.col("run")
+    return (
+        runs.dropna(subset=["time_seconds"])
+        .groupBy(_CONFIGURATION)
+        .agg(
+            F.avg(F.when(run == 0, time)).alias("warmup_seconds"),
+            F.avg(F.when(run > 0, time)).alias("mean_seconds"),
+        )
+        .withColumn("overhead_seconds", F.col("warmup_seconds") - F.col("mean_seconds"))
+        .where(F.col("overhead_seconds").isNotNull())
     )
 
 
 def mean_times(runs: DataFrame) -> DataFrame:
     """Runs and mean time for each setting of workers, cores and memory in each log."""
-    settings = measured_runs(runs).groupBy("log_name", "workers", "total_cores", "executor_memory")
+    settings = measured_runs(runs).groupBy(_CONFIGURATION)
     return settings.agg(F.count("*").alias("runs"), F.avg("time_seconds").alias("mean_seconds"))
 
 
 def fit_amdahl(runs: DataFrame) -> DataFrame:
     """Fit ``time = serial_seconds + parallel_seconds / cores`` to each log with several core counts."""
     usable = measured_runs(runs).where((F.col("total_cores") > 0) & is_finite("time_seconds"))
-    fits = least_squares(usable.withColumn("per_core", 1 / F.col("total_cores")), ["log_name"], ["per_core"], "time_seconds")
+    usable = usable.withColumn("per_core", 1 / F.col("total_cores"))
+    fits = least_squares(usable, ["log_name"], ["per_core"], "time_seconds")
     return fits.where("intercept IS NOT NULL").selectExpr(
         "log_name", "rows AS runs", "intercept AS serial_seconds", "per_core AS parallel_seconds"
     )
+
+
+def _against_baseline(runs: DataFrame, experiment: Experiment) -> DataFrame:
+    setting = experiment.value
+    of_this_kind = F.coalesce("experiment", F.lit(experiment.name)) == experiment.name
+    usable = measured_runs(runs).where(of_this_kind & (F.col(setting) > 0))
+    median = {"median_seconds": Quantile("time_seconds", 0.5)}
+    medians = materialize(exact_quantiles(usable, ["log_name", setting], median, count_as="runs"))
+    baselines = medians.groupBy("log_name").agg(
+        F.min(setting).alias("baseline"), F.min_by("median_seconds", setting).alias("baseline_seconds")
+    )
+    ideal = F.col("baseline_seconds") * (F.col("baseline") / F.col(setting))
+    return join_lookup(medians, baselines, ["log_name"], "inner").withColumn("ideal_seconds", ideal).drop("baseline")

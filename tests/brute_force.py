@@ -75,19 +75,26 @@ def shortest_paths(edges: Edges) -> list[tuple[int, int, float, int]]:
 
 def modularity(edges: Edges, community: Mapping[int, object]) -> float:
     """Weighted modularity at resolution 1."""
-    total = sum(weight for *_, weight in edges)
-    volumes = Counter()
-    for src, dst, weight in edges:
-        volumes[community[src]] += weight
-        volumes[community[dst]] += weight
-    inside = sum(weight for src, dst, weight in edges if community[src] == community[dst])
-    return inside / total - sum((volume / (2 * total)) ** 2 for volume in volumes.values())
+    labels = np.array(list(community.values()))
+    return _surplus_ties(edges, list(community))[labels[:, None] == labels].sum()
 
 
 def best_single_move(edges: Edges, community: Mapping[int, int]) -> float:
     """The most modularity that moving one node into another community can gain."""
-    moved = (modularity(edges, {**community, node: target}) for node in community for target in set(community.values()))
-    return max(moved) - modularity(edges, community)
+    surplus, labels = _surplus_ties(edges, list(community)), np.array(list(community.values()))
+    places = np.arange(len(labels))
+    trials = (np.where(places == place, target, labels) for place in places for target in set(labels))
+    return max(surplus[moved[:, None] == moved].sum() for moved in trials) - modularity(edges, community)
+
+
+def _surplus_ties(edges: Edges, nodes: Sequence[int]) -> np.ndarray:
+    """Each pair's share of the weight, less what its two degrees lead one to expect."""
+    index = {node: n for n, node in enumerate(nodes)}
+    weights = np.zeros((len(nodes), len(nodes)))
+    for src, dst, weight in edges:
+        weights[index[src], index[dst]] += weight
+    shares = (weights + weights.T) / (2 * weights.sum())
+    return shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
 
 
 def compaction_passes(sizes: Sequence[int], band: SizeBand) -> tuple[int, list[int]]:
