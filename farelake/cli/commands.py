@@ -113,6 +113,14 @@ def compact(
     return compaction.compact_folder(spark, source, target, _band(min_mib, max_mib)).orderBy("out_name")
 
 
+@_command
+def compact_store(
+    spark: SparkSession, store: str, target: str, min_mib: float = _MIN_MIB, max_mib: float = _MAX_MIB
+) -> DataFrame:
+    """Like compact, for a trip store that holds both month folders and single monthly files."""
+    return compaction.compact_store(TripStore(spark, store), target, _band(min_mib, max_mib)).orderBy("out_name")
+
+
 @_command
 def resize(
     spark: SparkSession, source: str, target: str, min_mib: float = _MIN_MIB, max_mib: float = _MAX_MIB

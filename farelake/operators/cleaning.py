@@ -1,6 +1,8 @@
 """Bring trips of any landed schema into the stored one, and tell complete rows from the rest."""
 
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,32 +30,34 @@ def keep_trip_columns(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return rows.select(*carry, *TRIP_COLUMNS)
 
 
-def trip_casts(rows: DataFrame) -> dict[str, Column]:
-    """Each trip column cast to its stored type, with null for NaN and for what cannot be cast."""
-    require_trip_columns(rows)
-    return {
-        name: lenient_cast(F.col(name), rows.schema[name].dataType, target)
-        for name, target in TRIP_TYPES.items()
-    }
+def conform(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The ``carry`` columns and the trip columns in their stored types.
 
+    No row is dropped: NaN and what cannot be cast become null.
+    """
+    casts = _casts(rows)
+    from_text = [name for name, kind in rows.dtypes if name in casts and kind == "string"]
+    conformed = rows.withColumns({name: cast for name, cast in casts.items() if name not in from_text})
+    # Spark would copy a plain cast into any later filter, parsing each value twice, and would fuse all
+    # ten into a method too long for the JVM to compile. A one-row generator per column prevents both.
+    for name in from_text:
+        conformed = conformed.withColumn(name, F.explode(F.array(casts[name])))
+    return conformed.select(*carry, *TRIP_COLUMNS)
 
-def conform(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """The ``carry`` columns and the trip columns in their stored types. No row is dropped."""
-    casts = [cast.alias(name) for name, cast in trip_casts(rows).items()]
-    if not any(kind == "string" for _, kind in rows.select(TRIP_COLUMNS).dtypes):
-        return rows.select(*carry, *casts)
-    # Spark would copy plain casts into any later filter and parse each value twice; a generator stops that.
-    return rows.select(*carry, F.inline(F.array(F.struct(*casts))))
+
+def clean(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Conform the rows and drop those with a gap. Repeats, negatives and infinities stay."""
+    return conform(rows, carry).dropna(subset=TRIP_COLUMNS)
 
 
 def is_complete(rows: DataFrame) -> Column:
     """True, and never null, for the rows that :func:`clean` keeps."""
-    complete = F.lit(True)
-    for cast in trip_casts(rows).values():
-        complete &= cast.isNotNull()
-    return complete
+    return reduce(and_, map(F.isnotnull, _casts(rows).values()))
 
 
-def clean(rows: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Conform the rows and drop those with a gap. Repeats, negatives and infinities stay."""
-    return conform(rows, carry).dropna(subset=TRIP_COLUMNS)
+def _casts(rows: DataFrame) -> dict[str, Column]:
+    require_trip_columns(rows)
+    return {
+        name: lenient_cast(F.col(name), rows.schema[name].dataType, target)
+        for name, target in TRIP_TYPES.items()
+    }

@@ -26,9 +26,10 @@ from farelake.sources.publishing import Replaces, publishing
 from farelake.sources.scratch import materialize, materialize_with
 from farelake.sources.store import TripStore
 
-# One task writes one file. Half of a giant file is more than a task should get, so an output planned
-# beyond this size is written in pieces: part_0007.parquet, part_0007-1.parquet and so on.
+# One task writes one file. Half of a giant file is more than a task should get, so a source beyond these
+# limits has its outputs written in pieces: part_0007.parquet, part_0007-1.parquet and so on.
 MAX_BYTES_PER_TASK = 2 * GIB
+MAX_ROWS_PER_TASK = 100_000_000
 
 _HAS_GAPS = "last_position - (rows - 1) != first_position"
 
@@ -47,20 +48,13 @@ def compact_store(store: TripStore, target: str, band: SizeBand = DEFAULT_BAND)
     return compact(data_files(store.location), store.placed_trips(), target, band)
 
 
-def compact(
-    files: DataFrame,
-    placed_rows: DataFrame,
-    target: str,
-    band: SizeBand = DEFAULT_BAND,
-    max_bytes_per_task: int = MAX_BYTES_PER_TASK,
-) -> DataFrame:
+def compact(files: DataFrame, placed_rows: DataFrame, target: str, band: SizeBand = DEFAULT_BAND) -> DataFrame:
     """Regroup the rows of the listed ``files`` into numbered files at ``target``.
 
     Returns one row per output with its sources and, as read back, ``row_count`` and ``tip_sum`` (0 for
     data without tips). An output without rows is reported but leaves no file.
     """
-    pieces = F.expr(f"planned_bytes div {max_bytes_per_task} + 1")
-    plan = materialize(plan_pass(files.withColumn("folder", F.lit("")), band).withColumn("pieces", pieces))
+    plan = materialize(plan_pass(files.withColumn("folder", F.lit(target)), band))
     # What has to come out is counted without the plan, so a fault in the plan cannot verify itself.
     census, read = materialize_with(
         file_census(placed_rows).join(files, "file_path", "semi"),
@@ -77,7 +71,10 @@ def compact(
         tips = F.col("tip_amount") if "tip_amount" in written_rows.columns else F.lit(0.0)
         outputs, written = materialize_with(file_census(written_rows, tip_sum=F.sum(tips)), **census_totals())
         verify_same_rows(read, written)
+    return _report(plan, outputs)
 
+
+def _report(plan: DataFrame, outputs: DataFrame) -> DataFrame:
     out_no = F.regexp_extract("file_path", r"/part_([0-9]+)[^/]*\z", 1).cast("long").alias("out_no")
     contents = outputs.groupBy(out_no).agg(F.sum("rows").alias("row_count"), F.sum("tip_sum").alias("tip_sum"))
     return plan.join(contents, "out_no", "left").select(
@@ -98,7 +95,7 @@ def _routes(plan: DataFrame, census: DataFrame, placed_rows: DataFrame, any_gaps
     sources = (
         plan.selectExpr("*", "posexplode(array(first_source, second_source)) AS (source_no, file_path)")
         .groupBy("file_path", "source_no", "action")
-        .agg(F.min("out_no").alias("out_no"), F.max("pieces").alias("pieces"))
+        .agg(F.min("out_no").alias("out_no"), F.max("planned_bytes").alias("planned_bytes"))
         .join(census, "file_path")
     )
     middle = F.expr("if(action = 'split', first_position + rows div 2, NULL)")
@@ -108,13 +105,15 @@ def _routes(plan: DataFrame, census: DataFrame, placed_rows: DataFrame, any_gaps
         middles = rank_within(positions, [FILE], [POSITION], "place").where("place = group_size div 2")
         sources = materialize(sources.join(middles, F.col("file_path") == F.col(FILE), "left"))
         middle = F.coalesce(POSITION, middle)
-    routes = sources.select("file_path", "source_no", "out_no", "pieces", middle)
+    pieces = F.expr(f"1 + greatest(planned_bytes div {MAX_BYTES_PER_TASK}, rows div {MAX_ROWS_PER_TASK})")
+    routes = sources.select("file_path", "source_no", "out_no", pieces, middle)
     return routes.toDF(FILE, "_source_no", "_out_no", "_pieces", "_middle")
 
 
 def _write_outputs(placed_rows: DataFrame, routes: DataFrame, folder: Location) -> None:
     def name(out_no: int, piece: int) -> str:
-        return f"part_{out_no:04d}{f'-{piece}' if piece else ''}{PARQUET_SUFFIX}"
+        tail = f"-{piece}" if piece else ""
+        return f"part_{out_no:04d}{tail}{PARQUET_SUFFIX}"
 
     numbers = {
         "_out_no": F.expr(f"_out_no + if({POSITION} >= _middle, 1, 0)"),

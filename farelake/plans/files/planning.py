@@ -134,7 +134,8 @@ def _after_merging(small: DataFrame, band: SizeBand, max_sizes_per_row: int) ->
             .drop("pair")
         )
         still_small = band.is_small(F.col("size_bytes"))
-        outcomes.append(merged.where(~still_small).selectExpr("folder", "size_bytes", "1L AS files", f"{passes} AS passes"))
+        grown = merged.where(~still_small)
+        outcomes.append(grown.selectExpr("folder", "size_bytes", "1L AS files", f"{passes} AS passes"))
         small = merged.where(still_small)
 
 

@@ -7,7 +7,7 @@ from farelake.plans.files import inventory, planning
 from farelake.plans.files.compaction import compact
 from farelake.plans.files.refiling import refile
 from farelake.plans.files.resizing import resize_folder
-from farelake.sources.parquet_folder import FILE, FILE_BYTES, POSITION
+from farelake.sources.parquet_folder import FILE, POSITION
 from farelake.sources.scratch import scratch_path
 from farelake.sources.tables import LISTED_STORE_FOLDER, Tables
 
@@ -51,9 +51,7 @@ def compact_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one compaction pass over the store, going by the sizes in its listing."""
     tables = Tables(spark, data_dir)
-    placed_trips = tables.stored_trips.withColumnRenamed("file_path", FILE).withColumns(
-        {POSITION: F.col("row_id"), FILE_BYTES: F.lit(None).cast("long")}
-    )
+    placed_trips = tables.stored_trips.withColumnRenamed("file_path", FILE).withColumn(POSITION, F.col("row_id"))
     files = inventory.parquet_files(tables.store_files, LISTED_STORE_FOLDER)
     return compact(files, placed_trips, scratch_path(spark, "compacted"))
 

@@ -5,6 +5,7 @@ still out of band end to end, cuts them into stretches expected to hit the middl
 those and measures the result. Rows keep their neighbours, so the expectation is rarely far off.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from farelake.plans.files.rewriting import (
     write_numbered_files,
 )
 from farelake.sources.filesystem import Location, require_apart
-from farelake.sources.parquet_folder import FILE, PLACE_COLUMNS, POSITION, data_schema
+from farelake.sources.parquet_folder import FILE, FILE_BYTES, PLACE_COLUMNS, POSITION, data_schema
 from farelake.sources.publishing import Replaces, publishing
 from farelake.sources.scratch import materialize, materialize_with
 
@@ -39,46 +40,56 @@ def resize_folder(spark: SparkSession, source: str, target: str, band: SizeBand
     ``pass_no`` that wrote it. The source is left as it is.
     """
     require_apart(spark, source, target)
-    size = F.col("size_bytes")
-    out_of_band = band.classify(size) != "ok"
     rows = read_uniform_folder(Location(spark, source))
-    misfits, read = materialize_with(file_census(rows), **census_totals(), misfit_bytes=F.sum(size))
-
-    state, finished = read, [misfits.limit(0).withColumn("pass_no", F.lit(0))]
+    sources, read = materialize_with(_measure(rows), **census_totals(), total_bytes=F.sum("size_bytes"))
     with publishing(spark, target, Replaces.EVERYTHING) as staged:
         staged.make_folder()
-        while state["misfit_bytes"]:
-            pass_no = len(finished)
-            if pass_no > _MAX_PASSES:
-                raise NotConvergedError(f"files are still outside {band} after {_MAX_PASSES} passes")
-            folder = staged.parent / f"pass-{pass_no}"
-            recut = _recut(rows, misfits, state["misfit_bytes"], band)
-            write_numbered_files(recut, folder, ["_stretch"], ["_offset"], partial(_output_name, pass_no))
-            files, state = materialize_with(
-                file_census(read_placed(folder, data_schema(rows))),
-                misfit_bytes=F.when(
-                    (F.count_if(band.is_large(size)) > 0) | (F.count_if(band.is_small(size)) > 1),
-                    F.sum(F.when(out_of_band, size)),
-                ),
-            )
-            misfits = files.where(out_of_band)
-            accepted = files.where(~out_of_band) if state["misfit_bytes"] else files
-            for (name,) in accepted.select(file_name(F.col("file_path"))).toLocalIterator():
-                (folder / name).move_to(staged / name)
-            finished.append(accepted.withColumn("pass_no", F.lit(pass_no)))
-            rows = read_placed(folder, data_schema(rows))
-        report, written = materialize_with(union_all(finished), **census_totals())
+        finished = [sources.limit(0), *_rewrite_in_passes(rows, sources, read["total_bytes"], staged, band)]
+        outputs, written = materialize_with(
+            union_all(files.withColumn("pass_no", F.lit(pass_no)) for pass_no, files in enumerate(finished)),
+            **census_totals(),
+        )
         verify_same_rows(read, written)
-
-    return report.select(
+    return outputs.select(
         file_name(F.col("file_path")).alias("file_name"),
-        size,
-        band.classify(size).alias("size_class"),
+        "size_bytes",
+        band.classify(F.col("size_bytes")).alias("size_class"),
         F.col("rows").alias("row_count"),
         "pass_no",
     )
 
 
+def _rewrite_in_passes(
+    rows: DataFrame, misfits: DataFrame, misfit_bytes: int | None, staged: Location, band: SizeBand
+) -> Iterator[DataFrame]:
+    """Yield, pass by pass, the census of the files that came out well and were moved to ``staged``."""
+    size = F.col("size_bytes")
+    out_of_band = band.classify(size) != "ok"
+    unfinished = (F.count_if(band.is_large(size)) > 0) | (F.count_if(band.is_small(size)) > 1)
+    schema, pass_no = data_schema(rows), 0
+    while misfit_bytes:
+        pass_no += 1
+        if pass_no > _MAX_PASSES:
+            raise NotConvergedError(f"files are still outside {band} after {_MAX_PASSES} passes")
+        folder = staged.parent / f"pass-{pass_no}"
+        recut = _recut(rows, misfits, misfit_bytes, band)
+        write_numbered_files(recut, folder, ["_stretch"], ["_offset"], partial(_output_name, pass_no))
+
+        files, left = materialize_with(
+            _measure(read_placed(folder, schema)), bytes=F.when(unfinished, F.sum(F.when(out_of_band, size)))
+        )
+        misfits, misfit_bytes = files.where(out_of_band), left["bytes"]
+        accepted = files.where(~out_of_band) if misfit_bytes else files
+        for (name,) in accepted.select(file_name(F.col("file_path"))).toLocalIterator():
+            (folder / name).move_to(staged / name)
+        yield accepted
+        rows = read_placed(folder, schema)
+
+
+def _measure(placed_rows: DataFrame) -> DataFrame:
+    return file_census(placed_rows, size_bytes=F.max(FILE_BYTES))
+
+
 def _recut(rows: DataFrame, files: DataFrame, total_bytes: int, band: SizeBand) -> DataFrame:
     """The rows of these files, each with its ``_offset`` in bytes and the ``_stretch`` it falls in."""
     stretch_bytes = total_bytes if total_bytes <= band.max_bytes else (band.min_bytes + band.max_bytes) / 2

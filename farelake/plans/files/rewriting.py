@@ -13,8 +13,6 @@ from farelake.sources.filesystem import Location
 from farelake.sources.landing import READ_ERRORS, error_summary
 from farelake.sources.parquet_folder import (
     FILE,
-    FILE_BYTES,
-    PLACE_COLUMNS,
     POSITION,
     data_schema,
     no_placed_rows,
@@ -48,9 +46,8 @@ def read_uniform_folder(folder: Location) -> DataFrame:
 
 
 def file_census(placed_rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Per ``file_path`` with rows: its size, ``rows``, ``checksum``, range of positions and any aggregates."""
+    """Per ``file_path`` with rows: their number ``rows``, ``checksum``, range of positions and any aggregates."""
     return placed_rows.groupBy(F.col(FILE).alias("file_path")).agg(
-        F.max(FILE_BYTES).alias("size_bytes"),
         F.count("*").alias("rows"),
         F.sum(F.hash(F.lit(0), *map(hashable, data_schema(placed_rows)))).alias("checksum"),
         F.min(POSITION).alias("first_position"),

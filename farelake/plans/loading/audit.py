@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from farelake.functions.trips import tip_totals
-from farelake.operators.cleaning import is_complete, trip_casts
+from farelake.operators.cleaning import conform, is_complete
 from farelake.operators.profiling import per_column
 from farelake.operators.unions import union_all
 from farelake.plans.boroughs import label_totals
@@ -54,8 +54,10 @@ def cleaning_bias(raw: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def _cell_verdicts(rows: DataFrame) -> DataFrame:
+    came_null = {f"{name}_came_null": F.isnull(name) for name in TRIP_COLUMNS}
+    conformed = conform(rows.withColumns(came_null), carry=["source_month", *came_null])
     verdicts = [
-        F.when(F.isnull(name), _NULL).when(F.isnull(cast), _BAD).otherwise(_FINE).alias(name)
-        for name, cast in trip_casts(rows).items()
+        f"CASE WHEN {name}_came_null THEN {_NULL} WHEN {name} IS NULL THEN {_BAD} ELSE {_FINE} END AS {name}"
+        for name in TRIP_COLUMNS
     ]
-    return rows.select("source_month", *verdicts)
+    return conformed.selectExpr("source_month", *verdicts)

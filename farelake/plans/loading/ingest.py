@@ -162,7 +162,11 @@ class _Load:
             union_all(rows.selectExpr("source_month", "false AS kept", "0D AS tip_amount") for rows in landed)
             .union(written.selectExpr("source_month", "true", "tip_amount"))
             .groupBy("source_month")
-            .agg(F.expr("count_if(NOT kept) AS read"), F.expr("count_if(kept) AS kept"), F.sum("tip_amount").alias("tips"))
+            .agg(
+                F.count_if(~F.col("kept")).alias("read"),
+                F.count_if("kept").alias("kept"),
+                F.sum("tip_amount").alias("tips"),
+            )
         )
         return {row.source_month: row for row in counts.collect()}
 

@@ -51,8 +51,11 @@ class _CityModel:
     def _level(self, days: list[date]) -> float:
         return sum(self.totals[day] for day in days) / sum(self._weekday_means[day.weekday()] for day in days)
 
+    def _a_year_earlier(self, days: list[date]) -> list[date]:
+        return [day - _YEAR for day in days if day - _YEAR in self.totals]
+
     def _season(self, days: list[date]) -> float:
-        ahead, behind = ([day - _YEAR for day in span if day - _YEAR in self.totals] for span in (days, self.recent_days))
+        ahead, behind = self._a_year_earlier(days), self._a_year_earlier(self.recent_days)
         if not ahead or not behind:
             return 1.0
         evidence = min(sum(self.totals[day] for day in span) for span in (ahead, behind))

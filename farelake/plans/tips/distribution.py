@@ -82,7 +82,8 @@ def compare_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("trips"),
             F.avg("tip_amount").alias("avg_tip"),
-            F.var_samp("tip_amount").alias("variance"),
+            # Equal tips have no spread at all, whatever floating point noise the merging of tasks adds.
+            F.expr("if(max(tip_amount) - min(tip_amount) = 0, 0D, var_samp(tip_amount)) AS variance"),
         )
         .where(F.col("trips") >= 2)
     )

@@ -21,6 +21,7 @@ def build_session(name: str) -> SparkSession:
     """The running session, or a new one. The master and the executors' sizes are left to spark-submit."""
     if running := SparkSession.getActiveSession():
         return running
+    # SparkConf only sees the submitted settings once the JVM is up.
     SparkContext._ensure_initialized()
     conf = SparkConf().setIfMissing("spark.app.name", name)
     for setting, value in _DEFAULTS.items():

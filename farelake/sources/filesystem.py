@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -69,20 +70,22 @@ class Location:
             raise OSError(f"could not create {self.uri}")
 
     def move_to(self, target: Location) -> None:
-        """Rename, merging into a folder that is already there, so a broken-off move can be repeated."""
-        if target.is_folder():
+        """Rename. A folder is merged into one that is already there, and no file is ever overwritten.
+
+        That way a move which was broken off, as on an object store, can simply be repeated.
+        """
+        if target.exists():
             for child in self.glob("*"):
-                if child.name != "_SUCCESS":
-                    child.move_to(target / child.name)
+                child.move_to(target / child.name)
             return
         self._fs.mkdirs(target._path.getParent())
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def _hadoop_path(self, path: str):
+    def _hadoop_path(self, path: str) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
-    def _matches(self, pattern: str):
+    def _matches(self, pattern: str) -> Sequence[JavaObject]:
         return self._fs.globStatus(self._hadoop_path(f"{self.pattern}/{pattern}")) or []
 
 

@@ -28,14 +28,15 @@ def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     header = _header(location)
     if missing := [name for name in _REQUIRED_COLUMNS if name not in header]:
         raise MissingColumnsError(f"the run log {path} lacks {', '.join(missing)}")
-    schema = StructType([RUN_LOG[name] if name in RUN_LOG.names else StructField(name, StringType()) for name in header])
+    declared = {field.name: field for field in RUN_LOG}
+    schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
     runs = spark.read.csv(
         location.pattern, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", **_CSV_DIALECT
     )
-    columns = {field.name: F.lit(None).cast(field.dataType) for field in RUN_LOG if field.name not in header}
+    absent = {name: F.lit(None).cast(field.dataType) for name, field in declared.items() if name not in header}
     # CSV cannot tell an empty name from none, and every log has a name.
-    columns["log_name"] = F.coalesce("log_name", F.lit("")) if "log_name" in header else F.col("_metadata.file_name")
-    return runs.withColumns(columns).select(RUN_LOG.names)
+    name = F.col("_metadata.file_name") if "log_name" in absent else F.coalesce("log_name", F.lit(""))
+    return runs.withColumns({**absent, "log_name": name}).select(RUN_LOG.names)
 
 
 def append_to_run_log(runs: DataFrame, folder: str) -> None:

@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import schemas
@@ -85,7 +85,8 @@ class TripStore:
         The ledger still knows a month after its files were compacted into another folder and expired.
         """
         self.recover()
-        names = (_MONTH_FOLDER_OR_FILE.fullmatch(child.name) for child in self._month_candidates())
+        children = self.location.glob("{source_month=*,part_????_??.parquet}")
+        names = (_MONTH_FOLDER_OR_FILE.fullmatch(child.name) for child in children)
         present = {date(int(name[1]), int(name[2]), 1) for name in names if name}
         written = self.ledger().where("status = 'written'").select("source_month").distinct()
         return present | {row.source_month for row in written.collect()}
@@ -106,12 +107,9 @@ class TripStore:
         """Complete a change that a stopped job left half moved in."""
         recover(self.location)
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format("parquet").schema(schemas.MONTHLY_TRIPS)
 
-    def _month_candidates(self):
-        return self.location.glob("{source_month=*,part_????_??.parquet}")
-
 
 class ListedTripStore(TripStore):
     """A store known through an inventory of its files, with a path of its own for the months to come.

@@ -1,9 +1,6 @@
 """Streaming jobs on the way into the store: cleaning, removing repeats and watching the feeds."""
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,7 +8,7 @@ from farelake.functions.sizes import DEFAULT_BAND, SizeBand
 from farelake.functions.trips import pickup_month
 from farelake.operators.cleaning import clean, is_complete
 from farelake.plans.files.inventory import parquet_files
-from farelake.schemas import PICKUP, TRIP_COLUMNS
+from farelake.schemas import PICKUP
 from farelake.sources.filesystem import Location
 from farelake.sources.publishing import Replaces, publishing, recover, replace_table, write_parquet
 from farelake.streaming.sinks import MONTH, append_once, for_each_batch, read_table, upsert
@@ -45,14 +42,10 @@ def pass_on_new_trips(raw: DataFrame, table: str) -> DataStreamWriter:
     def handle(batch: DataFrame) -> None:
         spark = batch.sparkSession
         recover(Location(spark, table))
-        # Bounds go through text, which holds any clock reading exactly.
-        spans = batch.groupBy(MONTH).agg(F.min(PICKUP).cast("string"), F.max(PICKUP).cast("string")).collect()
-        touched = [F.expr(f"{PICKUP} BETWEEN TIMESTAMP_NTZ '{low}' AND TIMESTAMP_NTZ '{high}'") for _, low, high in spans]
-        known = read_table(spark, table, batch.schema).where(
-            F.col(MONTH).isin([span[MONTH] for span in spans]) & reduce(or_, touched, F.lit(False))
-        )
+        known = read_table(spark, table, batch.schema).where(_touched_by(batch))
+        new = batch.distinct().join(known, batch.columns, "anti")
         with publishing(spark, table, Replaces.NOTHING) as staged:
-            write_parquet(batch.distinct().join(known, [*TRIP_COLUMNS, MONTH], "anti"), staged, partition_by=[MONTH])
+            write_parquet(new, staged, partition_by=[MONTH])
 
     return for_each_batch(clean(raw).withColumn(MONTH, pickup_month()), "append", handle)
 
@@ -83,3 +76,15 @@ def watch_folders(listing: DataFrame, table: str, band: SizeBand = DEFAULT_BAND)
         .withColumn("is_due", (F.col("small_files") >= 2) | (F.col("large_files") >= 1))
     )
     return for_each_batch(folders, "update", lambda changes: upsert(changes, table, ["folder"], ["is_due"]))
+
+
+def _touched_by(batch: DataFrame) -> Column:
+    """A filter on the batch's months and its range of pickups in each, so that other files are skipped."""
+    # The bounds travel as text, which holds even the dates of a meter reset to the year 1.
+    bounds = F.min(PICKUP).cast("string"), F.max(PICKUP).cast("string")
+    spans = batch.groupBy(F.col(MONTH).cast("string")).agg(*bounds).collect()
+    ranges = [
+        f"{MONTH} = DATE '{month}' AND {PICKUP} >= TIMESTAMP_NTZ '{low}' AND {PICKUP} <= TIMESTAMP_NTZ '{high}'"
+        for month, low, high in spans
+    ]
+    return F.expr(" OR ".join(ranges) or "false")

@@ -216,7 +216,7 @@ def _zones() -> list[dict]:
 def _runs(draw: random.Random) -> list[dict]:
     return [
         {
-            "log_name": draw.choice(["hot.csv", "hot.csv", ' a, "b"\nc\\ ', "", "log_name", "#1"]),
+            "log_name": draw.choice(["hot.csv", "hot.csv", ' a, "b"\nc\\ ', "", "log_name", "#1", "\r\n"]),
             "experiment": draw.choice(["horizontal", "vertical", "Horizontal"]),
             "workers": draw.choice([None, 0, 2, 3, 4]),
             "run": draw.choice([None, -1, 0, 1, 1, 2, 3]),

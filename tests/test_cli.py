@@ -39,6 +39,7 @@ def home(spark, tmp_path_factory):
         ("ledger --store ~/store", "rows_kept", [1, 3]),
         ("manifest --source ~/compacted", "file_name", ["part_0000.parquet"]),
         ("compact --source ~/store --target OUT --min-mib 0.0001", "action", ["keep", "keep"]),
+        ("compact-store --store ~/store --target OUT", "action", ["merge"]),
         ("resize --source ~/store --target OUT", "row_count", [4]),
         ("refile --store ~/store --target OUT", "months_late", [-1, 0]),
         ("deduplicate --store ~/store --target OUT", "copies", [1, 2]),

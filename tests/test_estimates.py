@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from farelake.plain_sql import statement
 from farelake.plans.loading.inspection import estimate_distinct_values
 from farelake.plans.loading.queries import approx_column_profile
 from farelake.plans.tips.distribution import write_borough_sample
@@ -18,14 +19,15 @@ from tests.helpers import INF, NAN, assert_same_rows, duck, rows_of, table
 
 
 def tips_by_borough(data_dir):
-    sql = "SELECT borough, list(tip_amount) FROM stored_trips LEFT JOIN taxi_zones ON location_id = dolocationid GROUP BY 1"
+    sql = f"SELECT borough, list(tip_amount) FROM ({statement('trips_with_borough')}) GROUP BY 1"
     return {borough: np.array(tips) for borough, tips in duck(data_dir).sql(sql).fetchall()}
 
 
 def test_tip_percentiles_are_close_in_rank(spark, data_dir):
     tips = tips_by_borough(data_dir)
     result = rows_of(approx_tip_quantiles(spark, data_dir))
-    assert_same_rows([row[:3] for row in result], [(name, pct, len(tips[name])) for name in tips for pct in (50, 90, 99)])
+    counts = [(borough, pct, len(tips[borough])) for borough in tips for pct in (50, 90, 99)]
+    assert_same_rows([row[:3] for row in result], counts)
     for borough, pct, count, estimate in result:
         assert (tips[borough] < estimate).sum() <= (pct / 100 + 0.001) * count + 1
         assert (tips[borough] <= estimate).sum() >= (pct / 100 - 0.001) * count - 1
@@ -74,4 +76,5 @@ def test_reports_can_read_the_sample(spark, sample_dir, tmp_path):
 
 def test_clipped_means(spark, data_dir):
     zones = duck(data_dir).sql("SELECT dolocationid, list(tip_amount) FROM stored_trips GROUP BY 1").fetchall()
-    assert_same_rows(clipped_tip_means(spark, data_dir), [(zone, *brute_force.clipped_mean(tips)) for zone, tips in zones])
+    expected = [(zone, *brute_force.clipped_mean(tips)) for zone, tips in zones]
+    assert_same_rows(clipped_tip_means(spark, data_dir), expected)

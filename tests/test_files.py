@@ -10,17 +10,15 @@ import pytest
 
 from farelake.errors import NotConvergedError, SchemaMismatchError, VerificationError
 from farelake.functions.sizes import DEFAULT_BAND, MIB, SizeBand
+from farelake.plain_sql import statement
 from farelake.plans.files import compaction, resizing
-from farelake.plans.files.compaction import compact, compact_folder
+from farelake.plans.files.compaction import compact_folder
 from farelake.plans.files.inventory import manifest
 from farelake.plans.files.planning import forecast_passes, plan_pass
 from farelake.plans.files.queries import compact_until_stable, resize_files_to_band
 from farelake.plans.files.refiling import refile
 from farelake.plans.files.resizing import resize_folder
-from farelake.plans.files.rewriting import read_uniform_folder
-from farelake.plain_sql import statement
-from farelake.sources.filesystem import Location
-from farelake.sources.parquet_folder import data_files, list_files
+from farelake.sources.parquet_folder import list_files
 from tests import brute_force
 from tests.helpers import assert_same_rows, duck, file_states, rows_of, stopped_after_moves, stored, table, trip
 
@@ -119,10 +117,12 @@ def test_compaction_regroups_rows_and_can_be_rerun(spark, source, tmp_path, move
     assert file_states(source) == before
 
 
-def test_halves_of_a_giant_file_are_written_in_pieces(spark, tmp_path):
+@pytest.mark.parametrize(("limit", "value"), [("MAX_BYTES_PER_TASK", 15_000), ("MAX_ROWS_PER_TASK", 4000)])
+def test_halves_of_a_giant_file_are_written_in_pieces(spark, tmp_path, monkeypatch, limit, value):
+    monkeypatch.setattr(compaction, limit, value)
     write_numbers(tmp_path / "source/giant.parquet", range(9001))
-    folder, target = Location(spark, str(tmp_path / "source")), tmp_path / "target"
-    report = compact(data_files(folder), read_uniform_folder(folder), str(target), SMALL_BAND, max_bytes_per_task=15_000)
+    target = tmp_path / "target"
+    report = compact_folder(spark, str(tmp_path / "source"), str(target), SMALL_BAND)
     assert sorted(rows_of(report, "row_count")) == [(4500,), (4501,)]
     assert len(contents(target)) == 6
     assert sorted(n for numbers in contents(target).values() for n in numbers) == list(range(9001))

@@ -77,5 +77,6 @@ def test_service_areas_beat_the_boroughs_and_cannot_be_improved_by_one_move(spar
     assert {zone: trips for zone, trips, _ in result} == linked
     area = {zone: community for zone, _, community in result}
     assert all(community == min(zone for zone in area if area[zone] == community) for community in area.values())
-    assert brute_force.modularity(edges, area) >= brute_force.modularity(edges, {zone: boroughs.get(zone) for zone in area})
+    by_borough = {zone: boroughs.get(zone) for zone in area}
+    assert brute_force.modularity(edges, area) >= brute_force.modularity(edges, by_borough)
     assert brute_force.best_single_move(edges, area) <= 1e-6

@@ -102,7 +102,8 @@ def test_each_month_is_read_with_its_own_schema_and_fails_alone(spark, inbox, st
     outcomes = ingest(FolderLanding(spark, str(inbox)), store, [month(number) for number in range(1, 11)])
 
     written, failed = ("written", 2, 1, 1, 2.0), ("failed", None, None, None, None)
-    expected = [written] * 3 + [failed, ("empty", 0, 0, 0, 0.0), ("empty", 1, 0, 1, 0.0), failed, failed, written, failed]
+    no_rows, all_dropped = ("empty", 0, 0, 0, 0.0), ("empty", 1, 0, 1, 0.0)
+    expected = [written, written, written, failed, no_rows, all_dropped, failed, failed, written, failed]
     assert rows_of(outcomes, "status", "rows_read", "rows_kept", "rows_dropped", "tip_sum") == expected
     reasons = [reason for (reason,) in rows_of(outcomes.where("status = 'failed'"), "reason")]
     assert "dolocationid" in reasons[0] and all(reasons)
@@ -143,7 +144,8 @@ def test_backfill_stops_at_the_budget_and_ends_the_same_after_a_stop(spark, inbo
 
     with stopped_after_moves(moves):
         outcomes = statuses(backfill(landing, store, 2024, 2024, budget))
-        assert outcomes == {12: "written", 11: "skipped", 10: "failed", 9: "written"} | dict.fromkeys(range(1, 9), "not_reached")
+        reached = {12: "written", 11: "skipped", 10: "failed", 9: "written"}
+        assert outcomes == reached | dict.fromkeys(range(1, 9), "not_reached")
     backfill(landing, store, 2024, 2024, budget)
 
     assert_same_rows(tips_per_month(store), [(9, 2.0), (11, 2.0), (12, 2.0)])

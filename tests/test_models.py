@@ -50,7 +50,8 @@ def test_linear_model_equals_a_direct_fit(spark, data_dir):
 def test_tips_are_predicted_better_than_by_their_mean(spark, sample_dir):
     earlier, later = learned_and_predicted(queries.predict_tip, spark, sample_dir, USUAL_BY_CARD)
     assert later.tip_amount.equals(later.tip_amount_true) and later.predicted_tip.between(0, 50).all()
-    error, naive = (np.linalg.norm(later.tip_amount - guess) for guess in (later.predicted_tip, earlier.tip_amount.mean()))
+    error = np.linalg.norm(later.tip_amount - later.predicted_tip)
+    naive = np.linalg.norm(later.tip_amount - earlier.tip_amount.mean())
     assert error < 0.8 * naive
 
 
@@ -58,7 +59,8 @@ def test_missing_tips_are_ranked_well_and_calibrated(spark, sample_dir):
     _, later = learned_and_predicted(queries.predict_no_tip, spark, sample_dir, USUAL_BY_CARD)
     assert later.no_tip.equals(later.tip_amount == 0) and later.no_tip_probability.between(0, 1).all()
     untipped = later.no_tip.sum()
-    area_under_curve = (later.no_tip_probability.rank()[later.no_tip].mean() - (untipped + 1) / 2) / (len(later) - untipped)
+    mean_rank = later.no_tip_probability.rank()[later.no_tip].mean()
+    area_under_curve = (mean_rank - (untipped + 1) / 2) / (len(later) - untipped)
     assert area_under_curve > 0.73
     assert later.no_tip_probability.mean() == pytest.approx(later.no_tip.mean(), abs=0.02)
 
@@ -66,7 +68,8 @@ def test_missing_tips_are_ranked_well_and_calibrated(spark, sample_dir):
 def test_durations_are_predicted_better_than_by_their_median(spark, sample_dir):
     earlier, later = learned_and_predicted(queries.predict_trip_duration, spark, sample_dir, USUAL)
     assert later.actual_seconds.equals(later.seconds) and later.predicted_seconds.between(60, 10_800).all()
-    error, naive = ((later.seconds - guess).abs().mean() for guess in (later.predicted_seconds, earlier.seconds.median()))
+    error = (later.seconds - later.predicted_seconds).abs().mean()
+    naive = (later.seconds - earlier.seconds.median()).abs().mean()
     assert error < 0.36 * naive
 
 
@@ -74,7 +77,8 @@ def test_predictions_do_not_see_the_held_out_amounts(spark, data_root):
     tables = Tables(spark, f"{data_root}/sf0.001")
     is_later = F.col("source_month") >= HELD_OUT
     trips = tables.stored_trips.where("tip_amount BETWEEN 0 AND 50")
-    altered = trips.withColumns({name: F.when(is_later, 33.0).otherwise(F.col(name)) for name in ("tip_amount", "total_amount")})
+    amounts = ("tip_amount", "total_amount")
+    altered = trips.withColumns({name: F.when(is_later, 33.0).otherwise(F.col(name)) for name in amounts})
     honest, misled = (predictions.predict_tips(rows, tables.taxi_zones, HELD_OUT) for rows in (trips, altered))
     assert_same_rows(honest.drop("tip_amount"), misled.drop("tip_amount"))
 
@@ -91,7 +95,9 @@ def test_unseen_and_odd_trips_get_finite_predictions_from_a_thin_history(spark,
 
 def test_zone_clusters_are_tight_and_stable(spark, sample_dir):
     hours = trips_where(sample_dir, "true").groupby("pulocationid").tpep_pickup_datetime
-    profiles = {zone: np.bincount(times.dt.hour, minlength=24) / len(times) for zone, times in hours if len(times) >= 20}
+    profiles = {
+        zone: np.bincount(times.dt.hour, minlength=24) / len(times) for zone, times in hours if len(times) >= 20
+    }
     result = rows_of(queries.cluster_zones_by_rhythm(spark, sample_dir))
     assert {zone: trips for zone, trips, *_ in result} == {zone: hours.size()[zone] for zone in profiles}
 
@@ -125,7 +131,10 @@ def test_forecast_beats_repeating_the_last_week(spark, data_root, scale):
     keys = {(borough, first_day + timedelta(n)) for borough, day in counts if day < first_day for n in range(31)}
     assert_same_rows([row[:3] for row in result], [(*key, counts.get(key, 0)) for key in keys])
     error = sum(abs(actual - forecast) for *_, actual, forecast in result)
-    naive = sum(abs(actual - counts.get((name, last_week + timedelta(day.weekday())), 0)) for name, day, actual, _ in result)
+    naive = sum(
+        abs(actual - counts.get((borough, last_week + timedelta(day.weekday())), 0))
+        for borough, day, actual, _ in result
+    )
     assert error < 0.9 * naive
 
 
@@ -145,7 +154,8 @@ def test_anomalies_are_odd_mixes_not_only_extreme_values(spark):
         miles = miles or zone * draw.uniform(0.9, 1.1)
         fare = fare or 3 + 3 * miles
         times = {"pickup": at(0), "dropoff": at(pace * miles * draw.uniform(0.8, 1.2))}
-        return trip(dolocationid=zone, trip_distance=miles, tip_amount=tip_share * fare, total_amount=(1 + tip_share) * fare, **times)
+        amounts = {"tip_amount": tip_share * fare, "total_amount": (1 + tip_share) * fare}
+        return trip(dolocationid=zone, trip_distance=miles, **times, **amounts)
 
     planted = {
         "distance": ride(2, miles=20),

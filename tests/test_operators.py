@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -60,7 +61,8 @@ class TestOnLargeGroups:
 
     @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
     def test_salted_join_equals_a_plain_join(self, spark, how):
-        facts = spark.range(20_000).selectExpr("id", "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 3 > 0 THEN id % 50 END AS key")
+        key = "CASE WHEN id % 2 = 0 THEN 1 WHEN id % 3 > 0 THEN id % 50 END AS key"
+        facts = spark.range(20_000).selectExpr("id", key)
         lookup = table(spark, "key long, label string", [(1, "hot"), (1, "twice"), (3, None), (None, "never")])
         assert_same_rows(join_lookup(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
@@ -76,7 +78,8 @@ class TestOnLargeGroups:
             return rows_of(stratified_sample(source, ["key"], "id", lambda n: F.greatest(F.ceil(n / 4), F.lit(10))))
 
         sample = draw(rows)
-        assert Counter((key, size) for _, key, size in sample) == {("few", 7): 7, ("hot", 19_996): 4999, (None, 9997): 2500}
+        drawn = Counter((key, size) for _, key, size in sample)
+        assert drawn == {("few", 7): 7, ("hot", 19_996): 4999, (None, 9997): 2500}
         assert len({row[0] for row in sample}) == len(sample)
         assert np.mean([row[0] for row in sample]) == pytest.approx(15_000, abs=400)
         assert_same_rows(draw(rows.repartition(5)), sample)
@@ -141,7 +144,11 @@ def test_proximity_groups(spark):
     points = [(draw.choice([1, 2]), draw.randint(-60, 60), draw.randint(-60, 60)) for _ in range(500)]
     points += [(3, 5 * step, -5 * step) for step in range(300)] + [(4, 0, 0)] * 300 + [(4, 6, 0), (5, 1199, 0)]
     rows = [(row_id, *point) for row_id, point in zip(draw.sample(range(10**6), len(points)), points)]
-    links = [(a[0], b[0]) for a in rows for b in rows if a < b and a[1] == b[1] and abs(a[2] - b[2]) <= 5 >= abs(a[3] - b[3])]
+    links = [
+        (first, second)
+        for (first, key, x, y), (second, other_key, other_x, other_y) in combinations(rows, 2)
+        if key == other_key and abs(x - other_x) <= 5 and abs(y - other_y) <= 5
+    ]
     lowest = brute_force.components(links)
     sizes = Counter(lowest.values())
     result = proximity_groups(table(spark, "id long, key int, x long, y long", rows), ["key"], 5)

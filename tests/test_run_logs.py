@@ -10,8 +10,8 @@ from tests.helpers import INF, NAN, assert_same_rows, file_states, rows_of, tabl
 
 
 def test_a_four_column_log_is_named_after_its_file(spark, tmp_path):
-    lines = ["workers,run,total_cores,time_seconds", "2,0,4,99", "2,1,4,1", "2,2,4,2", "2,3,4,3", "2,3,4,10", "5,1,10,2"]
-    (tmp_path / "results.csv").write_text("\r\n".join(lines))
+    runs = ["2,0,4,99", "2,1,4,1", "2,2,4,2", "2,3,4,3", "2,3,4,10", "5,1,10,2"]
+    (tmp_path / "results.csv").write_text("\r\n".join(["workers,run,total_cores,time_seconds", *runs]))
     report = scaling_report(read_run_log(spark, str(tmp_path / "results.csv")), Experiment.horizontal)
     assert_same_rows(report, [("results.csv", 2, 4, 2.5, 2.5), ("results.csv", 5, 1, 2.0, 1.0)])
 

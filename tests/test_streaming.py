@@ -25,10 +25,11 @@ def output(tmp_path):
 def deliver(spark, tmp_path):
     """Land one file and run the job on it twice, as after a stop just before the batch was committed."""
     inbox, checkpoint = tmp_path / "inbox", tmp_path / "checkpoint"
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false", "spark.sql.shuffle.partitions": 2}
 
     def run(job, rows, schema=schemas.RAW_TRIPS):
         write_file(inbox / f"{len(list(inbox.glob('*')))}.parquet", numbered(rows), schema)
-        with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false", "spark.sql.shuffle.partitions": 2}):
+        with session_settings(spark, settings):
             catch_up(job(read_feed(spark, str(inbox), schema)), str(checkpoint))
             last = max(int(path.name) for path in checkpoint.glob("commits/[0-9]"))
             for name in (str(last), f".{last}.crc"):
@@ -54,10 +55,11 @@ def test_a_trip_sent_again_much_later_is_recognised(spark, deliver, output):
         return intake.pass_on_new_trips(feed, output)
 
     old = trip(pickup=datetime(2009, 3, 8, 2, 30, 0, 1), tip_amount=0.0)
-    deliver(job, [old, old, trip(pickup=datetime(2041, 1, 1))])
+    deliver(job, [old, old, trip(pickup=datetime.min)])
     deliver(job, [trip(tip_amount=None)])
     deliver(job, [{**old, "tip_amount": -0.0, "source_month": APRIL}, {**old, "total_amount": -12.0}])
-    assert_same_rows(rows_of(spark.read.parquet(output), "tip_amount", "total_amount"), [(0.0, 12.0), (2.0, 12.0), (0.0, -12.0)])
+    passed_on = rows_of(spark.read.parquet(output), "tip_amount", "total_amount")
+    assert_same_rows(passed_on, [(0.0, 12.0), (2.0, 12.0), (0.0, -12.0)])
 
 
 def test_an_alert_is_lifted_when_the_feed_recovers(spark, deliver, output):

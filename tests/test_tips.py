@@ -35,7 +35,8 @@ def test_zones_that_share_a_name_or_lack_one_keep_their_rows(spark, zones):
 
 
 def test_infinite_tips_show_in_the_mean(spark, zones):
-    means = dict(rows_of(rank_boroughs(trips_with(spark, {1: [1, INF], 2: [INF], 7: [-INF]}), zones), "borough", "avg_tip"))
+    trips = trips_with(spark, {1: [1, INF], 2: [INF], 7: [-INF]})
+    means = dict(rows_of(rank_boroughs(trips, zones), "borough", "avg_tip"))
     assert means["Port"] == INF and math.isnan(means["East"])
 
 
