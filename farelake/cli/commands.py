@@ -244,6 +244,18 @@ def stream(
         feeds.catch_up(writer, checkpoint)
 
 
+@_command
+def stored_trips(spark: SparkSession, store: str) -> DataFrame:
+    """The store's trips with row ids and file paths: the table that the queries know as stored_trips."""
+    return TripStore(spark, store).numbered_trips()
+
+
+@_command
+def lake_files(spark: SparkSession, source: str) -> DataFrame:
+    """The files beneath a folder: the table that the queries know as lake_files."""
+    return list_files(spark, source)
+
+
 @_command
 def query(spark: SparkSession, name: str, tables: str) -> DataFrame:
     """Run any query of the catalog on a folder of tables."""

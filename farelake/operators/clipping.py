@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
 from farelake.operators.unions import union_all
-from farelake.sources.scratch import materialize, materialize_with
+from farelake.sources.scratch import materialize, materialize_counted, materialize_with
 
 MAX_VALUES_PER_TASK = 100_000
 
@@ -31,19 +31,14 @@ def sigma_clipped_means(
     if sigmas < 1 or margin <= 0:
         raise ValueError("clipping below one deviation, or without a margin, can remove every value")
     histogram = materialize(rows.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("n")))
-    large, found = materialize_with(
+    large, large_count = materialize_counted(
         histogram.groupBy(*keys)
         .agg(F.expr("count(*) AS values"), F.expr("sum(n) AS rows"), F.expr("sum(n * value) / sum(n) AS mean"))
-        .where(F.col("values") > MAX_VALUES_PER_TASK),
-        groups=F.count("*"),
-    )
-    small = join_lookup(histogram, large.select(keys), keys, "anti", max_lookup_rows=found["groups"])
-    return union_all(
-        [
-            _clip_in_tasks(small, keys, sigmas, margin),
-            *_clip_by_joins(histogram, large, found["groups"], keys, sigmas, margin),
-        ]
+        .where(F.col("values") > MAX_VALUES_PER_TASK)
     )
+    small = join_lookup(histogram, large.select(keys), keys, "anti", max_lookup_rows=large_count)
+    clipped_large = _clip_by_joins(histogram, large, large_count, keys, sigmas, margin)
+    return union_all([_clip_in_tasks(small, keys, sigmas, margin), *clipped_large])
 
 
 def _clip_in_tasks(histogram: DataFrame, keys: Sequence[str], sigmas: float, margin: float) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import clamp
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import cached, materialize_with
+from farelake.sources.scratch import cached, materialize_counted, materialize_with
 
 # Effects are pulled toward none with the weight of this many rows, which tames those of rare values.
 _CATEGORY_PRIOR_ROWS = 5.0
@@ -63,8 +63,8 @@ class Model:
         if seen["least"] == seen["greatest"]:
             return unknown.withColumn("prediction", F.lit(seen["least"] or 0.0))
         score = self._fit(cells, seen["rows"])
-        corrections, found = materialize_with(self._corrections(known, score), keys=F.count("*"))
-        corrected = join_lookup(unknown, corrections, self.corrected_by, max_lookup_rows=found["keys"])
+        corrections, keys = materialize_counted(self._corrections(known, score))
+        corrected = join_lookup(unknown, corrections, self.corrected_by, max_lookup_rows=keys)
         return corrected.withColumn("prediction", self._mean(score + F.zeroifnull("correction"))).drop("correction")
 
     def _cells(self, rows: DataFrame) -> DataFrame:

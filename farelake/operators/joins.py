@@ -10,12 +10,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from farelake.functions.columns import hashable
-from farelake.operators.skew import hot_keys
-from farelake.sources.tables import local_table
+from farelake.operators.skew import KEY_HASH, SHARES, hot_keys
 
-_KEY_HASH = "_key_hash"
 _SALT = "_salt"
-_SALTS = "_salts"
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
@@ -68,17 +65,14 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
     whole_row = [hashable(field) for field in facts.schema]
     hot = hot_keys(facts, key_hash, whole_row)
-    if not hot:
+    if hot is None:
         return facts.join(lookup, on, how)
 
-    listed = ({_KEY_HASH: key, _SALTS: salts} for key, salts in hot.items())
-    salts = F.broadcast(local_table(facts.sparkSession, listed, f"{_KEY_HASH} bigint, {_SALTS} int"))
-    salt_count = F.coalesce(_SALTS, F.lit(1))
-
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn(_KEY_HASH, key_hash).join(salts, _KEY_HASH, "left")
-        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
+        marked = side.join(hot, key_hash == F.col(KEY_HASH), "left")
+        return marked.withColumn(_SALT, salt).drop(KEY_HASH, SHARES)
 
+    salt_count = F.coalesce(SHARES, F.lit(1))
     # The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
     spread = salted(facts, F.pmod(F.xxhash64(*whole_row), salt_count))
     copies = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.operators.skew import hot_keys
+from farelake.operators.skew import KEY_HASH, hot_keys
 from farelake.sources.scratch import materialize
 
 _SLICE = "_slice"
@@ -27,12 +27,13 @@ def running_sums(
     if not keys:
         return _sum_in_slices(rows, keys, order, weights)
     group_hash = F.xxhash64(*keys)
-    hot = list(hot_keys(rows, group_hash, unique=[*keys, *order]))
-    whole_groups = Window.partitionBy(*keys).orderBy(*order)
-    summed = rows.where(~group_hash.isin(hot)).withColumns(_sums(weights, whole_groups))
-    if not hot:
-        return summed
-    return summed.unionByName(_sum_in_slices(rows.where(group_hash.isin(hot)), keys, order, weights))
+    in_one_window = _sums(weights, Window.partitionBy(*keys).orderBy(*order))
+    hot = hot_keys(rows, group_hash, unique=[*keys, *order])
+    if hot is None:
+        return rows.withColumns(in_one_window)
+    is_hot = group_hash == F.col(KEY_HASH)
+    ordinary = rows.join(hot, is_hot, "anti").withColumns(in_one_window)
+    return ordinary.unionByName(_sum_in_slices(rows.join(hot, is_hot, "semi"), keys, order, weights))
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import cached, materialize, materialize_with
+from farelake.session import tasks_for
+from farelake.sources.scratch import cached, materialize_counted, materialize_with
 
 _HUB = -(2**63)
 _STEPS = 8
@@ -28,14 +29,16 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     A node without outgoing edges passes its score evenly to all nodes. The scores add up to 1, and
     their errors add up to no more than ``tolerance``.
     """
-    edges = materialize(edges.select(F.col("src").cast("long"), F.col("dst").cast("long"), "weight"))
+    edges = edges.select(F.col("src").cast("long"), F.col("dst").cast("long"), "weight")
+    edges, edge_count = materialize_counted(edges)
     ends = edges.select("src", "weight").union(edges.select("dst", F.lit(0)))
-    nodes, graph = materialize_with(ends.groupBy("src").agg(F.sum("weight").alias("out")), nodes=F.count("*"))
-    if not graph["nodes"]:
+    nodes, node_count = materialize_counted(ends.groupBy("src").agg(F.sum("weight").alias("out")))
+    if not node_count:
         return nodes.selectExpr("src AS node", "0D AS score")
+    moves = _moves(edges, nodes, node_count, damping)
     # Held by destination, the moves need no shuffle in any step.
-    with cached(_moves(edges, nodes, graph["nodes"], damping).repartition("dst")) as moves:
-        return _settle(moves, graph["nodes"], damping, tolerance)
+    with cached(moves.repartition(tasks_for(edges.sparkSession, edge_count), "dst")) as by_destination:
+        return _settle(by_destination, node_count, damping, tolerance)
 
 
 def _moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:

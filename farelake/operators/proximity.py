@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import floor_div
 from farelake.operators.components import connected_components
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import materialize, materialize_with
+from farelake.sources.scratch import materialize, materialize_counted
 
 # Half of the eight neighbouring cells; the other half sees the same pairs from the far side.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))
@@ -28,14 +28,11 @@ def proximity_groups(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFr
     """
     point = [*keys, "x", "y"]
     points = rows.groupBy(point).agg(F.count("*").alias("copies"), F.min("id").alias("id"))
-    candidates, seen = materialize_with(
+    candidates, bound = materialize_counted(
         _possibly_linked(points, keys, reach)
         .withColumns({"cell_x": floor_div(F.col("x"), reach), "cell_y": floor_div(F.col("y"), reach)})
-        .withColumn("node", F.min("id").over(Window.partitionBy(*keys, "cell_x", "cell_y"))),
-        points=F.count("*"),
+        .withColumn("node", F.min("id").over(Window.partitionBy(*keys, "cell_x", "cell_y")))
     )
-    bound = seen["points"]
-
     components = connected_components(_linked_cells(candidates, keys, reach))
     grouped = join_lookup(candidates, components, ["node"], max_lookup_rows=bound).select(
         *point, "copies", F.coalesce("component", "node").alias("group_id")

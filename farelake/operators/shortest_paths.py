@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.session import shuffle_partitions
+from farelake.session import tasks_for
 from farelake.sources.scratch import materialize, materialize_with
 
 
@@ -32,8 +32,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         if not state["longest"]:
             return best.selectExpr("src", "dst", f"length div {room} AS cost", f"{legs} AS legs")
         # A best path with more legs starts with a best path of exactly ``max_legs``. The join multiplies
-        # those heads, so even few of them are spread over all tasks.
-        heads = best.where(f"{legs} = {max_legs}").repartition(shuffle_partitions(edges.sparkSession), "src")
+        # those heads, so they are spread by the rows that will come out rather than by those that go in.
+        tasks = tasks_for(edges.sparkSession, state["longest"] * state["paths"] // sources)
+        heads = best.where(f"{legs} = {max_legs}").repartition(tasks, "src")
         joined = join_lookup(
             heads.toDF("src", "via", "head"),
             best.toDF("via", "dst", "tail"),

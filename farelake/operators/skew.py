@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.session import shuffle_partitions
+from farelake.sources.tables import local_table
+
+KEY_HASH = "_key_hash"
+SHARES = "_shares"
 
 # No key with fewer rows is worth splitting, however small the table.
 MIN_HOT_ROWS = 5_000
@@ -15,16 +19,18 @@ SAMPLE_ONE_IN = 50
 _SHARES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, key_hash: Column, unique: Sequence[Column | str]) -> dict[int, int]:
-    """The hashes of keys with more than a quarter of a shuffle partition's rows, and their number of quarters.
+def hot_keys(rows: DataFrame, key_hash: Column, unique: Sequence[Column | str]) -> DataFrame | None:
+    """The :data:`KEY_HASH` and :data:`SHARES` of the keys that hold more than one share; None if none does.
 
-    At most four keys per shuffle partition can be that large, which bounds the result. It comes from a
-    sample drawn by the ``unique`` columns, so it may only be used to spread work, never to decide rows.
+    A share is a quarter of a shuffle partition's rows. So at most four keys per partition can be hot,
+    whatever the size of the table, and the result comes marked for broadcast. It rests on a sample drawn
+    by the ``unique`` columns: use it to spread work, never to decide which rows count.
     """
     shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     sample = rows.where(F.pmod(F.hash(*unique), F.lit(SAMPLE_ONE_IN)) == 0)
-    # The grand total of the rollup is its largest row.
-    counts = sample.rollup(key_hash.alias("key")).agg((F.count("*") * SAMPLE_ONE_IN).alias("rows"))
+    counts = sample.rollup(key_hash.alias(KEY_HASH)).agg((F.count("*") * SAMPLE_ONE_IN).alias("rows"))
+    # The rollup's grand total, which has no key, is always among the largest counts.
     largest = dict(counts.orderBy(F.desc("rows")).take(shares + 1))
     share = max(MIN_HOT_ROWS, largest.pop(None, 0) / shares)
-    return {key: math.ceil(count / share) for key, count in largest.items() if count > share}
+    hot = [{KEY_HASH: key, SHARES: math.ceil(count / share)} for key, count in largest.items() if count > share]
+    return F.broadcast(local_table(rows.sparkSession, hot, f"{KEY_HASH} bigint, {SHARES} int")) if hot else None

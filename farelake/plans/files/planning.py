@@ -12,7 +12,7 @@ from farelake.functions.sizes import DEFAULT_BAND, SizeBand
 from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import rank_within, running_sums
 from farelake.operators.unions import union_all
-from farelake.sources.scratch import materialize, materialize_with
+from farelake.sources.scratch import materialize, materialize_counted
 
 # The most files that are ever gathered into one row: a few MiB of paths and sizes.
 MAX_SIZES_PER_ROW = 2**14
@@ -117,13 +117,12 @@ def _after_merging(small: DataFrame, band: SizeBand, max_sizes_per_row: int) ->
     outcomes = []
     passes = 0
     while True:
-        crowded, found = materialize_with(
-            small.groupBy("folder").count().where(F.col("count") > max_sizes_per_row).select("folder"),
-            folders=F.count("*"),
+        crowded, any_crowded = materialize_counted(
+            small.groupBy("folder").count().where(F.col("count") > max_sizes_per_row).select("folder")
         )
-        roomy = join_lookup(small, crowded, ["folder"], "anti") if found["folders"] else small
+        roomy = join_lookup(small, crowded, ["folder"], "anti") if any_crowded else small
         outcomes.append(_merge_within_rows(roomy, band, passes))
-        if not found["folders"]:
+        if not any_crowded:
             return union_all(outcomes)
 
         passes += 1

@@ -9,7 +9,7 @@ from farelake.operators.ordered import rank_within
 from farelake.operators.proximity import proximity_groups
 from farelake.schemas import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
 from farelake.sources.publishing import replace_table
-from farelake.sources.scratch import materialize_with
+from farelake.sources.scratch import materialize_counted
 
 
 def write_distinct_trips(trips: DataFrame, target: str) -> DataFrame:
@@ -49,11 +49,10 @@ def pair_reversals(trips: DataFrame) -> DataFrame:
     """
     same = [PICKUP, DROPOFF, *ROUTE, "amount"]
     rows = trips.withColumn("amount", F.abs("total_amount")).select("row_id", "total_amount", *same)
-    reversals, found = materialize_with(rows.where("total_amount < 0"), rows=F.count("*"))
+    reversals, count = materialize_counted(rows.where("total_amount < 0"))
     # Few charges are ever reversed, and only those need a rank.
-    charges = join_lookup(
-        rows.where("total_amount > 0"), reversals.select(same).distinct(), same, "semi", max_lookup_rows=found["rows"]
-    )
+    wanted = reversals.select(same).distinct()
+    charges = join_lookup(rows.where("total_amount > 0"), wanted, same, "semi", max_lookup_rows=count)
     ranked = rank_within(reversals.unionByName(charges), [*same, "total_amount"], ["row_id"], "place")
     return (
         ranked.groupBy(*same, "place")

@@ -13,7 +13,7 @@ from farelake.operators.quantiles import Quantile, exact_quantiles
 from farelake.operators.sampling import stratified_sample
 from farelake.plans.boroughs import with_borough
 from farelake.sources.publishing import replace_table
-from farelake.sources.scratch import materialize_with
+from farelake.sources.scratch import materialize_counted
 
 _REPORTED_QUANTILES = {"p25_tip": 0.25, "median_tip": 0.5, "p75_tip": 0.75, "p90_tip": 0.9, "p99_tip": 0.99}
 
@@ -50,14 +50,13 @@ def outlying_tips(trips: DataFrame, min_tips: int = 20, spreads: float = 3.0) ->
     tip = F.col("tip_amount")
     tipped = trips.where((tip > 0) & is_finite(tip)).select("row_id", "dolocationid", "tip_amount")
     quartiles = {"q1": Quantile("tip_amount", 0.25), "q3": Quantile("tip_amount", 0.75)}
-    fences, found = materialize_with(
+    fences, fence_count = materialize_counted(
         exact_quantiles(tipped, ["dolocationid"], quartiles, count_as="tips")
         .where(F.col("tips") >= min_tips)
-        .select("dolocationid", (F.col("q3") + spreads * (F.col("q3") - F.col("q1"))).alias("upper_fence")),
-        zones=F.count("*"),
+        .select("dolocationid", (F.col("q3") + spreads * (F.col("q3") - F.col("q1"))).alias("upper_fence"))
     )
     return (
-        join_lookup(tipped, fences, ["dolocationid"], "inner", max_lookup_rows=found["zones"])
+        join_lookup(tipped, fences, ["dolocationid"], "inner", max_lookup_rows=fence_count)
         .where(tip - F.col("upper_fence") > _MARGIN)
         .select("row_id", "dolocationid", "tip_amount", "upper_fence")
     )

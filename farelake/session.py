@@ -6,6 +6,8 @@ from contextlib import contextmanager
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
+_ROWS_PER_TASK = 5_000_000
+
 # Applied only where spark-submit and spark-defaults.conf say nothing.
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -35,6 +37,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """A number of partitions for work of a known size that adaptive execution cannot see or resize."""
+    return max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Change SQL settings for the length of a block."""

@@ -16,6 +16,7 @@ from pyspark.sql.types import LongType, StructType
 
 from farelake.functions.clock import from_micros
 from farelake.functions.numbers import floor_div
+from farelake.operators.unions import union_all
 from farelake.schemas import DROPOFF, PICKUP
 from farelake.session import session_settings
 from farelake.sources.filesystem import Location
@@ -80,23 +81,17 @@ class FolderLanding(Landing):
             return LandedMonth(file.size_bytes(), None, error_summary(error))
 
     def read(self, months: Sequence[date]) -> list[DataFrame]:
-        by_schema: dict[str, list[date]] = defaultdict(list)
+        by_schema: dict[str, list[DataFrame]] = defaultdict(list)
         for month in months:
-            by_schema[self._schema(month).json()].append(month)
-        return [self._read_alike(alike) for alike in by_schema.values()]
+            rows = read_landed(self._files[month][0], self._schema(month), {"source_month": F.lit(month)})
+            by_schema[rows.schema.simpleString()].append(rows)
+        return [union_all(alike) for alike in by_schema.values()]
 
     def _schema(self, month: date) -> StructType:
         if month not in self._schemas:
             self._schemas[month] = landed_schema(self._files[month][0])
         return self._schemas[month]
 
-    def _read_alike(self, months: list[date]) -> DataFrame:
-        # A month may also be a folder of part files, so its name is not always the last part of the path.
-        in_path = _MONTH_IN_NAME.replace("$", "(?:/[^/]*)?$")
-        month = F.regexp_replace("_metadata.file_path", f"^.*{in_path}", "$1-$2").cast("date")
-        files = [self._files[each][0] for each in months]
-        return read_landed(files, self._schema(months[0]), {"source_month": month})
-
 
 class TableLanding(Landing):
     """Staging tables that carry a ``source_month``, described by a catalog with one row per month."""
@@ -135,11 +130,11 @@ def landed_schema(file: Location) -> StructType:
     return schema
 
 
-def read_landed(files: Sequence[Location], schema: StructType, extra: Mapping[str, Column]) -> DataFrame:
-    """Files of one :func:`landed_schema`, with the extra columns and all names in lower case."""
-    rows = files[0].spark.read.schema(schema).parquet(*[file.pattern for file in files])
+def read_landed(file: Location, schema: StructType, extra: Mapping[str, Column]) -> DataFrame:
+    """A file with its :func:`landed_schema` and the extra columns, all names in lower case."""
     in_nanoseconds = [field.name for field in schema if field.metadata.get(_NANOSECONDS)]
-    rows = rows.withColumns({**extra, **{name: from_micros(floor_div(F.col(name), 1000)) for name in in_nanoseconds}})
+    times = {name: from_micros(floor_div(F.col(name), 1000)) for name in in_nanoseconds}
+    rows = file.spark.read.schema(schema).parquet(file.pattern).withColumns({**extra, **times})
     return rows.toDF(*[name.lower() for name in rows.columns])
 
 

@@ -11,6 +11,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.errors import FarelakeError
 from farelake.sources.filesystem import Location, OwnFolder
@@ -43,6 +44,12 @@ def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFram
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, together with the number of rows."""
+    written, found = materialize_with(rows, count=F.count("*"))
+    return written, found["count"]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of a block. Lost parts are computed again."""

@@ -48,6 +48,8 @@ def home(spark, tmp_path_factory):
         ("tip-totals --store ~/store --target OUT", "tip_sum", [5, 6]),
         ("zones-to-json --zone-csv ~/zones.csv --target OUT", "location_key", ["2", "3", "id"]),
         ("update-zones --zone-csv ~/zones.csv --target OUT", "action", ["inserted"] * 2),
+        ("stored-trips --store ~/store", "row_id", [0, 1, 2, 3]),
+        ("lake-files --source ~/zones.csv", "size_bytes", [39]),
         ("scaling --log ~/runs.csv --experiment vertical", "ideal_seconds", [4, 8]),
     ],
 )
