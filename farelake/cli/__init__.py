@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from farelake.cli.commands import COMMANDS
 from farelake.cli.options import OPTIONS
 from farelake.errors import FarelakeError
-from farelake.session import build_session
+from farelake.runtime.session import build_session
 from farelake.sources.publishing import replace_table
 
 

@@ -20,7 +20,7 @@ from farelake.plans.quality import repeats
 from farelake.plans.scaling import reports
 from farelake.plans.tips import distribution, rankings
 from farelake.plans.tips.totals import TipTotals
-from farelake.sources.filesystem import require_apart
+from farelake.runtime.filesystem import require_apart
 from farelake.sources.landing import FolderLanding
 from farelake.sources.lookups import read_csv_records, read_zones
 from farelake.sources.parquet_folder import list_files
@@ -54,8 +54,8 @@ def tips(spark: SparkSession, store: str, zones: str | None = None, by: str = "b
 def inspect(spark: SparkSession, source: str) -> DataFrame:
     """Show a landed file's first rows before and after the keep-list, and profile its columns."""
     views = inspection.inspect_files(spark, source)
-    views.first_rows.show()
-    views.first_rows_kept.show()
+    for preview in (views.first_rows, views.first_rows_kept):
+        preview.orderBy("file_name", "row_no").show()
     return views.profile
 
 

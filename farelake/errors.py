@@ -1,4 +1,10 @@
-"""The errors that jobs raise on purpose."""
+"""The errors that jobs raise on purpose, and those they expect from Spark."""
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
+# What Spark raises when a file cannot be read.
+READ_ERRORS = (PySparkException, Py4JJavaError)
 
 
 class FarelakeError(Exception):
@@ -19,3 +25,9 @@ class VerificationError(FarelakeError):
 
 class NotConvergedError(FarelakeError):
     """An iterative job cannot reach its goal."""
+
+
+def error_summary(error: Exception) -> str:
+    """One line that says what went wrong, without the Java stack."""
+    message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
+    return (message or type(error).__name__).strip().splitlines()[0]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
 from farelake.operators.unions import union_all
-from farelake.sources.scratch import materialize, materialize_counted, materialize_with
+from farelake.runtime.scratch import materialize, materialize_counted, materialize_with
 
 MAX_VALUES_PER_TASK = 100_000
 

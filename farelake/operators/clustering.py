@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from farelake.errors import NotConvergedError
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import materialize
-from farelake.sources.tables import local_table
+from farelake.runtime.scratch import materialize
+from farelake.runtime.session import local_table
 
 _MAX_STEPS = 1000
 _MAX_SEEDS = 50

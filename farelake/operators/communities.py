@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import materialize, materialize_with
+from farelake.runtime.scratch import materialize, materialize_with
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import materialize_with
+from farelake.runtime.scratch import materialize_with
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

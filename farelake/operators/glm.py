@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.numbers import clamp
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import cached, materialize_counted, materialize_with
+from farelake.runtime.scratch import cached, materialize_counted, materialize_with
 
 # Effects are pulled toward none with the weight of this many rows, which tames those of rare values.
 _CATEGORY_PRIOR_ROWS = 5.0

@@ -13,6 +13,7 @@ from farelake.functions.columns import hashable
 from farelake.operators.skew import KEY_HASH, SHARES, hot_keys
 
 _SALT = "_salt"
+_STREAM_SHARES = 64
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 
@@ -35,9 +36,18 @@ def join_lookup(
     if fits_broadcast(lookup, max_lookup_rows):
         return facts.join(F.broadcast(lookup), list(on), how)
     if facts.isStreaming:
-        # A stream cannot be sampled up front; its batch size bounds what one task receives.
+        # A stream cannot be sampled up front, so every key is treated as hot.
+        sides = [side.withColumn(SHARES, F.lit(_STREAM_SHARES)) for side in (facts, lookup)]
+        return _salted_join(*sides, on, how)
+
+    # Equal keys must hash alike on both sides, even if one side is int and the other bigint.
+    common_types = facts.select(*on).union(lookup.select(*on)).schema
+    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
+    hot = hot_keys(facts, key_hash, unique=[hashable(field) for field in facts.schema])
+    if hot is None:
         return facts.join(lookup, list(on), how)
-    return _salted_join(facts, lookup, list(on), how)
+    sides = [side.join(hot, key_hash == F.col(KEY_HASH), "left").drop(KEY_HASH) for side in (facts, lookup)]
+    return _salted_join(*sides, on, how)
 
 
 def fits_broadcast(table: DataFrame, max_rows: int | None = None) -> bool:
@@ -58,25 +68,13 @@ def same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     return reduce(and_, [left[key].eqNullSafe(right[key]) for key in keys])
 
 
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Each fact of a hot key draws one salt, and the key's lookup rows are copied to every salt."""
-    # Equal keys must hash alike on both sides, even if one side is int and the other bigint.
-    common = facts.select(on).union(lookup.select(on)).schema
-    key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common])
-    whole_row = [hashable(field) for field in facts.schema]
-    hot = hot_keys(facts, key_hash, whole_row)
-    if hot is None:
-        return facts.join(lookup, on, how)
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(hot, key_hash == F.col(KEY_HASH), "left")
-        return marked.withColumn(_SALT, salt).drop(KEY_HASH, SHARES)
-
-    salt_count = F.coalesce(SHARES, F.lit(1))
+def _salted_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Each fact draws one of its key's :data:`SHARES`, and the key's lookup rows are copied to all of them."""
+    shares = F.coalesce(SHARES, F.lit(1))
     # The salt is a hash of the row, not a random number, so a retried task sends each row the same way.
-    spread = salted(facts, F.pmod(F.xxhash64(*whole_row), salt_count))
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return spread.join(copies, [*on, _SALT], how).drop(_SALT)
+    spread = facts.withColumn(_SALT, F.pmod(F.xxhash64(*map(hashable, facts.schema)), shares))
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return spread.drop(SHARES).join(copies.drop(SHARES), [*on, _SALT], how).drop(_SALT)
 
 
 def _variable_bytes(field: StructField) -> Column | None:

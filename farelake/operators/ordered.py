@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farelake.operators.skew import KEY_HASH, hot_keys
-from farelake.sources.scratch import materialize
+from farelake.runtime.scratch import materialize
 
+_GROUP = "_group"
 _SLICE = "_slice"
 
 
@@ -45,28 +46,27 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
 def _sum_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
 ) -> DataFrame:
+    # As one struct, keys match even where they are null or where there are none.
+    group = F.struct(F.lit(True).alias("present"), *keys)
     # Range bounds come from a random sample, so the slices are written down before they are used twice.
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    piece = F.struct(*keys, _SLICE).alias("_piece")
-    within_slice = _sums(weights, Window.partitionBy(*keys, _SLICE).orderBy(*order))
-    across_slices = _sums(weights, Window.partitionBy(*keys).orderBy(_SLICE))
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order).withColumns({_GROUP: group, _SLICE: F.spark_partition_id()})
+    )
+    within_slice = _sums(weights, Window.partitionBy(_GROUP, _SLICE).orderBy(*order))
+    across_slices = _sums(weights, Window.partitionBy(_GROUP).orderBy(_SLICE))
+    carry = F.struct(*[total.alias(name) for name, total in across_slices.items()])
     carries = (
-        sliced.groupBy(*keys, _SLICE)
+        sliced.groupBy(_GROUP, _SLICE)
         .agg(*[F.sum(weight).alias(weight) for weight in weights])
-        .select(piece, F.struct(*[total.alias(name) for name, total in across_slices.items()]).alias("_carry"))
+        .select(_GROUP, _SLICE, carry.alias("_carry"))
     )
     shifted = {}
     for weight in weights:
         shifted[f"{weight}_before"] = F.col(f"{weight}_before") + F.col(f"_carry.{weight}_before")
         shifted[f"{weight}_total"] = F.col(f"_carry.{weight}_total")
     # There is at most one carry per slice plus one per hot group, which bounds the broadcast.
-    return (
-        sliced.withColumns(within_slice)
-        .select("*", piece)
-        .join(F.broadcast(carries), "_piece")
-        .withColumns(shifted)
-        .drop(_SLICE, "_piece", "_carry")
-    )
+    carried = sliced.withColumns(within_slice).join(F.broadcast(carries), [_GROUP, _SLICE])
+    return carried.withColumns(shifted).drop(_GROUP, _SLICE, "_carry")
 
 
 def _sums(weights: Sequence[str], ordered: WindowSpec) -> dict[str, Column]:

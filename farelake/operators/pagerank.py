@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.session import tasks_for
-from farelake.sources.scratch import cached, materialize_counted, materialize_with
+from farelake.runtime.scratch import cached, materialize_counted, materialize_with
+from farelake.runtime.session import tasks_for
 
 _HUB = -(2**63)
 _STEPS = 8

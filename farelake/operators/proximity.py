@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import floor_div
 from farelake.operators.components import connected_components
 from farelake.operators.joins import join_lookup
-from farelake.sources.scratch import materialize, materialize_counted
+from farelake.runtime.scratch import materialize, materialize_counted
 
 # Half of the eight neighbouring cells; the other half sees the same pairs from the far side.
 _DIRECTIONS = ((1, 0), (0, 1), (1, 1), (1, -1))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import rank_within
-from farelake.sources.scratch import materialize
+from farelake.runtime.scratch import materialize
 
 _LOT_RANGE_BITS = 10
 

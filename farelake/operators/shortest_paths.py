@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.session import tasks_for
-from farelake.sources.scratch import materialize, materialize_with
+from farelake.runtime.scratch import materialize, materialize_with
+from farelake.runtime.session import tasks_for
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.session import shuffle_partitions
-from farelake.sources.tables import local_table
+from farelake.runtime.session import local_table, shuffle_partitions
 
 KEY_HASH = "_key_hash"
 SHARES = "_shares"

@@ -20,10 +20,10 @@ from farelake.plans.files.rewriting import (
     verify_same_rows,
     write_numbered_files,
 )
-from farelake.sources.filesystem import Location, require_apart
+from farelake.runtime.filesystem import Location, require_apart
+from farelake.runtime.scratch import materialize, materialize_with
 from farelake.sources.parquet_folder import FILE, FILE_BYTES, POSITION, data_files, data_schema
 from farelake.sources.publishing import Replaces, publishing
-from farelake.sources.scratch import materialize, materialize_with
 from farelake.sources.store import TripStore
 
 # One task writes one file. Half of a giant file is more than a task should get, so a source beyond these
@@ -54,7 +54,7 @@ def compact(files: DataFrame, placed_rows: DataFrame, target: str, band: SizeBan
     Returns one row per output with its sources and, as read back, ``row_count`` and ``tip_sum`` (0 for
     data without tips). An output without rows is reported but leaves no file.
     """
-    plan = materialize(plan_pass(files.withColumn("folder", F.lit(target)), band))
+    plan = materialize(plan_pass(files, band, per=[]))
     # What has to come out is counted without the plan, so a fault in the plan cannot verify itself.
     census, read = materialize_with(
         file_census(placed_rows).join(files, "file_path", "semi"),

@@ -5,6 +5,8 @@ small ones are merged in pairs, adjacent or not. A pair is emitted at its second
 without a partner is emitted last.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,32 +14,33 @@ from farelake.functions.sizes import DEFAULT_BAND, SizeBand
 from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import rank_within, running_sums
 from farelake.operators.unions import union_all
-from farelake.sources.scratch import materialize, materialize_counted
+from farelake.runtime.scratch import materialize, materialize_counted
 
 # The most files that are ever gathered into one row: a few MiB of paths and sizes.
 MAX_SIZES_PER_ROW = 2**14
 
 
-def plan_pass(files: DataFrame, band: SizeBand = DEFAULT_BAND) -> DataFrame:
-    """For ``folder``, ``file_path`` and ``size_bytes``: one row per output of a pass, numbered as emitted.
+def plan_pass(files: DataFrame, band: SizeBand = DEFAULT_BAND, per: Sequence[str] = ("folder",)) -> DataFrame:
+    """For ``file_path`` and ``size_bytes``: one row per output of a pass, numbered as emitted.
 
-    An output's number follows from two running sums, so no folder has to be walked by a single task.
+    Each value of the ``per`` columns is planned by itself. An output's number follows from two running
+    sums, so no folder has to be walked by a single task.
     """
     size = F.col("size_bytes")
     weighted = files.select(
-        "folder",
+        *per,
         "file_path",
         size,
         band.is_small(size).cast("int").alias("small"),
         F.when(band.is_large(size), 2).when(band.is_small(size), 0).otherwise(1).alias("outputs"),
     )
-    counted = running_sums(weighted, ["folder"], ["file_path"], ["small", "outputs"])
+    counted = running_sums(weighted, per, ["file_path"], ["small", "outputs"])
 
     alone = (
         counted.where("small = 0")
         .selectExpr("*", "explode(sequence(0, outputs - 1)) AS half")
         .selectExpr(
-            "folder",
+            *per,
             "outputs_before + small_before div 2 + half AS out_no",
             "if(outputs = 1, 'keep', 'split') AS action",
             "file_path AS first_source",
@@ -47,7 +50,7 @@ def plan_pass(files: DataFrame, band: SizeBand = DEFAULT_BAND) -> DataFrame:
     )
     paired = (
         counted.where("small = 1")
-        .groupBy("folder", F.expr("small_before div 2 AS pair"))
+        .groupBy(*per, F.expr("small_before div 2 AS pair"))
         .agg(
             F.expr("if(count(*) = 2, max(outputs_before), max(outputs_total)) AS other_outputs"),
             F.expr("if(count(*) = 2, 'merge', 'leftover') AS action"),

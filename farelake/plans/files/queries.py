@@ -7,8 +7,8 @@ from farelake.plans.files import inventory, planning
 from farelake.plans.files.compaction import compact
 from farelake.plans.files.refiling import refile
 from farelake.plans.files.resizing import resize_folder
+from farelake.runtime.scratch import scratch_path
 from farelake.sources.parquet_folder import FILE, POSITION
-from farelake.sources.scratch import scratch_path
 from farelake.sources.tables import LISTED_STORE_FOLDER, Tables
 
 

@@ -25,10 +25,10 @@ from farelake.plans.files.rewriting import (
     verify_same_rows,
     write_numbered_files,
 )
-from farelake.sources.filesystem import Location, require_apart
+from farelake.runtime.filesystem import Location, require_apart
+from farelake.runtime.scratch import materialize, materialize_with
 from farelake.sources.parquet_folder import FILE, FILE_BYTES, PLACE_COLUMNS, POSITION, data_schema
 from farelake.sources.publishing import Replaces, publishing
-from farelake.sources.scratch import materialize, materialize_with
 
 _MAX_PASSES = 12
 

@@ -7,10 +7,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.errors import SchemaMismatchError, VerificationError
+from farelake.errors import READ_ERRORS, SchemaMismatchError, VerificationError, error_summary
 from farelake.functions.columns import hashable, named
-from farelake.sources.filesystem import Location
-from farelake.sources.landing import READ_ERRORS, error_summary
+from farelake.runtime.filesystem import Location
 from farelake.sources.parquet_folder import (
     FILE,
     POSITION,

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from farelake.operators.cleaning import clean
 from farelake.operators.months import distinct_months
+from farelake.runtime.scratch import materialize, materialize_with
 from farelake.schemas import TRIP_COLUMNS
 from farelake.sources.publishing import write_parquet
-from farelake.sources.scratch import materialize, materialize_with
 from farelake.sources.store import TripStore, month_folder
 
 

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from farelake import schemas
+from farelake.errors import READ_ERRORS, error_summary
 from farelake.functions.sizes import DEFAULT_BUDGET_BYTES
 from farelake.operators.cleaning import clean, missing_trip_columns
 from farelake.operators.unions import union_all
-from farelake.sources.filesystem import Location
-from farelake.sources.landing import READ_ERRORS, Landing, error_summary
+from farelake.runtime.filesystem import Location
+from farelake.runtime.session import local_table
+from farelake.sources.landing import Landing
 from farelake.sources.publishing import write_parquet
 from farelake.sources.store import LEDGER_FOLDER, TripStore, month_folder
-from farelake.sources.tables import local_table
 
 
 class Status(StrEnum):

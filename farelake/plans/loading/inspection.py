@@ -1,18 +1,21 @@
 """See what loading will meet: previews, column profiles and changes of schema."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from farelake.functions.columns import present_value
+from farelake.functions.columns import named, present_value
 from farelake.functions.sketches import distinct_sketch
-from farelake.operators.cleaning import keep_trip_columns
+from farelake.operators.cleaning import keep_trip_columns, require_trip_columns
+from farelake.operators.months import distinct_months
 from farelake.operators.profiling import first_rows, per_column
+from farelake.runtime.filesystem import Location
+from farelake.runtime.session import local_table
 from farelake.schemas import TRIP_COLUMNS
-from farelake.sources.filesystem import Location
 from farelake.sources.landing import landed_schema, read_landed
 
 _BOOKKEEPING = ("row_id", "source_month")
@@ -26,11 +29,28 @@ class Inspection(NamedTuple):
     profile: DataFrame
 
 
-def inspect(raw: DataFrame, keys: Sequence[str] = ("source_month",), rows: int = 5) -> Inspection:
-    """Per group, the first rows by ``row_id`` before and after the keep-list, and a profile of each column.
+def inspect_files(spark: SparkSession, path: str, rows: int = 5) -> Inspection:
+    """Look at a Parquet file, read with its own schema and its column names in lower case."""
+    file = Location(spark, path)
+    place = {"file_name": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")}
+    raw, keys = read_landed(file, landed_schema(file), place), ["file_name"]
+    return Inspection(preview(raw, keys, rows), preview_kept(raw, keys, rows), profile_columns(raw, keys))
+
+
+def preview(raw: DataFrame, keys: Sequence[str], rows: int = 5) -> DataFrame:
+    """Each group's first rows by ``row_id``, numbered as ``row_no``. Nothing is cast or dropped."""
+    place = [*keys, "row_no", "row_id"]
+    others = [named(name) for name in raw.columns if name not in place]
+    return first_rows(raw, keys, ["row_id"], rows, "row_no").select(*place, *others)
+
+
+def preview_kept(raw: DataFrame, keys: Sequence[str], rows: int = 5) -> DataFrame:
+    """:func:`preview` cut to the trip columns, all of which must be there."""
+    return preview(keep_trip_columns(raw, carry=[*keys, "row_id"]), keys, rows)
 
-    Nothing is cast or dropped. A missing trip column is an error.
-    """
+
+def profile_columns(raw: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and column, its type and number of values, and whether loading keeps it."""
 
     def measures(field: StructField) -> dict[str, Column]:
         return {
@@ -40,17 +60,8 @@ def inspect(raw: DataFrame, keys: Sequence[str] = ("source_month",), rows: int =
             "non_null_count": F.count(present_value(field)),
         }
 
-    columns = [name for name in _landed_columns(raw) if name not in keys]
-    place = [*keys, "row_no", "row_id"]
-    preview = first_rows(raw, keys, ["row_id"], rows, "row_no").select(*place, *columns)
-    return Inspection(preview, keep_trip_columns(preview, carry=place), per_column(raw, keys, columns, measures))
-
-
-def inspect_files(spark: SparkSession, path: str, rows: int = 5) -> Inspection:
-    """:func:`inspect` for a Parquet file, read with its own schema and its column names in lower case."""
-    file = Location(spark, path)
-    place = {"file_name": F.col("_metadata.file_name"), "row_id": F.col("_metadata.row_index")}
-    return inspect(read_landed([file], landed_schema(file), place), ["file_name"], rows)
+    require_trip_columns(raw)
+    return per_column(raw, keys, [name for name in _landed_columns(raw) if name not in keys], measures)
 
 
 def estimate_distinct_values(raw: DataFrame) -> DataFrame:
@@ -65,16 +76,15 @@ def estimate_distinct_values(raw: DataFrame) -> DataFrame:
 
 def schema_changes(landed_files: DataFrame) -> DataFrame:
     """Columns ``added``, ``removed`` or ``retyped`` since the nearest earlier readable month."""
-    # One row per month, so the calendar bounds this window.
-    calendar = Window.partitionBy(F.lit(0)).orderBy("source_month")
+    readable = landed_files.where(F.col("file_columns").isNotNull()).select("source_month", "file_columns")
+    steps = [
+        {"previous_month": earlier, "source_month": later}
+        for earlier, later in pairwise(distinct_months(readable, "source_month"))
+    ]
     neighbours = (
-        landed_files.where(F.col("file_columns").isNotNull())
-        .select(
-            "source_month",
-            F.lag("source_month").over(calendar).alias("previous_month"),
-            F.lag("file_columns").over(calendar).alias("old"),
-            F.col("file_columns").alias("new"),
-        )
+        local_table(landed_files.sparkSession, steps, "previous_month date, source_month date")
+        .join(readable.toDF("previous_month", "old"), "previous_month")
+        .join(readable.toDF("source_month", "new"), "source_month")
         .withColumn("column_name", F.explode(F.array_compact(F.array_union("old.column_name", "new.column_name"))))
     )
 

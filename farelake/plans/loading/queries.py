@@ -9,10 +9,10 @@ from farelake.plans.loading import audit, inspection
 from farelake.plans.loading.corrections import apply_corrections
 from farelake.plans.loading.end_to_end import load_and_rank_boroughs
 from farelake.plans.loading.ingest import backfill, ingest
+from farelake.runtime.scratch import scratch_path
 from farelake.schemas import MONTHLY_TRIPS
 from farelake.sources.landing import TableLanding
 from farelake.sources.publishing import write_parquet
-from farelake.sources.scratch import scratch_path
 from farelake.sources.store import ListedTripStore, TripStore
 from farelake.sources.tables import LISTED_STORE_FOLDER, Tables
 
@@ -22,12 +22,12 @@ BACKFILL_EARLIEST_YEAR = 2022
 
 def inspect_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type and number of values of every landed column, per month, and whether loading keeps it."""
-    return inspection.inspect(Tables(spark, data_dir).raw_trips).profile
+    return inspection.profile_columns(Tables(spark, data_dir).raw_trips, ["source_month"])
 
 
 def preview_raw_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of each landed month, cut to the columns that loading keeps."""
-    return inspection.inspect(Tables(spark, data_dir).raw_trips).first_rows_kept
+    return inspection.preview_kept(Tables(spark, data_dir).raw_trips, ["source_month"])
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.lookups import labelling, zones
+from farelake.runtime.scratch import scratch_path
 from farelake.sources.lookups import ZONES_DOCUMENT, Lookups
-from farelake.sources.scratch import scratch_path
 from farelake.sources.tables import Tables
 
 

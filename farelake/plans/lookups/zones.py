@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.runtime.filesystem import Location
+from farelake.runtime.scratch import materialize
+from farelake.runtime.session import local_table
 from farelake.schemas import ZONES
-from farelake.sources.filesystem import Location
 from farelake.sources.lookups import (
     read_document,
     write_zone_document,
@@ -13,8 +15,6 @@ from farelake.sources.lookups import (
     zone_table,
 )
 from farelake.sources.publishing import recover, replace_table
-from farelake.sources.scratch import materialize
-from farelake.sources.tables import local_table
 
 
 def convert_zone_csv(records: DataFrame, json_path: str) -> DataFrame:

@@ -15,8 +15,8 @@ from farelake.functions.trips import duration_seconds
 from farelake.operators.joins import join_lookup
 from farelake.operators.regression import least_squares
 from farelake.plans.quality.quarantine import is_implausible
+from farelake.runtime.scratch import materialize_with
 from farelake.schemas import PICKUP, ROUTE
-from farelake.sources.scratch import materialize_with
 
 
 class _Expectation(NamedTuple):

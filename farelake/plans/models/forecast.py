@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.plans.boroughs import label_totals
+from farelake.runtime.scratch import materialize
 from farelake.schemas import PICKUP
-from farelake.sources.scratch import materialize
 
 _YEAR = timedelta(weeks=52)
 _RECENT_DAYS = 28

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.trips import duration_seconds, months_late
 from farelake.plans.boroughs import borough_tip_totals
-from farelake.sources.filesystem import Location
+from farelake.runtime.filesystem import Location
 from farelake.sources.publishing import Replaces, publishing, write_parquet
 
 LONGEST_POSSIBLE_SECONDS = 24 * 3600

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.quality import repeats
 from farelake.plans.quality.quarantine import effect_on_ranking, faults, quarantine
-from farelake.sources.scratch import scratch_path
+from farelake.runtime.scratch import scratch_path
 from farelake.sources.tables import Tables
 
 

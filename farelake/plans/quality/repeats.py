@@ -7,9 +7,9 @@ from farelake.functions.clock import MICROS_PER_SECOND, to_micros
 from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import rank_within
 from farelake.operators.proximity import proximity_groups
+from farelake.runtime.scratch import materialize_counted
 from farelake.schemas import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
 from farelake.sources.publishing import replace_table
-from farelake.sources.scratch import materialize_counted
 
 
 def write_distinct_trips(trips: DataFrame, target: str) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from farelake.operators.unions import union_all
 from farelake.plans.scaling import reports
 from farelake.plans.scaling.reports import Experiment
+from farelake.runtime.scratch import scratch_path
 from farelake.sources.run_logs import read_run_log
-from farelake.sources.scratch import scratch_path
 from farelake.sources.tables import Tables
 
 

@@ -2,15 +2,13 @@
 
 from enum import Enum
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import is_finite
-from farelake.operators.joins import join_lookup
 from farelake.operators.quantiles import Quantile, exact_quantiles
 from farelake.operators.regression import least_squares
 from farelake.sources.run_logs import append_to_run_log
-from farelake.sources.scratch import materialize
 
 _CONFIGURATION = ["log_name", "workers", "total_cores", "executor_memory"]
 
@@ -89,9 +87,9 @@ def _against_baseline(runs: DataFrame, experiment: Experiment) -> DataFrame:
     of_this_kind = F.coalesce("experiment", F.lit(experiment.name)) == experiment.name
     usable = measured_runs(runs).where(of_this_kind & (F.col(setting) > 0))
     median = {"median_seconds": Quantile("time_seconds", 0.5)}
-    medians = materialize(exact_quantiles(usable, ["log_name", setting], median, count_as="runs"))
-    baselines = medians.groupBy("log_name").agg(
-        F.min(setting).alias("baseline"), F.min_by("median_seconds", setting).alias("baseline_seconds")
-    )
-    ideal = F.col("baseline_seconds") * (F.col("baseline") / F.col(setting))
-    return join_lookup(medians, baselines, ["log_name"], "inner").withColumn("ideal_seconds", ideal).drop("baseline")
+    medians = exact_quantiles(usable, ["log_name", setting], median, count_as="runs")
+    # However many runs a log has, only one row per cluster size is left of it here.
+    smallest_first = Window.partitionBy("log_name").orderBy(setting)
+    baseline = F.first("median_seconds").over(smallest_first)
+    ideal = baseline * (F.first(setting).over(smallest_first) / F.col(setting))
+    return medians.withColumns({"baseline_seconds": baseline, "ideal_seconds": ideal})

@@ -12,8 +12,8 @@ from farelake.operators.ordered import rank_within
 from farelake.operators.quantiles import Quantile, exact_quantiles
 from farelake.operators.sampling import stratified_sample
 from farelake.plans.boroughs import with_borough
+from farelake.runtime.scratch import materialize_counted
 from farelake.sources.publishing import replace_table
-from farelake.sources.scratch import materialize_counted
 
 _REPORTED_QUANTILES = {"p25_tip": 0.25, "median_tip": 0.5, "p75_tip": 0.75, "p90_tip": 0.9, "p99_tip": 0.99}
 

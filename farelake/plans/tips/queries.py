@@ -7,8 +7,8 @@ from farelake.operators.cleaning import clean
 from farelake.operators.months import month_batches
 from farelake.plans.tips import distribution, rankings, trends
 from farelake.plans.tips.totals import TipTotals
+from farelake.runtime.scratch import scratch_path
 from farelake.sources.lookups import Lookups
-from farelake.sources.scratch import scratch_path
 from farelake.sources.tables import Tables
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.trips import mean_tip, merged_tip_totals, tip_totals
-from farelake.sources.filesystem import Location
+from farelake.runtime.filesystem import Location
+from farelake.runtime.scratch import materialize_with
 from farelake.sources.publishing import Replaces, publishing, recover, write_parquet
-from farelake.sources.scratch import materialize_with
 
 _TOTALS_SCHEMA = "dolocationid int, trips bigint, trips_added bigint, tip_sum double"
 

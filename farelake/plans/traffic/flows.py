@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from farelake.functions.sketches import distinct_sketch
 from farelake.functions.trips import mean_tip, tip_totals
 from farelake.plans.boroughs import with_borough
+from farelake.runtime.scratch import materialize_with
 from farelake.schemas import DROPOFF, PICKUP, ROUTE
 from farelake.sources.publishing import replace_table
-from farelake.sources.scratch import materialize_with
 
 
 def route_counts(trips: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.traffic import flows, network, timing
-from farelake.sources.scratch import scratch_path
+from farelake.runtime.scratch import scratch_path
 from farelake.sources.tables import Tables
 
 

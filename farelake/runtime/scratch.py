@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.errors import FarelakeError
-from farelake.sources.filesystem import Location, OwnFolder
+from farelake.runtime.filesystem import Location, OwnFolder
 
 _application_folders: dict[str, str] = {}
 

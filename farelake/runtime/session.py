@@ -1,10 +1,14 @@
-"""The Spark session for command line runs, and settings that hold for a single job."""
+"""The Spark session: building one, reading and changing its settings, and handing it a few rows."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from typing import Any
 
+import pyarrow as pa
 from pyspark import SparkConf, SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _ROWS_PER_TASK = 5_000_000
 
@@ -53,3 +57,9 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) ->
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
+    """A DataFrame of a few bookkeeping rows. Going through Arrow spares starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)

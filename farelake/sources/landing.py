@@ -8,21 +8,17 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from farelake.errors import READ_ERRORS, error_summary
 from farelake.functions.clock import from_micros
 from farelake.functions.numbers import floor_div
 from farelake.operators.unions import union_all
+from farelake.runtime.filesystem import Location
+from farelake.runtime.session import session_settings
 from farelake.schemas import DROPOFF, PICKUP
-from farelake.session import session_settings
-from farelake.sources.filesystem import Location
-
-# What Spark raises when a file cannot be read.
-READ_ERRORS = (PySparkException, Py4JJavaError)
 
 _MONTH_IN_NAME = r"([0-9]{4})[-_](0[1-9]|1[0-2])\.parquet$"
 _NANOSECONDS = "nanoseconds"
@@ -136,9 +132,3 @@ def read_landed(file: Location, schema: StructType, extra: Mapping[str, Column])
     times = {name: from_micros(floor_div(F.col(name), 1000)) for name in in_nanoseconds}
     rows = file.spark.read.schema(schema).parquet(file.pattern).withColumns({**extra, **times})
     return rows.toDF(*[name.lower() for name in rows.columns])
-
-
-def error_summary(error: Exception) -> str:
-    """One line that says what went wrong, without the Java stack."""
-    message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)
-    return (message or type(error).__name__).strip().splitlines()[0]

@@ -15,7 +15,7 @@ from farelake.errors import FarelakeError
 from farelake.functions.casting import digits_as_integer
 from farelake.functions.quoted_csv import csv_field, csv_records
 from farelake.functions.sizes import MIB
-from farelake.sources.filesystem import Location
+from farelake.runtime.filesystem import Location
 from farelake.sources.publishing import Replaces, publishing
 
 ZONES_DOCUMENT = "zones.json"

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from farelake import schemas
 from farelake.functions.clock import from_instant
 from farelake.functions.paths import PARQUET_SUFFIX
-from farelake.sources.filesystem import Location
-from farelake.sources.tables import local_table
+from farelake.runtime.filesystem import Location
+from farelake.runtime.session import local_table
 
 # Columns that say where a row lies: its file, that file's size and the row's place in it.
 FILE = "_file"

@@ -16,7 +16,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.sources.filesystem import Location, OwnFolder
+from farelake.runtime.filesystem import Location, OwnFolder
 
 # Empty marker folders that record how far a change has come.
 _WRITTEN = "written"

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.errors import MissingColumnsError
+from farelake.runtime.filesystem import Location
 from farelake.schemas import RUN_LOG
-from farelake.sources.filesystem import Location
 from farelake.sources.publishing import Replaces, publishing, recover
 
 _REQUIRED_COLUMNS = ("workers", "run", "total_cores", "time_seconds")

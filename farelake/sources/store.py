@@ -16,7 +16,8 @@ from farelake.functions.paths import file_name, month_in_name, monthly_file_name
 from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import running_sums
 from farelake.operators.unions import union_all
-from farelake.sources.filesystem import Location
+from farelake.runtime.filesystem import Location
+from farelake.runtime.session import local_table
 from farelake.sources.parquet_folder import (
     FILE,
     POSITION,
@@ -27,7 +28,6 @@ from farelake.sources.parquet_folder import (
     scan_partitions,
 )
 from farelake.sources.publishing import Replaces, publishing, recover
-from farelake.sources.tables import local_table
 
 LEDGER_FOLDER = "_ledger/months"
 

@@ -8,10 +8,10 @@ from pyspark.sql.types import StructType
 
 from farelake.functions.sizes import MIB
 from farelake.operators.months import month_batches
-from farelake.session import session_settings
-from farelake.sources.filesystem import Location
+from farelake.runtime.filesystem import Location
+from farelake.runtime.scratch import scratch_path
+from farelake.runtime.session import session_settings
 from farelake.sources.publishing import write_parquet
-from farelake.sources.scratch import scratch_path
 
 Job = Callable[[DataFrame], DataStreamWriter]
 

@@ -8,8 +8,8 @@ from farelake.functions.sizes import DEFAULT_BAND, SizeBand
 from farelake.functions.trips import pickup_month
 from farelake.operators.cleaning import clean, is_complete
 from farelake.plans.files.inventory import parquet_files
+from farelake.runtime.filesystem import Location
 from farelake.schemas import PICKUP
-from farelake.sources.filesystem import Location
 from farelake.sources.publishing import Replaces, publishing, recover, replace_table, write_parquet
 from farelake.streaming.sinks import MONTH, append_once, for_each_batch, read_table, upsert
 

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.clock import month_of
+from farelake.runtime.scratch import scratch_path
 from farelake.schemas import MONTHLY_TRIPS, RAW_TRIPS, TRIPS
 from farelake.sources.lookups import Lookups
-from farelake.sources.scratch import scratch_path
 from farelake.sources.tables import Tables
 from farelake.streaming import intake, live_demand, live_tips
 from farelake.streaming.feeds import Job, replay

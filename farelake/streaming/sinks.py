@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 
 from farelake.operators.joins import same_keys
 from farelake.operators.months import distinct_months
-from farelake.sources.filesystem import Location
+from farelake.runtime.filesystem import Location
+from farelake.runtime.scratch import cached
+from farelake.runtime.session import local_table
 from farelake.sources.publishing import Replaces, publishing, recover, replace_table, write_parquet
-from farelake.sources.scratch import cached
-from farelake.sources.tables import local_table
 
 MONTH = "event_month"
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from farelake.session import session_settings
+from farelake.runtime.session import session_settings
 from tests.awkward_tables import write_awkward_tables
 
 

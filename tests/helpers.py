@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from farelake import plain_sql, schemas
-from farelake.sources.filesystem import Location
-from farelake.sources.tables import local_table
+from farelake.runtime.filesystem import Location
+from farelake.runtime.session import local_table
 
 NOON = datetime(2024, 3, 5, 12)
 INF = float("inf")

@@ -20,7 +20,16 @@ from farelake.plans.files.refiling import refile
 from farelake.plans.files.resizing import resize_folder
 from farelake.sources.parquet_folder import list_files
 from tests import brute_force
-from tests.helpers import assert_same_rows, duck, file_states, rows_of, stopped_after_moves, stored, table, trip
+from tests.helpers import (
+    assert_same_rows,
+    duck,
+    file_states,
+    rows_of,
+    stopped_after_moves,
+    stored,
+    table,
+    trip,
+)
 
 FILES = "folder string, file_path string, size_bytes long"
 SMALL_BAND = SizeBand(10_000, 20_000)

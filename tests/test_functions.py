@@ -14,7 +14,7 @@ from farelake.functions.casting import digits_as_integer, lenient_cast
 from farelake.functions.numbers import floor_div
 from farelake.functions.quoted_csv import csv_field, csv_records
 from farelake.functions.sizes import DEFAULT_BAND, MIB, SizeBand
-from farelake.session import session_settings
+from farelake.runtime.session import session_settings
 from tests.helpers import INF, NAN, rows_of, table
 
 

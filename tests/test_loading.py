@@ -13,7 +13,7 @@ from farelake.operators.cleaning import clean, conform
 from farelake.plans.loading.corrections import apply_corrections
 from farelake.plans.loading.end_to_end import load_and_rank_boroughs
 from farelake.plans.loading.ingest import backfill, ingest
-from farelake.plans.loading.inspection import inspect, inspect_files
+from farelake.plans.loading.inspection import inspect_files, preview_kept, profile_columns
 from farelake.plans.tips.totals import TipTotals
 from farelake.sources.landing import FolderLanding, TableLanding
 from farelake.sources.store import ListedTripStore, TripStore
@@ -66,10 +66,10 @@ def test_cleaning_drops_only_incomplete_rows_and_is_idempotent(spark):
     assert_same_rows(clean(cleaned, carry=["row_id"]), cleaned)
 
 
-@pytest.mark.parametrize("step", [conform, clean, inspect])
+@pytest.mark.parametrize("step", [conform, clean, preview_kept, profile_columns])
 def test_a_missing_trip_column_is_an_error(spark, step):
     with pytest.raises(MissingColumnsError, match="tip_amount"):
-        step(raw(spark, [trip()]).drop("tip_amount"))
+        step(raw(spark, [trip()]).drop("tip_amount"), ["source_month"])
 
 
 def test_inspecting_a_file_shows_rows_before_and_after_the_keep_list(spark, inbox):

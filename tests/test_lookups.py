@@ -4,10 +4,9 @@ import json
 
 import pytest
 
-from farelake.errors import FarelakeError
+from farelake.errors import READ_ERRORS, FarelakeError
 from farelake.plans.lookups.zones import convert_zone_csv, update_zone_table
 from farelake.sources import lookups
-from farelake.sources.landing import READ_ERRORS
 from farelake.sources.lookups import Lookups, read_csv_records, read_zones
 from tests.helpers import assert_same_rows, rows_of
 

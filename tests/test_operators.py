@@ -18,7 +18,7 @@ from farelake.operators.quantiles import Quantile, exact_quantiles
 from farelake.operators.regression import least_squares
 from farelake.operators.sampling import stratified_sample
 from farelake.operators.unions import union_all
-from farelake.session import session_settings
+from farelake.runtime.session import session_settings
 from tests import brute_force
 from tests.helpers import INF, assert_same_rows, rows_of, table
 

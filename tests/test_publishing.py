@@ -2,7 +2,7 @@
 
 import pytest
 
-from farelake.sources.filesystem import Location, require_apart
+from farelake.runtime.filesystem import Location, require_apart
 from farelake.sources.publishing import Replaces, publishing, recover, replace_table, write_parquet
 from tests.helpers import Stopped, assert_same_rows, stopped_after_moves, table
 

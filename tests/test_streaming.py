@@ -6,12 +6,23 @@ import pytest
 
 from farelake import schemas
 from farelake.functions.sizes import MIB
-from farelake.session import session_settings
+from farelake.runtime.session import session_settings
 from farelake.sources.store import TripStore
 from farelake.streaming import intake, live_demand, live_tips
 from farelake.streaming.feeds import catch_up, follow, read_feed
 from farelake.streaming.sinks import read_table
-from tests.helpers import NOON, assert_same_rows, at, file_states, numbered, raw, rows_of, table, trip, write_file
+from tests.helpers import (
+    NOON,
+    assert_same_rows,
+    at,
+    file_states,
+    numbered,
+    raw,
+    rows_of,
+    table,
+    trip,
+    write_file,
+)
 
 APRIL = date(2024, 4, 1)
 
