@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from farelake.functions.columns import hashable
-from farelake.operators.skew import KEY_HASH, SHARES, hot_keys
+from farelake.operators.skew import KEY_HASH, SHARES, hot_keys, sample_rows
 
 _SALT = "_salt"
 _STREAM_SHARES = 64
@@ -43,7 +43,7 @@ def join_lookup(
     # Equal keys must hash alike on both sides, even if one side is int and the other bigint.
     common_types = facts.select(*on).union(lookup.select(*on)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
-    hot = hot_keys(facts, key_hash, unique=[hashable(field) for field in facts.schema])
+    hot = hot_keys(sample_rows(facts), key_hash)
     if hot is None:
         return facts.join(lookup, list(on), how)
     sides = [side.join(hot, key_hash == F.col(KEY_HASH), "left").drop(KEY_HASH) for side in (facts, lookup)]

@@ -1,40 +1,93 @@
-"""Running sums and ranks within groups of any size.
+"""Running aggregates and ranks within groups of any size.
 
 A window sends each group to a single task. That is fine for most groups, but the hot ones are first
-range partitioned on group *and* order, so that each spans many slices. Every slice is summed by itself
-and then shifted by the slices before it.
+range partitioned on group *and* order, so that each spans many slices. Every slice is aggregated by
+itself and then combined with a carry from the other slices.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farelake.operators.skew import KEY_HASH, hot_keys
+from farelake.operators.skew import KEY_HASH, hot_keys, sample_values
 from farelake.runtime.scratch import materialize
 
 _GROUP = "_group"
 _SLICE = "_slice"
+_CARRY = "_carry"
 
 
-def running_sums(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
+@dataclass(frozen=True)
+class Earlier:
+    """An aggregate of a column over the group's earlier rows. Over none, a sum is 0 and the others null."""
+
+    function: Literal["sum", "min", "max"]
+    column: str
+
+    def over(self, ordered: WindowSpec, column: str) -> Column:
+        """The aggregate within one window."""
+        value = F.call_function(self.function, column).over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+        return F.zeroifnull(value) if self.function == "sum" else value
+
+    def combine(self, in_slice: Column, carry: Column) -> Column:
+        """The aggregate within a group that spans several slices."""
+        if self.function == "sum":
+            return in_slice + carry
+        return F.least(in_slice, carry) if self.function == "min" else F.greatest(in_slice, carry)
+
+
+@dataclass(frozen=True)
+class Overall:
+    """An aggregate of a column over all rows of the group."""
+
+    function: Literal["sum", "min", "max"]
+    column: str
+
+    def over(self, ordered: WindowSpec, column: str) -> Column:
+        """The aggregate within one window."""
+        all_rows = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.call_function(self.function, column).over(all_rows)
+
+    def combine(self, in_slice: Column, carry: Column) -> Column:
+        """The aggregate within a group that spans several slices: the carry covers them all."""
+        return carry
+
+
+def aggregate_in_order(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    aggregates: Mapping[str, Earlier | Overall],
+    sample: DataFrame | None = None,
 ) -> DataFrame:
-    """For each integer column ``w`` of ``weights``, add ``w_before`` and ``w_total``.
+    """Add the named aggregates to every row, as a window by ``keys`` and ``order`` would.
 
-    ``w_before`` adds up the group's earlier rows and ``w_total`` all of them. ``order`` must be unique
-    within a group. Null keys form groups like any other, and no keys at all form one group.
+    ``order`` must be unique within a group. Null keys form groups like any other, and no keys at all
+    form one group. Hot groups are looked for in a sample of the rows, or in a cheaper ``sample`` of
+    their keys if the caller has one.
     """
     if not keys:
-        return _sum_in_slices(rows, keys, order, weights)
+        return _in_slices(rows, keys, order, aggregates)
+    whole_group = Window.partitionBy(*keys).orderBy(*order)
+    in_one_window = {name: each.over(whole_group, each.column) for name, each in aggregates.items()}
     group_hash = F.xxhash64(*keys)
-    in_one_window = _sums(weights, Window.partitionBy(*keys).orderBy(*order))
-    hot = hot_keys(rows, group_hash, unique=[*keys, *order])
+    hot = hot_keys(sample_values(rows, [*keys, *order]) if sample is None else sample, group_hash)
     if hot is None:
         return rows.withColumns(in_one_window)
     is_hot = group_hash == F.col(KEY_HASH)
     ordinary = rows.join(hot, is_hot, "anti").withColumns(in_one_window)
-    return ordinary.unionByName(_sum_in_slices(rows.join(hot, is_hot, "semi"), keys, order, weights))
+    return ordinary.unionByName(_in_slices(rows.join(hot, is_hot, "semi"), keys, order, aggregates))
+
+
+def running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """For each integer column ``w`` of ``weights``, add ``w_before`` (the earlier rows' sum) and ``w_total``."""
+    sums = {}
+    for weight in weights:
+        sums |= {f"{weight}_before": Earlier("sum", weight), f"{weight}_total": Overall("sum", weight)}
+    return aggregate_in_order(rows, keys, order, sums)
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
@@ -43,8 +96,8 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name
     return counted.drop("_one").withColumnsRenamed({"_one_before": name, "_one_total": "group_size"})
 
 
-def _sum_in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]
+def _in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Earlier | Overall]
 ) -> DataFrame:
     # As one struct, keys match even where they are null or where there are none.
     group = F.struct(F.lit(True).alias("present"), *keys)
@@ -52,28 +105,18 @@ def _sum_in_slices(
     sliced = materialize(
         rows.repartitionByRange(*keys, *order).withColumns({_GROUP: group, _SLICE: F.spark_partition_id()})
     )
-    within_slice = _sums(weights, Window.partitionBy(_GROUP, _SLICE).orderBy(*order))
-    across_slices = _sums(weights, Window.partitionBy(_GROUP).orderBy(_SLICE))
-    carry = F.struct(*[total.alias(name) for name, total in across_slices.items()])
+    slices_of_group = Window.partitionBy(_GROUP).orderBy(_SLICE)
+    carry = F.struct(*[each.over(slices_of_group, name).alias(name) for name, each in aggregates.items()])
     carries = (
         sliced.groupBy(_GROUP, _SLICE)
-        .agg(*[F.sum(weight).alias(weight) for weight in weights])
-        .select(_GROUP, _SLICE, carry.alias("_carry"))
+        .agg(*[F.call_function(each.function, each.column).alias(name) for name, each in aggregates.items()])
+        .select(_GROUP, _SLICE, carry.alias(_CARRY))
     )
-    shifted = {}
-    for weight in weights:
-        shifted[f"{weight}_before"] = F.col(f"{weight}_before") + F.col(f"_carry.{weight}_before")
-        shifted[f"{weight}_total"] = F.col(f"_carry.{weight}_total")
+    rows_of_slice = Window.partitionBy(_GROUP, _SLICE).orderBy(*order)
     # There is at most one carry per slice plus one per hot group, which bounds the broadcast.
-    carried = sliced.withColumns(within_slice).join(F.broadcast(carries), [_GROUP, _SLICE])
-    return carried.withColumns(shifted).drop(_GROUP, _SLICE, "_carry")
-
-
-def _sums(weights: Sequence[str], ordered: WindowSpec) -> dict[str, Column]:
-    earlier_rows = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    all_rows = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for weight in weights:
-        sums[f"{weight}_before"] = F.zeroifnull(F.sum(weight).over(earlier_rows))
-        sums[f"{weight}_total"] = F.sum(weight).over(all_rows)
-    return sums
+    return (
+        sliced.withColumns({name: each.over(rows_of_slice, each.column) for name, each in aggregates.items()})
+        .join(F.broadcast(carries), [_GROUP, _SLICE])
+        .withColumns({name: each.combine(F.col(name), F.col(_CARRY)[name]) for name, each in aggregates.items()})
+        .drop(_GROUP, _SLICE, _CARRY)
+    )

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import floor_div
 from farelake.operators.components import connected_components
 from farelake.operators.joins import join_lookup
+from farelake.operators.ordered import Earlier, Overall, aggregate_in_order
+from farelake.operators.skew import KEY_HASH, hot_keys, sample_rows
 from farelake.runtime.scratch import materialize, materialize_counted
 
 # Half of the eight neighbouring cells; the other half sees the same pairs from the far side.
@@ -27,12 +29,10 @@ def proximity_groups(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFr
     Returns ``id``, ``group_id`` (the group's lowest id) and ``group_size`` for rows that have a link.
     """
     point = [*keys, "x", "y"]
-    points = rows.groupBy(point).agg(F.count("*").alias("copies"), F.min("id").alias("id"))
-    candidates, bound = materialize_counted(
-        _possibly_linked(points, keys, reach)
-        .withColumns({"cell_x": floor_div(F.col("x"), reach), "cell_y": floor_div(F.col("y"), reach)})
-        .withColumn("node", F.min("id").over(Window.partitionBy(*keys, "cell_x", "cell_y")))
-    )
+    cell = {"cell_x": floor_div(F.col("x"), reach), "cell_y": floor_div(F.col("y"), reach)}
+    in_cells, bound = materialize_counted(_possibly_linked(rows, keys, reach).withColumns(cell))
+    candidates = materialize(aggregate_in_order(in_cells, [*keys, *cell], ["id"], {"node": Overall("min", "id")}))
+
     components = connected_components(_linked_cells(candidates, keys, reach))
     grouped = join_lookup(candidates, components, ["node"], max_lookup_rows=bound).select(
         *point, "copies", F.coalesce("component", "node").alias("group_id")
@@ -43,18 +43,24 @@ def proximity_groups(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFr
     return members.select("id", "group_id", "group_size")
 
 
-def _possibly_linked(points: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """Set aside the single points that certainly have nothing within reach in ``x``: most of them."""
+def _possibly_linked(rows: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
+    """The distinct points, less the single ones that have nothing within reach in ``x``: most of them."""
     width = reach * _REACHES_PER_STRETCH
     x = F.col("x")
-    order = Window.partitionBy(*keys, "stretch").orderBy("x")
+    points = rows.groupBy(*keys, "x", "y").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    # The points of a crowded stretch are all kept without a look, each in a window of its own.
+    stretch = F.xxhash64(*keys, floor_div(x, width))
+    crowded = F.lit(False)
+    if (hot := hot_keys(sample_rows(rows).select(*keys, "x", "y").distinct(), stretch)) is not None:
+        points, crowded = points.join(hot, stretch == F.col(KEY_HASH), "left"), F.isnotnull(KEY_HASH)
+    # Stretches that share a hash only keep a few points more than needed.
+    order = Window.partitionBy(F.when(crowded, F.col("id")).otherwise(stretch)).orderBy("x")
     near_neighbour = (x - F.lag("x").over(order) <= reach) | (F.lead("x").over(order) - x <= reach)
     near_edge = floor_div(x - reach, width) != floor_div(x + reach, width)
     return (
-        points.withColumn("stretch", floor_div(x, width))
-        .withColumn("possible", (F.col("copies") > 1) | near_edge | near_neighbour)
+        points.withColumn("possible", crowded | (F.col("copies") > 1) | near_edge | near_neighbour)
         .where("possible")
-        .drop("stretch", "possible")
+        .select(*keys, "x", "y", "copies", "id")
     )
 
 
@@ -69,19 +75,20 @@ def _linked_cells(points: DataFrame, keys: Sequence[str], reach: int) -> DataFra
     )
     facing = points.selectExpr("*", f"inline(array({roles}))").selectExpr(
         *keys,
+        "id",
         "node",
         "dx",
         "dy",
-        "far",
+        "far = 0 AS is_near",
         "cell_x - far * dx AS near_x",
         "cell_y - far * dy AS near_y",
         f"dx * pmod(x, {reach}) AS u",
         f"dy * pmod(y, {reach}) AS v",
     )
-    sweep = Window.partitionBy(*keys, "near_x", "near_y", "dx", "dy").orderBy("u")
-    best_far_point = F.min(F.when(F.col("far") == 1, F.struct("v", "node"))).over(sweep)
-    return (
-        facing.withColumn("best", best_far_point)
-        .where("far = 0 AND best.v <= v")
-        .select(F.col("node").alias("src"), F.col("best.node").alias("dst"))
+    swept = aggregate_in_order(
+        facing.withColumn("far_point", F.expr("if(is_near, NULL, struct(v, node))")),
+        [*keys, "near_x", "near_y", "dx", "dy"],
+        ["u", "is_near", "id"],
+        {"best": Earlier("min", "far_point")},
     )
+    return swept.where("is_near AND best.v <= v").selectExpr("node AS src", "best.node AS dst")

@@ -18,18 +18,30 @@ SAMPLE_ONE_IN = 50
 _SHARES_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, key_hash: Column, unique: Sequence[Column | str]) -> DataFrame | None:
+def sample_rows(rows: DataFrame) -> DataFrame:
+    """A random sample for :func:`hot_keys`. Columns are only computed for the rows that are drawn."""
+    return rows.sample(1 / SAMPLE_ONE_IN, seed=0)
+
+
+def sample_values(rows: DataFrame, unique: Sequence[str]) -> DataFrame:
+    """A sample for :func:`hot_keys`, drawn by columns that are unique together.
+
+    Where the rows come from grouping by those columns, Spark draws it before the aggregation.
+    """
+    return rows.where(F.pmod(F.xxhash64(*unique), F.lit(SAMPLE_ONE_IN)) == 0)
+
+
+def hot_keys(sample: DataFrame, key_hash: Column) -> DataFrame | None:
     """The :data:`KEY_HASH` and :data:`SHARES` of the keys that hold more than one share; None if none does.
 
     A share is a quarter of a shuffle partition's rows. So at most four keys per partition can be hot,
-    whatever the size of the table, and the result comes marked for broadcast. It rests on a sample drawn
-    by the ``unique`` columns: use it to spread work, never to decide which rows count.
+    whatever the size of the table, and the result comes marked for broadcast. As it rests on a sample,
+    use it to spread work, never to decide which rows count.
     """
-    shares = _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    sample = rows.where(F.pmod(F.hash(*unique), F.lit(SAMPLE_ONE_IN)) == 0)
+    shares = _SHARES_PER_PARTITION * shuffle_partitions(sample.sparkSession)
     counts = sample.rollup(key_hash.alias(KEY_HASH)).agg((F.count("*") * SAMPLE_ONE_IN).alias("rows"))
     # The rollup's grand total, which has no key, is always among the largest counts.
     largest = dict(counts.orderBy(F.desc("rows")).take(shares + 1))
     share = max(MIN_HOT_ROWS, largest.pop(None, 0) / shares)
     hot = [{KEY_HASH: key, SHARES: math.ceil(count / share)} for key, count in largest.items() if count > share]
-    return F.broadcast(local_table(rows.sparkSession, hot, f"{KEY_HASH} bigint, {SHARES} int")) if hot else None
+    return F.broadcast(local_table(sample.sparkSession, hot, f"{KEY_HASH} bigint, {SHARES} int")) if hot else None

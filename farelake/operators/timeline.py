@@ -1,8 +1,8 @@
 """Questions about events that lie close in time, answered without joining events to each other.
 
-Times are integers, usually microseconds. Events at one instant are counted together before any shuffle,
-and every window covers one key for one short stretch of time. What a task sorts is thus bounded by
-the clock's ticks in that stretch, however busy the key is.
+Times are integers, usually microseconds. Events at one instant are counted together before any shuffle.
+They are then swept in order, one key and one short stretch of time at once, so a busy key is spread
+over many tasks. A burst that crowds even a single stretch is sliced like any other hot group.
 """
 
 from collections.abc import Sequence
@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import floor_div
+from farelake.operators.ordered import Earlier, aggregate_in_order
+from farelake.operators.skew import sample_rows
 
 _REACHES_PER_STRETCH = 24
-_STRETCHES_PER_PERIOD = 1440
 
 
 def wait_for_next(askers: DataFrame, offers: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
@@ -36,36 +37,47 @@ def wait_for_next(askers: DataFrame, offers: DataFrame, keys: Sequence[str], lim
         .agg(F.min("at").alias("at"))
         .withColumns({"events": F.lit(0), "offer": F.col("at")})
     )
-    later = Window.partitionBy(*keys, "stretch").orderBy(F.desc("at"))
-    wait = F.min("offer").over(later.rowsBetween(Window.unboundedPreceding, -1)) - F.col("at")
-    return (
-        instants.unionByName(openers)
-        .select(*keys, "at", "events", F.when(wait <= limit, wait).alias("wait"))
-        .where(F.col("events") > 0)
-    )
+    backwards = instants.unionByName(openers).withColumn("countdown", -F.col("at"))
+    sample = sample_rows(askers).unionByName(sample_rows(offers)).distinct().withColumn("stretch", stretch)
+    next_offer = {"next_offer": Earlier("min", "offer")}
+    swept = aggregate_in_order(backwards, [*keys, "stretch"], ["countdown"], next_offer, sample)
+    wait = F.col("next_offer") - F.col("at")
+    return swept.select(*keys, "at", "events", F.when(wait <= limit, wait).alias("wait")).where("events > 0")
 
 
 def count_neighbours(events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
-    """For a table of ``keys`` and ``at``, one row per key and instant.
+    """For a table with ``keys`` and ``at``, one row per key and instant. Equal rows are one event.
 
-    ``events`` counts the events at that instant, and ``neighbours`` the other events that each of them
-    has within ``reach`` on either side.
+    ``events`` counts the events at that instant, and ``has_neighbour`` says whether they have any other
+    within ``reach``. ``pairs`` counts the pairs within reach whose earlier event is at this instant.
     """
     width = reach * _REACHES_PER_STRETCH
     at = F.col("at")
     # An instant near the edge of its stretch is also shown to the stretch next door.
     stretches = F.sequence(floor_div(at - reach, width), floor_div(at + reach, width))
-    order = Window.partitionBy(*keys, "stretch").orderBy("at")
-    # Two growing frames take linear time, where one sliding frame would be added up anew for every row.
-    up_to_reach = F.sum("events").over(order.rangeBetween(Window.unboundedPreceding, reach))
-    before_reach = F.sum("events").over(order.rangeBetween(Window.unboundedPreceding, -reach - 1))
-    return (
-        events.groupBy(*keys, "at")
+    # Events open at their instant and close a reach later. Odd marks sort closings after openings.
+    opening, closing = "2 * at", f"2 * (at + {reach}) + 1"
+    marks = (
+        events.distinct()
+        .groupBy(*keys, "at")
         .agg(F.count("*").alias("events"))
         .withColumn("stretch", F.explode(stretches))
-        .withColumn("neighbours", up_to_reach - F.zeroifnull(before_reach) - 1)
-        .where(F.col("stretch") == floor_div(at, width))
-        .drop("stretch")
+        .selectExpr("*", f"stack(2, {opening}, events, {closing}, -events) AS (mark, change)")
+    )
+    sample = sample_rows(events).select(*keys, at).distinct().withColumn("stretch", F.explode(stretches))
+    so_far = {"open": Earlier("sum", "change"), "last_mark": Earlier("max", "mark")}
+    # When events close, those still open are their later neighbours. If their own opening was the last
+    # mark, no neighbour has opened or closed since, so they have none at other instants.
+    return (
+        aggregate_in_order(marks, [*keys, "stretch"], ["mark"], so_far, sample)
+        .where((F.col("change") < 0) & (F.col("stretch") == floor_div(at, width)))
+        .selectExpr(
+            *keys,
+            "at",
+            "events",
+            f"events > 1 OR last_mark != {opening} AS has_neighbour",
+            "events * (events - 1) div 2 + events * (open - events) AS pairs",
+        )
     )
 
 
@@ -83,22 +95,16 @@ def peak_overlap(spans: DataFrame, period: int) -> DataFrame:
         .groupBy("at")
         .agg(F.sum("change").alias("change"))
         .withColumn("period", floor_div(F.col("at"), period))
-        .withColumn("stretch", floor_div(F.col("at"), max(1, period // _STRETCHES_PER_PERIOD)))
-    )
-    in_stretch = Window.partitionBy("period", "stretch").orderBy("at")
-    highest_then_earliest = F.max(F.struct("level", (-F.col("at")).alias("earliness"))).alias("best")
-    stretches = (
-        changes.withColumn("level", F.sum("change").over(in_stretch))
-        .groupBy("period", "stretch")
-        .agg(F.sum("change").alias("change"), highest_then_earliest)
     )
-    level_before = F.sum("change").over(Window.partitionBy("period").orderBy("stretch")) - F.col("change")
-    best_at = (-F.col("best.earliness")).alias("at")
+    sampled_instants = sample_rows(spans).selectExpr("explode(array(start, end)) AS at").distinct()
+    sample = sampled_instants.withColumn("period", floor_div(F.col("at"), period))
+    level = (F.col("open") + F.col("change")).alias("level")
+    highest_then_earliest = F.max(F.struct(level, (-F.col("at")).alias("earliness")))
     return (
-        stretches.select("period", (level_before + F.col("best.level")).alias("level"), best_at)
+        aggregate_in_order(changes, ["period"], ["at"], {"open": Earlier("sum", "change")}, sample)
         .groupBy("period")
-        .agg(highest_then_earliest)
-        .select(F.col("best.level").alias("peak"), best_at)
+        .agg(highest_then_earliest.alias("best"))
+        .selectExpr("best.level AS peak", "-best.earliness AS at")
     )
 
 

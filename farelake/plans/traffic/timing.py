@@ -10,7 +10,7 @@ from farelake.operators.quantiles import Quantile, exact_quantiles
 from farelake.schemas import DROPOFF, PICKUP, ROUTE, TRIP_COLUMNS
 
 _HOUR_SECONDS = 3600
-_DAY_MICROS = 24 * _HOUR_SECONDS * MICROS_PER_SECOND
+_DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
 def travel_times(trips: DataFrame) -> DataFrame:
@@ -33,8 +33,11 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
     Trips of no length or of more than a day are meter faults and are left out.
     """
-    spans = trips.select(to_micros(F.col(PICKUP)).alias("start"), to_micros(F.col(DROPOFF)).alias("end"))
-    peaks = timeline.peak_overlap(spans.where((F.col("end") - F.col("start")).between(1, _DAY_MICROS)), _DAY_MICROS)
+    seconds = duration_seconds()
+    spans = trips.where((seconds > 0) & (seconds <= _DAY_SECONDS)).select(
+        to_micros(F.col(PICKUP)).alias("start"), to_micros(F.col(DROPOFF)).alias("end")
+    )
+    peaks = timeline.peak_overlap(spans, _DAY_SECONDS * MICROS_PER_SECOND)
     peak_at = from_micros(F.col("at"))
     return peaks.select(peak_at.cast("date"), "peak", peak_at).toDF("trip_date", "peak_trips", "peak_at")
 
@@ -57,14 +60,13 @@ def sharing_potential(trips: DataFrame, within_seconds: int = 300) -> DataFrame:
 
     Partners are counted, never listed. Repeated rows are one trip, or every copy would be a partner.
     """
-    paid = trips.where(F.col("total_amount") > 0).select(TRIP_COLUMNS).distinct()
-    departures = paid.select(*ROUTE, to_micros(F.col(PICKUP)).alias("at"))
+    departures = trips.where(F.col("total_amount") > 0).select(*TRIP_COLUMNS, to_micros(F.col(PICKUP)).alias("at"))
     return (
         timeline.count_neighbours(departures, ROUTE, within_seconds * MICROS_PER_SECOND)
         .groupBy("pulocationid")
         .agg(
             F.expr("sum(events) AS trips"),
-            F.expr("sum(if(neighbours > 0, events, 0)) AS trips_with_partner"),
-            F.expr("sum(events * neighbours) div 2 AS partner_pairs"),
+            F.expr("sum(if(has_neighbour, events, 0)) AS trips_with_partner"),
+            F.expr("sum(pairs) AS partner_pairs"),
         )
     )

@@ -107,6 +107,7 @@ def test_union_keeps_repeats_and_refuses_other_types(spark):
         union_all([first, table(spark, "a long, b string", [])])
 
 
+@pytest.mark.usefixtures("at_any_size")
 def test_wait_for_next(spark):
     draw = random.Random(3)
     askers, offers = ([(draw.choice([1, 1, 2]), draw.randint(-400, 400)) for _ in range(n)] for n in (400, 90))
@@ -118,17 +119,22 @@ def test_wait_for_next(spark):
     assert_same_rows(waits, expected)
 
 
+@pytest.mark.usefixtures("at_any_size")
 def test_count_neighbours(spark):
     draw = random.Random(4)
     events = [(draw.choice([1, 1, 2]), draw.randint(-300, 300)) for _ in range(400)] + [(1, 0)] * 200
+    pairs = Counter(min(a, b) for a, b in combinations(events, 2) if a[0] == b[0] and abs(a[1] - b[1]) <= 3)
     expected = [
-        (key, at, count, sum(k == key and abs(t - at) <= 3 for k, t in events) - 1)
+        (key, at, count, sum(k == key and abs(t - at) <= 3 for k, t in events) > 1, pairs[key, at])
         for (key, at), count in Counter(events).items()
     ]
-    assert_same_rows(timeline.count_neighbours(table(spark, "key int, at long", events), ["key"], 3), expected)
+    rows = [(*event, number) for number, event in enumerate(events)]
+    with_repeats = table(spark, "key int, at long, number int", rows + rows[:50])
+    assert_same_rows(timeline.count_neighbours(with_repeats, ["key"], 3), expected)
 
 
 @pytest.mark.parametrize("period", [50, 5000])
+@pytest.mark.usefixtures("at_any_size")
 def test_peak_overlap(spark, period):
     draw = random.Random(5)
     starts = [draw.randint(-30, 30) * period // 10 for _ in range(60)]
@@ -139,6 +145,7 @@ def test_peak_overlap(spark, period):
     assert_same_rows(timeline.peak_overlap(table(spark, "start long, end long", spans), period), expected)
 
 
+@pytest.mark.usefixtures("at_any_size")
 def test_proximity_groups(spark):
     draw = random.Random(6)
     points = [(draw.choice([1, 2]), draw.randint(-60, 60), draw.randint(-60, 60)) for _ in range(500)]
