@@ -1,10 +1,11 @@
 """Forecast daily pickups per borough.
 
-The city's forecast for a day is its recent level, times the weekday's factor, times how the same weeks
-compared with those before them a year earlier. A borough gets its recent share of that, tilted by its
-own weekly pattern. Days of a missing month hold only a few stray trips and are not learned from.
+The city's last month is carried forward by the change that the same months showed a year earlier, and
+spread over the days by weekday. A borough gets its recent share of that, tilted by its own weekly
+pattern. Days of a missing month hold only a few stray trips and are not learned from.
 """
 
+from calendar import monthrange, weekday
 from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 from itertools import accumulate
@@ -17,13 +18,14 @@ from farelake.plans.boroughs import label_totals
 from farelake.runtime.scratch import materialize
 from farelake.schemas import PICKUP
 
-_YEAR = timedelta(weeks=52)
 _RECENT_DAYS = 28
 # A day this many times quieter or busier than a typical one is a gap or a fault in the feed.
 _UNUSUAL_FACTOR = 5
-# A borough's own weekly pattern is trusted as its trips on a weekday outgrow this number.
+# Last year's change, and a borough's own weekly pattern, are trusted as their trips outgrow this number.
 _PRIOR_TRIPS = 2000
 
+_Month = tuple[int, int]
+
 
 class _CityModel:
     """Level, weekday factors and season, fitted to the city's total per day."""
@@ -35,7 +37,7 @@ class _CityModel:
             for day, trips in sorted(totals.items())
             if typical / _UNUSUAL_FACTOR <= trips <= typical * _UNUSUAL_FACTOR
         }
-        self.recent_days = list(self.totals)[-_RECENT_DAYS:]
+        self.recent_days = self._days_in(_months_of(list(self.totals)[-_RECENT_DAYS:]))
         by_weekday = [[trips for day, trips in self.totals.items() if day.weekday() == n] for n in range(7)]
         self._weekday_means = [fmean(counts or [typical]) for counts in by_weekday]
         self.weekday_shares = [sum(counts) / max(1, sum(self.totals.values())) for counts in by_weekday]
@@ -48,18 +50,31 @@ class _CityModel:
         level = self._level(self.recent_days) * self._season(days)
         return [level * self._weekday_means[day.weekday()] / recent_trips for day in days]
 
+    def _days_in(self, months: set[_Month]) -> list[date]:
+        return [day for day in self.totals if (day.year, day.month) in months]
+
     def _level(self, days: list[date]) -> float:
+        """How busy these days were, given their weekdays."""
         return sum(self.totals[day] for day in days) / sum(self._weekday_means[day.weekday()] for day in days)
 
-    def _a_year_earlier(self, days: list[date]) -> list[date]:
-        return [day - _YEAR for day in days if day - _YEAR in self.totals]
+    def _weekday_mix(self, days: list[date]) -> float:
+        """The mean day of these days' whole months at level 1. Five Fridays make it higher than four."""
+        return fmean(
+            self._weekday_means[weekday(*month, day + 1)]
+            for month in _months_of(days)
+            for day in range(monthrange(*month)[1])
+        )
 
     def _season(self, days: list[date]) -> float:
-        ahead, behind = self._a_year_earlier(days), self._a_year_earlier(self.recent_days)
+        """The change of level that repeats last year's change in trips per day, from month to month."""
+        ahead = self._days_in(_months_of(days, years_back=1))
+        behind = self._days_in(_months_of(self.recent_days, years_back=1))
         if not ahead or not behind:
             return 1.0
+        last_year = self._level(ahead) * self._weekday_mix(ahead) / (self._level(behind) * self._weekday_mix(behind))
+        change = last_year * self._weekday_mix(self.recent_days) / self._weekday_mix(days)
         evidence = min(sum(self.totals[day] for day in span) for span in (ahead, behind))
-        return 1 + (self._level(ahead) / self._level(behind) - 1) * evidence / (evidence + _PRIOR_TRIPS)
+        return 1 + (change - 1) * evidence / (evidence + _PRIOR_TRIPS)
 
 
 def forecast_pickups(trips: DataFrame, zones: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -89,9 +104,8 @@ def forecast_pickups(trips: DataFrame, zones: DataFrame, first_day: date, last_d
         )
         .where(F.col("first_seen") < first_day)
     )
-    weekday = F.weekday(day)
-    expected = F.col("learned") * F.lit(city.weekday_shares)[weekday]
-    tilt = (F.col("weekly")[weekday] + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
+    expected = F.col("learned") * F.lit(city.weekday_shares)[F.weekday(day)]
+    tilt = (F.col("weekly")[F.weekday(day)] + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
     forecast = F.col("recent") * F.lit(city.per_recent_trip(horizon))[F.col("offset")] * tilt
     return (
         boroughs.select("*", F.posexplode("actual").alias("offset", "actual_trips"))
@@ -100,6 +114,10 @@ def forecast_pickups(trips: DataFrame, zones: DataFrame, first_day: date, last_d
     )
 
 
+def _months_of(days: Iterable[date], years_back: int = 0) -> set[_Month]:
+    return {(day.year - years_back, day.month) for day in days}
+
+
 def _trip_weighted_median(counts: Iterable[int]) -> int:
     """The total of the day on which the median trip falls. Stray dates, however many, do not move it."""
     ordered = sorted(counts)

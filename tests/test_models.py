@@ -147,6 +147,15 @@ def test_forecast_is_not_misled_by_a_missing_month_a_flood_or_stray_dates(spark)
     assert_same_rows(result, [(None, date(2024, 4, 5), 0, 10.0), (None, date(2024, 4, 6), 0, 20.0)])
 
 
+def test_forecast_repeats_last_years_rise(spark):
+    trips = spark.sql(
+        """SELECT 1 AS pulocationid, day AS tpep_pickup_datetime, explode(sequence(1, if(month(day) = 12, 1500, 1000)))
+           FROM explode(sequence(TIMESTAMP_NTZ '2024-10-01', TIMESTAMP_NTZ '2025-11-30', INTERVAL 1 DAY)) AS t(day)"""
+    )
+    result = forecast_pickups(trips, table(spark, ZONES, []), date(2025, 12, 1), date(2025, 12, 31))
+    assert [trips for (trips,) in rows_of(result, "forecast_trips")] == pytest.approx([1500] * 31, rel=0.03)
+
+
 def test_anomalies_are_odd_mixes_not_only_extreme_values(spark):
     draw = random.Random(1)
 

@@ -48,6 +48,15 @@ class TestOnLargeGroups:
         tasks = rows_of(result.withColumn("task", F.spark_partition_id()).where("key = 'hot'"), "task", "w_before")
         assert len({task for task, _ in tasks}) > 1
 
+    def test_a_burst_within_one_stretch_of_time_is_spread_over_tasks(self, spark):
+        # Both operators cut time into stretches of 24,000 here, and the burst lies well inside the first.
+        burst = spark.range(8000, 16_000).selectExpr("1 AS key", "id AS at")
+        for swept in (
+            timeline.count_neighbours(burst, ["key"], 1000),
+            timeline.wait_for_next(burst, burst, ["key"], 24_000),
+        ):
+            assert swept.groupBy(F.spark_partition_id()).agg(F.max(swept.columns[-1])).count() > 2
+
     def test_quantiles(self, spark):
         draw = random.Random(2)
         rows = [(skewed_key(draw), draw.choice([0.0, -0.0, 2.5, draw.gauss(0, 9)])) for _ in range(3000)]
