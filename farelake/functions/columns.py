@@ -1,6 +1,6 @@
 """Columns of inputs whose names and types the library does not control."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -12,6 +12,15 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def free_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that no column of the rows has."""
+    taken = {name.lower() for name in rows.columns}
+    name = f"_{stem}"
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def present_value(field: StructField) -> Column:
     """The column's value, or null where it is null or NaN. Empty text and infinities are values."""
     return nan_as_null(named(field.name), field.dataType)

@@ -1,4 +1,4 @@
-"""Paths on any file system that the Spark session can reach. Only metadata passes through here."""
+"""Paths on any file system that the Spark session can reach. No rows pass through here."""
 
 from __future__ import annotations
 
@@ -69,6 +69,14 @@ class Location:
         if not self._fs.mkdirs(self._path):
             raise OSError(f"could not create {self.uri}")
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file here. An existing one is never overwritten."""
+        stream = self._fs.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: Location) -> None:
         """Rename. A folder is merged into one that is already there, and no file is ever overwritten.
 
