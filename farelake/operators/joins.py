@@ -35,6 +35,11 @@ def join_lookup(
     """
     if fits_broadcast(lookup, max_lookup_rows):
         return facts.join(F.broadcast(lookup), list(on), how)
+    return join_spread(facts, lookup, on, how)
+
+
+def join_spread(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """:func:`join_lookup` for a lookup that grows with the facts, and so is not worth measuring."""
     if facts.isStreaming:
         # A stream cannot be sampled up front, so every key is treated as hot.
         sides = [side.withColumn(SHARES, F.lit(_STREAM_SHARES)) for side in (facts, lookup)]
