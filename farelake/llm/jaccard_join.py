@@ -184,12 +184,12 @@ def _merge_sides(groups: DataFrame, percent: int) -> Iterator[DataFrame]:
 def _worth_asking(groups: DataFrame, asks: Column, percent: int) -> DataFrame:
     """The ids of each ``asker`` and each ``holder`` of one of its probes, unless both are all of one side."""
     camp = F.struct("mixed", F.when(F.col("mixed"), F.col("id")).otherwise(F.col("side")).alias("name"))
-    probes = groups.where(asks).select(
-        F.explode("probes").alias("token"), camp.alias("camp"), F.col("id").alias("asker"), "smallest", "largest"
+    groups = groups.withColumns({"camp": camp, "asks": asks})
+    probes = groups.where("asks").select(
+        F.explode("probes").alias("token"), F.col("id").alias("asker"), "camp", "smallest", "largest"
     )
     matrix = groups.select(
-        F.explode("union").alias("token"),
-        F.struct("id", camp.alias("camp"), asks.alias("asks"), "smallest", "largest").alias("holder"),
+        F.explode("union").alias("token"), F.struct("id", "camp", "asks", "smallest", "largest").alias("holder")
     )
     # A camp asks once for all its groups, so that they never meet each other in the join.
     questions = probes.groupBy("token", "camp").agg(F.min("smallest").alias("low"), F.max("largest").alias("high"))

@@ -3,17 +3,37 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelake.llm.byte_bpe import ByteBpe, detokenize
+from farelake.llm.embedding_dedup import group_similar_vectors
 from farelake.llm.jaccard_join import group_near_duplicates
 from farelake.llm.line_dedup import remove_common_lines
+from farelake.llm.packing import cut_into_pieces, pack_pieces
+from farelake.llm.pii.patterns import STRICT_KINDS
+from farelake.llm.pii.redaction import redact_personal_data
+from farelake.llm.quality import judge_quality, train_line_labeller
 from farelake.llm.substring_dedup import remove_repeated_passages
+from farelake.llm.suffix_dedup import remove_repeated_bytes
+from farelake.llm.token_files import read_token_files, write_token_files
+from farelake.llm.tokenizing import LibraryTokenizer, tokenize, vocabulary_path
+from farelake.runtime.scratch import scratch_path
 from farelake.sources.tables import Tables
 
+SEQUENCE_TOKENS = 4096
+PACKING_COLUMNS = ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the folder's tables: ``documents``, ``labels`` or ``embeddings``."""
     return spark.read.parquet(Tables(spark, folder).path(name))
 
 
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in the word-level vocabulary, each ended by id 1, as pieces that fit a training sequence."""
+    tokenizer = LibraryTokenizer.load(vocabulary_path("word_bpe_49k.json"))
+    tokenized = tokenize(docs, tokenizer, end_id=1).select("doc_id", "ids")
+    return cut_into_pieces(tokenized, SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+
+
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur twice."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), window=35)
@@ -21,6 +41,12 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", _sha256(single_spaced).alias("kept_sha256"))
 
 
+def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the fewest training sequences of 4096 tokens."""
+    pieces = training_pieces(read_table(spark, folder, "documents"))
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS).select(*PACKING_COLUMNS)
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     cut = remove_common_lines(read_table(spark, folder, "documents"), min_documents=10, min_length=1)
@@ -33,5 +59,58 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.select("doc_id", "n_shingles", "component_id")
 
 
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's measures and whether it is kept, by a line labeller trained on the folder's labels."""
+    docs = read_table(spark, folder, "documents")
+    judged = judge_quality(docs, train_line_labeller(docs, read_table(spark, folder, "labels")))
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *measures, "base_failed", "kept", "content_share")
+
+
+def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    cut = remove_repeated_bytes(read_table(spark, folder, "documents"), min_bytes=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", _sha256("kept_bytes").alias("kept_sha256"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document encoded with the multilingual byte-level vocabulary, and decoded again."""
+    codec = ByteBpe.load(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    rows = detokenize(tokenize(read_table(spark, folder, "documents"), codec), codec)
+    digests = [_sha256(name).alias(f"{name}_sha256") for name in ("ids", "decoded")]
+    return rows.select("doc_id", "n_tokens", *digests)
+
+
+def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents as token files, each ended by id 2, and report on what is read back from them."""
+    tokenizer = LibraryTokenizer.load(vocabulary_path("byte_bpe_50k.json"))
+    target = scratch_path(spark, "tokens")
+    write_token_files(read_table(spark, folder, "documents"), tokenizer, target, end_id=2)
+    return read_token_files(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the group that they form."""
+    grouped = group_similar_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.9)
+    return grouped.select("vec_id", "n_links", "component_id", "kept")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document has personal data: counts and a digest of the strict matches, and all spans."""
+    found = redact_personal_data(read_table(spark, folder, "documents"))
+    strict = F.filter("spans", lambda span: span["strict"])
+    counts = [_count_of(kind, strict).alias(f"n_{kind}") for kind in STRICT_KINDS]
+    digest = _sha256(_listed(strict)).alias("base_sha256")
+    return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
+
+
+def _count_of(kind: str, spans: Column) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+
+
 def _sha256(content: Column | str) -> Column:
     return F.sha2(content, 256)

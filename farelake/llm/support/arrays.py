@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -75,7 +76,7 @@ def to_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
-def from_binary(column: pa.Array | pa.ChunkedArray, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets of a column of strings or byte strings. Null counts as empty."""
     column = column.cast(pa.large_binary()).fill_null(b"")
     if isinstance(column, pa.ChunkedArray):

@@ -24,8 +24,11 @@ class Keyed:
         """The ids serve as keys. If some repeat or are null, the rows are numbered and written down instead."""
         prepare_workers(rows.sparkSession)
         count, distinct = rows.agg(F.count("*"), F.count_distinct(id_column)).first()
-        if count == distinct:
-            return cls(rows, id_column, id_column)
+        return cls(rows, id_column, id_column) if count == distinct else cls.numbered(rows, id_column)
+
+    @classmethod
+    def numbered(cls, rows: DataFrame, id_column: str = "doc_id") -> Self:
+        """Compute the rows once and write them down with a number each, which no retried task can change."""
         key = free_name(rows, "key")
         return cls(settle(rows.withColumn(key, F.monotonically_increasing_id())), id_column, key)
 

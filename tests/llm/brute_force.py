@@ -7,6 +7,9 @@ from collections.abc import Iterable, Sequence
 from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 
+import numpy as np
+from tokenizers import Tokenizer
+
 LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -82,3 +85,39 @@ def component_ids(ids: Sequence[int | None], links: Iterable[tuple[int, int]]) -
             for row in members[j]:
                 members[row] = members[i]
     return [min((ids[row] for row in rows if ids[row] is not None), default=None) for rows in members]
+
+
+def token_ids(texts: Sequence[str | None], tokenizer_file: str, end_id: int) -> list[np.ndarray]:
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    tokenizer.encode_special_tokens = True
+    return [np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id], "<u4") for text in texts]
+
+
+def quality_measures(text: str | None) -> tuple[int, int, int, int, int, bool]:
+    text, found = text or "", tuple(words(text))
+    lines = [line for line in text.split("\n") if words(line)]
+    repeated = len(repeated_positions([found], 5)[0])
+    failed = len(found) < 10 or 100 * repeated > 20 * len(found)
+    symbols = len(re.findall(r"[#*$%&|<>]", text))
+    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), repeated, failed
+
+
+def strict_personal_data(text: str | None) -> list[tuple[str, int, int]]:
+    def digits(value: str) -> list[int]:
+        return [int(digit) for digit in re.findall("[0-9]", value)]
+
+    def luhn(value: str) -> int:
+        return sum(sum(digits(str(digit * (1 + place % 2)))) for place, digit in enumerate(digits(value)[::-1])) % 10
+
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda value: True),
+        "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
+        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 16 <= len(digits(value)) <= 19 and luhn(value) == 0),
+        "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 8 <= len(digits(value)) <= 15),
+    }
+    return [
+        (kind, *match.span())
+        for kind, (pattern, passes) in kinds.items()
+        for match in re.finditer(pattern, text or "")
+        if passes(match[0])
+    ]
