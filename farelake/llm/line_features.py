@@ -1,6 +1,6 @@
 """What the quality rules measure in each line of a block of texts."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from string import ascii_lowercase, ascii_uppercase, digits
 from typing import Self
 
@@ -16,7 +16,7 @@ from farelake.llm.support.texts import WHITE_SPACE, Texts, Words
 SYMBOLS = "#*$%&|<>"
 REPEAT_WORDS = 5
 
-FEATURES = ["bias", "symbols", "marks", "capitals", "digits", "repeats", "duplicate", "ends_sentence", "shortness"]
+FEATURES = "bias symbols marks capitals digits repeats stutter duplicate ends_sentence shortness".split()
 
 # Classes of bytes. A character beyond ASCII is one `foreign` byte and some `trailing` ones.
 _CLASSES = {
@@ -63,7 +63,9 @@ class Lines:
         count = dict(zip(_CLASSES, per_class[worded].T))
         n_words = words.counts[worded]
         word_chars = sum(count.values()) - count["white"] - count["trailing"]
-        repeat_words = run_sums(_in_repeated_window(words, words.offsets[offsets]), words.offsets)[worded]
+        tokens = words.hashes()
+        repeated = _in_repeated_window(replace(words, offsets=words.offsets[offsets]), tokens)
+        repeat_words = run_sums(repeated, words.offsets)[worded]
         duplicate = np.ones(len(column), bool)
         same_line = text * len(column) + column.dictionary_encode().indices.to_numpy()
         duplicate[np.unique(same_line, return_index=True)[1]] = False
@@ -75,10 +77,13 @@ class Lines:
             "capitals": count["capital"] / (word_chars + 2),
             "digits": count["digit"] / (word_chars + 2),
             "repeats": repeat_words / n_words,
+            "stutter": np.minimum(2 * _stutters(tokens, words.offsets)[worded] / n_words, 1),
             "duplicate": duplicate[worded],
             "ends_sentence": np.isin(lines.data[words.stops[words.offsets[1:][worded] - 1] - 1], list(b'.?!"')),
             "shortness": 5 / (word_chars + 5),
         }
+        # A long line speaks for itself, while a short one is more easily outvoted by its neighbours.
+        evidence = np.log1p(word_chars) / 4
         return cls(
             offsets=np.searchsorted(worded, offsets),
             position=worded - offsets[text[worded]],
@@ -87,7 +92,7 @@ class Lines:
             symbols=count["symbol"],
             repeat_words=repeat_words,
             duplicate=duplicate[worded],
-            features=np.column_stack([features[name] for name in FEATURES]),
+            features=np.column_stack([evidence * features[name] for name in FEATURES]),
         )
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
@@ -95,10 +100,15 @@ class Lines:
         return run_sums(values, self.offsets)
 
 
-def _in_repeated_window(words: Words, text_offsets: np.ndarray) -> np.ndarray:
+def _stutters(tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many words of each line equal the word before them."""
+    return np.diff(offsets) - np.diff(np.searchsorted(run_offsets(owners(offsets), tokens), offsets))
+
+
+def _in_repeated_window(words: Words, tokens: np.ndarray) -> np.ndarray:
     """Which words lie in a run of :data:`REPEAT_WORDS` that their own text has twice, line breaks or not."""
-    text, first = Words(words.data, words.starts, words.stops, text_offsets).windows(REPEAT_WORDS)
-    hashes = RabinKarp(words.hashes()).windows(REPEAT_WORDS)[first] + text.astype(np.uint64) * np.uint64(SECOND_BASE)
+    text, first = words.windows(REPEAT_WORDS)
+    hashes = RabinKarp(tokens).windows(REPEAT_WORDS)[first] + text.astype(np.uint64) * np.uint64(SECOND_BASE)
     order = np.argsort(hashes)
     sizes = np.diff(run_offsets(hashes[order]))
     inside = np.zeros(len(words.starts), bool)

@@ -23,6 +23,7 @@ _RULES_OF_THUMB = {
     "capitals": 3.0,
     "digits": 3.0,
     "repeats": 1.0,
+    "stutter": 5.0,
     "duplicate": 3.0,
     "ends_sentence": -1.0,
     "shortness": 2.0,
@@ -57,7 +58,7 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_documents: int =
     """Fit the labeller on a sample of at most ``max_documents`` documents with a ``quality`` of 1 (good) or 0.
 
     The lines of a good document count as content and those of a bad one as boilerplate. Each training sequence
-    is spliced from two documents, so that the labeller also sees the label change within a text.
+    is spliced from several documents, so that the labeller also sees the label change within a text.
 
     Null labels are ignored, and of conflicting ones the worse holds. Documents below :data:`MIN_WORDS` are left
     out, as their label says nothing about their lines. Without both kinds, :data:`UNTRAINED_LABELLER` is returned.
@@ -84,7 +85,7 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_documents: int =
     features = features.reshape(len(sample), _TRAINING_LINES, len(FEATURES))
 
     document, line = np.ogrid[: len(sample), :_TRAINING_LINES]
-    spliced = np.where(line <= document % _TRAINING_LINES, document, document - 1)
+    spliced = (document + line // (1 + document % _TRAINING_LINES)) % len(sample)
     return UNTRAINED_LABELLER.fitted(features[spliced, line], is_bad[spliced])
 
 

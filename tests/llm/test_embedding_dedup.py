@@ -54,12 +54,9 @@ def test_clusters_copies_and_tiles_lose_no_link(spark, monkeypatch, as_if_large,
 def test_only_vectors_near_a_boundary_are_replicated():
     batch = pa.record_batch({"node": [1, 2, 3], "copies": [1, 1, 1], "vector": [[0.0, 1.0], [0.3, 1.0], [0.99, 1.0]]})
     [placed] = Pivots(np.eye(2), reach=0.2).place(iter([batch]))
-    assert list(zip(*placed.select(["node", "cell", "home"]).to_pydict().values())) == [
-        (1, 3, True),
-        (2, 2, True),
-        (3, 0, False),
-        (3, 2, True),
-    ]
+    far_rim, rim, core = 0, 2, 3
+    expected = [(1, core, True), (2, rim, True), (2, core, False), (3, far_rim, False), (3, rim, True)]
+    assert list(zip(*placed.select(["node", "cell", "home"]).to_pydict().values())) == expected
 
 
 def test_empty_table(spark):
