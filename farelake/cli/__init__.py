@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from farelake.cli.commands import COMMANDS
-from farelake.cli.options import OPTIONS
-from farelake.errors import FarelakeError
+from farelake.cli.options import OPTIONS, PATH_OPTIONS
+from farelake.errors import SPARK_ERRORS, FarelakeError, error_summary
+from farelake.runtime.filesystem import require_apart
 from farelake.runtime.session import build_session
 from farelake.sources.publishing import replace_table
 
@@ -19,13 +20,17 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
     name, save_to, show = (options.pop(key) for key in ("command", "save_to", "show"))
     try:
-        result: DataFrame | None = COMMANDS[name](build_session(f"farelake {name}"), **options)
+        spark = build_session(f"farelake {name}")
+        if save_to:
+            for path in filter(None, map(options.get, PATH_OPTIONS)):
+                require_apart(spark, path, save_to)
+        result: DataFrame | None = COMMANDS[name](spark, **options)
         if result is not None and save_to:
             replace_table(result, save_to)
         elif result is not None:
             result.show(show, truncate=False)
-    except (FarelakeError, FileNotFoundError, ValueError) as error:
-        print(f"farelake {name}: {error}", file=sys.stderr)
+    except (FarelakeError, OSError, ValueError, *SPARK_ERRORS) as error:
+        print(f"farelake {name}: {error_summary(error)}", file=sys.stderr)
         return 1
     return 0
 

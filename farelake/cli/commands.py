@@ -12,18 +12,19 @@ from farelake.functions.sizes import DEFAULT_BAND, DEFAULT_BUDGET_BYTES, GIB, MI
 from farelake.operators.cleaning import conform
 from farelake.operators.unions import union_all
 from farelake.plans.files import compaction, inventory, refiling, resizing
-from farelake.plans.loading import corrections, end_to_end, inspection
+from farelake.plans.loading import corrections, drift, end_to_end, inspection
 from farelake.plans.loading import ingest as loading
 from farelake.plans.lookups import zones as zone_jobs
+from farelake.plans.quality import curation, repeats
 from farelake.plans.quality import quarantine as screening
-from farelake.plans.quality import repeats
 from farelake.plans.scaling import reports
 from farelake.plans.tips import distribution, rankings
 from farelake.plans.tips.totals import TipTotals
-from farelake.runtime.filesystem import require_apart
+from farelake.runtime.filesystem import Location, require_apart
+from farelake.sources import publishing
 from farelake.sources.landing import FolderLanding
+from farelake.sources.listing import list_files
 from farelake.sources.lookups import read_csv_records, read_zones
-from farelake.sources.parquet_folder import list_files
 from farelake.sources.run_logs import read_run_log
 from farelake.sources.store import TripStore
 from farelake.streaming import feeds, intake, live_demand, live_tips
@@ -86,19 +87,29 @@ def backfill(
 @_command
 def correct(spark: SparkSession, landing: str, store: str, months: list[date]) -> DataFrame:
     """Replace stored months with the issues that have landed since."""
-    source = FolderLanding(spark, landing)
-    if absent := set(months) - set(source.months()):
-        raise FileNotFoundError(f"no file has landed for {min(absent):%Y-%m}")
-    issues = union_all(conform(rows, carry=["source_month"]) for rows in source.read(months))
+    issues = union_all(conform(rows, carry=["source_month"]) for rows in _landed(spark, landing, months))
     return corrections.apply_corrections(TripStore(spark, store), issues)
 
 
+@_command
+def value_drift(spark: SparkSession, landing: str, store: str, months: list[date]) -> DataFrame:
+    """Before loading, compare landed months' values with the store's; the largest distances come first."""
+    report = drift.value_drift(_landed(spark, landing, months), TripStore(spark, store).trips())
+    return report.orderBy("ks_distance", ascending=False)
+
+
 @_command
 def ledger(spark: SparkSession, store: str) -> DataFrame:
     """What every load has done with each month, latest first."""
     return TripStore(spark, store).ledger().orderBy("recorded_at", "source_month", ascending=False)
 
 
+@_command
+def recover(spark: SparkSession, target: str) -> None:
+    """Complete the change that a stopped job left half moved into a store or table."""
+    publishing.recover(Location(spark, target))
+
+
 @_command
 def manifest(spark: SparkSession, source: str, min_mib: float = _MIN_MIB, max_mib: float = _MAX_MIB) -> DataFrame:
     """List the Parquet files beneath a folder with their month, size and size class."""
@@ -110,15 +121,16 @@ def compact(
     spark: SparkSession, source: str, target: str, min_mib: float = _MIN_MIB, max_mib: float = _MAX_MIB
 ) -> DataFrame:
     """One compaction pass into a separate folder: halve large files and merge small ones in pairs."""
-    return compaction.compact_folder(spark, source, target, _band(min_mib, max_mib)).orderBy("out_name")
+    return compaction.compact_folder(spark, source, target, _band(min_mib, max_mib)).orderBy("folder", "out_no")
 
 
 @_command
 def compact_store(
     spark: SparkSession, store: str, target: str, min_mib: float = _MIN_MIB, max_mib: float = _MAX_MIB
 ) -> DataFrame:
-    """Like compact, for a trip store that holds both month folders and single monthly files."""
-    return compaction.compact_store(TripStore(spark, store), target, _band(min_mib, max_mib)).orderBy("out_name")
+    """Like compact, but every trip keeps its month, also where the store only has that in its file names."""
+    report = compaction.compact_store(TripStore(spark, store), target, _band(min_mib, max_mib))
+    return report.orderBy("folder", "out_no")
 
 
 @_command
@@ -150,6 +162,14 @@ def quarantine(spark: SparkSession, store: str, target: str) -> DataFrame:
     return verdicts.quarantined.groupBy(*screening.faults()).count()
 
 
+@_command
+def curate(spark: SparkSession, store: str, target: str, removals: str) -> DataFrame:
+    """Copy the store net of repeats, cancelled charges and implausible trips, and count the removed rows."""
+    require_apart(spark, store, removals)
+    curated = curation.curate(_numbered_trips(spark, store, target), target, removals)
+    return curated.removed.groupBy("source_month", "outcome").count().orderBy("source_month", "outcome")
+
+
 @_command
 def sample(spark: SparkSession, store: str, zones: str, target: str) -> DataFrame:
     """Write a sample stratified by borough, and estimate the borough report from it."""
@@ -221,7 +241,7 @@ def stream(
 ) -> None:
     """Keep a table current from the files that arrive in a folder.
 
-    The ingest job puts rejected rows in TARGET-rejects, and the sessions job keeps TARGET-slots.
+    The ingest job puts rejected rows in TARGET-rejects.
     """
     require_apart(spark, source, target)
     target = target.rstrip("/")
@@ -236,7 +256,7 @@ def stream(
         "sliding-tips": lambda: live_tips.keep_sliding_tips(feed, _zones(spark, zones), target),
         "latest-trips": lambda: live_tips.keep_latest_trips(feed, target),
         "hourly-demand": lambda: live_demand.keep_hourly_demand(feed, target),
-        "sessions": lambda: live_demand.keep_pickup_sessions(feed, target, f"{target}-slots"),
+        "sessions": lambda: live_demand.keep_pickup_sessions(feed, target),
     }[job]()
     if every:
         feeds.follow(writer, checkpoint, every).awaitTermination()
@@ -266,6 +286,13 @@ def _band(min_mib: float, max_mib: float) -> SizeBand:
     return SizeBand(int(min_mib * MIB), int(max_mib * MIB))
 
 
+def _landed(spark: SparkSession, landing: str, months: list[date]) -> list[DataFrame]:
+    source = FolderLanding(spark, landing)
+    if absent := set(months) - set(source.months()):
+        raise FileNotFoundError(f"no file has landed for {min(absent):%Y-%m}")
+    return [rows for month in sorted(set(months)) for rows in source.read(month)]
+
+
 def _zones(spark: SparkSession, path: str | None) -> DataFrame:
     if path is None:
         raise ValueError("--zones is needed to find boroughs")

@@ -18,6 +18,9 @@ STREAM_JOBS = (
     "sessions",
 )
 
+# The options that name a file or folder.
+PATH_OPTIONS = ("checkpoint", "landing", "log", "removals", "source", "store", "tables", "target", "zone_csv", "zones")
+
 
 def month(text: str) -> date:
     """The first day of a month written as ``YYYY-MM``."""
@@ -39,6 +42,7 @@ OPTIONS: dict[str, dict[str, Any]] = {
     "min_mib": {"type": float, "help": "the smallest healthy file size"},
     "months": {"type": month, "nargs": "+", "metavar": "YYYY-MM", "help": "default: all that have landed"},
     "name": {"choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "removals": {"help": "where to publish the rows that were left out"},
     "source": {"help": "the file or folder to read"},
     "store": {"help": "the trip store"},
     "tables": {"help": "a folder that holds the input tables as NAME.parquet"},

@@ -3,8 +3,8 @@
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-# What Spark raises when a file cannot be read.
-READ_ERRORS = (PySparkException, Py4JJavaError)
+# What Spark raises when a job fails, for whatever reason.
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 class FarelakeError(Exception):
@@ -19,6 +19,14 @@ class SchemaMismatchError(FarelakeError):
     """Files that should form one table have different schemas."""
 
 
+class UnfinishedChangeError(FarelakeError):
+    """A table is in the middle of a change, so reading it could miss rows."""
+
+
+class StoreLayoutError(FarelakeError):
+    """A store is laid out in a way that the job cannot write to."""
+
+
 class VerificationError(FarelakeError):
     """What was written differs from what was read, so it was not published."""
 
@@ -27,6 +35,11 @@ class NotConvergedError(FarelakeError):
     """An iterative job cannot reach its goal."""
 
 
+def is_unreadable_file(error: Exception) -> bool:
+    """True if a job failed on one of its input files, and not for instance on writing its output."""
+    return "[FAILED_READ_FILE" in str(error)
+
+
 def error_summary(error: Exception) -> str:
     """One line that says what went wrong, without the Java stack."""
     message = error.java_exception.getMessage() if isinstance(error, Py4JJavaError) else str(error)

@@ -26,6 +26,7 @@ from farelake.functions.numbers import nan_as_null
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INFINITY = r"[+-]?(?i:inf|infinity)"
 _ISO_CLOCK = r"[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ][0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?)?"
+_ISO_BASIC_CLOCK = r"(?U)\A\s*+([0-9]{4})([0-9]{2})([0-9]{2}T[0-9]{2})([0-9]{2})([0-9]{2}(?:\.[0-9]++)?)\s*+\z"
 
 
 def lenient_cast(value: Column, source: DataType, target: DataType) -> Column:
@@ -57,7 +58,8 @@ def digits_as_integer(text: Column) -> Column:
 
 def _parse(text: Column, target: DataType) -> Column:
     if isinstance(target, TimestampNTZType):
-        return _matching(text, _ISO_CLOCK).try_cast(target)
+        basic = F.when(text.rlike(_ISO_BASIC_CLOCK), F.regexp_replace(text, _ISO_BASIC_CLOCK, "$1-$2-$3:$4:$5"))
+        return F.coalesce(_matching(text, _ISO_CLOCK), basic).try_cast(target)
     if isinstance(target, IntegralType):
         return _whole_part(text).try_cast(target)
     return _matching(text, f"{_DECIMAL}|{_INFINITY}").try_cast(target)
@@ -74,13 +76,16 @@ def _matching(text: Column, pattern: str) -> Column:
 
 
 def _whole_part(text: Column) -> Column:
-    """A decimal number cut toward zero. Going through a double would blur values above 2^53."""
-    # A plain fraction is cut as text, since the decimal cast would round a long row of nines up.
-    number = F.regexp_replace(_matching(text, _DECIMAL), r"\.[0-9]*\z", ".0")
-    # The magnitude keeps absurd exponents away from the decimal cast, which would expand them.
-    magnitude = F.abs(number.try_cast("double"))
+    """A decimal number cut toward zero, as text: a double would blur large values and a decimal round nines up."""
+    approximate = _matching(text, _DECIMAL).try_cast("double")
+    mantissa = F.regexp_extract(text, r"[0-9.]+", 0)
+    exponent = F.nullif(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)", 1), F.lit("")).try_cast("int")
+    whole_digits = F.length(F.substring_index(mantissa, ".", 1)) + F.zeroifnull(exponent)
+    sign = F.regexp_extract(text, r"(?U)\A\s*(-?)", 1)
+    whole = F.concat(sign, F.lit("0"), F.rpad(F.replace(mantissa, F.lit(".")), whole_digits, "0"))
+    # The approximate value keeps absurd exponents from being written out as zeros.
     return (
         F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
-        .when(magnitude < 0.5, 0)
-        .when(magnitude < 1e19, number.try_cast("decimal(38,18)").try_cast("long"))
+        .when(F.abs(approximate) < 0.5, 0)
+        .when(F.abs(approximate) < 1e19, whole.try_cast("long"))
     )

@@ -37,11 +37,6 @@ def from_micros(micros: Column) -> Column:
     return _epoch() + _microsecond() * micros
 
 
-def to_instant(reading: Column) -> Column:
-    """The instant at which a UTC clock shows this reading. Watermarks need instants."""
-    return F.timestamp_micros(to_micros(reading))
-
-
 def from_instant(instant: Column) -> Column:
     """What a UTC clock shows at this instant."""
     return from_micros(F.unix_micros(instant))

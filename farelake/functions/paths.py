@@ -46,4 +46,5 @@ def monthly_file_name(month: Column) -> Column:
 
 def numbered_file_name(number: Column) -> Column:
     """``part_0000.parquet``, with more digits when four are too few."""
-    return F.format_string(f"part_%04d{PARQUET_SUFFIX}", number)
+    digits = number.cast("string")
+    return F.concat(F.lit("part_"), F.repeat(F.lit("0"), 4 - F.length(digits)), digits, F.lit(PARQUET_SUFFIX))

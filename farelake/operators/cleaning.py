@@ -1,11 +1,12 @@
 """Bring trips of any landed schema into the stored one, and tell complete rows from the rest."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from farelake.errors import MissingColumnsError
 from farelake.functions.casting import lenient_cast
@@ -57,7 +58,11 @@ def is_complete(rows: DataFrame) -> Column:
 
 def _casts(rows: DataFrame) -> dict[str, Column]:
     require_trip_columns(rows)
-    return {
-        name: lenient_cast(F.col(name), rows.schema[name].dataType, target)
-        for name, target in TRIP_TYPES.items()
-    }
+    schema = rows.schema
+    return {name: _cast(name, schema[name].dataType) for name in TRIP_COLUMNS}
+
+
+@cache
+def _cast(name: str, source: DataType) -> Column:
+    """Kept, because a load asks for the same large expressions month after month."""
+    return lenient_cast(F.col(name), source, TRIP_TYPES[name])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.runtime.scratch import materialize_with
+from farelake.runtime.scratch import materialize_with, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,11 +21,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moved=F.count("*"),
     )
     while state["moved"]:
+        superseded = links
         links, state = materialize_with(
             _small_star(_large_star(links, state["links"]), state["links"]),
             links=F.count("*"),
             moved=F.count_if("moved"),
         )
+        release(superseded)
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     return members.union(links.select("low").distinct().select("low", "low"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.ordered import running_sums
+from farelake.runtime.scratch import materialize
 
 
 class Quantile(NamedTuple):
@@ -29,7 +30,8 @@ def exact_quantiles(
     """
     columns = list(dict.fromkeys(quantile.column for quantile in quantiles.values()))
     values = F.array(*[F.col(column).cast("double") for column in columns])
-    histogram = (
+    # Written down, the histogram can be searched for hot groups without reading the rows again.
+    histogram = materialize(
         rows.select(*keys, F.posexplode(values).alias("_column", "_value"))
         .groupBy(*keys, "_column", "_value")
         .agg(F.count("*").alias("_rows"))

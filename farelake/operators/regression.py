@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A feature with less than this share of its variance left unexplained by the others is redundant.
@@ -16,14 +16,31 @@ def least_squares(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
     All but ``rows`` are null if the fit has no single finite solution. Groups are reduced to their
     covariances before the shuffle, and the normal equations are solved by column expressions.
     """
+    return solve(rows.groupBy(*keys).agg(*moments([*features, target])), keys, features, target)
+
+
+def moments(columns: Sequence[str]) -> list[Column]:
+    """The aggregates from which :func:`solve` can fit any of these columns to any that come before it."""
+    pairs = combinations_with_replacement(columns, 2)
+    return [
+        F.count("*").alias("rows"),
+        *[(F.min(name) < F.max(name)).alias(f"varies_{name}") for name in columns[:-1]],
+        *[F.avg(name).alias(f"mean_{name}") for name in columns],
+        *[F.covar_pop(first, second).alias(f"cov_{first}_{second}") for first, second in pairs],
+    ]
+
+
+def solve(groups: DataFrame, keys: Sequence[str], features: Sequence[str], target: str) -> DataFrame:
+    """:func:`least_squares` for groups that are already reduced to their :func:`moments`."""
     columns = [*features, target]
     last = len(features)
     cells = list(combinations_with_replacement(range(last + 1), 2))
-    fit = rows.groupBy(*keys).agg(
-        F.count("*").alias("rows"),
-        F.expr(" AND ".join(f"min({name}) < max({name})" for name in features) or "true").alias("solvable"),
-        *[F.avg(name).alias(f"mean_{i}") for i, name in enumerate(columns)],
-        *[F.covar_pop(columns[i], columns[j]).alias(f"c_{i}_{j}") for i, j in cells],
+    fit = groups.selectExpr(
+        *keys,
+        "rows",
+        " AND ".join(["true", *(f"varies_{name}" for name in features)]) + " AS solvable",
+        *[f"mean_{name} AS mean_{i}" for i, name in enumerate(columns)],
+        *[f"cov_{columns[i]}_{columns[j]} AS c_{i}_{j}" for i, j in cells],
     )
     fit = fit.withColumns({f"variance_{i}": F.col(f"c_{i}_{i}") for i in range(last)})
 

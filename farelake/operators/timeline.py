@@ -13,34 +13,31 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import floor_div
 from farelake.operators.ordered import Earlier, aggregate_in_order
 from farelake.operators.skew import sample_rows
+from farelake.runtime.scratch import materialize
 
 _REACHES_PER_STRETCH = 24
 
 
-def wait_for_next(askers: DataFrame, offers: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """A forward as-of join of two tables of ``keys`` and ``at``.
+def wait_for_next(events: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
+    """A forward as-of join of askers to offers, both in one table of ``keys``, ``at`` and ``is_offer``.
 
     Returns one row per key and asking instant: ``events``, the number of askers, and ``wait``, the time
     to the first offer strictly later. ``wait`` is null if that is more than ``limit`` away.
     """
-    stretch = floor_div(F.col("at"), limit)
-    instants = (
-        askers.select(*keys, "at", F.lit(1).alias("events"), F.lit(None).alias("offer"))
-        .union(offers.select(*keys, "at", F.lit(0), "at"))
-        .groupBy(*keys, "at")
-        .agg(F.sum("events").alias("events"), F.max("offer").alias("offer"))
-        .withColumn("stretch", stretch)
-    )
+    instants = materialize(
+        events.groupBy(*keys, "at").agg(
+            F.count_if(~F.col("is_offer")).alias("events"), F.bool_or("is_offer").alias("is_offer")
+        )
+    ).withColumn("stretch", floor_div(F.col("at"), limit))
     # An asker's offer is in its own stretch or is the first of the next one.
     openers = (
-        offers.groupBy(*keys, (stretch - 1).alias("stretch"))
-        .agg(F.min("at").alias("at"))
-        .withColumns({"events": F.lit(0), "offer": F.col("at")})
+        instants.where("is_offer")
+        .groupBy(*keys, "is_offer", (F.col("stretch") - 1).alias("stretch"))
+        .agg(F.min("at").alias("at"), F.lit(0).alias("events"))
     )
-    backwards = instants.unionByName(openers).withColumn("countdown", -F.col("at"))
-    sample = sample_rows(askers).unionByName(sample_rows(offers)).distinct().withColumn("stretch", stretch)
+    backwards = instants.unionByName(openers).selectExpr("*", "-at AS countdown", "if(is_offer, at, NULL) AS offer")
     next_offer = {"next_offer": Earlier("min", "offer")}
-    swept = aggregate_in_order(backwards, [*keys, "stretch"], ["countdown"], next_offer, sample)
+    swept = aggregate_in_order(backwards, [*keys, "stretch"], ["countdown"], next_offer, sample_rows(instants))
     wait = F.col("next_offer") - F.col("at")
     return swept.select(*keys, "at", "events", F.when(wait <= limit, wait).alias("wait")).where("events > 0")
 
@@ -108,18 +105,12 @@ def peak_overlap(spans: DataFrame, period: int) -> DataFrame:
     )
 
 
-def join_slots_into_sessions(slots: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
-    """Sessions from time slots no wider than ``gap``, both as ``keys``, ``first``, ``last`` and ``events``.
+def number_sessions(spans: DataFrame, keys: Sequence[str], first: str, last: str, gap_seconds: int) -> DataFrame:
+    """Add ``session`` to spans between two clock readings. A pause longer than the gap starts a new one.
 
-    A slot's events always share a session, so only the calendar decides how many rows a key has here.
-    A pause longer than ``gap`` starts a new session.
+    Spans may overlap. Sum events up into slots first, so that only the calendar decides how many a key has.
     """
-    order = Window.partitionBy(*keys).orderBy("first")
-    starts_session = F.coalesce(F.col("first") - F.lag("last").over(order) > gap, F.lit(True))
-    return (
-        slots.withColumn("starts_session", starts_session)
-        .withColumn("session", F.count_if("starts_session").over(order))
-        .groupBy(*keys, "session")
-        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("events").alias("events"))
-        .drop("session")
-    )
+    order = Window.partitionBy(*keys).orderBy(first)
+    pause = F.col(first) - F.max(last).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts_session = pause > F.make_dt_interval(secs=F.lit(gap_seconds))
+    return spans.withColumn("session", starts_session).withColumn("session", F.count_if("session").over(order))

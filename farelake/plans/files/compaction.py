@@ -1,124 +1,124 @@
-"""Carry out one compaction pass: keep files in the band, halve large ones and merge small ones in pairs.
+"""One compaction pass over real files: keep those in the band, halve large ones and merge small ones in pairs.
 
-The sources are only read. Outputs are staged, checked against the sources by row count and checksum,
-and only then replace the target folder, so a stopped or repeated run loses and repeats nothing.
+Every output is a partition ``out_name=part_0000.parquet`` of the target. It holds one file, unless it is half of a
+source so large that several tasks share it. Files that need no change are copied byte for byte. Partitions of the
+source are kept and compacted each by itself, so readers can still skip them.
+
+The sources are only read. Outputs are staged and counted before they replace the target folder, so a stopped or
+repeated run loses and repeats nothing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.functions.paths import PARQUET_SUFFIX, numbered_file_name
-from farelake.functions.sizes import DEFAULT_BAND, GIB, SizeBand
-from farelake.operators.joins import join_lookup
+from farelake.functions.paths import file_name, month_in_name, numbered_file_name
+from farelake.functions.sizes import DEFAULT_BAND, SizeBand
 from farelake.operators.ordered import rank_within
 from farelake.plans.files.planning import plan_pass
-from farelake.plans.files.rewriting import (
-    census_totals,
-    file_census,
-    read_placed,
-    read_uniform_folder,
-    verify_same_rows,
-    write_numbered_files,
-)
+from farelake.plans.files.rewriting import read_footers, verify_row_count, write_files
 from farelake.runtime.filesystem import Location, require_apart
-from farelake.runtime.scratch import materialize, materialize_with
-from farelake.sources.parquet_folder import FILE, FILE_BYTES, POSITION, data_files, data_schema
-from farelake.sources.publishing import Replaces, publishing
+from farelake.runtime.scratch import materialize
+from farelake.sources.listing import OUTPUT, base_folder, data_files
+from farelake.sources.publishing import Replaces, publishing, recover, require_settled
 from farelake.sources.store import TripStore
 
-# One task writes one file. Half of a giant file is more than a task should get, so a source beyond these
-# limits has its outputs written in pieces: part_0007.parquet, part_0007-1.parquet and so on.
-MAX_BYTES_PER_TASK = 2 * GIB
-MAX_ROWS_PER_TASK = 100_000_000
-
-_HAS_GAPS = "last_position - (rows - 1) != first_position"
-
 
 def compact_folder(spark: SparkSession, source: str, target: str, band: SizeBand = DEFAULT_BAND) -> DataFrame:
-    """Compact any folder of Parquet files that share a schema; differing schemas are refused."""
-    require_apart(spark, source, target)
+    """Compact any folder of Parquet files by their real sizes. See :func:`compact_listed` for the report."""
     folder = Location(spark, source)
-    return compact(data_files(folder), read_uniform_folder(folder), target, band)
+    require_settled(folder)
+    return compact_listed(folder, data_files(folder), target, band)
 
 
 def compact_store(store: TripStore, target: str, band: SizeBand = DEFAULT_BAND) -> DataFrame:
-    """Compact a trip store. Outputs mix months, so they hold ``source_month`` as an ordinary column."""
-    require_apart(store.spark, store.location.uri, target)
-    store.recover()
-    return compact(data_files(store.location), store.placed_trips(), target, band)
+    """Compact a trip store month by month, whichever its layout. The result is a store to read, not to load into."""
+    return compact_listed(store.location, _monthly_files(store), target, band)
+
+
+def refresh_compacted_store(store: TripStore, target: str, band: SizeBand = DEFAULT_BAND) -> None:
+    """:func:`compact_store`, unless the target was made from the very files that the store has now."""
+    files, folder = _monthly_files(store), Location(store.spark, target)
+    state = F.xxhash64(*files.columns, F.lit(band.min_bytes), F.lit(band.max_bytes))
+    made_from = folder / f"_made_from/{files.agg(F.hex(F.zeroifnull(F.bit_xor(state)))).first()[0]}"
+    recover(folder)
+    if not made_from.exists():
+        compact_listed(store.location, files, target, band)
+        made_from.make_folder()
 
 
-def compact(files: DataFrame, placed_rows: DataFrame, target: str, band: SizeBand = DEFAULT_BAND) -> DataFrame:
-    """Regroup the rows of the listed ``files`` into numbered files at ``target``.
+def compact_listed(source: Location, files: DataFrame, target: str, band: SizeBand = DEFAULT_BAND) -> DataFrame:
+    """Compact the files that a listing of ``folder``, relative ``file_path`` and ``size_bytes`` names.
 
-    Returns one row per output with its sources and, as read back, ``row_count`` and ``tip_sum`` (0 for
-    data without tips). An output without rows is reported but leaves no file.
+    Returns a row per output: its ``folder``, ``out_no``, ``out_name``, ``action``, ``first_source`` and
+    ``second_source`` and, as read back, ``row_count`` and ``column_count`` (null if unreadable). Two files whose
+    schemas differ are not merged, and an unreadable one is neither merged nor split. Such files are copied with
+    the action ``refused`` and a ``reason``, and do not hold up the others.
     """
-    plan = materialize(plan_pass(files, band, per=[]))
-    # What has to come out is counted without the plan, so a fault in the plan cannot verify itself.
-    census, read = materialize_with(
-        file_census(placed_rows).join(files, "file_path", "semi"),
-        **census_totals(),
-        with_gaps=F.count_if(F.expr(_HAS_GAPS)),
+    require_apart(source.spark, source.uri, target)
+    files, rows_read = read_footers(files, base_folder(source))
+    outputs = _outputs(files, band)
+    with publishing(source.spark, target, Replaces.EVERYTHING) as staged:
+        written, rows_written = write_files(_jobs(outputs, band), base_folder(source), staged)
+        verify_row_count(rows_read, rows_written)
+    name = F.regexp_extract("file_path", rf"{OUTPUT}=([^/]*)/[^/]*\z", 1).alias(OUTPUT)
+    contents = written.groupBy("folder", name).agg(
+        F.sum("rows").alias("row_count"), F.max("columns").alias("column_count")
     )
-    routes = _routes(plan, census, placed_rows, any_gaps=bool(read["with_gaps"]))
-
-    with publishing(files.sparkSession, target, Replaces.EVERYTHING) as staged:
-        staged.make_folder()
-        if read["rows"]:
-            _write_outputs(placed_rows, routes, staged)
-        written_rows = read_placed(staged, data_schema(placed_rows))
-        tips = F.col("tip_amount") if "tip_amount" in written_rows.columns else F.lit(0.0)
-        outputs, written = materialize_with(file_census(written_rows, tip_sum=F.sum(tips)), **census_totals())
-        verify_same_rows(read, written)
-    return _report(plan, outputs)
-
-
-def _report(plan: DataFrame, outputs: DataFrame) -> DataFrame:
-    out_no = F.regexp_extract("file_path", r"/part_([0-9]+)[^/]*\z", 1).cast("long").alias("out_no")
-    contents = outputs.groupBy(out_no).agg(F.sum("rows").alias("row_count"), F.sum("tip_sum").alias("tip_sum"))
-    return plan.join(contents, "out_no", "left").select(
-        numbered_file_name(F.col("out_no")).alias("out_name"),
-        "action",
-        "first_source",
-        "second_source",
-        F.zeroifnull("row_count").alias("row_count"),
-        F.zeroifnull("tip_sum").alias("tip_sum"),
-    )
-
+    reported = outputs.select("folder", OUTPUT, "out_no", "action", "first_source", "second_source", "reason")
+    return reported.join(contents, ["folder", OUTPUT])
 
-def _routes(plan: DataFrame, census: DataFrame, placed_rows: DataFrame, any_gaps: bool) -> DataFrame:
-    """Per source file, its first output, and for a split file the position at which the second begins.
 
-    Where positions run without gaps that is simple arithmetic; only other files have their rows ranked.
-    """
-    sources = (
-        plan.selectExpr("*", "posexplode(array(first_source, second_source)) AS (source_no, file_path)")
-        .groupBy("file_path", "source_no", "action")
-        .agg(F.min("out_no").alias("out_no"), F.max("planned_bytes").alias("planned_bytes"))
-        .join(census, "file_path")
+def _monthly_files(store: TripStore) -> DataFrame:
+    store.recover()
+    by_name = F.concat(F.lit("source_month="), month_in_name(F.col("file_path")))
+    return data_files(store.location).withColumn("folder", F.coalesce(by_name, "folder"))
+
+
+def _outputs(files: DataFrame, band: SizeBand) -> DataFrame:
+    """The plan with what the sources' footers say, and numbered anew after the refusals."""
+    plan = plan_pass(files, band)
+    for place in ("first", "second"):
+        footer = F.struct("rows", "schema", F.concat("file_path", F.lit(" cannot be read: "), "error").alias("fault"))
+        footers = files.select(F.col("file_path").alias(f"{place}_source"), footer.alias(place))
+        plan = plan.join(footers, f"{place}_source", "left")
+    mismatch = F.when(
+        F.col("first.schema") != F.col("second.schema"),
+        F.format_string("the schemas differ: (%s) and (%s)", "first.schema", "second.schema"),
+    )
+    reason = F.when(F.col("action").isin("merge", "split"), F.coalesce("first.fault", "second.fault", mismatch))
+    refused = F.isnotnull("reason")
+    sources = F.array_compact(F.array("first_source", F.when(refused, F.col("second_source"))))
+    decided = materialize(
+        plan.withColumn("reason", reason)
+        .where(~refused | (F.col("half") == 0))
+        .withColumn("first_source", F.explode(sources))
+        .withColumn("second_source", F.when(~refused, F.col("second_source")))
+        .withColumn("action", F.when(refused, "refused").otherwise(F.col("action")))
+        .withColumnRenamed("out_no", "planned_no")
+    )
+    numbered = rank_within(decided, ["folder"], ["planned_no", "first_source"], "out_no")
+    return numbered.withColumn(OUTPUT, numbered_file_name(F.col("out_no")))
+
+
+def _jobs(outputs: DataFrame, band: SizeBand) -> DataFrame:
+    """A job per file to write. An output takes as many files as keep each within the band."""
+    halved = "if(action = 'split', first.rows div 2, first.rows)"
+    stretches = """filter(array(
+        struct(first_source AS file_path, start + length * piece div pieces AS first_row,
+               start + length * (piece + 1) div pieces AS stop_row),
+        struct(second_source AS file_path, 0L AS first_row, second.rows AS stop_row)
+    ), stretch -> stretch.file_path IS NOT NULL)"""
+    name = F.coalesce(file_name(F.col("copy")), F.format_string("part-%05d.snappy.parquet", "piece"))
+    path = F.concat_ws("/", F.nullif("folder", F.lit("")), F.concat(F.lit(f"{OUTPUT}="), OUTPUT), name)
+    return (
+        outputs.selectExpr(
+            "*",
+            "if(action IN ('merge', 'split'), NULL, first_source) AS copy",
+            f"half * {halved} AS start",
+            f"{halved} + half * (first.rows % 2) AS length",
+            f"if(action = 'split', ceil(planned_bytes / {band.max_bytes}), 1) AS pieces",
+        )
+        .withColumn("pieces", F.expr("greatest(least(pieces, length), 1)"))
+        .withColumn("piece", F.expr("explode(sequence(0L, pieces - 1))"))
+        .select("folder", path.alias("file_path"), "copy", F.expr(stretches).alias("stretches"))
     )
-    middle = F.expr("if(action = 'split', first_position + rows div 2, NULL)")
-    if any_gaps:
-        gapped = sources.where(f"action = 'split' AND {_HAS_GAPS}").select(F.col("file_path").alias(FILE))
-        positions = join_lookup(placed_rows.select(FILE, POSITION), gapped, [FILE], "semi")
-        middles = rank_within(positions, [FILE], [POSITION], "place").where("place = group_size div 2")
-        sources = materialize(sources.join(middles, F.col("file_path") == F.col(FILE), "left"))
-        middle = F.coalesce(POSITION, middle)
-    pieces = F.expr(f"1 + greatest(planned_bytes div {MAX_BYTES_PER_TASK}, rows div {MAX_ROWS_PER_TASK})")
-    routes = sources.select("file_path", "source_no", "out_no", pieces, middle)
-    return routes.toDF(FILE, "_source_no", "_out_no", "_pieces", "_middle")
-
-
-def _write_outputs(placed_rows: DataFrame, routes: DataFrame, folder: Location) -> None:
-    def name(out_no: int, piece: int) -> str:
-        tail = f"-{piece}" if piece else ""
-        return f"part_{out_no:04d}{tail}{PARQUET_SUFFIX}"
-
-    numbers = {
-        "_out_no": F.expr(f"_out_no + if({POSITION} >= _middle, 1, 0)"),
-        "_piece": F.expr(f"pmod(hash({POSITION}), _pieces)"),
-    }
-    routed = join_lookup(placed_rows, routes, [FILE], "inner").withColumns(numbers)
-    slim = routed.drop(FILE, FILE_BYTES, "_middle", "_pieces")
-    write_numbered_files(slim, folder, list(numbers), ["_source_no", POSITION], name)

@@ -5,8 +5,6 @@ small ones are merged in pairs, adjacent or not. A pair is emitted at its second
 without a partner is emitted last.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,37 +18,38 @@ from farelake.runtime.scratch import materialize, materialize_counted
 MAX_SIZES_PER_ROW = 2**14
 
 
-def plan_pass(files: DataFrame, band: SizeBand = DEFAULT_BAND, per: Sequence[str] = ("folder",)) -> DataFrame:
+def plan_pass(files: DataFrame, band: SizeBand = DEFAULT_BAND) -> DataFrame:
     """For ``file_path`` and ``size_bytes``: one row per output of a pass, numbered as emitted.
 
-    Each value of the ``per`` columns is planned by itself. An output's number follows from two running
-    sums, so no folder has to be walked by a single task.
+    Each ``folder`` is planned by itself. An output's number follows from two running
+    sums, so no folder has to be walked by a single task. ``half`` is 1 for the second output of a split.
     """
     size = F.col("size_bytes")
     weighted = files.select(
-        *per,
+        "folder",
         "file_path",
         size,
         band.is_small(size).cast("int").alias("small"),
         F.when(band.is_large(size), 2).when(band.is_small(size), 0).otherwise(1).alias("outputs"),
     )
-    counted = running_sums(weighted, per, ["file_path"], ["small", "outputs"])
+    counted = running_sums(weighted, ["folder"], ["file_path"], ["small", "outputs"])
 
     alone = (
         counted.where("small = 0")
         .selectExpr("*", "explode(sequence(0, outputs - 1)) AS half")
         .selectExpr(
-            *per,
+            "folder",
             "outputs_before + small_before div 2 + half AS out_no",
             "if(outputs = 1, 'keep', 'split') AS action",
             "file_path AS first_source",
             "CAST(NULL AS string) AS second_source",
             "size_bytes div outputs + half * (size_bytes % 2) AS planned_bytes",
+            "half",
         )
     )
     paired = (
         counted.where("small = 1")
-        .groupBy(*per, F.expr("small_before div 2 AS pair"))
+        .groupBy("folder", F.expr("small_before div 2 AS pair"))
         .agg(
             F.expr("if(count(*) = 2, max(outputs_before), max(outputs_total)) AS other_outputs"),
             F.expr("if(count(*) = 2, 'merge', 'leftover') AS action"),
@@ -58,7 +57,7 @@ def plan_pass(files: DataFrame, band: SizeBand = DEFAULT_BAND, per: Sequence[str
             F.expr("if(count(*) = 2, max(file_path), NULL) AS second_source"),
             F.expr("sum(size_bytes) AS planned_bytes"),
         )
-        .withColumn("out_no", F.expr("other_outputs + pair"))
+        .withColumns({"out_no": F.expr("other_outputs + pair"), "half": F.lit(0)})
     )
     return alone.union(paired.select(alone.columns))
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.plans.files import inventory, planning
-from farelake.plans.files.compaction import compact
 from farelake.plans.files.refiling import refile
+from farelake.plans.files.regrouping import compact_rows
 from farelake.plans.files.resizing import resize_folder
 from farelake.runtime.scratch import scratch_path
 from farelake.sources.parquet_folder import FILE, POSITION
@@ -40,7 +40,7 @@ def reconcile_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compaction_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outputs that one compaction pass would write in every lake folder."""
-    return planning.plan_pass(inventory.parquet_files(Tables(spark, data_dir).lake_files))
+    return planning.plan_pass(inventory.parquet_files(Tables(spark, data_dir).lake_files)).drop("half")
 
 
 def compact_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def compact_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     placed_trips = tables.stored_trips.withColumnRenamed("file_path", FILE).withColumn(POSITION, F.col("row_id"))
     files = inventory.parquet_files(tables.store_files, LISTED_STORE_FOLDER)
-    return compact(files, placed_trips, scratch_path(spark, "compacted"))
+    return compact_rows(files, placed_trips, scratch_path(spark, "compacted"))
 
 
 def resize_files_to_band(spark: SparkSession, data_dir: str) -> DataFrame:

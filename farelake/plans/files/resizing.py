@@ -1,57 +1,48 @@
 """Rewrite a table until all its files but one really weigh what the band asks for.
 
-How well rows compress is only known once they are written. Each pass therefore lays the files that are
-still out of band end to end, cuts them into stretches expected to hit the middle of the band, writes
-those and measures the result. Rows keep their neighbours, so the expectation is rarely far off.
+Files that already do are copied byte for byte. For the others, how well rows compress is only known once they
+are written. Each pass therefore lays the files that are still out of band end to end, cuts them into stretches
+expected to hit the middle of the band, writes those and measures the result. Rows keep their neighbours, so the
+expectation is rarely far off. Files are only joined within their partition and with files of the same schema.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.errors import NotConvergedError
-from farelake.functions.paths import PARQUET_SUFFIX, file_name
+from farelake.functions.numbers import clamp
+from farelake.functions.paths import PARQUET_SUFFIX
 from farelake.functions.sizes import DEFAULT_BAND, SizeBand
 from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import running_sums
 from farelake.operators.unions import union_all
-from farelake.plans.files.rewriting import (
-    census_totals,
-    file_census,
-    read_placed,
-    read_uniform_folder,
-    verify_same_rows,
-    write_numbered_files,
-)
+from farelake.plans.files.rewriting import move_files, read_footers, verify_row_count, write_files
 from farelake.runtime.filesystem import Location, require_apart
-from farelake.runtime.scratch import materialize, materialize_with
-from farelake.sources.parquet_folder import FILE, FILE_BYTES, PLACE_COLUMNS, POSITION, data_schema
-from farelake.sources.publishing import Replaces, publishing
+from farelake.runtime.scratch import materialize_with
+from farelake.sources.listing import base_folder, data_files
+from farelake.sources.publishing import Replaces, publishing, require_settled
 
-_MAX_PASSES = 12
+_JOINABLE = ["folder", "schema"]
 
 
 def resize_folder(spark: SparkSession, source: str, target: str, band: SizeBand = DEFAULT_BAND) -> DataFrame:
-    """Publish the source's rows at ``target`` in files within the band; one file may stay smaller.
+    """Publish the source's rows at ``target`` in files within the band; one per partition may stay smaller.
 
-    Returns each file's ``file_name``, measured ``size_bytes``, ``size_class``, ``row_count`` and the
-    ``pass_no`` that wrote it. The source is left as it is.
+    Returns each file's ``file_name``, measured ``size_bytes``, ``size_class``, ``row_count`` and the ``pass_no``
+    that wrote it, 0 for a copy. An unreadable file is copied too. The source is left as it is.
     """
     require_apart(spark, source, target)
-    rows = read_uniform_folder(Location(spark, source))
-    sources, read = materialize_with(_measure(rows), **census_totals(), total_bytes=F.sum("size_bytes"))
+    require_settled(folder := Location(spark, source))
+    files, rows_read = read_footers(data_files(folder), base_folder(folder))
     with publishing(spark, target, Replaces.EVERYTHING) as staged:
-        staged.make_folder()
-        finished = [sources.limit(0), *_rewrite_in_passes(rows, sources, read["total_bytes"], staged, band)]
-        outputs, written = materialize_with(
-            union_all(files.withColumn("pass_no", F.lit(pass_no)) for pass_no, files in enumerate(finished)),
-            **census_totals(),
-        )
-        verify_same_rows(read, written)
+        finished = union_all(_settle_in_passes(files, base_folder(folder), staged, band))
+        outputs, written = materialize_with(finished, rows=F.sum("rows"))
+        verify_row_count(rows_read, written["rows"] or 0)
     return outputs.select(
-        file_name(F.col("file_path")).alias("file_name"),
+        F.col("file_path").alias("file_name"),
         "size_bytes",
         band.classify(F.col("size_bytes")).alias("size_class"),
         F.col("rows").alias("row_count"),
@@ -59,52 +50,66 @@ def resize_folder(spark: SparkSession, source: str, target: str, band: SizeBand
     )
 
 
-def _rewrite_in_passes(
-    rows: DataFrame, misfits: DataFrame, misfit_bytes: int | None, staged: Location, band: SizeBand
-) -> Iterator[DataFrame]:
-    """Yield, pass by pass, the census of the files that came out well and were moved to ``staged``."""
-    size = F.col("size_bytes")
-    out_of_band = band.classify(size) != "ok"
-    unfinished = (F.count_if(band.is_large(size)) > 0) | (F.count_if(band.is_small(size)) > 1)
-    schema, pass_no = data_schema(rows), 0
-    while misfit_bytes:
-        pass_no += 1
-        if pass_no > _MAX_PASSES:
-            raise NotConvergedError(f"files are still outside {band} after {_MAX_PASSES} passes")
-        folder = staged.parent / f"pass-{pass_no}"
-        recut = _recut(rows, misfits, misfit_bytes, band)
-        write_numbered_files(recut, folder, ["_stretch"], ["_offset"], partial(_output_name, pass_no))
-
-        files, left = materialize_with(
-            _measure(read_placed(folder, schema)), bytes=F.when(unfinished, F.sum(F.when(out_of_band, size)))
+def _settle_in_passes(files: DataFrame, origin: Location, staged: Location, band: SizeBand) -> Iterator[DataFrame]:
+    """Yield, pass by pass, the files that may stay as they are, once they lie in ``staged``."""
+    misfit = F.col("misfit")
+    left_before = set()
+    for pass_no in count():
+        files, found = materialize_with(
+            _mark_misfits(files, band),
+            fitting=F.count_if(~misfit),
+            files=F.count_if(misfit),
+            rows=F.sum(F.when(misfit, F.col("rows"))),
+            bytes=F.sum(F.when(misfit, F.col("size_bytes"))),
         )
-        misfits, misfit_bytes = files.where(out_of_band), left["bytes"]
-        accepted = files.where(~out_of_band) if misfit_bytes else files
-        for (name,) in accepted.select(file_name(F.col("file_path"))).toLocalIterator():
-            (folder / name).move_to(staged / name)
-        yield accepted
-        rows = read_placed(folder, schema)
+        fitting = files.where(~misfit).drop("misfit")
+        if pass_no:
+            move_files(fitting, found["fitting"], origin, staged)
+        else:
+            copies = fitting.select("folder", _path(0, F.md5("file_path")), F.col("file_path").alias("copy"))
+            fitting, _ = write_files(copies, origin, staged)
+        yield fitting.withColumn("pass_no", F.lit(pass_no))
+
+        if not found["files"]:
+            return
+        # A pass depends only on the files it is given, so meeting the same ones again means going in circles.
+        if (left := (found["files"], found["rows"], found["bytes"])) in left_before:
+            raise NotConvergedError(f"{found['files']} files stay outside {band} however they are cut")
+        left_before.add(left)
+        folder = staged.parent / f"pass-{pass_no + 1}"
+        files, _ = write_files(_recut(files.where(misfit), band, pass_no + 1), origin, folder)
+        origin = folder
+
+
+def _mark_misfits(files: DataFrame, band: SizeBand) -> DataFrame:
+    """A file outside the band is a misfit, unless it is small and there is nothing to join it with."""
+    size = F.col("size_bytes")
+    outside = band.classify(size) != "ok"
+    company = files.where(outside).groupBy(*_JOINABLE).agg((F.count("*") > 1).alias("has_company"))
+    misfit = outside & F.isnotnull("schema") & (band.is_large(size) | F.col("has_company"))
+    return join_lookup(files, company, _JOINABLE).select(*files.columns, misfit.alias("misfit"))
 
 
-def _measure(placed_rows: DataFrame) -> DataFrame:
-    return file_census(placed_rows, size_bytes=F.max(FILE_BYTES))
+def _recut(files: DataFrame, band: SizeBand, pass_no: int) -> DataFrame:
+    """A job for each stretch of bytes, with the rows of each file that fall in it."""
+    size, start, total = map(F.col, ("size_bytes", "size_bytes_before", "size_bytes_total"))
+    length = F.when(total <= band.max_bytes, total).otherwise((band.min_bytes + band.max_bytes) // 2)
 
+    def row_at(stretch: Column) -> Column:
+        return F.floor(clamp((stretch * length - start) / size, 0.0, 1.0) * F.col("rows"))
 
-def _recut(rows: DataFrame, files: DataFrame, total_bytes: int, band: SizeBand) -> DataFrame:
-    """The rows of these files, each with its ``_offset`` in bytes and the ``_stretch`` it falls in."""
-    stretch_bytes = total_bytes if total_bytes <= band.max_bytes else (band.min_bytes + band.max_bytes) / 2
-    offsets = materialize(
-        running_sums(files, [], ["file_path"], ["size_bytes"]).selectExpr(
-            f"file_path AS {FILE}", "size_bytes_before AS _offset", "size_bytes / rows AS _row_bytes"
-        )
-    )
+    label = F.format_string("%s_%06d", F.left(F.md5("schema"), F.lit(12)), "stretch")
     return (
-        join_lookup(rows, offsets, [FILE], "inner")
-        .withColumn("_offset", F.col("_offset") + F.col(POSITION) * F.col("_row_bytes"))
-        .withColumn("_stretch", F.floor(F.col("_offset") / stretch_bytes))
-        .drop("_row_bytes", *PLACE_COLUMNS)
+        running_sums(files, _JOINABLE, ["file_path"], ["size_bytes"])
+        .withColumn("stretch", F.explode(F.sequence(F.floor(start / length), F.floor((start + size - 1) / length))))
+        .withColumns({"first_row": row_at(F.col("stretch")), "stop_row": row_at(F.col("stretch") + 1)})
+        .where("first_row < stop_row")
+        .groupBy(*_JOINABLE, "stretch")
+        .agg(F.sort_array(F.collect_list(F.struct("file_path", "first_row", "stop_row"))).alias("stretches"))
+        .select("folder", _path(pass_no, label), F.lit(None).cast("string").alias("copy"), "stretches")
     )
 
 
-def _output_name(pass_no: int, stretch: int) -> str:
-    return f"part_p{pass_no}_{stretch:06d}{PARQUET_SUFFIX}"
+def _path(pass_no: int, label: Column) -> Column:
+    name = F.concat(F.lit(f"part_p{pass_no}_"), label, F.lit(PARQUET_SUFFIX))
+    return F.concat_ws("/", F.nullif("folder", F.lit("")), name).alias("file_path")

@@ -1,99 +1,140 @@
-"""What the jobs that rewrite files share: reading a folder as one table, naming files, and verifying."""
+"""Copy, join and cut real Parquet files, one task per output file.
 
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+Each task streams just the rows that its output needs, so rows are never shuffled, and every output has its
+sources' own schema whatever the other files look like.
+"""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import posixpath
+import shutil
+from collections.abc import Iterator, Sequence
+from uuid import uuid4
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from farelake.errors import READ_ERRORS, SchemaMismatchError, VerificationError, error_summary
-from farelake.functions.columns import hashable, named
+from farelake.errors import VerificationError
 from farelake.runtime.filesystem import Location
-from farelake.sources.parquet_folder import (
-    FILE,
-    POSITION,
-    data_schema,
-    no_placed_rows,
-    place_columns,
-    scan_own_files,
-    scan_partitions,
-)
-
-
-def read_uniform_folder(folder: Location) -> DataFrame:
-    """The folder's rows with their places. Raises :class:`SchemaMismatchError` if its files differ."""
-
-    def reader() -> DataFrameReader:
-        return folder.spark.read.format("parquet").option("mergeSchema", True)
-
-    if not folder.exists():
-        raise FileNotFoundError(f"no folder at {folder.uri}")
-    try:
-        scans = [scan(folder, reader()) for scan in (scan_own_files, scan_partitions)]
-    except READ_ERRORS as error:
-        if "CANNOT_MERGE" not in str(error):
-            raise
-        raise SchemaMismatchError(f"column types differ in {folder.uri}: {error_summary(error)}") from error
-    scans = [scan for scan in scans if scan is not None]
-    if not scans:
-        return no_placed_rows(folder.spark, StructType())
-    if len(scans) > 1:
-        raise SchemaMismatchError(f"{folder.uri} holds both partitions and files without partition columns")
-    _refuse_missing_columns(scans[0])
-    return scans[0].select("*", *place_columns())
-
-
-def file_census(placed_rows: DataFrame, **aggregates: Column) -> DataFrame:
-    """Per ``file_path`` with rows: their number ``rows``, ``checksum``, range of positions and any aggregates."""
-    return placed_rows.groupBy(F.col(FILE).alias("file_path")).agg(
-        F.count("*").alias("rows"),
-        F.sum(F.hash(F.lit(0), *map(hashable, data_schema(placed_rows)))).alias("checksum"),
-        F.min(POSITION).alias("first_position"),
-        F.max(POSITION).alias("last_position"),
-        *[aggregate.alias(name) for name, aggregate in aggregates.items()],
-    )
-
-
-def census_totals() -> dict[str, Column]:
-    """Aggregates over a census that no regrouping of the same rows can change."""
-    return {"rows": F.sum("rows"), "checksum": F.sum(F.col("checksum").cast("decimal(38,0)"))}
-
-
-def verify_same_rows(read: dict, written: dict) -> None:
-    """Compare two results of :func:`census_totals`."""
-    if any(read[total] != written[total] for total in ("rows", "checksum")):
-        raise VerificationError(f"read {read} but wrote {written}")
-
-
-def write_numbered_files(
-    rows: DataFrame, folder: Location, numbers: Sequence[str], order: Sequence[str], name: Callable[..., str]
-) -> None:
-    """Write one Snappy Parquet file for each combination of the integer columns ``numbers``.
-
-    ``name`` turns those numbers into the file's name. Rows are written in ``order``, which keeps
-    compression and statistics as good as they were. Neither kind of column is written itself.
+from farelake.runtime.scratch import materialize_counted, materialize_with
+from farelake.runtime.workers import Record, for_each_record, open_folder
+
+_FOOTER = "rows long, columns int, schema string, error string"
+_COPY_BUFFER_BYTES = 8 << 20
+_ROW_GROUP_BYTES = 64 << 20
+
+
+def read_footers(files: DataFrame, folder: Location) -> tuple[DataFrame, int]:
+    """Add each file's number of ``rows`` and ``columns`` and its ``schema``, or else the ``error`` of reading it.
+
+    Also returns the rows of all files together.
+    """
+    uri = folder.uri
+
+    def describe(file: Record) -> Iterator[Record]:
+        yield file | _footer(open_folder(uri), file["file_path"])
+
+    schema = f"folder string, file_path string, size_bytes long, {_FOOTER}"
+    return _with_total_rows(for_each_record(files, files.count(), describe, schema))
+
+
+def write_files(jobs: DataFrame, source: Location, target: Location) -> tuple[DataFrame, int]:
+    """Write each job's ``file_path``. Returns what :func:`read_footers` would for the written files.
+
+    A job names a ``folder`` for the report, and either a source file to ``copy`` byte for byte, or ``stretches``
+    of ``file_path``, ``first_row`` and ``stop_row`` to write one after the other as Snappy Parquet.
     """
-    ordered = rows.repartition(*numbers).sortWithinPartitions(*numbers, *order).drop(*order)
-    nested = folder.parent / f"{folder.name}-nested"
-    writer = ordered.write.partitionBy(*numbers).option("maxRecordsPerFile", 0)
-    writer.parquet(nested.uri, compression="snappy")
-    for part in nested.glob("*=*/" * len(numbers) + "part-*"):
-        partitions = part.uri.split("/")[-1 - len(numbers) : -1]
-        part.move_to(folder / name(*[int(partition.split("=")[1]) for partition in partitions]))
-
-
-def read_placed(folder: Location, schema: StructType) -> DataFrame:
-    """The rows now in a folder of written files, with their places."""
-    return folder.spark.read.schema(schema).parquet(folder.pattern).select("*", *place_columns())
-
-
-def _refuse_missing_columns(scan: DataFrame) -> None:
-    """A merged schema hides a missing column behind nulls, so files with an all-null column are opened."""
-    has_empty_column = F.least(F.lit(1), *[F.count(named(name)) for name in scan.columns]) == 0
-    per_file = scan.groupBy(F.col("_metadata.file_path").alias("uri")).agg(has_empty_column.alias("suspect"))
-    for suspect in per_file.where("suspect").toLocalIterator():
-        path = unquote(suspect.uri)
-        present = scan.sparkSession.read.parquet(Location(scan.sparkSession, path).pattern).columns
-        if missing := [name for name in scan.columns if name not in present and f"/{name}=" not in path]:
-            raise SchemaMismatchError(f"{path} lacks the columns {', '.join(missing)}")
+    source_uri, target_uri = source.uri, target.uri
+
+    def write(job: Record) -> Iterator[Record]:
+        origin, destination, path = open_folder(source_uri), open_folder(target_uri), job["file_path"]
+        if parent := posixpath.dirname(path):
+            destination.create_dir(parent)
+        # A lost task leaves only a hidden file, and every attempt that finishes writes the same rows.
+        unfinished = posixpath.join(parent, f".{uuid4().hex}.unfinished")
+        with destination.open_output_stream(unfinished, compression=None) as output:
+            if job["copy"] is None:
+                _write_stretches(origin, job["stretches"], output)
+            else:
+                with origin.open_input_stream(job["copy"], compression=None) as content:
+                    shutil.copyfileobj(content, output, _COPY_BUFFER_BYTES)
+        destination.move(unfinished, path)
+        yield job | {"size_bytes": destination.get_file_info(path).size} | _footer(destination, path)
+
+    target.make_folder()
+    schema = f"folder string, file_path string, size_bytes long, {_FOOTER}"
+    return _with_total_rows(for_each_record(*materialize_counted(jobs), write, schema))
+
+
+def move_files(files: DataFrame, count: int, source: Location, target: Location) -> None:
+    """Move about ``count`` files from one folder to its sibling."""
+    uri, source_name, target_name = target.parent.uri, source.name, target.name
+
+    def move(file: Record) -> Sequence[Record]:
+        parent, path = open_folder(uri), f"{target_name}/{file['file_path']}"
+        if parent.get_file_info(path).type == FileType.NotFound:
+            parent.create_dir(posixpath.dirname(path))
+            parent.move(f"{source_name}/{file['file_path']}", path)
+        return ()
+
+    for_each_record(files.select("file_path"), count, move, "file_path string").count()
+
+
+def verify_row_count(read: int, written: int) -> None:
+    """Refuse outputs that do not hold as many rows as their sources."""
+    if read != written:
+        raise VerificationError(f"read {read} rows but wrote {written}")
+
+
+def _with_total_rows(files: DataFrame) -> tuple[DataFrame, int]:
+    files, total = materialize_with(files, rows=F.sum("rows"))
+    return files, total["rows"] or 0
+
+
+def _footer(folder: FileSystem, path: str) -> Record:
+    with folder.open_input_file(path) as file:
+        try:
+            footer = pq.read_metadata(file)
+            schema = footer.schema.to_arrow_schema()
+        except (pa.ArrowException, OSError) as error:
+            return {"error": str(error)}
+    described = ", ".join(f"{field.name}: {field.type}" for field in schema)
+    return {"rows": footer.num_rows, "columns": len(schema), "schema": described}
+
+
+def _open_parquet(folder: FileSystem, path: str) -> pq.ParquetFile:
+    # Read as nanoseconds, the old 96-bit times would wrap around outside the years 1678 to 2262.
+    return pq.ParquetFile(path, filesystem=folder, coerce_int96_timestamp_unit="us", buffer_size=1 << 20)
+
+
+def _write_stretches(folder: FileSystem, stretches: Sequence[Record], output: pa.NativeFile) -> None:
+    with _open_parquet(folder, stretches[0]["file_path"]) as first:
+        schema = pa.schema([field.with_nullable(True) for field in first.schema_arrow], first.schema_arrow.metadata)
+        old_times = any(column.physical_type == "INT96" for column in first.schema)
+    with pq.ParquetWriter(output, schema, compression="snappy", use_deprecated_int96_timestamps=old_times) as writer:
+        pending, pending_bytes = [], 0
+        for batch in (batch for stretch in stretches for batch in _read_stretch(folder, **stretch)):
+            pending.append(batch.cast(schema))
+            pending_bytes += batch.nbytes
+            if pending_bytes >= _ROW_GROUP_BYTES:
+                writer.write_table(pa.Table.from_batches(pending))
+                pending, pending_bytes = [], 0
+        if pending:
+            writer.write_table(pa.Table.from_batches(pending))
+
+
+def _read_stretch(folder: FileSystem, file_path: str, first_row: int, stop_row: int) -> Iterator[pa.RecordBatch]:
+    """Some rows of a file, from only the row groups that hold them."""
+    with _open_parquet(folder, file_path) as file:
+        position = 0
+        for group in range(file.num_row_groups):
+            if position + (rows := file.metadata.row_group(group).num_rows) <= first_row:
+                position += rows
+                continue
+            for batch in file.iter_batches(row_groups=[group], use_threads=False):
+                if position >= stop_row:
+                    return
+                if position + len(batch) > first_row:
+                    yield batch[max(first_row - position, 0) : stop_row - position]
+                position += len(batch)

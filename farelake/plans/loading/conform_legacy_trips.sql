@@ -5,7 +5,12 @@ WITH trimmed AS (
     SELECT
         row_id,
         source_month,
-        try_cast(regexp_extract(COLUMNS('^tpep_'), '^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?$') AS TIMESTAMP),
+        try_cast(
+            regexp_extract(
+                regexp_replace(COLUMNS('^tpep_'), '^(\d{4})(\d\d)(\d\dT\d\d)(\d\d)(\d\d)', '\1-\2-\3:\4:\5'),
+                '^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?)?$'
+            ) AS TIMESTAMP
+        ),
         try_cast(
             regexp_extract(
                 COLUMNS('count$|distance$|[^_]id$|type$|amount$'),

@@ -7,7 +7,7 @@ from farelake.operators.cleaning import clean
 from farelake.operators.months import distinct_months
 from farelake.runtime.scratch import materialize, materialize_with
 from farelake.schemas import TRIP_COLUMNS
-from farelake.sources.publishing import write_parquet
+from farelake.sources.publishing import working_beside, write_parquet
 from farelake.sources.store import TripStore, month_folder
 
 
@@ -17,7 +17,7 @@ def apply_corrections(store: TripStore, issues: DataFrame) -> DataFrame:
     Months are replaced whole and all together. The files of other months are not touched, nor are those
     of a month that already equals its issue. Issues of months that are not stored are ignored.
     """
-    store.recover()
+    store.open_for_writing()
     month = F.col("source_month")
     stored = store.trips()
     before, found = materialize_with(
@@ -25,13 +25,11 @@ def apply_corrections(store: TripStore, issues: DataFrame) -> DataFrame:
     )
     corrected = clean(issues.where(month.isin(found["months"])), carry=["source_month"])
     reissued = distinct_months(corrected, month)
-    if unpartitioned := [each for each in reissued if not (store.location / month_folder(each)).exists()]:
-        raise ValueError(f"only months in a folder of their own can be replaced, not {unpartitioned[0]}")
-
     changes = materialize(_count_changes(stored.where(month.isin(reissued)), corrected))
     if changed := distinct_months(changes.where("rows_added + rows_removed > 0"), month):
-        with store.replacing_months() as staged:
-            write_parquet(corrected.where(month.isin(changed)), staged, partition_by=["source_month"])
+        with working_beside(store.location) as work:
+            write_parquet(corrected.where(month.isin(changed)), work / "months", partition_by=["source_month"])
+            store.put_months({each: work / "months" / month_folder(each) for each in changed})
 
     after = store.trips().groupBy(month).agg(F.count("*").alias("rows_after"), F.sum("tip_amount").alias("tip_sum"))
     return (

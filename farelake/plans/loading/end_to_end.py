@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from farelake.functions.sizes import DEFAULT_BAND, SizeBand
-from farelake.plans.files.compaction import compact_store
+from farelake.plans.files.compaction import refresh_compacted_store
 from farelake.plans.loading.ingest import ingest
 from farelake.plans.tips.rankings import rank_boroughs
 from farelake.sources.landing import Landing
@@ -18,6 +18,7 @@ def load_and_rank_boroughs(
 
     Leaves ``store``, ``compacted`` and ``zones.json`` in the ``warehouse`` folder. The store and its
     ledger outlast compaction and every stage can be repeated, so a stopped run is simply started again.
+    A run that finds no new month does not compact again.
     """
     spark = zone_records.sparkSession
     store = TripStore(spark, f"{warehouse}/store")
@@ -25,6 +26,6 @@ def load_and_rank_boroughs(
 
     ingest(landing, store)
     store.location.make_folder()
-    compact_store(store, compacted, band)
+    refresh_compacted_store(store, compacted, band)
     write_zone_document(zone_csv_entries(zone_records), lookup)
     return rank_boroughs(TripStore(spark, compacted).trips(), read_zones(spark, lookup))

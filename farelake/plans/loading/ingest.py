@@ -1,28 +1,33 @@
 """Load landed months into the store, within a size budget if one is given.
 
-Months are taken in *waves*: as many as are expected to fit are cleaned and staged by one Spark job,
-without a shuffle. They are then admitted one by one against the store's size, and enter the store
-together with their ledger entries. The outcome is that of loading a month at a time.
+Each month is cleaned and staged by a Spark job of its own, without a shuffle, and several such jobs run at once.
+In the order of the walk, each month is then held against the store's size and enters the store together with its
+ledger entry. So a stop loses only the months in flight, and a damaged file only its own.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from enum import StrEnum
+from itertools import islice
 
-from pyspark.sql import DataFrame, Row
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake import schemas
-from farelake.errors import READ_ERRORS, error_summary
+from farelake.errors import SPARK_ERRORS, error_summary, is_unreadable_file
 from farelake.functions.sizes import DEFAULT_BUDGET_BYTES
-from farelake.operators.cleaning import clean, missing_trip_columns
+from farelake.operators.cleaning import conform, missing_trip_columns
 from farelake.operators.unions import union_all
 from farelake.runtime.filesystem import Location
 from farelake.runtime.session import local_table
 from farelake.sources.landing import Landing
-from farelake.sources.publishing import write_parquet
-from farelake.sources.store import LEDGER_FOLDER, TripStore, month_folder
+from farelake.sources.publishing import working_beside, write_parquet
+from farelake.sources.store import TripStore
+
+MONTHS_IN_FLIGHT = 8
 
 
 class Status(StrEnum):
@@ -39,21 +44,19 @@ class Status(StrEnum):
 class _Outcome:
     source_month: date
     status: Status
-    bytes_before: int
-    bytes_added: int = 0
     reason: str | None = None
     rows_read: int | None = None
     rows_kept: int | None = None
     rows_dropped: int | None = None
     tip_sum: float | None = None
-
-
-class _UnreadableWave(Exception):
-    """Some month of a wave broke off while its rows were being read."""
+    bytes_added: int = 0
 
 
 def ingest(landing: Landing, store: TripStore, months: Sequence[date] | None = None) -> DataFrame:
-    """Load the given months, or all that have landed, and return their ledger entries."""
+    """Load the given months, or all that have landed, and return their ledger entries.
+
+    A month fails if its file is missing, unreadable or lacks a trip column. Any other error ends the job.
+    """
     return _Load(landing, store, budget_bytes=None).run(landing.months() if months is None else months)
 
 
@@ -81,107 +84,80 @@ class _Load:
     """One walk over a list of months."""
 
     def __init__(self, landing: Landing, store: TripStore, budget_bytes: int | None) -> None:
+        store.open_for_writing()
         self._landing = landing
         self._store = store
         self._budget = float("inf") if budget_bytes is None else budget_bytes
         self._started = datetime.now(UTC).replace(tzinfo=None)
-        self._finished = store.finished_months()
         self._landed_bytes: dict[date, int] = {}
-        self._failures: dict[date, str] = {}
+        self._not_loaded = {month: _Outcome(month, Status.SKIPPED) for month in store.finished_months()}
 
     def run(self, months: Sequence[date]) -> DataFrame:
-        waiting = list(dict.fromkeys(months))
-        for month in set(waiting) - self._finished:
+        months = list(dict.fromkeys(months))
+        for month in set(months) - self._not_loaded.keys():
             self._check(month)
 
-        outcomes: list[_Outcome] = []
-        wave_limit = len(waiting)
-        while waiting:
-            size = self._store.size_bytes()
-            wave = self._expected_to_fit(waiting[:wave_limit], size)
-            try:
-                outcomes += self._load_wave(wave, size)
-            except _UnreadableWave as error:
-                # Halve the wave until the month at fault stands alone.
-                wave_limit = max(1, len(wave) // 2)
-                if len(wave) == 1:
-                    del self._landed_bytes[wave[0]]
-                    self._failures[wave[0]] = str(error)
-            else:
-                waiting = waiting[len(wave) :]
-                wave_limit *= 2
-        return self._ledger_entries(outcomes)
+        stage = inheritable_thread_target(self._store.spark)(self._stage)
+        size, entries, recorded = self._store.size_bytes(), [], 0
+        started: dict[date, Future[_Outcome]] = {}
+        with working_beside(self._store.location) as work, ThreadPoolExecutor(MONTHS_IN_FLIGHT) as pool:
+            for place, month in enumerate(months):
+                for ahead in islice(self._expected_to_fit(months[place:], size), MONTHS_IN_FLIGHT):
+                    if ahead not in started:
+                        started[ahead] = pool.submit(stage, ahead, work / str(ahead))
+                if size >= self._budget:
+                    outcome = _Outcome(month, Status.NOT_REACHED)
+                else:
+                    outcome = self._not_loaded.get(month) or started[month].result()
+                entries.append(asdict(outcome) | {"bytes_before": size, "recorded_at": self._started})
+                if outcome.status is Status.WRITTEN:
+                    self._store.put_months({month: work / str(month)}, entries[recorded:])
+                    size, recorded = size + outcome.bytes_added, len(entries)
+        if entries[recorded:]:
+            self._store.put_months({}, entries[recorded:])
+        return local_table(self._store.spark, entries, schemas.LEDGER)
 
     def _check(self, month: date) -> None:
         landed = self._landing.describe(month)
         if landed is None:
-            self._failures[month] = "no file has landed"
+            reason = "no file has landed"
         elif landed.columns is None:
-            self._failures[month] = landed.error
+            reason = landed.error
         elif missing := missing_trip_columns(landed.columns):
-            self._failures[month] = f"missing trip columns: {', '.join(missing)}"
+            reason = f"missing trip columns: {', '.join(missing)}"
         else:
             self._landed_bytes[month] = landed.size_bytes
-
-    def _expected_to_fit(self, months: list[date], size: int) -> list[date]:
-        """The leading months that would be admitted if each weighed what its landed file does."""
-        if size >= self._budget:
-            return months
-        for count, month in enumerate(months, start=1):
-            size += self._landed_bytes.get(month, 0)
-            if size >= self._budget:
-                return months[:count]
-        return months
-
-    def _load_wave(self, wave: list[date], size: int) -> list[_Outcome]:
-        loadable = [month for month in wave if month in self._landed_bytes and size < self._budget]
-        outcomes = []
-        with self._store.replacing_months() as staged:
-            cleaned = staged.parent / "cleaned"
-            counts = self._write_cleaned(loadable, cleaned) if loadable else {}
-            for month in wave:
-                outcome = self._judge(month, size, counts.get(month))
-                if outcome.status is Status.WRITTEN:
-                    folder = cleaned / month_folder(month)
-                    outcome.bytes_added = self._store.month_weight(folder, self._landed_bytes[month])
-                    folder.move_to(staged / folder.name)
-                size += outcome.bytes_added
-                outcomes.append(outcome)
-            write_parquet(self._ledger_entries(outcomes).coalesce(1), staged / LEDGER_FOLDER)
-        return outcomes
-
-    def _write_cleaned(self, months: list[date], folder: Location) -> dict[date, Row]:
-        """Write the months' complete rows, and count what was read and what can be read back."""
+            return
+        self._not_loaded[month] = _Outcome(month, Status.FAILED, reason)
+
+    def _expected_to_fit(self, months: Sequence[date], size: int) -> Iterator[date]:
+        """The loadable months that would be admitted if each weighed what its landed file does."""
+        for month in months:
+            if size < self._budget and month in self._landed_bytes:
+                size += self._landed_bytes[month]
+                yield month
+
+    def _stage(self, month: date, folder: Location) -> _Outcome:
+        """Write the month's complete rows, and count what was read and what can be read back."""
+        if not (landed := self._landing.read(month)):
+            return _Outcome(month, Status.EMPTY, rows_read=0, rows_kept=0, rows_dropped=0, tip_sum=0.0)
+        seen = Observation()
+        trips = union_all(map(conform, landed)).observe(seen, F.count("*").alias("rows"))
         try:
-            landed = self._landing.read(months)
-            trips = union_all(clean(rows, carry=["source_month"]) for rows in landed)
-            write_parquet(trips, folder, partition_by=["source_month"])
-        except READ_ERRORS as error:
-            raise _UnreadableWave(error_summary(error)) from error
-        written = self._store.spark.read.schema(schemas.MONTHLY_TRIPS).parquet(folder.pattern)
-        counts = (
-            union_all(rows.selectExpr("source_month", "false AS kept", "0D AS tip_amount") for rows in landed)
-            .union(written.selectExpr("source_month", "true", "tip_amount"))
-            .groupBy("source_month")
-            .agg(
-                F.count_if(~F.col("kept")).alias("read"),
-                F.count_if("kept").alias("kept"),
-                F.sum("tip_amount").alias("tips"),
-            )
+            write_parquet(trips.dropna(), folder)
+        except SPARK_ERRORS as error:
+            if not is_unreadable_file(error):
+                raise
+            return _Outcome(month, Status.FAILED, error_summary(error))
+        written = self._store.spark.read.schema(schemas.TRIPS).parquet(folder.pattern)
+        [(kept, tips)] = written.selectExpr("count(*)", "zeroifnull(sum(tip_amount))").collect()
+        read = seen.get["rows"]
+        return _Outcome(
+            month,
+            Status.WRITTEN if kept else Status.EMPTY,
+            rows_read=read,
+            rows_kept=kept,
+            rows_dropped=read - kept,
+            tip_sum=tips,
+            bytes_added=self._store.month_weight(folder, self._landed_bytes[month]) if kept else 0,
         )
-        return {row.source_month: row for row in counts.collect()}
-
-    def _judge(self, month: date, size: int, counts: Row | None) -> _Outcome:
-        if size >= self._budget:
-            return _Outcome(month, Status.NOT_REACHED, size)
-        if month in self._finished:
-            return _Outcome(month, Status.SKIPPED, size)
-        if month in self._failures:
-            return _Outcome(month, Status.FAILED, size, reason=self._failures[month])
-        read, kept, tips = (counts.read, counts.kept, counts.tips) if counts else (0, 0, 0.0)
-        status = Status.WRITTEN if kept else Status.EMPTY
-        return _Outcome(month, status, size, rows_read=read, rows_kept=kept, rows_dropped=read - kept, tip_sum=tips)
-
-    def _ledger_entries(self, outcomes: list[_Outcome]) -> DataFrame:
-        entries = ({**asdict(outcome), "recorded_at": self._started} for outcome in outcomes)
-        return local_table(self._store.spark, entries, schemas.LEDGER)

@@ -7,6 +7,7 @@ from farelake.operators.cleaning import clean, conform
 from farelake.operators.unions import union_all
 from farelake.plans.loading import audit, inspection
 from farelake.plans.loading.corrections import apply_corrections
+from farelake.plans.loading.drift import value_drift
 from farelake.plans.loading.end_to_end import load_and_rank_boroughs
 from farelake.plans.loading.ingest import backfill, ingest
 from farelake.runtime.scratch import scratch_path
@@ -40,6 +41,12 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.schema_changes(Tables(spark, data_dir).landed_files)
 
 
+def value_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each landed month's values lie from the store's, column by column."""
+    tables = Tables(spark, data_dir)
+    return value_drift([tables.raw_trips, tables.legacy_trips], tables.stored_trips)
+
+
 def conform_legacy_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-text months in the stored types; a bad value costs only its own cell."""
     return conform(Tables(spark, data_dir).legacy_trips, carry=["row_id", "source_month"])

@@ -5,6 +5,7 @@ Four small models, learned from the plausible trips, each predict one measure fr
 surprise under a model is its error in units of that model's usual error.
 """
 
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,9 +14,9 @@ from pyspark.sql import functions as F
 from farelake.functions.numbers import clamp
 from farelake.functions.trips import duration_seconds
 from farelake.operators.joins import join_lookup
-from farelake.operators.regression import least_squares
+from farelake.operators.regression import moments, solve
 from farelake.plans.quality.quarantine import is_implausible
-from farelake.runtime.scratch import materialize_with
+from farelake.runtime.scratch import materialize_counted
 from farelake.schemas import PICKUP, ROUTE
 
 
@@ -56,9 +57,18 @@ def score_trips(trips: DataFrame) -> DataFrame:
             "tip": _signed_log(F.col("tip_amount") / 10),
         }
     )
-    plausible = measured.where(~is_implausible())
+    # One pass gathers what every fit needs: the groups of each expectation, and all trips together.
+    grouping_sets = [each.groups for each in _EXPECTATIONS]
+    groups, group_count = materialize_counted(
+        measured.where(~is_implausible())
+        .groupingSets([*grouping_sets, []], *chain.from_iterable(grouping_sets))
+        .agg(
+            *moments([each.measure for each in _EXPECTATIONS]),
+            F.coalesce(*[F.when(F.grouping(each.groups[0]) == 0, each.measure) for each in _EXPECTATIONS]).alias("fit"),
+        )
+    )
     for expectation in _EXPECTATIONS:
-        measured = _with_surprise(measured, plausible, expectation)
+        measured = _with_surprise(measured, groups, group_count, expectation)
 
     surprises = {each.measure: F.col(f"{each.measure}_surprise") for each in _EXPECTATIONS}
     reasons = [F.struct(F.abs(value).alias("size"), F.lit(name).alias("name")) for name, value in surprises.items()]
@@ -70,25 +80,18 @@ def score_trips(trips: DataFrame) -> DataFrame:
     )
 
 
-def _with_surprise(trips: DataFrame, plausible: DataFrame, expectation: _Expectation) -> DataFrame:
+def _with_surprise(trips: DataFrame, all_groups: DataFrame, group_count: int, expectation: _Expectation) -> DataFrame:
     measure, features, groups = expectation
     terms = ["intercept", *features, "rmse"]
-    # Each trip counts for its own group and for the group of all trips, whose keys are null.
-    twice = plausible.withColumn("own", F.explode(F.lit([True, False]))).withColumns(
-        {name: F.when(F.col("own"), F.col(name)) for name in groups}
-    )
-    fits, overall = materialize_with(
-        least_squares(twice, ["own", *groups], features, measure),
-        groups=F.count("*"),
-        **{term: F.max(F.when(~F.col("own"), F.col(term))) for term in terms},
-    )
-    own_fits = fits.where(F.col("own") & (F.col("rows") >= _MIN_GROUP_TRIPS)).select(
+    overall = solve(all_groups.where("fit IS NULL"), [], features, measure).first() or dict.fromkeys(terms)
+    large_enough = all_groups.where((F.col("fit") == measure) & (F.col("rows") >= _MIN_GROUP_TRIPS))
+    own_fits = solve(large_enough, groups, features, measure).select(
         *groups, *[F.col(term).alias(f"_{term}") for term in terms]
     )
     fit = {term: F.coalesce(f"_{term}", F.lit(overall[term] or 0.0)) for term in terms}
     expected = sum((fit[name] * F.col(name) for name in features), fit["intercept"])
     surprise = (F.col(measure) - expected) / F.greatest(fit["rmse"], F.lit(_MIN_USUAL_ERROR))
-    joined = join_lookup(trips, own_fits, groups, max_lookup_rows=overall["groups"])
+    joined = join_lookup(trips, own_fits, groups, max_lookup_rows=group_count)
     return joined.select(*trips.columns, surprise.alias(f"{measure}_surprise"))
 
 

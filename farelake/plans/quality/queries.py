@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.plans.quality import repeats
+from farelake.plans.quality.curation import curate
 from farelake.plans.quality.quarantine import effect_on_ranking, faults, quarantine
 from farelake.runtime.scratch import scratch_path
 from farelake.sources.tables import Tables
@@ -35,3 +36,11 @@ def quarantine_bias_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each borough's mean tip would move if the implausible trips were set aside."""
     tables = Tables(spark, data_dir)
     return effect_on_ranking(tables.stored_trips, tables.taxi_zones)
+
+
+def curate_trip_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a store net of repeats, cancelled charges and implausible trips, and say what became of every row."""
+    trips = Tables(spark, data_dir).stored_trips
+    kept, removed = curate(trips, scratch_path(spark, "curated"), scratch_path(spark, "removals"))
+    outcomes = removed.select("row_id", "source_month", "outcome", "related_row_id")
+    return outcomes.union(kept.selectExpr("row_id", "source_month", "'kept'", "NULL"))

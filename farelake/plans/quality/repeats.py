@@ -26,6 +26,17 @@ def write_distinct_trips(trips: DataFrame, target: str) -> DataFrame:
     return replace_table(survivors.select(*trips.columns, "copies"), target)
 
 
+def later_copies(trips: DataFrame) -> DataFrame:
+    """The ``row_id`` of every row that equals an earlier one in all ten trip columns, and the ``first_row_id``."""
+    repeated, count = materialize_counted(
+        trips.groupBy(TRIP_COLUMNS)
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    copies = join_lookup(trips.select("row_id", *TRIP_COLUMNS), repeated, TRIP_COLUMNS, "inner", max_lookup_rows=count)
+    return copies.where("row_id != first_row_id").select("row_id", "first_row_id")
+
+
 def near_repeat_groups(trips: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Chain rows with one route and total whose pickups, and whose drop-offs, lie close together.
 

@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.numbers import floor_div, is_finite
 from farelake.operators.clipping import sigma_clipped_means
 from farelake.operators.joins import join_lookup
-from farelake.operators.ordered import rank_within
 from farelake.operators.quantiles import Quantile, exact_quantiles
 from farelake.operators.sampling import stratified_sample
 from farelake.plans.boroughs import with_borough
@@ -72,7 +71,7 @@ def robust_zone_means(trips: DataFrame, sigmas: float = 3.0) -> DataFrame:
 def compare_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Welch's t statistic for the gap in mean tip between any two boroughs.
 
-    Trips are reduced to one row per borough first; only those rows are paired.
+    Trips are reduced to one row per borough first; only those few rows are numbered and paired.
     """
     moments = (
         _tips_with_borough(trips, zones)
@@ -86,7 +85,7 @@ def compare_boroughs(trips: DataFrame, zones: DataFrame) -> DataFrame:
         )
         .where(F.col("trips") >= 2)
     )
-    boroughs = rank_within(moments, [], ["borough"], "place")
+    boroughs = moments.withColumn("place", F.row_number().over(Window.orderBy("borough")) - 1)
     first = boroughs.toDF(*[f"{name}_a" for name in boroughs.columns])
     second = boroughs.toDF(*[f"{name}_b" for name in boroughs.columns])
     earlier_places = F.explode(F.sequence(F.lit(0), F.col("place_b") - 1))

@@ -44,9 +44,10 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
 
 def waits_after_dropoff(trips: DataFrame, limit_seconds: int = _HOUR_SECONDS) -> DataFrame:
     """Per zone, how many drop-offs are followed by a pickup there within the limit, and the mean wait."""
-    dropoffs = trips.select("dolocationid", to_micros(F.col(DROPOFF)).alias("at"))
-    pickups = trips.select("pulocationid", to_micros(F.col(PICKUP))).toDF(*dropoffs.columns)
-    waits = timeline.wait_for_next(dropoffs, pickups, ["dolocationid"], limit_seconds * MICROS_PER_SECOND)
+    ends = trips.withColumns({name: to_micros(F.col(name)) for name in (PICKUP, DROPOFF)}).selectExpr(
+        f"stack(2, dolocationid, {DROPOFF}, false, pulocationid, {PICKUP}, true) AS (dolocationid, at, is_offer)"
+    )
+    waits = timeline.wait_for_next(ends, ["dolocationid"], limit_seconds * MICROS_PER_SECOND)
     matched = F.sum(F.when(F.isnotnull("wait"), F.col("events")))
     return waits.groupBy("dolocationid").agg(
         F.sum("events").alias("dropoffs"),

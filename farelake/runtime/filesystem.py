@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from datetime import UTC, datetime
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaObject, is_instance_of
 from pyspark.sql import SparkSession
 
+_CHECKSUM_FILE_SYSTEM = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 class Location:
     """A file or folder, resolved with the session's Hadoop configuration and credentials."""
@@ -54,11 +57,24 @@ class Location:
 
     def size_bytes(self) -> int:
         """The logical size of everything beneath, replicas not counted; 0 if nothing is here."""
-        return self._fs.getContentSummary(self._path).getLength() if self.exists() else 0
+        if not self.exists():
+            return 0
+        # Hadoop's view of a local disk would leave out the checksum files.
+        hides_checksums = is_instance_of(self.spark.sparkContext._gateway, self._fs, _CHECKSUM_FILE_SYSTEM)
+        return (self._fs.getRawFileSystem() if hides_checksums else self._fs).getContentSummary(self._path).getLength()
+
+    def modified_at(self) -> datetime:
+        """When the file was last changed, as a clock reading in UTC."""
+        millis = self._fs.getFileStatus(self._path).getModificationTime()
+        return datetime.fromtimestamp(millis / 1000, UTC).replace(tzinfo=None)
 
     def has(self, pattern: str) -> bool:
         """True if anything in this folder matches the glob pattern."""
-        return len(self._matches(pattern)) > 0
+        return self.count(pattern) > 0
+
+    def count(self, pattern: str) -> int:
+        """How many files and folders in this folder match the glob pattern."""
+        return len(self._matches(pattern))
 
     def glob(self, pattern: str) -> Iterator[Location]:
         """What matches the glob pattern in this folder, in name order."""

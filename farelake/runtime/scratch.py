@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,24 +18,29 @@ from farelake.errors import FarelakeError
 from farelake.runtime.filesystem import Location, OwnFolder
 
 _application_folders: dict[str, str] = {}
+_step_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in the application's working space. Nothing is there yet."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        folder = OwnFolder(Location(spark, _shared_folder(spark)), f"farelake-{uuid4().hex}")
-        folder.remove_at_exit()
-        _application_folders[application] = folder.uri
-    return f"{_application_folders[application]}/{label}-{uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back: the lineage is cut and Spark learns their true size."""
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = OwnFolder(Location(spark, _application_folder(spark)), f"step-{uuid4().hex}")
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(folder.uri, mode="append")
+    written = spark.read.schema(rows.schema).parquet(folder.pattern)
+    _step_folders[written] = folder
+    return written
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the space of results of :func:`materialize` that nothing will read again. Other tables are left alone."""
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            folder.remove()
 
 
 def materialize_with(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -59,6 +65,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    application = spark.sparkContext.applicationId
+    if application not in _application_folders:
+        folder = OwnFolder(Location(spark, _shared_folder(spark)), f"farelake-{uuid4().hex}")
+        folder.remove_at_exit()
+        _application_folders[application] = folder.uri
+    return _application_folders[application]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from farelake.errors import READ_ERRORS, error_summary
+from farelake.errors import SPARK_ERRORS, error_summary
 from farelake.functions.clock import from_micros
 from farelake.functions.numbers import floor_div
-from farelake.operators.unions import union_all
+from farelake.operators.months import distinct_months
 from farelake.runtime.filesystem import Location
 from farelake.runtime.session import session_settings
 from farelake.schemas import DROPOFF, PICKUP
@@ -45,14 +45,15 @@ class Landing(ABC):
         """What is known of a month without reading its rows; None if it has not landed."""
 
     @abstractmethod
-    def read(self, months: Sequence[date]) -> list[DataFrame]:
-        """The rows of these readable months with their ``source_month``, one table per schema."""
+    def read(self, month: date) -> list[DataFrame]:
+        """The rows of a readable month with their ``source_month``, one table per schema."""
 
 
 class FolderLanding(Landing):
-    """Files whose names end in ``YYYY-MM.parquet``. Column names are read in lower case."""
+    """Files whose names end in ``YYYY-MM.parquet``. Column names match in any case, unless ``exact_names``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, exact_names: bool = False) -> None:
+        self._spelling = str if exact_names else str.lower
         self._files: dict[date, list[Location]] = defaultdict(list)
         self._schemas: dict[date, StructType] = {}
         location = Location(spark, folder)
@@ -72,16 +73,12 @@ class FolderLanding(Landing):
         if rivals:
             return LandedMonth(0, None, f"both {file.name} and {rivals[0].name} claim this month")
         try:
-            return LandedMonth(file.size_bytes(), [name.lower() for name in self._schema(month).names])
-        except READ_ERRORS as error:
+            return LandedMonth(file.size_bytes(), list(map(self._spelling, self._schema(month).names)))
+        except SPARK_ERRORS as error:
             return LandedMonth(file.size_bytes(), None, error_summary(error))
 
-    def read(self, months: Sequence[date]) -> list[DataFrame]:
-        by_schema: dict[str, list[DataFrame]] = defaultdict(list)
-        for month in months:
-            rows = read_landed(self._files[month][0], self._schema(month), {"source_month": F.lit(month)})
-            by_schema[rows.schema.simpleString()].append(rows)
-        return [union_all(alike) for alike in by_schema.values()]
+    def read(self, month: date) -> list[DataFrame]:
+        return [read_landed(self._files[month][0], self._schema(month), {"source_month": F.lit(month)})]
 
     def _schema(self, month: date) -> StructType:
         if month not in self._schemas:
@@ -94,7 +91,7 @@ class TableLanding(Landing):
 
     def __init__(self, catalog: DataFrame, tables: Sequence[DataFrame]) -> None:
         self._catalog = catalog
-        self._tables = tables
+        self._tables = [(table, distinct_months(table, "source_month")) for table in tables]
 
     def months(self) -> list[date]:
         return sorted(self._described, reverse=True)
@@ -102,8 +99,8 @@ class TableLanding(Landing):
     def describe(self, month: date) -> LandedMonth | None:
         return self._described.get(month)
 
-    def read(self, months: Sequence[date]) -> list[DataFrame]:
-        return [table.where(F.col("source_month").isin(list(months))) for table in self._tables]
+    def read(self, month: date) -> list[DataFrame]:
+        return [table.where(F.col("source_month") == month) for table, months in self._tables if month in months]
 
     @cached_property
     def _described(self) -> dict[date, LandedMonth]:
@@ -115,7 +112,7 @@ def landed_schema(file: Location) -> StructType:
     """A file's own schema. Spark has no nanosecond times, so those appear as specially marked integers."""
     try:
         return file.spark.read.parquet(file.pattern).schema
-    except READ_ERRORS as error:
+    except SPARK_ERRORS as error:
         if "TIMESTAMP(NANOS" not in str(error):
             raise
     with session_settings(file.spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):

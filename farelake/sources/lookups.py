@@ -8,13 +8,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.errors import FarelakeError
 from farelake.functions.casting import digits_as_integer
 from farelake.functions.quoted_csv import csv_field, csv_records
-from farelake.functions.sizes import MIB
 from farelake.runtime.filesystem import Location
 from farelake.sources.publishing import Replaces, publishing
 
@@ -22,9 +20,6 @@ ZONES_DOCUMENT = "zones.json"
 PAYMENT_TYPES_DOCUMENT = "payment_types.json"
 RATE_CODES_DOCUMENT = "rate_codes.json"
 
-# One JSON object is written and parsed by one task. Anything larger belongs in a Parquet zone table.
-MAX_DOCUMENT_BYTES = 64 * MIB
-
 
 @dataclass(frozen=True)
 class Lookups:
@@ -100,28 +95,29 @@ def code_table(document: DataFrame) -> DataFrame:
 
 
 def write_zone_document(entries: DataFrame, path: str) -> None:
-    """Publish zone entries as one JSON file. Keys stay text, and the last entry for a key wins.
+    """Publish zone entries as one JSON file, a member on each line. Keys stay text, and the last entry for a key wins.
 
     Entries keep their order, which later decides between keys of one value such as ``9`` and ``009``.
     """
-    members = _last_per_key(entries).selectExpr(
-        "struct(position, struct(key, struct(borough, zone_name AS zone) AS labels) AS entry) AS member"
+    entry = F.create_map("key", F.struct("borough", F.col("zone_name").alias("zone")))
+    member = F.regexp_replace(F.to_json(entry, {"ignoreNullFields": "false"}), r"\A\{|\}\z", "")
+    members = _last_per_key(entries).select(F.lit(1).alias("section"), "position", member.alias("line"))
+    braces = entries.sparkSession.sql("VALUES (0, 0L, '{'), (2, 0L, '}')")
+    # One file takes one task, but its lines stream through. The first member is line 1, after the brace.
+    comma = F.when((F.col("section") == 1) & (F.col("line_no") > 1), ",")
+    document = (
+        members.union(braces)
+        .repartition(1)
+        .sortWithinPartitions("section", "position")
+        .withColumn("line_no", F.monotonically_increasing_id())
+        .select(F.concat_ws("", comma, "line"))
     )
-    size = members.agg(F.sum(F.octet_length(_to_json(F.col("member"))))).first()[0] or 0
-    if size > MAX_DOCUMENT_BYTES:
-        raise FarelakeError(f"{size} bytes of zones are too many for one JSON object; keep a zone table")
-
-    document = members.agg(_to_json(F.map_from_entries(F.sort_array(F.collect_list("member"))["entry"])))
     with publishing(entries.sparkSession, path, Replaces.EVERYTHING) as staged:
         parts = staged.parent / "parts"
         document.write.text(parts.uri)
         next(parts.glob("part-*")).move_to(staged)
 
 
-def _to_json(value: Column) -> Column:
-    return F.to_json(value, {"ignoreNullFields": "false"})
-
-
 def _json_entries(document: DataFrame, value_type: str) -> DataFrame:
     entries = F.from_json("json_text", f"map<string, {value_type}>", {"mode": "FAILFAST"})
     # A document is a single row, so saying that it is one partition costs nothing and spares a shuffle.

@@ -1,4 +1,4 @@
-"""Real folders of Parquet files: their listing, and their rows tagged with where each one lies.
+"""The rows of a real folder of Parquet files, tagged with where each one lies.
 
 A folder's data is the ``*.parquet`` files directly in it and those in its ``key=value`` partitions.
 Other subfolders, such as an archive, are not part of it. The two kinds are scanned separately, because
@@ -9,17 +9,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake import schemas
-from farelake.functions.clock import from_instant
 from farelake.functions.paths import PARQUET_SUFFIX
 from farelake.runtime.filesystem import Location
 from farelake.runtime.session import local_table
+from farelake.sources.listing import OUTPUT
 
-# Columns that say where a row lies: its file, that file's size and the row's place in it.
+# Columns that say where a row lies: its file and its place in it.
 FILE = "_file"
-FILE_BYTES = "_file_bytes"
 POSITION = "_position"
-PLACE_COLUMNS = (FILE, FILE_BYTES, POSITION)
+PLACE_COLUMNS = (FILE, POSITION)
 
 _DATA_FILES = f"[!_.]*{PARQUET_SUFFIX}"
 _PARTITIONS = "[!_.]*=*"
@@ -29,11 +27,14 @@ def scan_own_files(folder: Location, reader: DataFrameReader) -> DataFrame | Non
     """The files directly in the folder, or the file itself if the path is one; None if there are none."""
     if not folder.is_folder():
         return reader.load(folder.pattern) if folder.exists() else None
-    if not folder.has(_DATA_FILES):
+    # The outputs of a compaction are partitions, although their names end like those of files.
+    outputs = folder.count(f"{OUTPUT}=*{PARQUET_SUFFIX}")
+    if folder.count(_DATA_FILES) == outputs:
         return None
     # Naming the folder lists it in one call; the wildcard is needed only to keep subfolders out.
     path = f"{folder.pattern}/{_DATA_FILES}" if folder.has("[!_.]*/*") else folder.pattern
-    return reader.load(path, pathGlobFilter=_DATA_FILES)
+    scan = reader.load(path, pathGlobFilter=_DATA_FILES)
+    return scan.where(~F.col("_metadata.file_path").rlike(rf"/{OUTPUT}=[^/]*/[^/]*\z")) if outputs else scan
 
 
 def scan_partitions(folder: Location, reader: DataFrameReader) -> DataFrame | None:
@@ -45,27 +46,14 @@ def scan_partitions(folder: Location, reader: DataFrameReader) -> DataFrame | No
     )
 
 
-def data_files(folder: Location) -> DataFrame:
-    """``file_path``, as in :data:`FILE`, and ``size_bytes`` of the folder's data. No file is opened."""
-    listing = local_table(folder.spark, [], schemas.FILE_LISTING).select("file_path", "size_bytes")
-    for scan in (scan_own_files, scan_partitions):
-        if (files := scan(folder, folder.spark.read.format("binaryFile"))) is not None:
-            listing = listing.union(files.select("_metadata.file_path", "_metadata.file_size"))
-    return listing
-
-
 def place_columns() -> list[Column]:
     """The :data:`PLACE_COLUMNS` of a Parquet scan."""
-    return [
-        F.col("_metadata.file_path").alias(FILE),
-        F.col("_metadata.file_size").alias(FILE_BYTES),
-        F.col("_metadata.row_index").alias(POSITION),
-    ]
+    return [F.col("_metadata.file_path").alias(FILE), F.col("_metadata.row_index").alias(POSITION)]
 
 
 def no_placed_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """What a scan of a folder without files would give."""
-    placed = StructType(list(schema)).add(FILE, "string").add(FILE_BYTES, "long").add(POSITION, "long")
+    placed = StructType(list(schema)).add(FILE, "string").add(POSITION, "long")
     return local_table(spark, [], placed)
 
 
@@ -78,26 +66,3 @@ def literal_path(uri: Column) -> Column:
     """The path as the file system shows it, from the escaped URI that Spark reports."""
     path = F.regexp_replace(uri, r"\A[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``modified_at`` of the files beneath a folder, at any depth.
-
-    No file is opened. Files that Spark hides from every reader (names that start with a dot or an
-    underscore, and unfinished uploads) are not listed, and an empty file has no ``modified_at``.
-    """
-    location = Location(spark, folder)
-    if not location.exists():
-        return local_table(spark, [], schemas.FILE_LISTING).drop("replicas")
-    scan = spark.read.load(location.pattern, format="binaryFile", recursiveFileLookup=True)
-    sized = scan.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime")
-    # A scan skips empty files, but Spark's file index still knows their names.
-    named = local_table(spark, ({"uri": uri} for uri in scan.inputFiles()), "uri string")
-    return (
-        sized.unionByName(named, allowMissingColumns=True)
-        .groupBy(literal_path(F.col("uri")).alias("file_path"))
-        .agg(
-            F.coalesce(F.max("length"), F.lit(0)).alias("size_bytes"),
-            from_instant(F.max("modificationTime")).alias("modified_at"),
-        )
-    )

@@ -2,30 +2,35 @@
 
 Spark's overwrite mode deletes the old data before the new data is safe, and its append mode can repeat
 rows after a crash. Here a job writes to a staging folder beside the target, and only a finished write
-is moved in. If the move is broken off, the next job on that target completes it first.
+is moved in. If the move is broken off, the next job on that target completes it first, and until then
+the library's readers refuse the target.
 
-Replaced data is never deleted. It goes to ``_<target>.work/replaced/<time>`` beside the target, from
-where it can be restored or expired. One job at a time may write to a target.
+Replaced data is not deleted. It goes to ``_<target>.work/replaced/<time>`` beside the target, from where it
+can be restored or expired. Only a job that keeps replacing its own output, like a stream, drops the versions
+that it wrote itself. One job at a time may write to a target.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from enum import Enum
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.errors import UnfinishedChangeError
 from farelake.runtime.filesystem import Location, OwnFolder
 
-# Empty marker folders that record how far a change has come.
+# Empty marker folders that record what a change does and how far it has come.
+_RETIRES = "retires"
 _WRITTEN = "written"
 _CLEARED = "cleared"
 _RECOVERED = "recovered"
 
 
 class Replaces(Enum):
-    """What the staged data takes the place of."""
+    """What the staged data takes the place of, besides whatever it is told to :func:`retire`."""
 
     EVERYTHING = "everything"
     PARTITIONS = "partitions"
@@ -33,64 +38,112 @@ class Replaces(Enum):
 
 
 @contextmanager
-def publishing(spark: SparkSession, target: str, replaces: Replaces) -> Iterator[Location]:
+def publishing(
+    spark: SparkSession, target: str, replaces: Replaces, own: set[str] | None = None
+) -> Iterator[Location]:
     """Yield a staging path, and move what the block wrote there to ``target`` if the block succeeds.
 
-    The block may use the staging path's siblings as working space.
+    The block may use the staging path's siblings as working space. A job that publishes again and again
+    passes the same set ``own`` each time; it notes what the job has put in place, which need not be kept.
     """
-    destination = Location(spark, target)
+    destination, own = Location(spark, target), set() if own is None else own
     recover(destination)
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
-    change = OwnFolder(_work_folder(destination), f"changes/{stamp}")
+    change = OwnFolder(_work_folder(destination), f"changes/{_stamp()}")
+    staged = change / replaces.value
     try:
-        yield change / replaces.value
+        yield staged
     except Exception:
         change.remove()
         raise
+    replaced = _replaced_by(change, destination, replaces)
+    incoming = [old.uri for old, new in replaced if new.exists()]
     (change / _WRITTEN).make_folder()
-    _move_in(change, destination, replaces)
+    _move_in(change, destination, replaces, own)
+    own.difference_update(old.uri for old, _ in replaced)
+    own.update(incoming)
     change.remove()
 
 
+def retire(staged: Location, name: str) -> None:
+    """Have the change also take the file or folder at this relative path out of the target."""
+    (staged.parent / _RETIRES / quote(name, safe="")).make_folder()
+    staged.make_folder()
+
+
+@contextmanager
+def working_beside(target: Location) -> Iterator[Location]:
+    """A folder for the length of a block, from which files can be renamed into the target."""
+    folder = OwnFolder(_work_folder(target), f"working/{_stamp()}")
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def recover(target: Location) -> None:
     """Complete any change that a stopped job had written in full but not yet moved in."""
-    for marker in _work_folder(target).glob(f"changes/*/{_WRITTEN}"):
-        change = marker.parent
-        if (change / _RECOVERED).exists():
-            continue
+    for change in _pending_changes(target):
         for replaces in Replaces:
             _move_in(change, target, replaces)
         (change / _RECOVERED).make_folder()
 
 
+def require_settled(target: Location) -> None:
+    """For readers: refuse a target while a change is being moved in, or was broken off at that point."""
+    if _pending_changes(target):
+        raise UnfinishedChangeError(
+            f"{target.uri} is in the middle of a change; if no job is writing to it, run 'farelake recover' on it"
+        )
+
+
 def write_parquet(rows: DataFrame, path: Location, partition_by: Sequence[str] = ()) -> None:
     """Write Snappy Parquet to a path where nothing is yet."""
     rows.write.partitionBy(*partition_by).parquet(path.uri, compression="snappy")
 
 
-def replace_table(rows: DataFrame, target: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def replace_table(
+    rows: DataFrame, target: str, partition_by: Sequence[str] = (), own: set[str] | None = None
+) -> DataFrame:
     """Publish the rows as the Parquet table at ``target`` and return the table as read back."""
     spark = rows.sparkSession
-    with publishing(spark, target, Replaces.EVERYTHING) as staged:
+    with publishing(spark, target, Replaces.EVERYTHING, own) as staged:
         write_parquet(rows, staged, partition_by)
     return spark.read.schema(rows.schema).parquet(Location(spark, target).pattern)
 
 
+def _stamp() -> str:
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid4().hex[:8]}"
+
+
 def _work_folder(target: Location) -> Location:
     return target.parent / f"_{target.name}.work"
 
 
-def _move_in(change: Location, target: Location, replaces: Replaces) -> None:
+def _pending_changes(target: Location) -> list[Location]:
+    written = (marker.parent for marker in _work_folder(target).glob(f"changes/*/{_WRITTEN}"))
+    return [change for change in written if not (change / _RECOVERED).exists()]
+
+
+def _replaced_by(change: Location, target: Location, replaces: Replaces) -> list[tuple[Location, Location]]:
+    """Each path that the change clears, with the staged path that may take its place."""
+    staged = change / replaces.value
+    if replaces is Replaces.EVERYTHING:
+        return [(target, staged)]
+    names = {unquote(marker.name) for marker in change.glob(f"{_RETIRES}/*")}
+    if replaces is Replaces.PARTITIONS:
+        names.update(partition.name for partition in staged.glob("*=*"))
+    return [(target / name, staged / name) for name in sorted(names)]
+
+
+def _move_in(change: Location, target: Location, replaces: Replaces, own: Collection[str] = ()) -> None:
     staged = change / replaces.value
     if not staged.exists():
         return
     cleared = change / _CLEARED
-    if replaces is not Replaces.NOTHING and not cleared.exists():
-        shelf = _work_folder(target) / f"replaced/{change.name}"
-        outgoing = [target]
-        if replaces is Replaces.PARTITIONS:
-            outgoing = [target / partition.name for partition in staged.glob("*=*")]
-        for old in filter(Location.exists, outgoing):
-            old.move_to(shelf / old.name)
+    if not cleared.exists():
+        shelf, discarded = _work_folder(target) / f"replaced/{change.name}", change / "superseded"
+        for old, _ in _replaced_by(change, target, replaces):
+            if old.exists():
+                old.move_to((discarded if old.uri in own else shelf) / old.name)
         cleared.make_folder()
     staged.move_to(target)

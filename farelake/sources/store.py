@@ -1,23 +1,32 @@
 """The trip store: Snappy Parquet in one ``source_month=`` folder per month, and a ledger of loads.
 
-Stores that keep each month as a ``part_YYYY_MM.parquet`` file, and compacted stores, can be read too.
+A *flat* store keeps each month as ``part_YYYY_MM.parquet``, continued in ``part_YYYY_MM_*.parquet``. It stays
+flat when it is extended or corrected, so that any Parquet reader sees all of it. A compacted store can be read,
+but takes no new months: they belong in the store that it was made from.
 """
 
 import re
-from contextlib import AbstractContextManager
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import cached_property
+from typing import Any
+from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from farelake import schemas
-from farelake.functions.paths import file_name, month_in_name, monthly_file_name
+from farelake.errors import StoreLayoutError
+from farelake.functions.paths import PARQUET_SUFFIX, file_name, month_in_name, monthly_file_name
 from farelake.operators.joins import join_lookup
 from farelake.operators.ordered import running_sums
 from farelake.operators.unions import union_all
 from farelake.runtime.filesystem import Location
 from farelake.runtime.session import local_table
+from farelake.sources.listing import OUTPUT
 from farelake.sources.parquet_folder import (
     FILE,
     POSITION,
@@ -27,11 +36,12 @@ from farelake.sources.parquet_folder import (
     scan_own_files,
     scan_partitions,
 )
-from farelake.sources.publishing import Replaces, publishing, recover
+from farelake.sources.publishing import Replaces, publishing, recover, require_settled, retire
 
 LEDGER_FOLDER = "_ledger/months"
 
-_MONTH_FOLDER_OR_FILE = re.compile(r"(?:source_month=|part_)([0-9]{4})[-_](0[1-9]|1[0-2])(?:-01|\.parquet)")
+_MONTH_FOLDER_OR_FILE = re.compile(r"(?:source_month=|part_)([0-9]{4})[-_](0[1-9]|1[0-2])(?:-01|(?:_.*)?\.parquet)")
+_FLAT_FILES = "part_[0-9][0-9][0-9][0-9]_[01][0-9]*" + PARQUET_SUFFIX
 
 
 def month_folder(month: date) -> str:
@@ -40,23 +50,28 @@ def month_folder(month: date) -> str:
 
 
 class TripStore:
-    """A trip store at a path, which need not exist yet."""
+    """A trip store at a path, which need not exist yet. ``start_flat`` chooses the layout of one without months."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, start_flat: bool = False) -> None:
         self.spark = spark
         self.location = Location(spark, path)
+        self._start_flat = start_flat
 
     def trips(self) -> DataFrame:
-        """The ten trip columns and ``source_month``, read with the declared schema."""
+        """The ten trip columns and ``source_month``, read with the declared schema.
+
+        Raises :class:`~farelake.errors.UnfinishedChangeError` rather than show a store that is half changed.
+        """
         return self.placed_trips().select(schemas.MONTHLY_TRIPS.names)
 
     def placed_trips(self) -> DataFrame:
         """:meth:`trips` with the columns that say where each row lies."""
+        require_settled(self.location)
         if not self.location.exists():
             raise FileNotFoundError(f"no trip store at {self.location.uri}")
         parts = [no_placed_rows(self.spark, schemas.MONTHLY_TRIPS)]
         if (months := scan_partitions(self.location, self._reader())) is not None:
-            parts.append(months.select("*", *place_columns()))
+            parts.append(months.select(*schemas.MONTHLY_TRIPS.names, *place_columns()))
         if (files := scan_own_files(self.location, self._reader())) is not None:
             month = F.coalesce("source_month", month_in_name(F.col("_metadata.file_name")))
             parts.append(files.select(*schemas.TRIP_COLUMNS, month.alias("source_month"), *place_columns()))
@@ -85,7 +100,7 @@ class TripStore:
         The ledger still knows a month after its files were compacted into another folder and expired.
         """
         self.recover()
-        children = self.location.glob("{source_month=*,part_????_??.parquet}")
+        children = self.location.glob(f"{{source_month=*,{_FLAT_FILES}}}")
         names = (_MONTH_FOLDER_OR_FILE.fullmatch(child.name) for child in children)
         present = {date(int(name[1]), int(name[2]), 1) for name in names if name}
         written = self.ledger().where("status = 'written'").select("source_month").distinct()
@@ -99,9 +114,39 @@ class TripStore:
         """What a newly written month adds to :meth:`size_bytes`."""
         return staged_month.size_bytes()
 
-    def replacing_months(self) -> AbstractContextManager[Location]:
-        """Stage month folders and ledger entries; they enter the store together or not at all."""
-        return publishing(self.spark, self.location.uri, Replaces.PARTITIONS)
+    def is_flat(self) -> bool:
+        """True if the months lie in the store as files, not as folders."""
+        return not self.location.has("source_month=*") and (self._start_flat or self.location.has(_FLAT_FILES))
+
+    def open_for_writing(self) -> None:
+        """Recover, and refuse a compacted store, whose files need not say which months they hold."""
+        self.recover()
+        unnamed_files = self.location.count(f"[!_.]*{PARQUET_SUFFIX}") - self.location.count(_FLAT_FILES)
+        if unnamed_files or any(self.location.has(f"{months}{OUTPUT}=*") for months in ("", "source_month=*/")):
+            raise StoreLayoutError(
+                f"{self.location.uri} holds compacted files; write to the store that it was made from"
+            )
+
+    def put_months(self, written: Mapping[date, Location], ledger_entries: Sequence[Mapping[str, Any]] = ()) -> None:
+        """Move in a written folder for each month, in place of what the store has for it.
+
+        The months and the ledger entries enter the store together or not at all.
+        """
+        flat = self.is_flat()
+        with publishing(self.spark, self.location.uri, Replaces.PARTITIONS) as staged:
+            for month, folder in written.items():
+                stem = f"part_{month.year:04d}_{month.month:02d}"
+                for old in self.location.glob(f"{stem}{{,_*}}{PARQUET_SUFFIX}"):
+                    retire(staged, old.name)
+                if flat:
+                    for number, file in enumerate(folder.glob(f"part-*{PARQUET_SUFFIX}")):
+                        file.move_to(staged / (stem + (f"_{number:04d}" if number else "") + PARQUET_SUFFIX))
+                else:
+                    folder.move_to(staged / month_folder(month))
+            if ledger_entries:
+                content = pa.BufferOutputStream()
+                pq.write_table(pa.Table.from_pylist(ledger_entries, to_arrow_schema(schemas.LEDGER)), content)
+                (staged / f"{LEDGER_FOLDER}/{uuid4().hex}{PARQUET_SUFFIX}").write_bytes(content.getvalue().to_pybytes())
 
     def recover(self) -> None:
         """Complete a change that a stopped job left half moved in."""

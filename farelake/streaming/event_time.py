@@ -1,33 +1,41 @@
-"""Watermarks that never cost a trip.
+"""Event time without watermarks.
 
-A meter set years ahead would drag a watermark past every honest trip. So trips are first held to the
-months around their file's month. If files then arrive in month order, the oldest trip still to come is
-a known number of months behind the newest one seen, and a watermark that far back drops nothing.
+Months are loaded in any order, often newest first, and a meter may be set years off. Any watermark would
+therefore cost trips. The jobs that group by time keep no state in Spark at all: each batch is summed up by
+itself and folded into the months of the result table that it touches.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.clock import to_instant
+from farelake.functions.clock import MICROS_PER_SECOND, from_micros, to_micros
+from farelake.functions.numbers import floor_div
 from farelake.functions.trips import months_late
 from farelake.operators.cleaning import clean
-
-EVENT_TIME = "event_time"
+from farelake.streaming.sinks import MONTH
 
 _MONTHS_BEFORE = 1
-_LONGEST_MONTH_DAYS = 31
 
 
-def timely_trips(raw: DataFrame, time_column: str, months_after: int, months_in_order: bool) -> DataFrame:
-    """Complete trips timed from the month before their file's to ``months_after`` it, with :data:`EVENT_TIME`.
+def timely_trips(raw: DataFrame, time_column: str, months_after: int) -> DataFrame:
+    """Complete trips timed from the month before their file's to ``months_after`` it. Others are misdated."""
+    return clean(raw, carry=["source_month"]).where(months_late(time_column).between(-months_after, _MONTHS_BEFORE))
+
+
+def period_start(reading: Column, seconds: int, periods_back: Column | int = 0) -> Column:
+    """The start of the reading's period on a grid of that many seconds, or of a period before it."""
+    width = seconds * MICROS_PER_SECOND
+    return from_micros((floor_div(to_micros(reading), width) - periods_back) * width)
+
+
+def overlaps_batch(batch: DataFrame, first: str, last: str, margin_seconds: int = 0) -> Column:
+    """True for rows whose time from ``first`` to ``last`` comes near what the batch covers in one of its months.
 
-    Without ``months_in_order`` there is no watermark, and state is kept for good.
+    The filter holds only constants, so Parquet statistics let a scan skip all other files.
     """
-    trips = (
-        clean(raw, carry=["source_month"])
-        .where(months_late(time_column).between(-months_after, _MONTHS_BEFORE))
-        .withColumn(EVENT_TIME, to_instant(F.col(time_column)))
-    )
-    if not months_in_order:
-        return trips
-    return trips.withWatermark(EVENT_TIME, f"{(_MONTHS_BEFORE + 1 + months_after) * _LONGEST_MONTH_DAYS} days")
+    margin = F.make_dt_interval(secs=F.lit(margin_seconds))
+    # The bounds travel as text, which holds even the dates of a meter reset to the year 1.
+    bounds = (F.min(first) - margin).cast("string"), (F.max(last) + margin).cast("string")
+    spans = batch.groupBy(MONTH).agg(*bounds).drop(MONTH).collect()
+    near = [f"{last} >= TIMESTAMP_NTZ '{low}' AND {first} <= TIMESTAMP_NTZ '{high}'" for low, high in spans]
+    return F.expr(" OR ".join(near) or "false")

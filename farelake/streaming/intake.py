@@ -1,17 +1,22 @@
 """Streaming jobs on the way into the store: cleaning, removing repeats and watching the feeds."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from farelake.errors import StoreLayoutError
 from farelake.functions.sizes import DEFAULT_BAND, SizeBand
 from farelake.functions.trips import pickup_month
 from farelake.operators.cleaning import clean, is_complete
+from farelake.operators.joins import fits_broadcast
+from farelake.operators.months import distinct_months
 from farelake.plans.files.inventory import parquet_files
-from farelake.runtime.filesystem import Location
-from farelake.schemas import PICKUP
-from farelake.sources.publishing import Replaces, publishing, recover, replace_table, write_parquet
-from farelake.streaming.sinks import MONTH, append_once, for_each_batch, read_table, upsert
+from farelake.schemas import DROPOFF, PICKUP, ROUTE
+from farelake.sources.store import TripStore
+from farelake.streaming.event_time import overlaps_batch
+from farelake.streaming.sinks import MONTH, LiveTable, for_each_batch
 
 DROP_RATES_SCHEMA = (
     "source_month date, vendorid int, rows_read bigint, rows_dropped bigint, drop_rate double, is_alert boolean"
@@ -24,10 +29,14 @@ FOLDERS_SCHEMA = (
 
 def store_or_reject(raw: DataFrame, store: str, rejects: str) -> DataStreamWriter:
     """Append complete trips to a trip store, and all other rows, unchanged, to a folder of rejects."""
+    (existing := TripStore(raw.sparkSession, store)).open_for_writing()
+    if existing.is_flat():
+        raise StoreLayoutError(f"{store} keeps its months as files, but a stream appends to month folders")
+    stored, rejected = LiveTable(store, "source_month"), LiveTable(rejects)
 
     def handle(batch: DataFrame) -> None:
-        append_once(clean(batch, carry=["source_month"]), store, partition_by=["source_month"])
-        append_once(batch.where(~is_complete(batch)), rejects)
+        stored.append(clean(batch, carry=["source_month"]))
+        rejected.append(batch.where(~is_complete(batch)))
 
     return for_each_batch(raw, "append", handle)
 
@@ -36,20 +45,28 @@ def pass_on_new_trips(raw: DataFrame, table: str) -> DataStreamWriter:
     """Append each complete trip to a table once, however much later it is sent again.
 
     A state store would have to hold every trip for ever. The table itself is the memory instead: a batch
-    is checked against the stretches of time it touches. That also makes a repeated batch harmless.
+    is checked against the stretches of time it touches.
     """
+    passed_on = LiveTable(table, MONTH)
 
     def handle(batch: DataFrame) -> None:
-        spark = batch.sparkSession
-        recover(Location(spark, table))
-        known = read_table(spark, table, batch.schema).where(_touched_by(batch))
-        new = batch.distinct().join(known, batch.columns, "anti")
-        with publishing(spark, table, Replaces.NOTHING) as staged:
-            write_parquet(new, staged, partition_by=[MONTH])
+        in_same_months = F.col(MONTH).cast("string").isin(distinct_months(batch, F.col(MONTH).cast("string")))
+        history = passed_on.current(batch).where(in_same_months & overlaps_batch(batch, PICKUP, PICKUP))
+        passed_on.append(batch.distinct().join(possible_copies(history, batch), batch.columns, "anti"))
 
     return for_each_batch(clean(raw).withColumn(MONTH, pickup_month()), "append", handle)
 
 
+def possible_copies(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The history that has to be shuffled to find the batch's trips in it.
+
+    A batch small enough to broadcast sifts it during the scan, down to the trips with its times and routes.
+    """
+    ride = F.xxhash64(PICKUP, DROPOFF, *ROUTE)
+    rides = batch.select(ride.alias("ride"))
+    return history.join(F.broadcast(rides), ride == F.col("ride"), "semi") if fits_broadcast(rides) else history
+
+
 def watch_drop_rates(raw: DataFrame, table: str, min_rows: int = 20, max_drop_rate: float = 0.1) -> DataStreamWriter:
     """Publish the share of incomplete rows per month and meter supplier, flagging the feeds that are bad."""
     rates = (
@@ -61,8 +78,12 @@ def watch_drop_rates(raw: DataFrame, table: str, min_rows: int = 20, max_drop_ra
     return for_each_batch(rates, "complete", lambda batch: replace_table(batch, table))
 
 
-def watch_folders(listing: DataFrame, table: str, band: SizeBand = DEFAULT_BAND) -> DataStreamWriter:
-    """Keep file counts per folder. The partition ``is_due=true`` lists those that compaction would change."""
+def watch_folders(listing: DataFrame, table: str, band: SizeBand = DEFAULT_BAND, buckets: int = 32) -> DataStreamWriter:
+    """Keep file counts per folder; ``is_due`` marks those that compaction would change.
+
+    Folders are dealt into ``buckets`` partitions, so that a batch leaves most of the table alone. Choose more
+    for a lake of millions of folders, and keep the number once the table exists.
+    """
     size = F.col("size_bytes")
     folders = (
         parquet_files(listing)
@@ -74,17 +95,6 @@ def watch_folders(listing: DataFrame, table: str, band: SizeBand = DEFAULT_BAND)
             F.max("modified_at").alias("last_modified"),
         )
         .withColumn("is_due", (F.col("small_files") >= 2) | (F.col("large_files") >= 1))
+        .withColumn("bucket", F.pmod(F.hash("folder"), F.lit(buckets)))
     )
-    return for_each_batch(folders, "update", lambda changes: upsert(changes, table, ["folder"], ["is_due"]))
-
-
-def _touched_by(batch: DataFrame) -> Column:
-    """A filter on the batch's months and its range of pickups in each, so that other files are skipped."""
-    # The bounds travel as text, which holds even the dates of a meter reset to the year 1.
-    bounds = F.min(PICKUP).cast("string"), F.max(PICKUP).cast("string")
-    spans = batch.groupBy(F.col(MONTH).cast("string")).agg(*bounds).collect()
-    ranges = [
-        f"{MONTH} = DATE '{month}' AND {PICKUP} >= TIMESTAMP_NTZ '{low}' AND {PICKUP} <= TIMESTAMP_NTZ '{high}'"
-        for month, low, high in spans
-    ]
-    return F.expr(" OR ".join(ranges) or "false")
+    return for_each_batch(folders, "update", partial(LiveTable(table, "bucket").upsert, keys=["folder"]))

@@ -1,62 +1,73 @@
-"""Streaming jobs that keep pickup demand current. Late trips are folded into the times they belong to."""
+"""Streaming jobs that keep pickup demand current. Trips count where they belong, in whatever order they come."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farelake.functions.clock import MICROS_PER_SECOND, from_instant, from_micros, month_of
-from farelake.operators.timeline import join_slots_into_sessions
+from farelake.functions.clock import month_of
+from farelake.operators.months import distinct_months
+from farelake.operators.timeline import number_sessions
+from farelake.runtime.scratch import cached
 from farelake.schemas import PICKUP
-from farelake.sources.publishing import replace_table
-from farelake.streaming.event_time import EVENT_TIME, timely_trips
-from farelake.streaming.sinks import MONTH, for_each_batch, read_table, upsert_by_month
+from farelake.streaming.event_time import overlaps_batch, period_start, timely_trips
+from farelake.streaming.sinks import MONTH, LiveTable, for_each_summary
 
 HOURLY_DEMAND_SCHEMA = "pulocationid int, hour_start timestamp_ntz, trips bigint, passengers double"
 SESSIONS_SCHEMA = "pulocationid int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips bigint"
 
 
-def keep_hourly_demand(raw: DataFrame, table: str, months_in_order: bool = True) -> DataStreamWriter:
+def keep_hourly_demand(raw: DataFrame, table: str) -> DataStreamWriter:
     """Keep pickups and passengers per zone and clock hour."""
-    start = from_instant(F.col("window.start"))
-    hours = (
-        timely_trips(raw, PICKUP, months_after=0, months_in_order=months_in_order)
-        .groupBy("pulocationid", F.window(EVENT_TIME, "1 hour"))
-        .agg(F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"))
-        .select("pulocationid", start.alias("hour_start"), "trips", "passengers", month_of(start).alias(MONTH))
-    )
-    keys = ["pulocationid", "hour_start"]
-    return for_each_batch(hours, "update", lambda changes: upsert_by_month(changes, table, keys))
-
-
-def keep_pickup_sessions(
-    raw: DataFrame, table: str, slot_table: str, gap_seconds: int = 1800, months_in_order: bool = True
-) -> DataStreamWriter:
+    hours, keys = LiveTable(table, MONTH), ["pulocationid", "hour_start"]
+    sums = [F.sum(name).alias(name) for name in ("trips", "passengers")]
+
+    def per_hour(trips: DataFrame) -> DataFrame:
+        return (
+            trips.groupBy("pulocationid", period_start(F.col(PICKUP), 3600).alias("hour_start"))
+            .agg(F.count("*").alias("trips"), F.sum("passenger_count").alias("passengers"))
+            .withColumn(MONTH, month_of(F.col("hour_start")))
+        )
+
+    trips = timely_trips(raw, PICKUP, months_after=0)
+    return for_each_summary(trips, per_hour, lambda totals: hours.add(totals, keys, sums))
+
+
+def keep_pickup_sessions(raw: DataFrame, table: str, gap_seconds: int = 1800) -> DataStreamWriter:
     """Keep each zone's spells of pickups without a pause longer than the gap, open spells included.
 
-    Spark's session windows send all of a zone's trips to one task and hold a session back until the
-    watermark closes it. Here trips are summed into slots one gap wide, kept in ``slot_table``, and the
-    sessions are drawn from the slots after each batch. A late trip that fuses two sessions is just
-    another changed slot.
+    Spark's session windows send all of a zone's trips to one task and hold a session back until a watermark
+    closes it. Here a batch is summed into slots one gap wide, whose trips always share a session. The slots are
+    fused with the stored sessions near them. A session lies in the month in which it ends, and only the months
+    that gain or lose one are rewritten.
     """
-    pickup = F.unix_micros(EVENT_TIME)
-    slots = (
-        timely_trips(raw, PICKUP, months_after=0, months_in_order=months_in_order)
-        .groupBy("pulocationid", F.window(EVENT_TIME, f"{gap_seconds} seconds"))
-        .agg(F.min(pickup).alias("first"), F.max(pickup).alias("last"), F.count("*").alias("events"))
-        .withColumn("slot_start", from_instant(F.col("window.start")))
-        .withColumn(MONTH, month_of(F.col("slot_start")))
-        .drop("window")
-    )
-
-    def publish(changes: DataFrame) -> None:
-        upsert_by_month(changes, slot_table, ["pulocationid", "slot_start"])
-        all_slots = read_table(changes.sparkSession, slot_table, changes.schema)
-        sessions = join_slots_into_sessions(all_slots, ["pulocationid"], gap_seconds * MICROS_PER_SECOND).select(
-            "pulocationid",
-            from_micros(F.col("first")).alias("first_pickup"),
-            from_micros(F.col("last")).alias("last_pickup"),
-            F.col("events").alias("trips"),
+    sessions = LiveTable(table, MONTH)
+    ends_in = month_of(F.col("last_pickup"))
+
+    def per_slot(trips: DataFrame) -> DataFrame:
+        return (
+            trips.groupBy("pulocationid", period_start(F.col(PICKUP), gap_seconds).alias("slot"))
+            .agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), F.count("*").alias("trips"))
+            .withColumn(MONTH, ends_in)
+            .drop("slot")
+        )
+
+    def fuse(slots: DataFrame) -> None:
+        stored = sessions.current(slots)
+        is_near = overlaps_batch(slots, "first_pickup", "last_pickup", gap_seconds)
+        parts = stored.where(is_near).selectExpr("*", "false AS is_new").union(slots.selectExpr("*", "true"))
+        fused = (
+            number_sessions(parts, ["pulocationid"], "first_pickup", "last_pickup", gap_seconds)
+            .groupBy("pulocationid", "session")
+            .agg(
+                F.min("first_pickup").alias("first_pickup"),
+                F.max("last_pickup").alias("last_pickup"),
+                F.sum("trips").alias("trips"),
+                F.when(F.bool_or("is_new"), F.collect_set(MONTH)).alias("changed_months"),
+            )
         )
-        replace_table(sessions, table)
+        with cached(fused):
+            months = distinct_months(fused, F.explode("changed_months"))
+            everything = stored.where(~is_near).union(fused.withColumn(MONTH, ends_in).select(stored.columns))
+            sessions.rewrite_partitions(everything.where(F.col(MONTH).isin(months)), emptied=months)
 
-    return for_each_batch(slots, "update", publish)
+    return for_each_summary(timely_trips(raw, PICKUP, months_after=0), per_slot, fuse)

@@ -1,17 +1,18 @@
-"""Streaming jobs that keep tip figures current. Trips are aggregated before they reach the state store."""
+"""Streaming jobs that keep tip figures current. Trips are aggregated before anything is stored."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from farelake.functions.clock import from_instant, month_of
+from farelake.functions.clock import month_of
 from farelake.functions.trips import mean_tip, merged_tip_totals, months_late, tip_totals
 from farelake.operators.cleaning import clean
-from farelake.plans.boroughs import label_totals, with_borough
+from farelake.plans.boroughs import borough_tip_totals, label_totals
 from farelake.schemas import DROPOFF
-from farelake.sources.publishing import replace_table
-from farelake.streaming.event_time import EVENT_TIME, timely_trips
-from farelake.streaming.sinks import MONTH, for_each_batch, upsert, upsert_by_month
+from farelake.streaming.event_time import period_start, timely_trips
+from farelake.streaming.sinks import MONTH, LiveTable, for_each_batch, for_each_summary
 
 RANKING_SCHEMA = "borough string, trips bigint, avg_tip double"
 SLIDING_TIPS_SCHEMA = "borough string, period_start timestamp_ntz, trips bigint, avg_tip double"
@@ -19,32 +20,39 @@ LATEST_TRIPS_SCHEMA = (
     "dolocationid int, trips_seen bigint, last_row_id bigint, last_dropoff timestamp_ntz, last_tip double"
 )
 
+_STEP_SECONDS = 6 * 3600
+_STEPS_PER_PERIOD = 4
+
 
 def keep_borough_ranking(raw: DataFrame, zones: DataFrame, table: str) -> DataStreamWriter:
     """Publish the borough tip ranking after every batch.
 
     The state holds totals per zone, so a corrected zone table applies to past trips too.
     """
+    ranking = LiveTable(table)
 
     def publish(per_zone: DataFrame) -> None:
         boroughs = label_totals(per_zone, zones).groupBy("borough").agg(*merged_tip_totals())
-        replace_table(boroughs.select("borough", "trips", mean_tip()).orderBy(F.desc("avg_tip")), table)
+        ranking.replace(boroughs.select("borough", "trips", mean_tip()).orderBy(F.desc("avg_tip")))
 
     return for_each_batch(clean(raw).groupBy("dolocationid").agg(*tip_totals()), "complete", publish)
 
 
-def keep_sliding_tips(raw: DataFrame, zones: DataFrame, table: str, months_in_order: bool = True) -> DataStreamWriter:
+def keep_sliding_tips(raw: DataFrame, zones: DataFrame, table: str) -> DataStreamWriter:
     """Keep each borough's trips and mean tip for 24-hour periods that start every six hours."""
-    trips = timely_trips(raw, DROPOFF, months_after=1, months_in_order=months_in_order)
-    start = from_instant(F.col("window.start"))
-    periods = (
-        with_borough(trips, zones)
-        .groupBy("borough", F.window(EVENT_TIME, "24 hours", "6 hours"))
-        .agg(*tip_totals())
-        .select("borough", start.alias("period_start"), "trips", mean_tip(), month_of(start).alias(MONTH))
-    )
-    keys = ["borough", "period_start"]
-    return for_each_batch(periods, "update", lambda changes: upsert_by_month(changes, table, keys))
+    periods, keys = LiveTable(table, MONTH), ["borough", "period_start"]
+    merged = [*merged_tip_totals(), (F.sum("tip_sum") / F.sum("trips")).alias("avg_tip")]
+
+    def per_period(trips: DataFrame) -> DataFrame:
+        return (
+            borough_tip_totals(trips, zones, step=period_start(F.col(DROPOFF), _STEP_SECONDS))
+            .withColumn("back", F.explode(F.lit(list(range(_STEPS_PER_PERIOD)))))
+            .withColumn("period_start", period_start(F.col("step"), _STEP_SECONDS, F.col("back")))
+            .select(*keys, "trips", "tip_sum", month_of(F.col("period_start")).alias(MONTH))
+        )
+
+    trips = timely_trips(raw, DROPOFF, months_after=1)
+    return for_each_summary(trips, per_period, lambda totals: periods.add(totals, keys, merged))
 
 
 def keep_latest_trips(raw: DataFrame, table: str) -> DataStreamWriter:
@@ -66,4 +74,4 @@ def keep_latest_trips(raw: DataFrame, table: str) -> DataStreamWriter:
             "last.tip_amount AS last_tip",
         )
     )
-    return for_each_batch(latest, "update", lambda changes: upsert(changes, table, ["dolocationid"]))
+    return for_each_batch(latest, "update", partial(LiveTable(table).upsert, keys=["dolocationid"]))

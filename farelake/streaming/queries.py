@@ -84,8 +84,8 @@ def stream_hourly_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pickup_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's unbroken spells of pickups."""
-    table, slots = scratch_path(spark, "sessions"), scratch_path(spark, "pickup-slots")
-    _replay_trips(spark, data_dir, lambda raw: live_demand.keep_pickup_sessions(raw, table, slots))
+    table = scratch_path(spark, "sessions")
+    _replay_trips(spark, data_dir, lambda raw: live_demand.keep_pickup_sessions(raw, table))
     return read_table(spark, table, live_demand.SESSIONS_SCHEMA)
 
 

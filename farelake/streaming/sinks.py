@@ -1,18 +1,25 @@
 """Parquet tables as sinks. Spark repeats a batch that a stop cut short, so each can take a batch twice."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from farelake.operators.joins import same_keys
-from farelake.operators.months import distinct_months
 from farelake.runtime.filesystem import Location
 from farelake.runtime.scratch import cached
 from farelake.runtime.session import local_table
-from farelake.sources.publishing import Replaces, publishing, recover, replace_table, write_parquet
+from farelake.sources.publishing import (
+    Replaces,
+    publishing,
+    recover,
+    replace_table,
+    require_settled,
+    retire,
+    write_parquet,
+)
 
 MONTH = "event_month"
 
@@ -27,45 +34,89 @@ def for_each_batch(stream: DataFrame, output_mode: str, handle: Callable[[DataFr
     return stream.writeStream.outputMode(output_mode).foreachBatch(handle_cached)
 
 
+def for_each_summary(
+    stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], handle: Callable[[DataFrame], object]
+) -> DataStreamWriter:
+    """Like :func:`for_each_batch`, but each batch is reduced by itself first, and only that summary is cached."""
+
+    def handle_summary(batch: DataFrame, _: int) -> None:
+        with cached(summarise(batch)) as summary:
+            handle(summary)
+
+    return stream.writeStream.foreachBatch(handle_summary)
+
+
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a streaming job keeps. It is empty until the first batch has come."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    location = Location(spark, path)
+    require_settled(location := Location(spark, path))
     if not location.exists():
         return local_table(spark, [], schema)
     return spark.read.schema(schema).parquet(location.pattern).select(schema.names)
 
 
-def upsert(changes: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
-    """Put the changed rows in place of those with their keys, rewriting the whole table."""
-    replace_table(_merged(changes, _current(changes, path), keys), path, partition_by)
-
-
-def upsert_by_month(changes: DataFrame, path: str, keys: Sequence[str]) -> None:
-    """:func:`upsert` for a table partitioned by :data:`MONTH`. Only the months that changed are rewritten."""
-    current = _current(changes, path).where(F.col(MONTH).isin(distinct_months(changes, MONTH)))
-    with publishing(changes.sparkSession, path, Replaces.PARTITIONS) as staged:
-        write_parquet(_merged(changes, current, keys), staged, partition_by=[MONTH])
-
-
-def append_once(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Append the rows of the running batch, unless a receipt in the table shows that this was done."""
-    spark = rows.sparkSession
-    query, batch = map(spark.sparkContext.getLocalProperty, ("sql.streaming.queryId", "streaming.sql.batchId"))
-    if query is None or batch is None:
-        raise RuntimeError("append_once only works inside a streaming batch")
-    table, receipt = Location(spark, path), f"_batches/{query}/{batch}"
-    recover(table)
-    if not (table / receipt).exists():
-        with publishing(spark, path, Replaces.NOTHING) as staged:
-            write_parquet(rows, staged, partition_by)
-            (staged / receipt).make_folder()
-
-
-def _current(changes: DataFrame, path: str) -> DataFrame:
-    recover(Location(changes.sparkSession, path))
-    return read_table(changes.sparkSession, path, changes.schema)
-
-
-def _merged(changes: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return current.join(changes, same_keys(current, changes, keys), "anti").unionByName(changes)
+class LiveTable:
+    """A table that one running stream keeps, partitioned by a column with few values if one is named.
+
+    A batch rewrites only the partitions that it changes. Versions that this same object wrote are dropped when
+    they are replaced, so a stream that runs for months does not pile them up.
+    """
+
+    def __init__(self, path: str, partition: str | None = None) -> None:
+        self._path = path
+        self._partition_by = [partition] if partition else []
+        self._own: set[str] = set()
+
+    def current(self, like: DataFrame) -> DataFrame:
+        """What the table holds now, in the columns of ``like``."""
+        recover(Location(like.sparkSession, self._path))
+        return read_table(like.sparkSession, self._path, like.schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish the rows as the whole table."""
+        replace_table(rows, self._path, self._partition_by, self._own)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
+        """Put the changed rows in place of those with their keys."""
+        current = self._touched_by(changes)
+        merged = current.join(changes, same_keys(current, changes, keys), "anti").unionByName(changes)
+        if self._partition_by:
+            self.rewrite_partitions(merged)
+        else:
+            self.replace(merged)
+
+    def add(self, totals: DataFrame, keys: Sequence[str], merged: Sequence[Column]) -> None:
+        """Fold the running batch's totals into the stored ones by the aggregates ``merged``, once."""
+        both = self._touched_by(totals).unionByName(totals)
+        self.rewrite_partitions(both.groupBy(*keys, *self._partition_by).agg(*merged))
+
+    def append(self, rows: DataFrame) -> None:
+        """Append the rows of the running batch, once."""
+        self._publish_once(rows, Replaces.NOTHING)
+
+    def rewrite_partitions(self, rows: DataFrame, emptied: Iterable[object] = ()) -> None:
+        """Once for the running batch, replace the partitions that have these rows, and those of ``emptied``."""
+        [column] = self._partition_by
+        self._publish_once(rows, Replaces.PARTITIONS, [f"{column}={value}" for value in emptied])
+
+    def _touched_by(self, changes: DataFrame) -> DataFrame:
+        current = self.current(changes)
+        for column in self._partition_by:
+            current = current.where(F.col(column).isin([row[0] for row in changes.select(column).distinct().collect()]))
+        return current
+
+    def _publish_once(self, rows: DataFrame, replaces: Replaces, retired: Sequence[str] = ()) -> None:
+        """A receipt enters the table with the rows. Only the last batch is ever repeated, so one is enough."""
+        spark = rows.sparkSession
+        query, batch = map(spark.sparkContext.getLocalProperty, ("sql.streaming.queryId", "streaming.sql.batchId"))
+        if query is None or batch is None:
+            raise RuntimeError("a live table can only be changed from inside a streaming batch")
+        table, receipts = Location(spark, self._path), f"_batches/{query}"
+        recover(table)
+        if (table / receipts / batch).exists():
+            return
+        with publishing(spark, self._path, replaces, self._own) as staged:
+            write_parquet(rows, staged, self._partition_by)
+            for name in (*retired, receipts):
+                retire(staged, name)
+            (staged / receipts / batch).make_folder()

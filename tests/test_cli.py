@@ -37,10 +37,12 @@ def home(spark, tmp_path_factory):
         ),
         ("correct --landing ~/landed --store ~/store --months 2024-02", "action", ["replaced", "untouched"]),
         ("ledger --store ~/store", "rows_kept", [1, 3]),
-        ("manifest --source ~/compacted", "file_name", ["part_0000.parquet"]),
+        ("manifest --source ~/compacted", "size_class", ["small", "small"]),
         ("compact --source ~/store --target OUT --min-mib 0.0001", "action", ["keep", "keep"]),
-        ("compact-store --store ~/store --target OUT", "action", ["merge"]),
-        ("resize --source ~/store --target OUT", "row_count", [4]),
+        ("compact-store --store ~/store --target OUT", "action", ["leftover", "leftover"]),
+        ("resize --source ~/store --target OUT", "row_count", [1, 3]),
+        ("curate --store ~/store --target OUT --removals OUT-removals", "outcome", ["implausible", "repeat"]),
+        ("value-drift --landing ~/landed --store ~/store --months 2024-03", "month_values", [1] + [2] * 7),
         ("refile --store ~/store --target OUT", "months_late", [-1, 0]),
         ("deduplicate --store ~/store --target OUT", "copies", [1, 2]),
         ("quarantine --store ~/store --target OUT", "bad_distance", [True]),
@@ -68,6 +70,16 @@ def test_streaming_jobs(spark, home, tmp_path, job):
     assert not spark.read.parquet(str(tmp_path / "out")).isEmpty()
 
 
+@pytest.mark.parametrize(("job", "rows_per_trip"), [("hourly-demand", 1), ("sliding-tips", 4), ("sessions", 1)])
+def test_streams_lose_no_trip_when_months_come_newest_first(spark, home, tmp_path, job, rows_per_trip):
+    paths = f"--source {tmp_path}/feed --target {tmp_path}/out --checkpoint {tmp_path}/state --zones {home}/zones.json"
+    for month in (12, 11, 8, 7, 6):
+        landed = trip(source_month=date(2024, month, 1), pickup=NOON.replace(month=month))
+        write_file(tmp_path / f"feed/{month}.parquet", numbered([landed]), schemas.RAW_TRIPS)
+        assert main(f"stream --job {job} {paths}".split()) == 0
+    assert rows_of(spark.read.parquet(str(tmp_path / "out")), "trips") == [(1,)] * 5 * rows_per_trip
+
+
 def test_appended_runs_can_be_reported(home, tmp_path, capsys):
     assert main(f"append-runs --source {home}/runs.csv --log {tmp_path}/log".split()) == 0
     assert main(f"scaling --log {tmp_path}/log --experiment horizontal".split()) == 0
@@ -87,6 +99,9 @@ def test_a_query_by_name_is_printed(sample_dir, capsys):
         ("tips --store OUT --by location", "no trip store"),
         ("tips --store ~/store", "--zones"),
         ("compact --source ~/store --target ~/store/compacted", "separate"),
+        ("tips --store ~/store --by location --save-to ~/store", "separate"),
+        ("ingest --landing ~/landed --store ~/compacted", "compacted files"),
+        ("backfill --landing ~/landed --store ~/zones.csv/store --latest-year 2024 --earliest-year 2024", "zones.csv"),
     ],
 )
 def test_failures_end_with_a_message_and_a_status(home, tmp_path, capsys, command, complaint):

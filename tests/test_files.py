@@ -2,23 +2,26 @@
 
 import random
 from collections import defaultdict
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from farelake.errors import NotConvergedError, SchemaMismatchError, VerificationError
-from farelake.functions.sizes import DEFAULT_BAND, MIB, SizeBand
+from farelake.errors import NotConvergedError, VerificationError
+from farelake.functions.sizes import DEFAULT_BAND, GIB, MIB, SizeBand
 from farelake.plain_sql import statement
-from farelake.plans.files import compaction, resizing
+from farelake.plans.files import compaction, regrouping
 from farelake.plans.files.compaction import compact_folder
 from farelake.plans.files.inventory import manifest
 from farelake.plans.files.planning import forecast_passes, plan_pass
 from farelake.plans.files.queries import compact_until_stable, resize_files_to_band
 from farelake.plans.files.refiling import refile
+from farelake.plans.files.regrouping import compact_rows
 from farelake.plans.files.resizing import resize_folder
-from farelake.sources.parquet_folder import list_files
+from farelake.runtime.filesystem import Location
+from farelake.sources.listing import list_files
+from farelake.sources.parquet_folder import FILE, POSITION
 from tests import brute_force
 from tests.helpers import (
     assert_same_rows,
@@ -38,13 +41,19 @@ SMALL_BAND = SizeBand(10_000, 20_000)
 def write_numbers(path, numbers):
     """A file of about eight bytes per number."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table({"n": pa.array(numbers, pa.int64())}), path, compression="none", use_dictionary=False)
+    rows = pa.table({"n": pa.array(numbers, pa.int64())})
+    pq.write_table(rows, path, row_group_size=1700, compression="none", use_dictionary=False)
 
 
 def contents(folder):
     return {path.name: pq.read_table(path)["n"].to_pylist() for path in sorted(folder.glob("*.parquet"))}
 
 
+def outputs_in(folder):
+    """The numbers in each file of each output of a compaction."""
+    return {path.name.removeprefix("out_name="): list(contents(path).values()) for path in folder.glob("out_name=*")}
+
+
 def expected_forecast(files, band):
     folders = defaultdict(list)
     for folder, _, size in sorted(files):
@@ -106,60 +115,101 @@ def test_manifest_of_a_real_folder_does_not_open_the_files(spark, tmp_path):
     assert list_files(spark, str(tmp_path / "missing")).isEmpty()
 
 
-@pytest.mark.parametrize("moves", [2, 99])
+def test_a_listing_has_every_file_and_adds_up_to_the_folder(spark, tmp_path):
+    names = ["a.parquet", "_b.parquet", ".c.parquet", ".a.parquet.crc", "_old/x/e.parquet", "d.parquet._COPYING_"]
+    for size, name in enumerate(names):
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(b"x" * size)
+    listing = list_files(spark, str(tmp_path)).dropna()
+    assert_same_rows(listing.drop("modified_at"), [(f"{tmp_path}/{name}", size) for size, name in enumerate(names)])
+    assert Location(spark, str(tmp_path)).size_bytes() == sum(range(len(names)))
+
+
+@pytest.mark.parametrize("moves", [0, 99])
 def test_compaction_regroups_rows_and_can_be_rerun(spark, source, tmp_path, moves):
     before, target = file_states(source), tmp_path / "target"
     with stopped_after_moves(moves):
-        compact_folder(spark, str(source), str(target), SMALL_BAND)
-    report = compact_folder(spark, str(source), str(target), SMALL_BAND)
+        compact_folder(spark, str(source), str(target), SizeBand(10_000, 21_000))
+    report = compact_folder(spark, str(source), str(target), SizeBand(10_000, 21_000))
 
     outputs = [row[1:] for row in sorted(rows_of(report, "out_name", "action", "row_count"))]
     assert outputs == [("keep", 2000), ("split", 2500), ("split", 2501), ("merge", 3), ("merge", 0), ("leftover", 1)]
-    assert contents(target) == {
-        "part_0000.parquet": list(range(2000)),
-        "part_0001.parquet": list(range(2500)),
-        "part_0002.parquet": list(range(2500, 5001)),
-        "part_0003.parquet": [1, 2, 3],
-        "part_0005.parquet": [4],
+    assert outputs_in(target) == {
+        "part_0000.parquet": [list(range(2000))],
+        "part_0001.parquet": [list(range(2500))],
+        "part_0002.parquet": [list(range(2500, 5001))],
+        "part_0003.parquet": [[1, 2, 3]],
+        "part_0004.parquet": [[]],
+        "part_0005.parquet": [[4]],
     }
-    assert pq.ParquetFile(target / "part_0000.parquet").metadata.row_group(0).column(0).compression == "SNAPPY"
+    assert (target / "out_name=part_0000.parquet/b.parquet").read_bytes() == (source / "b.parquet").read_bytes()
+    [merged] = target.glob("out_name=part_0003.parquet/*")
+    assert pq.ParquetFile(merged).metadata.row_group(0).column(0).compression == "SNAPPY"
+    assert spark.read.parquet(str(target)).count() == 7005
     assert file_states(source) == before
 
 
-@pytest.mark.parametrize(("limit", "value"), [("MAX_BYTES_PER_TASK", 15_000), ("MAX_ROWS_PER_TASK", 4000)])
-def test_halves_of_a_giant_file_are_written_in_pieces(spark, tmp_path, monkeypatch, limit, value):
-    monkeypatch.setattr(compaction, limit, value)
+def test_several_tasks_share_each_half_of_a_giant_file(spark, tmp_path):
     write_numbers(tmp_path / "source/giant.parquet", range(9001))
-    target = tmp_path / "target"
-    report = compact_folder(spark, str(tmp_path / "source"), str(target), SMALL_BAND)
-    assert sorted(rows_of(report, "row_count")) == [(4500,), (4501,)]
-    assert len(contents(target)) == 6
-    assert sorted(n for numbers in contents(target).values() for n in numbers) == list(range(9001))
+    report = compact_folder(spark, str(tmp_path / "source"), str(tmp_path / "target"), SMALL_BAND)
+    assert sorted(rows_of(report, "out_no", "row_count")) == [(0, 4500), (1, 4501)]
+    assert outputs_in(tmp_path / "target") == {
+        "part_0000.parquet": [list(range(2250)), list(range(2250, 4500))],
+        "part_0001.parquet": [list(range(4500, 6750)), list(range(6750, 9001))],
+    }
 
 
-@pytest.mark.parametrize("other", [{"n": ["text"]}, {"n": [1], "extra": [2]}])
-def test_files_with_different_schemas_are_not_merged(spark, source, tmp_path, other):
-    pq.write_table(pa.table(other), source / "z.parquet")
-    with pytest.raises(SchemaMismatchError):
-        compact_folder(spark, str(source), str(tmp_path / "target"))
-    assert not (tmp_path / "target").exists()
+def test_each_output_of_a_table_read_alone_holds_its_reported_rows(spark, tmp_path, as_if_large):
+    files = table(spark, FILES, [("", "giant", 5 * GIB), ("", "healthy", 200 * MIB), ("", "hollow", 200 * MIB)])
+    rows = [(name, n, 1.0) for name in ("giant", "healthy") for n in range(101)]
+    placed = table(spark, f"{FILE} string, {POSITION} long, tip_amount double", rows)
+    report = sorted(rows_of(compact_rows(files, placed, str(tmp_path / "target")), "out_name", "row_count"))
+    assert [count for _, count in report] == [50, 51, 101, 0]
+    outputs = [spark.read.parquet(f"{tmp_path}/target/out_name={name}") for name, _ in report]
+    assert [output.count() for output in outputs] == [50, 51, 101, 0]
+    assert [len(output.inputFiles()) > 1 for output in outputs] == [True, True, False, False]
+
+
+def test_only_the_files_that_cannot_be_merged_or_split_are_refused(spark, tmp_path):
+    source, target = tmp_path / "source", tmp_path / "target"
+    source.mkdir()
+    for name, columns in zip("abcd", [{"n": [1]}, {"n": ["text"]}, {"n": [2], "x": [2]}, {"n": [3], "x": [3]}]):
+        pq.write_table(pa.table(columns), source / f"{name}.parquet")
+    # Corrupted on purpose for the test.
+    (source / "e.parquet").write_bytes(b"x" * 30_000)
+
+    report = compact_folder(spark, str(source), str(target), SMALL_BAND)
 
+    outputs = sorted(rows_of(report, "out_no", "action", "row_count", "column_count", "reason"))
+    expected = [(0, "refused", 1, 1), (1, "refused", 1, 1), (2, "merge", 2, 2), (3, "refused", None, None)]
+    assert [output[:4] for output in outputs] == expected
+    assert "schemas differ" in outputs[0][4] and "e.parquet cannot be read" in outputs[3][4]
+    for name in ("a.parquet", "b.parquet", "e.parquet"):
+        assert next(target.glob(f"*/{name}")).read_bytes() == (source / name).read_bytes()
 
-def test_partitions_null_columns_and_awkward_column_names_are_carried_over(spark, tmp_path):
-    tags = pa.array([[("a", 1)]], pa.map_(pa.string(), pa.int64()))
-    for part in (1, 2):
-        (tmp_path / f"source/part={part}").mkdir(parents=True)
-        columns = {"n": [part], "fee.net": pa.array([None], pa.string()), "tags": tags}
-        pq.write_table(pa.table(columns), tmp_path / f"source/part={part}/x.parquet")
-    compact_folder(spark, str(tmp_path / "source"), str(tmp_path / "target"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "target")), [(n, None, [("a", 1)], n) for n in (1, 2)])
+
+def test_partitions_and_awkward_columns_are_carried_through_two_passes(spark, tmp_path):
+    tags, long_ago = pa.array([[("a", 1)]], pa.map_(pa.string(), pa.int64())), datetime(1600, 1, 1, tzinfo=UTC)
+    for n, part in enumerate([1, 1, 1, 2]):
+        (tmp_path / f"source/part={part}").mkdir(parents=True, exist_ok=True)
+        columns = pa.table({"n": [n], "fee.net": pa.array([None], pa.string()), "tags": tags, "at": [long_ago]})
+        pq.write_table(columns, tmp_path / f"source/part={part}/{n}.parquet", use_deprecated_int96_timestamps=True)
+    compact_folder(spark, str(tmp_path / "source"), str(tmp_path / "once"))
+    report = compact_folder(spark, str(tmp_path / "once"), str(tmp_path / "twice"))
+    assert sorted(rows_of(report, "folder", "action")) == [("part=1", "merge"), ("part=2", "leftover")]
+    original, twice = (spark.read.parquet(str(tmp_path / name)) for name in ("source", "twice"))
+    assert_same_rows(twice.drop("out_name"), original)
 
 
 def test_outputs_that_lack_a_row_are_not_published(spark, source, tmp_path, monkeypatch):
-    write = compaction.write_numbered_files
-    monkeypatch.setattr(compaction, "write_numbered_files", lambda rows, *rest: write(rows.where("n != 4999"), *rest))
+    jobs, routed = compaction._jobs, regrouping._routed
+    monkeypatch.setattr(compaction, "_jobs", lambda outputs, band: jobs(outputs.where("action != 'leftover'"), band))
+    monkeypatch.setattr(regrouping, "_routed", lambda *tables: routed(*tables).where("tip_amount > 1"))
+    placed = table(spark, f"{FILE} string, {POSITION} long, tip_amount double", [("a", 1, 1.0), ("a", 2, 2.0)])
     with pytest.raises(VerificationError):
         compact_folder(spark, str(source), str(tmp_path / "target"))
+    with pytest.raises(VerificationError):
+        compact_rows(table(spark, FILES, [("", "a", 1)]), placed, str(tmp_path / "target"))
     assert not (tmp_path / "target").exists()
 
 
@@ -187,8 +237,16 @@ def test_resizing_measures_and_repeats_until_the_files_fit(spark, tmp_path):
     assert sorted(sum(contents(target).values(), [])) == sorted(sum(files.values(), []))
 
 
-def test_a_band_that_no_file_can_meet_is_reported(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(resizing, "_MAX_PASSES", 2)
+def test_resizing_copies_healthy_files_and_rewrites_only_the_others(spark, tmp_path):
+    for name, count in {"a": 1500, "b": 2000, "c": 2200, "d": 5, "e": 6}.items():
+        write_numbers(tmp_path / f"source/{name}.parquet", range(count))
+    report = resize_folder(spark, str(tmp_path / "source"), str(tmp_path / "target"), SMALL_BAND)
+    assert sorted(rows_of(report, "pass_no", "row_count")) == [(0, 1500), (0, 2000), (0, 2200), (1, 11)]
+    healthy = {path.read_bytes() for path in tmp_path.glob("source/[abc].parquet")}
+    assert healthy < {path.read_bytes() for path in tmp_path.glob("target/*")}
+
+
+def test_a_band_that_no_file_can_meet_is_reported(spark, tmp_path):
     write_numbers(tmp_path / "source/a.parquet", [1, 2])
     with pytest.raises(NotConvergedError):
         resize_folder(spark, str(tmp_path / "source"), str(tmp_path / "target"), SizeBand(10, 20))

@@ -30,6 +30,8 @@ CASTS = [
     ("string", "int", dict.fromkeys([None, "", " ", "NaN", "inf", "12 B", "1d", "0x1F", "1e", ".", "+", "١٢"])),
     ("string", "long", {"9223372036854775807": 2**63 - 1, "9223372036854775808": None, "1e999999999": None}),
     ("string", "long", {"9.007199254740993e15": 2**53 + 1, "1e-999999999": 0, "0." + "9" * 40: 0}),
+    ("string", "int", {"12." + "9" * 20 + "e0": 12, "-" + "9" * 30 + "e-29": -9, "0.000129E+5": 12, "-9e-1": 0}),
+    ("string", "timestamp_ntz", {" 20220105T055618": datetime(2022, 1, 5, 5, 56, 18), "20221305T055618": None}),
     ("string", "double", {"+94.440": 94.44, "9.9e+01": 99.0, "-Infinity": -INF, "inf": INF, "1e999": INF}),
     ("string", "double", {" 1.5\n": 1.5, **dict.fromkeys(["nAn", "4,50", "$3.00", "1f", "1.2.3", "#" * 50_000])}),
     ("string", "timestamp_ntz", {" 2024-03-10 02:30:00 ": datetime(2024, 3, 10, 2, 30)}),

@@ -1,15 +1,16 @@
 """Loading real monthly files into a real store, including stops and reruns."""
 
-import shutil
 from datetime import date
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farelake import schemas
-from farelake.errors import MissingColumnsError
+from farelake.errors import SPARK_ERRORS, MissingColumnsError, StoreLayoutError, UnfinishedChangeError
 from farelake.operators.cleaning import clean, conform
+from farelake.plans.files.compaction import compact_folder, compact_store
 from farelake.plans.loading.corrections import apply_corrections
 from farelake.plans.loading.end_to_end import load_and_rank_boroughs
 from farelake.plans.loading.ingest import backfill, ingest
@@ -22,6 +23,7 @@ from tests.helpers import (
     INF,
     NAN,
     NOON,
+    Stopped,
     assert_same_rows,
     file_states,
     land,
@@ -129,7 +131,7 @@ def test_a_rerun_skips_finished_months_and_retries_the_rest(spark, inbox, store,
     assert_same_rows(tips_per_month(store), [(1, 9.0), (2, 2.0), (3, 2.0)])
     assert sorted(rows_of(store.numbered_trips(), "row_id")) == [(0,), (1,), (2,)]
 
-    shutil.rmtree(tmp_path / "store/source_month=2024-02-01")
+    (tmp_path / "store/part_2024_02.parquet").unlink()
     assert month(2) in store.finished_months()
 
 
@@ -153,6 +155,77 @@ def test_backfill_stops_at_the_budget_and_ends_the_same_after_a_stop(spark, inbo
     assert store.size_bytes() > budget
 
 
+def test_months_finished_before_a_stop_are_skipped_by_the_rerun(spark, inbox, store, monkeypatch):
+    for number in (1, 2, 3, 4):
+        land(inbox, month(number), [trip()])
+    put_months = store.put_months
+
+    def stop_at_february(written, entries):
+        if month(2) in written:
+            raise Stopped
+        put_months(written, entries)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(store, "put_months", stop_at_february)
+        ingest(FolderLanding(spark, str(inbox)), store)
+    outcomes = statuses(ingest(FolderLanding(spark, str(inbox)), store))
+    assert outcomes == {4: "skipped", 3: "skipped", 2: "written", 1: "written"}
+    assert store.trips().count() == 4
+
+
+def test_a_failing_write_is_not_blamed_on_the_month(spark, inbox, store, monkeypatch):
+    def write_to_full_disk(rows, folder):
+        rows.withColumn("tip_amount", F.raise_error("no space left").cast("double")).write.parquet(folder.uri)
+
+    land(inbox, month(1), [trip()])
+    monkeypatch.setattr("farelake.plans.loading.ingest.write_parquet", write_to_full_disk)
+    with pytest.raises(SPARK_ERRORS, match="no space left"):
+        ingest(FolderLanding(spark, str(inbox)), store)
+    assert store.ledger().isEmpty()
+
+
+def test_a_flat_store_stays_flat_when_extended_and_corrected(spark, inbox, store, tmp_path):
+    for name in ("part_2024_01", "part_2024_02", "part_2024_02_more", "part_2024_04_0001"):
+        write_file(tmp_path / f"store/{name}.parquet", [trip(tip_amount=9.0)], schemas.TRIPS)
+    january = file_states(tmp_path / "store")["part_2024_01.parquet"]
+    for number in (3, 4):
+        land(inbox, month(number), [trip()])
+
+    assert statuses(ingest(FolderLanding(spark, str(inbox)), store)) == {3: "written", 4: "skipped"}
+    apply_corrections(store, raw(spark, [trip(source_month=month(2), tip_amount=5.0)]))
+
+    plain = spark.read.parquet(str(tmp_path / "store"))
+    assert plain.schema == schemas.TRIPS and plain.count() == 4
+    assert_same_rows(tips_per_month(store), [(1, 9.0), (2, 5.0), (3, 2.0), (4, 9.0)])
+    assert file_states(tmp_path / "store")["part_2024_01.parquet"] == january
+
+
+def test_a_compacted_store_keeps_its_months_and_takes_no_load(spark, inbox, store, tmp_path):
+    for number in (1, 2):
+        land(inbox, month(number), [trip()])
+        write_file(tmp_path / f"store/part_2024_0{number}.parquet", [trip()], schemas.TRIPS)
+    compact_store(store, str(tmp_path / "by-month"))
+    compact_folder(spark, str(tmp_path / "store"), str(tmp_path / "merged"))
+    by_month, merged = (TripStore(spark, str(tmp_path / name)) for name in ("by-month", "merged"))
+    for compacted in (by_month, merged):
+        with pytest.raises(StoreLayoutError):
+            ingest(FolderLanding(spark, str(inbox)), compacted)
+        assert compacted.trips().count() == 2
+    assert_same_rows(tips_per_month(by_month), [(1, 2.0), (2, 2.0)])
+
+
+def test_a_half_swapped_store_is_refused_until_it_is_recovered(spark, inbox, store):
+    for number in (1, 2):
+        land(inbox, month(number), [trip()])
+    ingest(FolderLanding(spark, str(inbox)), store)
+    with stopped_after_moves(2):
+        apply_corrections(store, raw(spark, [trip(source_month=month(2), tip_amount=5.0)]))
+    with pytest.raises(UnfinishedChangeError):
+        store.trips()
+    store.recover()
+    assert_same_rows(tips_per_month(store), [(1, 2.0), (2, 5.0)])
+
+
 def test_a_month_that_grows_when_stored_does_not_let_later_ones_past_the_budget(spark, store):
     columns = [{"column_name": name} for name in schemas.TRIP_COLUMNS]
     catalog = table(spark, schemas.LANDED_FILES, [(month(number), "", 1, columns) for number in (11, 12)])
@@ -213,3 +286,7 @@ def test_the_whole_run_gives_the_same_report_after_a_stop(spark, inbox, tmp_path
         load_and_rank_boroughs(*arguments)
     assert rows_of(load_and_rank_boroughs(*arguments)) == [("New", 1, 7.0), (None, 1, 5.0), ("", 2, 3.0)]
     assert TripStore(spark, str(tmp_path / "warehouse/store")).finished_months() == {month(1), month(2)}
+
+    compacted = file_states(tmp_path / "warehouse/compacted")
+    load_and_rank_boroughs(*arguments)
+    assert file_states(tmp_path / "warehouse/compacted") == compacted

@@ -4,9 +4,8 @@ import json
 
 import pytest
 
-from farelake.errors import READ_ERRORS, FarelakeError
+from farelake.errors import SPARK_ERRORS
 from farelake.plans.lookups.zones import convert_zone_csv, update_zone_table
-from farelake.sources import lookups
 from farelake.sources.lookups import Lookups, read_csv_records, read_zones
 from tests.helpers import assert_same_rows, rows_of
 
@@ -44,16 +43,16 @@ def test_an_empty_csv_gives_an_empty_object(records, tmp_path):
     assert json.loads((tmp_path / "zones.json").read_text()) == {}
 
 
-def test_a_document_too_large_for_one_task_is_refused(records, tmp_path, monkeypatch):
-    monkeypatch.setattr(lookups, "MAX_DOCUMENT_BYTES", 100)
-    with pytest.raises(FarelakeError):
-        convert_zone_csv(records(), str(tmp_path / "zones.json"))
+def test_members_keep_the_order_of_their_records(records, tmp_path):
+    keys = [str(number * 7919 % 3000) for number in range(3000)]
+    convert_zone_csv(records("\n".join(f"{key},{{,}}" for key in keys)), str(tmp_path / "zones.json"))
+    assert list(json.loads((tmp_path / "zones.json").read_text())) == keys
 
 
 def test_broken_json_is_an_error_rather_than_a_city_without_boroughs(spark, tmp_path):
     # Cut short on purpose for the test.
     (tmp_path / "zones.json").write_text('{"1": {"borough": ')
-    with pytest.raises(READ_ERRORS):
+    with pytest.raises(SPARK_ERRORS):
         read_zones(spark, str(tmp_path / "zones.json")).collect()
 
 

@@ -1,7 +1,9 @@
 """The tables that the quality jobs write hold whole rows."""
 
+from farelake.plans.quality.curation import curate
 from farelake.plans.quality.quarantine import faults, quarantine
 from farelake.plans.quality.repeats import write_distinct_trips
+from farelake.sources.store import TripStore
 from farelake.sources.tables import Tables
 from tests.helpers import assert_same_rows, stored, trip
 
@@ -18,3 +20,11 @@ def test_the_first_copy_survives_with_all_its_columns(spark, tmp_path):
     trips = stored(spark, [trip(row_id=9, file_path="/a"), first, reversal])
     survivors = write_distinct_trips(trips, str(tmp_path / "distinct"))
     assert_same_rows(survivors.drop("copies"), stored(spark, [first, reversal]))
+
+
+def test_a_curated_store_accounts_for_every_row_and_needs_no_more_curating(spark, awkward_dir, tmp_path):
+    trips, store = Tables(spark, awkward_dir).stored_trips, str(tmp_path / "store")
+    kept, removed = curate(trips, store, f"{store}-removals")
+    assert_same_rows(trips, removed.select(trips.columns).unionByName(kept))
+    assert 0 < TripStore(spark, store).trips().count() == kept.count()
+    assert curate(kept, f"{store}-again", f"{store}-removals").removed.isEmpty()

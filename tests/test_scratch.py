@@ -26,3 +26,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(applicationId="unconfigured", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(FarelakeError, match="spark.checkpoint.dir"):
         scratch.scratch_path(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
+def test_only_a_materialized_step_can_be_released(spark):
+    step = scratch.materialize(spark.range(5))
+    file = Path(step.inputFiles()[0].removeprefix("file://"))
+    scratch.release(spark.read.parquet(str(file.parent)))
+    assert file.exists()
+    scratch.release(step)
+    assert not file.parent.exists()

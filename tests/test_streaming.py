@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from farelake import schemas
+from farelake.errors import StoreLayoutError
 from farelake.functions.sizes import MIB
 from farelake.runtime.session import session_settings
 from farelake.sources.store import TripStore
@@ -19,6 +20,7 @@ from tests.helpers import (
     numbered,
     raw,
     rows_of,
+    stored,
     table,
     trip,
     write_file,
@@ -127,9 +129,9 @@ def test_the_latest_possible_trip_updates_its_hour_and_no_other_month(spark, del
     assert untouched and file_states(tmp_path / "output/event_month=2024-08-01") == untouched
 
 
-def test_months_may_arrive_in_any_order_without_the_watermark(spark, deliver, output):
+def test_months_may_arrive_in_any_order(spark, deliver, output):
     def job(feed):
-        return live_tips.keep_sliding_tips(feed, table(spark, schemas.ZONES, []), output, months_in_order=False)
+        return live_tips.keep_sliding_tips(feed, table(spark, schemas.ZONES, []), output)
 
     for year in (2024, 2026, 2025, 2024):
         deliver(job, [trip(source_month=date(year, 3, 1), pickup=NOON.replace(year=year))])
@@ -139,12 +141,62 @@ def test_months_may_arrive_in_any_order_without_the_watermark(spark, deliver, ou
 
 def test_a_late_trip_fuses_two_sessions_across_a_restart(spark, deliver, output):
     def job(feed):
-        return live_demand.keep_pickup_sessions(feed, output, f"{output}-slots")
+        return live_demand.keep_pickup_sessions(feed, output)
 
     deliver(job, [trip(pickup=at(seconds)) for seconds in (0, 0, 3600, 5400.000001)])
     assert spark.read.parquet(output).count() == 3
     deliver(job, [trip(pickup=at(1800), source_month=APRIL)])
-    assert_same_rows(spark.read.parquet(output), [(1, at(0), at(3600), 4), (1, at(5400.000001), at(5400.000001), 1)])
+    sessions = read_table(spark, output, live_demand.SESSIONS_SCHEMA)
+    assert_same_rows(sessions, [(1, at(0), at(3600), 4), (1, at(5400.000001), at(5400.000001), 1)])
+
+
+def test_a_session_moves_on_to_the_month_it_ends_in_and_other_months_stay(spark, deliver, output, tmp_path):
+    def job(feed):
+        return live_demand.keep_pickup_sessions(feed, output)
+
+    january, march_ends, may = datetime(2024, 1, 9), datetime(2024, 3, 31, 23, 45), datetime(2024, 5, 9)
+    deliver(job, [trip(pickup=time, source_month=time.date().replace(day=1)) for time in (january, march_ends, may)])
+    others = [tmp_path / f"output/event_month=2024-0{month}-01" for month in (1, 5)]
+    untouched = [file_states(folder) for folder in others]
+    deliver(job, [trip(pickup=datetime(2024, 4, 1, 0, 15), source_month=APRIL)])
+
+    expected = [(1, january, january, 1), (1, march_ends, datetime(2024, 4, 1, 0, 15), 2), (1, may, may, 1)]
+    assert_same_rows(read_table(spark, output, live_demand.SESSIONS_SCHEMA), expected)
+    assert all(untouched) and [file_states(folder) for folder in others] == untouched
+
+
+def test_one_new_file_rewrites_one_bucket_of_folders(deliver, output, tmp_path):
+    def land(folders):
+        files = [{"file_path": f"/{folder}/a.parquet", "size_bytes": 1, "modified_at": NOON} for folder in folders]
+        deliver(lambda feed: intake.watch_folders(feed, output), files, schemas.FILE_LISTING)
+        return {bucket.name: file_states(bucket) for bucket in tmp_path.glob("output/bucket=*")}
+
+    before, after = land(range(20)), land([7])
+    assert len(before) > 10 and sum(before[name] != after[name] for name in after) == 1
+
+
+def test_only_history_that_matches_the_batch_is_shuffled(spark):
+    history, batch = stored(spark, [trip(pickup=at(n)) for n in range(100)]), stored(spark, [trip(pickup=at(7))])
+    assert rows_of(intake.possible_copies(history, batch), schemas.PICKUP) == [(at(7),)]
+
+
+@pytest.mark.parametrize("job", [live_demand.keep_hourly_demand, live_tips.keep_latest_trips])
+def test_a_running_stream_drops_its_own_old_versions_but_no_earlier_one(spark, output, tmp_path, job):
+    def run_on(*names):
+        for name in names:
+            write_file(tmp_path / f"inbox/{name}.parquet", numbered([trip()]), schemas.RAW_TRIPS)
+        feed = read_feed(spark, str(tmp_path / "inbox"), schemas.RAW_TRIPS, files_per_batch=1)
+        with session_settings(spark, {"spark.sql.shuffle.partitions": 2}):
+            catch_up(job(feed, output), str(tmp_path / "checkpoint"))
+        return len(list(tmp_path.glob("_output.work/*/*")))
+
+    assert [run_on("a", "b", "c"), run_on("d", "e")] == [0, 1]
+
+
+def test_a_stream_does_not_hide_the_months_of_a_flat_store(spark, output, tmp_path):
+    write_file(tmp_path / "output/part_2024_01.parquet", [trip()], schemas.TRIPS)
+    with pytest.raises(StoreLayoutError):
+        intake.store_or_reject(read_feed(spark, output, schemas.RAW_TRIPS), output, f"{output}-rejects")
 
 
 def test_a_followed_feed_picks_up_files_as_they_land(spark, output, tmp_path):
