@@ -35,6 +35,7 @@ from farelake.llm.support.texts import Texts
 from farelake.llm.token_groups import are_similar, open_groups, store_groups
 from farelake.operators.components import connected_components
 from farelake.operators.joins import join_lookup, join_spread
+from farelake.runtime.scratch import release
 
 # A group holds about so many sets, or fewer if they have more tokens than this together.
 GROUP_SETS = 256
@@ -72,10 +73,14 @@ def group_near_duplicates(docs: DataFrame, shingle_words: int = 5, min_percent:
         .agg(F.min("key").alias("key"), *[F.any_value(name).alias(name) for name in counted.drop("key").columns])
     )
     sided = settle(_take_sides(distinct, min_percent))
+    release(distinct)
 
+    groups = settle(_form_groups(sided))
     labelled = sided.select(*_IDENTITY, "key", "side")
-    for merged in _merge_sides(settle(_form_groups(sided)), min_percent):
+    for merged in _merge_sides(groups, min_percent):
         labelled = settle(_relabel(labelled, merged))
+    release(sided, groups)
+
     lowest = labelled.groupBy("side").agg(F.min("key").alias("component"))
     components = join_spread(labelled, lowest, ["side"]).select(*_IDENTITY, "component")
     members = join_spread(sets.select("key", "size", *_IDENTITY), components, _IDENTITY).select(

@@ -1,45 +1,26 @@
 """Run this package's array code inside Spark tasks, with bounded memory and disk."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterator
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import farelake
 from farelake.functions.columns import free_name
 from farelake.llm.support.texts import BLOCK_BYTES, block_slices
-from farelake.runtime.filesystem import Location
-from farelake.runtime.scratch import materialize, scratch_path
+from farelake.runtime.scratch import materialize
 from farelake.runtime.session import session_settings
+from farelake.runtime.workers import ship_package
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 8_000_000
 
-_supplied_applications: set[str] = set()
-
 
 def prepare_workers(spark: SparkSession) -> None:
     """Hand the package to the executors, and keep their Arrow batches small unless the session says otherwise."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package = Path(farelake.__file__).parent
-    # A package that was imported from an archive came by --py-files, so the executors have it already.
-    if package.is_dir():
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            for source in package.rglob("*.py"):
-                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        shared = Location(spark, scratch_path(spark, "code") + ".zip")
-        shared.write_bytes(content.getvalue())
-        context.addPyFile(shared.uri)
-    _supplied_applications.add(context.applicationId)
+    ship_package(spark)
 
 
 def block_udf(function: Callable[..., pa.Array], returns: str, block_bytes: int = BLOCK_BYTES) -> Callable[..., Column]:

@@ -7,12 +7,10 @@ folder lists them with their place in the stream. It is written last, and only f
 
 from collections.abc import Iterator
 from itertools import chain, pairwise
-from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +23,7 @@ from farelake.llm.support.texts import block_slices
 from farelake.llm.tokenizing import Encoder, encode_documents
 from farelake.operators.ordered import Earlier, aggregate_in_order
 from farelake.runtime.filesystem import Location, OwnFolder
+from farelake.runtime.workers import open_folder
 
 _MANIFEST = "manifest"
 _FILES = "file string, task long, number long, n_documents long, n_tokens long"
@@ -46,16 +45,17 @@ def write_token_files(
     ``doc_id`` are not stored. A file ends soon after ``tokens_per_file``, between two documents.
     The folder must not exist yet.
     """
-    target = OwnFolder((wanted := Location(docs.sparkSession, folder)).parent, wanted.name)
+    wanted = Location(docs.sparkSession, folder)
+    target = OwnFolder(wanted.parent, wanted.name)
     uri = target.uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _open_folder(uri)
+        directory = open_folder(uri)
         task = TaskContext.get().partitionId()
         blocks = _encoded_blocks(batches, encoder, end_id)
         for number, first_block in enumerate(blocks):
-            name, unfinished = f"part-{task:05d}-{number:03d}.tokens", f"{path}/.{uuid4().hex}.unfinished"
-            with file_system.open_output_stream(unfinished, compression=None) as stream:
+            name, unfinished = f"part-{task:05d}-{number:03d}.tokens", f".{uuid4().hex}.unfinished"
+            with directory.open_output_stream(unfinished, compression=None) as stream:
                 writer = PlaneWriter(stream, layout)
                 for block in chain([first_block], blocks):
                     writer.add(*block)
@@ -63,7 +63,7 @@ def write_token_files(
                         break
                 writer.finish()
             # Every attempt of a task writes the same bytes, so it does not matter whose file stays.
-            file_system.move(unfinished, f"{path}/{name}")
+            directory.move(unfinished, name)
             counts = {"n_documents": writer.n_documents, "n_tokens": writer.n_tokens}
             yield pa.RecordBatch.from_pylist([{"file": name, "task": task, "number": number} | counts])
 
@@ -87,9 +87,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = Location(spark, folder).uri
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, path = _open_folder(uri)
+        directory = open_folder(uri)
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
-            with file_system.open_input_file(f"{path}/{entry['file']}") as file:
+            with directory.open_input_file(entry["file"]) as file:
                 yield from _stored_documents(PlaneReader(file), entry["start"])
 
     manifest = read_manifest(spark, folder)
@@ -97,10 +97,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return one_task_each.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(uri, safe="/:@"))
-
-
 def _encoded_blocks(
     batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
