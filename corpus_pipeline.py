@@ -21,6 +21,7 @@ from farelake.llm.pii.redaction import redact_personal_data
 from farelake.llm.quality import judge_quality, train_line_labeller
 from farelake.llm.queries import PACKING_COLUMNS, SEQUENCE_TOKENS, read_table, training_pieces
 from farelake.llm.support.tasks import settle
+from farelake.runtime.scratch import release
 from farelake.runtime.session import build_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -65,7 +66,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to shared storage and read back."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        docs, superseded = settle(stage(spark, docs, sf_dir)), docs
+        release(superseded)
     return docs
 
 
