@@ -38,7 +38,9 @@ def join_lookup(
     return join_spread(facts, lookup, on, how)
 
 
-def join_spread(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def join_spread(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", min_hot_rows: int | None = None
+) -> DataFrame:
     """:func:`join_lookup` for a lookup that grows with the facts, and so is not worth measuring."""
     if facts.isStreaming:
         # A stream cannot be sampled up front, so every key is treated as hot.
@@ -48,7 +50,7 @@ def join_spread(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     # Equal keys must hash alike on both sides, even if one side is int and the other bigint.
     common_types = facts.select(*on).union(lookup.select(*on)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
-    hot = hot_keys(sample_rows(facts), key_hash)
+    hot = hot_keys(sample_rows(facts), key_hash, min_hot_rows)
     if hot is None:
         return facts.join(lookup, list(on), how)
     sides = [side.join(hot, key_hash == F.col(KEY_HASH), "left").drop(KEY_HASH) for side in (facts, lookup)]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.runtime.scratch import cached, materialize_counted, materialize_with
+from farelake.runtime.scratch import cached, materialize_counted, materialize_with, release
 from farelake.runtime.session import tasks_for
 
 _HUB = -(2**63)
@@ -59,7 +59,7 @@ def _settle(moves: DataFrame, node_count: int, damping: float, tolerance: float)
     last = f"mass_{_STEPS}"
     changes = [f"(mass_{step + 1} - mass_{step})" for step in range(_STEPS)]
     mass = moves.where(F.col("src") == _HUB).selectExpr("dst AS src", "chance AS mass_0")
-    least_error = float("inf")
+    least_error, superseded = float("inf"), []
     while True:
         iterates, state = materialize_with(
             _advance(moves, mass, node_count),
@@ -67,6 +67,8 @@ def _settle(moves: DataFrame, node_count: int, damping: float, tolerance: float)
             outside_hub=F.sum(F.when(F.col("src") != _HUB, F.col(last))),
             **{f"overlap_{i}_{j}": F.expr(f"sum({changes[i]} * {changes[j]})") for i, j in _STEP_PAIRS},
         )
+        release(*superseded)
+        superseded = [iterates]
         # Each step shrinks the error by the damping factor at least; rescaling can double it.
         error = 2 * state["change"] * damping / (1 - damping) / abs(state["outside_hub"])
         if error <= tolerance:

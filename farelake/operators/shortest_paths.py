@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import join_lookup
-from farelake.runtime.scratch import materialize, materialize_with
+from farelake.runtime.scratch import materialize, materialize_with, release
 from farelake.runtime.session import tasks_for
 
 
@@ -22,13 +22,14 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     legs = f"int(length % {room})"
 
     candidates = edges.selectExpr("src", "dst", f"CAST(cost AS {kind}) * {room} + 1 AS length")
-    max_legs = 1
+    max_legs, superseded = 1, edges
     while True:
         best, state = materialize_with(
             candidates.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length")),
             paths=F.count("*"),
             longest=F.expr(f"count_if({legs} = {max_legs})"),
         )
+        release(superseded)
         if not state["longest"]:
             return best.selectExpr("src", "dst", f"length div {room} AS cost", f"{legs} AS legs")
         # A best path with more legs starts with a best path of exactly ``max_legs``. The join multiplies
@@ -43,5 +44,5 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             max_lookup_rows=state["paths"],
         )
         longer = joined.groupBy("src", "dst").agg(F.expr("min(head + tail)"))
-        candidates = best.union(longer)
+        candidates, superseded = best.union(longer), best
         max_legs *= 2

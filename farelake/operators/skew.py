@@ -31,17 +31,18 @@ def sample_values(rows: DataFrame, unique: Sequence[str]) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*unique), F.lit(SAMPLE_ONE_IN)) == 0)
 
 
-def hot_keys(sample: DataFrame, key_hash: Column) -> DataFrame | None:
+def hot_keys(sample: DataFrame, key_hash: Column, min_rows: int | None = None) -> DataFrame | None:
     """The :data:`KEY_HASH` and :data:`SHARES` of the keys that hold more than one share; None if none does.
 
     A share is a quarter of a shuffle partition's rows. So at most four keys per partition can be hot,
     whatever the size of the table, and the result comes marked for broadcast. As it rests on a sample,
-    use it to spread work, never to decide which rows count.
+    use it to spread work, never to decide which rows count. For wide rows, pass fewer ``min_rows`` than the
+    usual :data:`MIN_HOT_ROWS`.
     """
     shares = _SHARES_PER_PARTITION * shuffle_partitions(sample.sparkSession)
     counts = sample.rollup(key_hash.alias(KEY_HASH)).agg((F.count("*") * SAMPLE_ONE_IN).alias("rows"))
     # The rollup's grand total, which has no key, is always among the largest counts.
     largest = dict(counts.orderBy(F.desc("rows")).take(shares + 1))
-    share = max(MIN_HOT_ROWS, largest.pop(None, 0) / shares)
+    share = max(min_rows or MIN_HOT_ROWS, largest.pop(None, 0) / shares)
     hot = [{KEY_HASH: key, SHARES: math.ceil(count / share)} for key, count in largest.items() if count > share]
     return F.broadcast(local_table(sample.sparkSession, hot, f"{KEY_HASH} bigint, {SHARES} int")) if hot else None

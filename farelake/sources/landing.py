@@ -2,7 +2,7 @@
 
 import re
 from abc import ABC, abstractmethod
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -111,12 +111,12 @@ class TableLanding(Landing):
 def landed_schema(file: Location) -> StructType:
     """A file's own schema. Spark has no nanosecond times, so those appear as specially marked integers."""
     try:
-        return file.spark.read.parquet(file.pattern).schema
+        return _readable_columns(file)
     except SPARK_ERRORS as error:
         if "TIMESTAMP(NANOS" not in str(error):
             raise
     with session_settings(file.spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
-        schema = file.spark.read.parquet(file.pattern).schema
+        schema = _readable_columns(file)
     for field in schema:
         if field.name.lower() in (PICKUP, DROPOFF) and isinstance(field.dataType, LongType):
             field.metadata = {_NANOSECONDS: True}
@@ -129,3 +129,11 @@ def read_landed(file: Location, schema: StructType, extra: Mapping[str, Column])
     times = {name: from_micros(floor_div(F.col(name), 1000)) for name in in_nanoseconds}
     rows = file.spark.read.schema(schema).parquet(file.pattern).withColumns({**extra, **times})
     return rows.toDF(*[name.lower() for name in rows.columns])
+
+
+def _readable_columns(file: Location) -> StructType:
+    """All but those whose names differ only in case, which Spark cannot tell apart."""
+    with session_settings(file.spark, {"spark.sql.caseSensitive": "true"}):
+        schema = file.spark.read.parquet(file.pattern).schema
+    spellings = Counter(name.lower() for name in schema.names)
+    return StructType([field for field in schema if spellings[field.name.lower()] == 1])

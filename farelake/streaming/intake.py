@@ -75,7 +75,7 @@ def watch_drop_rates(raw: DataFrame, table: str, min_rows: int = 20, max_drop_ra
         .withColumn("drop_rate", F.col("rows_dropped") / F.col("rows_read"))
         .withColumn("is_alert", (F.col("rows_read") >= min_rows) & (F.col("drop_rate") > max_drop_rate))
     )
-    return for_each_batch(rates, "complete", lambda batch: replace_table(batch, table))
+    return for_each_batch(rates, "complete", LiveTable(table).replace)
 
 
 def watch_folders(listing: DataFrame, table: str, band: SizeBand = DEFAULT_BAND, buckets: int = 32) -> DataStreamWriter:

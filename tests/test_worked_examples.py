@@ -49,7 +49,8 @@ def run(spark, tmp_path):
         documents = [(doc_name, json.dumps(content)) for doc_name, content in DOCUMENTS.items()]
         tables = {"taxi_zones": ZONES, "lookup_docs": documents} | tables
         for table_name, schema in SCHEMAS.items():
-            rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in tables.get(table_name, [])]
+            given = tables.get(table_name, [])
+            rows = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in given]
             write_file(tmp_path / f"{table_name}.parquet", numbered(rows), schema)
         return QUERIES[name](spark, str(tmp_path))
 
@@ -80,7 +81,8 @@ def test_zones_that_tie_at_six_decimals_rank_by_id(run):
     means = {1: 2.0, 2: 3.0000001, 3: 3.0000004, 4: 3.000002}
     trips = [each for zone, tip in means.items() for each in tipped(zone, *[tip] * 10)] + tipped(5, *[99] * 9)
     report = run("top_zones_per_borough", stored_trips=trips, taxi_zones=[(n, "East", "Bay") for n in range(1, 6)])
-    assert_same_rows(report.select("place", "dolocationid", "avg_tip"), [(1, 4, 3.000002), (2, 2, 3.0000001), (3, 3, 3.0000004)])
+    expected = [(1, 4, 3.000002), (2, 2, 3.0000001), (3, 3, 3.0000004)]
+    assert_same_rows(report.select("place", "dolocationid", "avg_tip"), expected)
 
 
 def test_a_fractional_rate_code_has_no_label(run):
@@ -183,7 +185,8 @@ def test_folder_sizes_count_every_file_once_at_every_depth(run):
 
 def test_broken_uploads_and_subfolders_store_no_month(run):
     names = [f"part_2024_{month:02d}.parquet" for month in (1, 3, 4, 5, 6, 7, 8, 9)] + ["part_2024_10_b.parquet"]
-    names += ["part_2024_02.PARQUET", "part_2024_11.parquet._COPYING_", "old/part_2024_12.parquet", "part_2025_13.parquet"]
+    names += ["part_2024_02.PARQUET", "part_2024_11.parquet._COPYING_"]
+    names += ["old/part_2024_12.parquet", "part_2025_13.parquet"]
     report = run("pending_months", lake_files=[(f"/a/{name}", 0) for name in names]).where("folder = '/a'")
     expected = [("part_2024_12.parquet", 1), ("part_2024_11.parquet", 2), ("part_2024_02.parquet", 3)]
     assert_same_rows(report.select("out_name", "load_order"), expected)
@@ -218,8 +221,10 @@ def test_only_keys_of_digits_are_codes_and_the_later_one_wins(run):
 
 def test_every_trip_is_labelled_once(run):
     trips = [trip(), trip(pulocationid=9, dolocationid=1, payment_type=2, ratecodeid=1.5)]
-    expected = [(1, "North", "Hïll", "n/a", "", "card", "standard", 2.0), (2, None, None, "North", "Hïll", None, None, 2.0)]
-    assert_same_rows(run("enrich_trips", stored_trips=trips), expected)
+    assert_same_rows(
+        run("enrich_trips", stored_trips=trips),
+        [(1, "North", "Hïll", "n/a", "", "card", "standard", 2.0), (2, None, None, "North", "Hïll", None, None, 2.0)],
+    )
 
 
 def test_a_trip_counts_under_each_of_its_unknown_codes(run):
