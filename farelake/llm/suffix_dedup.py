@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import bwt
@@ -39,6 +39,7 @@ from farelake.llm.support.spans import SPANS, from_spans, or_no_spans, to_spans
 from farelake.llm.support.tasks import block_udf, settle, text_of, with_fields
 from farelake.llm.support.texts import Texts
 from farelake.operators.joins import join_lookup, join_spread
+from farelake.runtime.scratch import release
 
 BUCKET_BYTES = 1 << 19
 SHARDS_PER_BUCKET = 4
@@ -87,8 +88,8 @@ def _segments(texts: DataFrame, width: int) -> Iterator[DataFrame]:
             break
         yield join_lookup(segments, crowded, ["anchor"], "anti")
         choices = max(1, choices // _NARROWING)
-        finer = _cut(join_lookup(segments, crowded, ["anchor"], "semi"), width, choices)
-        finer = settle(_with_bytes(finer).withColumn("offset", F.col("base") + F.col("offset")).drop("base"))
+        pieces = join_lookup(segments, crowded, ["anchor"], "semi").withColumnRenamed("offset", "base")
+        finer = settle(_with_bytes(_cut(pieces, width, choices)))
         segments = settle(_with_company(finer))
     yield segments
 
@@ -97,24 +98,21 @@ def _first_segments(texts: DataFrame, width: int, choices: int) -> DataFrame:
     """Only the anchors of the whole corpus are shuffled. Bytes are fetched for the segments that have company."""
     slices = (
         texts.where(F.length("data") >= width)
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.length("data") - width, F.lit(_SLICE_BYTES))))
-        .withColumn("data", _bytes_at(F.lit(_SLICE_BYTES + width - 1)))
+        .withColumn("base", F.explode(F.sequence(F.lit(0), F.length("data") - width, F.lit(_SLICE_BYTES))))
+        .withColumn("data", F.substring("data", F.col("base") + 1, _SLICE_BYTES + width - 1))
     )
-    cuts = _cut(slices, width, choices).withColumn("offset", F.col("base") + F.col("offset")).drop("base", "data")
-    wanted = (
-        _with_company(settle(cuts))
-        .groupBy("key")
-        .agg(F.collect_list(F.struct("offset", "length", "anchor")).alias("cuts"))
-    )
-    fetched = texts.join(settle(wanted).hint("shuffle_hash"), "key").select("key", "data", F.inline("cuts"))
-    return settle(_with_bytes(fetched))
+    cuts = settle(_cut(slices, width, choices).drop("data"))
+    listed = F.collect_list(F.struct("offset", "length", "anchor"))
+    wanted = settle(_with_company(cuts).groupBy("key", "base").agg(listed.alias("cuts")))
+    release(cuts)
+    fetched = slices.join(wanted.hint("shuffle_hash"), ["key", "base"])
+    return settle(_with_bytes(fetched.select("key", "base", "data", F.inline("cuts"))))
 
 
 def _cut(pieces: DataFrame, width: int, choices: int) -> DataFrame:
-    """A row for each segment of each piece. The piece's own offset becomes ``base``."""
+    """A row for each segment of each piece of ``data``, which lies at ``base`` in its document."""
     cuts = block_udf(partial(_anchored_runs, width, choices), _CUTS, _SLICE_BYTES)
-    with_cuts = pieces.select("key", "data", F.col("offset").alias("base"), cuts(F.col("data")).alias("cuts"))
-    return with_cuts.select("key", "data", "base", F.inline("cuts"))
+    return pieces.withColumn("cuts", cuts(F.col("data"))).select("key", "base", "data", F.inline("cuts"))
 
 
 def _with_company(segments: DataFrame) -> DataFrame:
@@ -124,11 +122,10 @@ def _with_company(segments: DataFrame) -> DataFrame:
 
 
 def _with_bytes(cuts: DataFrame) -> DataFrame:
-    return cuts.withColumn("data", _bytes_at(F.col("length"))).withColumn("digest", F.unhex(F.sha2("data", 256)))
-
-
-def _bytes_at(length: Column) -> Column:
-    return F.substring("data", F.col("offset").cast("int") + 1, length.cast("int"))
+    """Each segment with just its own ``data``, their ``digest`` and their ``offset`` in the document."""
+    data = F.substring("data", F.col("offset").cast("int") + 1, F.col("length").cast("int"))
+    placed = cuts.withColumns({"data": data, "offset": F.col("base") + F.col("offset")}).drop("base")
+    return placed.withColumn("digest", F.unhex(F.sha2("data", 256)))
 
 
 def _repeats(segments: DataFrame, width: int) -> DataFrame:
