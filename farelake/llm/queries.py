@@ -92,7 +92,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector's links at a cosine of 0.9 or more, and the group that they form."""
     grouped = group_similar_vectors(read_table(spark, folder, "embeddings"), min_cosine=0.9)
-    return grouped.select("vec_id", "n_links", "component_id", "kept")
+    return grouped.select("vec_id", "n_links", "component_id", F.expr("vec_id <=> component_id AS kept"))
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

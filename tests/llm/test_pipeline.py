@@ -13,7 +13,8 @@ from tests.llm.corpora import assert_rows, documents, edited, prose
 
 def full_documents(spark, rows):
     nothing = F.lit(None).cast("string")
-    return documents(spark, rows).withColumns({"lang": nothing, "source": F.lit("web"), "n_chars": nothing.cast("long")})
+    others = {"lang": nothing, "source": F.lit("web"), "n_chars": nothing.cast("long")}
+    return documents(spark, rows).withColumns(others)
 
 
 def write_tables(spark, folder, rows):
