@@ -2,10 +2,11 @@
 
 Each block of text first counts its own fingerprints. Only one occurrence per block *asks* the bucket that
 adds up that fingerprint; the others *wait* in the block's home bucket for the answer. So a fingerprint that
-fills a third of the corpus weighs no more in its bucket than one that occurs once in every block.
+fills a third of the corpus weighs no more in its bucket than one that occurs once in every block. A bucket
+answers such a fingerprint while it is still reading, so its memory does not grow with the corpus either.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,8 @@ from farelake.llm.support.texts import block_slices
 from farelake.runtime.session import shuffle_partitions
 
 TEXT_BYTES_PER_BUCKET = 4 << 20
+# Counts are exact up to here. All that matters about higher ones is that they are high.
+HIGHEST_COUNT = 1 << 19
 
 _ASKS, _WAITS, _TALLY = range(3)
 _RECORD = np.dtype(
@@ -82,8 +85,8 @@ def find_repeats(
 
     # In key order, a task that is run again cuts the same blocks as the attempt whose output was lost.
     questions = texts.select("key", "text").sortWithinPartitions("key").mapInArrow(ask, PARCELS)
-    answers = post.deliver(questions, lambda records: post.pack(_answers(records)), PARCELS)
-    return post.deliver(answers, lambda records: report(_repeats(records)), schema)
+    answers = post.deliver(questions, lambda chunks: map(post.pack, _answers(chunks)), PARCELS)
+    return post.deliver(answers, lambda chunks: [report(_repeats(_joined(chunks)))], schema)
 
 
 def _questions(found: Occurrences, keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -104,19 +107,48 @@ def _questions(found: Occurrences, keys: np.ndarray, buckets: int) -> np.ndarray
     return records
 
 
-def _answers(records: np.ndarray) -> np.ndarray:
+def _answers(chunks: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
     """Add up a bucket's counts and send home everything but the fingerprints that occur once."""
+    held, room, frequent = [], 4 * HIGHEST_COUNT, np.empty(0, np.uint64)
+    for chunk in chunks:
+        held.append(chunk)
+        if sum(map(len, held)) > room:
+            records = _joined(held)
+            totals = _totals(records, frequent)
+            settled = totals == HIGHEST_COUNT
+            frequent = np.union1d(frequent, records["fingerprint"][settled])
+            yield _sent_home(records, totals, settled)
+            held = [records[~settled]]
+            room = max(room, 2 * len(held[0]))
+    records = _joined(held)
+    totals = _totals(records, frequent)
+    yield _sent_home(records, totals, totals != 1)
+
+
+def _totals(records: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """For each record that asks, its fingerprint's count so far; 0 for the others."""
     asking = np.flatnonzero(records["role"] == _ASKS)
-    fingerprints = records["fingerprint"][asking]
-    order = np.argsort(fingerprints)
-    asking, runs = asking[order], run_offsets(fingerprints[order])
-    totals = np.minimum(run_sums(records["count"][asking], runs), np.iinfo(np.uint32).max)
-    records["count"][asking] = np.repeat(totals, np.diff(runs))
-    records = records.take(np.flatnonzero((records["role"] != _ASKS) | (records["count"] > 1)))
-    records["to"] = records["home"]
+    order = np.argsort(fingerprints := records["fingerprint"][asking])
+    asking, fingerprints = asking[order], fingerprints[order]
+    runs = run_offsets(fingerprints)
+    sums = np.minimum(run_sums(records["count"][asking], runs), HIGHEST_COUNT)
+    sums[np.isin(fingerprints[runs[:-1]], frequent)] = HIGHEST_COUNT
+    totals = np.zeros(len(records), np.uint32)
+    totals[asking] = np.repeat(sums, np.diff(runs))
+    return totals
+
+
+def _sent_home(records: np.ndarray, totals: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+    records, totals = records.take(np.flatnonzero(leaving)), totals[leaving]
+    records["to"], records["count"] = records["home"], np.where(totals > 0, totals, records["count"])
     return records
 
 
+def _joined(chunks: Iterable[np.ndarray]) -> np.ndarray:
+    # As plain bytes, numpy copies whole records instead of field after field.
+    return np.concatenate([chunk.view(np.uint8) for chunk in chunks]).view(_RECORD)
+
+
 def _repeats(records: np.ndarray) -> Repeats:
     """Pass each answer on to the occurrences that waited for it."""
     is_tally = records["role"] == _TALLY

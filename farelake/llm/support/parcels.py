@@ -4,7 +4,7 @@ A corpus has a fingerprint for every word. They travel as *parcels*: rows of ``b
 the latter a compressed numpy array of all that one block of text sends to that bucket.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +19,8 @@ PARCELS = "bucket long, records binary"
 # A block is cut into at most so many parcels, or they would be too small to pay off.
 FAN_OUT = 2048
 
+Receiver = Callable[[Iterator[np.ndarray]], Iterable[pa.RecordBatch]]
+
 
 class Post:
     """Sends records of one dtype to the bucket, from 0 to ``buckets - 1``, that their field ``to`` names.
@@ -47,13 +49,13 @@ class Post:
             {"bucket": pa.array(address[offsets[:-1]], pa.int64()), "records": pa.array(parcels, pa.binary())}
         )
 
-    def deliver(self, parcels: DataFrame, receive: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
-        """The rows that ``receive`` makes of each bucket's records, which it gets in no particular order."""
+    def deliver(self, parcels: DataFrame, receive: Receiver, schema: str) -> DataFrame:
+        """The rows that ``receive`` makes of each bucket's records, which it gets in chunks and in no set order."""
         for hop in range(1, len(self._range_widths)):
             parcels = self._forward(parcels, hop)
 
-        def open_bucket(bucket: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([receive(self._unpack(bucket["records"]))])
+        def open_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield from receive(self._unpack(batch["records"]) for batch in batches)
 
         return parcels.groupBy("bucket").applyInArrow(open_bucket, schema)
 
