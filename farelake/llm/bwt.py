@@ -107,10 +107,19 @@ class Merge:
         rows = self._longer.take(rows.take(dealt)).astype(np.intp)
         source, block = np.repeat(np.arange(len(sizes)), sizes).take(dealt), self._block.take(rows)
 
-        # The rows from one source form a part of their block. What was not read stays together, as the rest.
+        # The rows from one source form a part of their block. A part that is the whole block splits nothing.
         parts = run_offsets(block, source)
-        part_sizes, part_block, late = np.diff(parts), block.take(parts[:-1]), late.take(source.take(parts[:-1]))
-        families = run_offsets(part_block)
+        splitting = np.flatnonzero(np.diff(parts) < self._sizes.take(block.take(parts[:-1])))
+        heads = parts.take(splitting)
+        part_sizes = parts.take(splitting + 1) - heads
+        rows = rows.take(ranges(heads, part_sizes))
+        return self._split(rows, part_sizes, block.take(heads), late.take(source.take(heads)), shared)
+
+    def _split(
+        self, rows: np.ndarray, part_sizes: np.ndarray, part_block: np.ndarray, late: np.ndarray, shared: int
+    ) -> tuple[np.ndarray, ...]:
+        """Make each part a block. What was not read stays together, between the early parts and the late ones."""
+        parts, families = offsets_of(part_sizes), run_offsets(part_block)
         firsts, parts_per_block = families[:-1], np.diff(families)
         parents, read = part_block.take(firsts), np.diff(parts.take(families))
         block_starts, rest_sizes = self._starts.take(parents), self._sizes.take(parents) - read
@@ -119,11 +128,9 @@ class Merge:
         rest_starts = shift + parts.take(rest_slots)
         part_starts = np.repeat(shift, parts_per_block) + parts[:-1] + late * np.repeat(rest_sizes, parts_per_block)
 
-        whole = np.repeat((parts_per_block == 1) & (rest_sizes == 0), parts_per_block)
-        part_block[~whole] = self._add_blocks(part_starts[~whole], part_sizes[~whole])
         has_rest = rest_sizes > 0
         self._starts[parents[has_rest]], self._sizes[parents[has_rest]] = rest_starts[has_rest], rest_sizes[has_rest]
-        self._block[rows] = np.repeat(part_block, part_sizes)
+        self._block[rows] = np.repeat(self._add_blocks(part_starts, part_sizes), part_sizes)
         self._move(rows, ranges(part_starts, part_sizes))
 
         starts = np.insert(part_starts, rest_slots[has_rest], rest_starts[has_rest])
