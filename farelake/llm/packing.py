@@ -2,7 +2,8 @@
 
 Pieces of equal length are interchangeable, so the packing is planned on the corpus's histogram of lengths.
 That has at most one entry per possible length, whatever the size of the corpus, and lets every piece
-combine with every other. Each piece then finds its place from its rank among the pieces of its length.
+combine with every other. Each piece then finds its place from its rank in order of length. Ranks are
+counted over range partitions, so the pieces of a frequent length are spread over many tasks.
 
 See Gupta and Ho (1999), and Fleszar and Hindi (2002) for starting each bin with the longest piece.
 """
@@ -10,6 +11,7 @@ See Gupta and Ho (1999), and Fleszar and Hindi (2002) for starting each bin with
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,7 +57,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
     plan = local_table(pieces.sparkSession, _runs_by_length(histogram, capacity), _PLAN)
 
-    ranked = settle(rank_within(lengths, ["length"], ["doc_id", "piece", "key"], "rank"))
+    ranked = settle(rank_within(lengths, [], ["length", "doc_id", "piece", "key"], "rank"))
     run = F.filter("runs", lambda each: each["end_rank"] > F.col("rank"))[0]
     places = (
         join_lookup(ranked.select("key", "length", "rank"), plan, ["length"])
@@ -134,7 +136,9 @@ def _fullest(lengths: Sequence[int], stock: Mapping[int, int], room: int) -> Cou
 
 def _runs_by_length(histogram: Mapping[int, int], capacity: int) -> list[dict]:
     """For each length, which ranks go to which sequences, ``copies`` at a time and from which ``offset`` on."""
-    runs, placed, sequence_id = defaultdict(list), Counter(), 0
+    lengths = sorted(histogram)
+    placed = dict(zip(lengths, accumulate((histogram[length] for length in lengths), initial=0)))
+    runs, sequence_id = defaultdict(list), 0
     for combination, bins in plan_bins(histogram, capacity):
         offset = 0
         for length, copies in sorted(combination.items(), reverse=True):
