@@ -14,6 +14,7 @@ from farelake.llm.support.tasks import block_udf, text_of, with_fields
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
+MIN_EXAMPLES = 5
 
 # How much each feature speaks for boilerplate before any labels are seen. Training starts from here.
 _RULES_OF_THUMB = {
@@ -61,7 +62,8 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_documents: int =
     is spliced from several documents, so that the labeller also sees the label change within a text.
 
     Null labels are ignored, and of conflicting ones the worse holds. Documents below :data:`MIN_WORDS` are left
-    out, as their label says nothing about their lines. Without both kinds, :data:`UNTRAINED_LABELLER` is returned.
+    out, as their label says nothing about their lines. With fewer than :data:`MIN_EXAMPLES` of either kind,
+    :data:`UNTRAINED_LABELLER` is returned.
     """
     verdicts = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     present = verdicts.join(docs.select("doc_id").distinct(), "doc_id", "semi")
@@ -79,7 +81,7 @@ def train_line_labeller(docs: DataFrame, labels: DataFrame, max_documents: int =
         .collect()
     )
     is_bad = np.array([row.quality == 0 for row in sample], np.int64)
-    if is_bad.all() or not is_bad.any():
+    if np.bincount(is_bad, minlength=2).min() < MIN_EXAMPLES:
         return UNTRAINED_LABELLER
     features, _ = from_binary(pa.array([row.features for row in sample], pa.binary()), np.float64)
     features = features.reshape(len(sample), _TRAINING_LINES, len(FEATURES))
