@@ -43,6 +43,8 @@ GROUP_TOKENS = 1 << 18
 
 # Tokens this many times as frequent as a set's usual ones are boilerplate, and do not choose its family.
 _BOILERPLATE_FACTOR = 4
+# Sets are wide rows, so already a small family is worth spreading.
+_HOT_FAMILY_SETS = 100
 
 _SETS = "key long, size long, family long, oddness double, tokens array<long>, probes array<long>"
 _IDENTITY = ["high", "low"]
@@ -147,7 +149,7 @@ def _take_sides(sets: DataFrame, percent: int) -> DataFrame:
     overlap = F.size(F.array_intersect("tokens", "leader.tokens")).cast("long")
     is_leader = F.col("key") == F.col("leader.key")
     return (
-        join_spread(sets, leaders, ["family"])
+        join_spread(sets, leaders, ["family"], min_hot_rows=_HOT_FAMILY_SETS)
         .withColumn("led", is_leader | are_similar(overlap, F.col("size"), F.col("leader.size"), percent))
         .withColumn("side", F.when(F.col("led"), F.col("leader.key")).otherwise(F.col("key")))
         .drop("leader", "oddness")
@@ -201,7 +203,7 @@ def _worth_asking(groups: DataFrame, asks: Column, percent: int) -> DataFrame:
     # Either of two linked sets finds the other, so of two camps that ask, one is enough.
     in_turn = F.when(F.col("holder.asks"), F.col("camp") < F.col("holder.camp"))
     return (
-        matrix.join(questions.hint("shuffle_hash"), "token")
+        join_spread(matrix, questions, ["token"], "inner")
         .where(in_turn.otherwise(F.col("camp") != F.col("holder.camp")))
         .where(100 * F.least("high", "holder.largest") >= percent * F.greatest("low", "holder.smallest"))
         .join(probes, ["token", "camp"])
