@@ -13,8 +13,9 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from farelake.llm.support.arrays import run_offsets
+from farelake.runtime.session import shuffle_partitions
 
-PARCELS = "bucket long, records binary"
+PARCELS = "bucket int, records binary"
 
 # A block is cut into at most so many parcels, or they would be too small to pay off.
 FAN_OUT = 2048
@@ -46,7 +47,7 @@ class Post:
         compress = zstandard.ZstdCompressor(level=1).compress
         parcels = [compress(cells[first:stop].T.tobytes()) for first, stop in pairwise(offsets.tolist())]
         return pa.record_batch(
-            {"bucket": pa.array(address[offsets[:-1]], pa.int64()), "records": pa.array(parcels, pa.binary())}
+            {"bucket": pa.array(address[offsets[:-1]], pa.int32()), "records": pa.array(parcels, pa.binary())}
         )
 
     def deliver(self, parcels: DataFrame, receive: Receiver, schema: str) -> DataFrame:
@@ -57,7 +58,9 @@ class Post:
         def open_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from receive(self._unpack(batch["records"]) for batch in batches)
 
-        return parcels.groupBy("bucket").applyInArrow(open_bucket, schema)
+        # Buckets are few and of one size. Dealt out in turn they load the tasks evenly, which hashing would not.
+        tasks = shuffle_partitions(parcels.sparkSession)
+        return parcels.repartitionById(tasks, "bucket").groupBy("bucket").applyInArrow(open_bucket, schema)
 
     def _forward(self, parcels: DataFrame, hop: int) -> DataFrame:
         def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
