@@ -132,7 +132,7 @@ def _shared_sets(percent: int, repeats: Repeats) -> pa.RecordBatch:
             "key": repeats.documents,
             "size": sizes,
             "family": pa.array(family.view(np.int64), mask=~linkable),
-            "oddness": (sizes - shared + np.bincount(document, 1 / frequency, count)) / sizes,
+            "oddness": (sizes - shared + np.bincount(document, 1 / frequency, count)) / np.maximum(sizes, 1),
             "tokens": to_lists(tokens, offsets),
             "probes": to_lists(tokens[ranges(offsets[:-1], probe_counts)], offsets_of(probe_counts)),
         }
