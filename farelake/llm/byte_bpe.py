@@ -18,16 +18,17 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from farelake.llm.support.arrays import from_binary, offsets_of, run_offsets, to_binary
 from farelake.llm.support.tasks import block_udf, prepare_workers
 from farelake.llm.tokenizing import TOKEN_ID, WordCache
 
 # Pre-tokens: English contractions; letters, digits or other marks, each with one space before; white space.
-SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _BYTES_PER_QUEUE = 1 << 15
 
@@ -154,8 +155,9 @@ def merge_pre_tokens(
 
 
 def _encode_pieces(ranks: Mapping[bytes, int], rank_count: int, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    matches = list(map(SPLIT_PATTERN.findall, pieces))
-    pre_tokens = [match.encode() for of_piece in matches for match in of_piece]
+    # This engine takes the same characters for letters as tiktoken's does; Python's have other Unicode versions.
+    matches = list(map(Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str, pieces))
+    pre_tokens = [match.encode() for of_piece in matches for match, _ in of_piece]
     rounds = run_offsets(offsets_of(np.fromiter(map(len, pre_tokens), np.int64))[:-1] // _BYTES_PER_QUEUE)
     queue = RankQueue(rank_count)
     merged = [merge_pre_tokens(pre_tokens[first:stop], ranks, queue) for first, stop in zip(rounds, rounds[1:])]

@@ -46,7 +46,7 @@ def odd_rows() -> list[Row]:
         (3, " \t\r\n\x0b\x0c "),
         (4, "one"),
         (5, "ONE"),
-        (6, "no break here \x1c \U0001f695 \x00 É é\n\n"),
+        (6, "no\xa0break\N{EM SPACE}here \x1c \N{TAXI} \x00 É é\n\n"),
         (7, f"{prose(3, 40)} {passage} {prose(4, 10)}"),
         (8, f"{passage.replace(' ', '  ')}\t{prose(5, 50)}"),
         (9, f"{prose(6, 30_000)}\n{passage}"),

@@ -19,7 +19,10 @@ from tests.helpers import rows_of
 from tests.llm import corpora
 from tests.llm.corpora import assert_rows, documents, numbered, prose
 
-FRAGMENTS = [*" \n\t\r.,'aZé1Σİ日\x00\x1c\x85\xa0́  　\U0001f695", "  ", "'s", "the", "<|endoftext|>"]
+SPACES = " \n\t\r\x1c\x85\xa0\N{MONGOLIAN VOWEL SEPARATOR}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}"
+# Letters and digits that only recent versions of Unicode have.
+NEWCOMERS = [chr(point) for point in (0x88F, 0x1C89, 0x10D40, 0x11DE0)]
+FRAGMENTS = [*SPACES, *NEWCOMERS, *".,'aZé1Σİ日\x00\N{COMBINING ACUTE ACCENT}\N{TAXI}", "  ", "'s", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=8)
 
 
@@ -30,7 +33,7 @@ def id_lists(encoder, texts):
 
 def as_tiktoken(codec):
     ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, codec.rank_file.splitlines())}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
