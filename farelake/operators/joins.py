@@ -39,9 +39,18 @@ def join_lookup(
 
 
 def join_spread(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", min_hot_rows: int | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    sample: DataFrame | None = None,
+    min_hot_rows: int | None = None,
 ) -> DataFrame:
-    """:func:`join_lookup` for a lookup that grows with the facts, and so is not worth measuring."""
+    """:func:`join_lookup` for a lookup that grows with the facts, and so is not worth measuring.
+
+    Hot keys are looked for in a sample of the facts, or in a cheaper ``sample`` of their keys if the caller has one.
+    """
     if facts.isStreaming:
         # A stream cannot be sampled up front, so every key is treated as hot.
         sides = [side.withColumn(SHARES, F.lit(_STREAM_SHARES)) for side in (facts, lookup)]
@@ -50,7 +59,7 @@ def join_spread(
     # Equal keys must hash alike on both sides, even if one side is int and the other bigint.
     common_types = facts.select(*on).union(lookup.select(*on)).schema
     key_hash = F.xxhash64(*[F.col(key.name).cast(key.dataType) for key in common_types])
-    hot = hot_keys(sample_rows(facts), key_hash, min_hot_rows)
+    hot = hot_keys(sample_rows(facts) if sample is None else sample, key_hash, min_hot_rows)
     if hot is None:
         return facts.join(lookup, list(on), how)
     sides = [side.join(hot, key_hash == F.col(KEY_HASH), "left").drop(KEY_HASH) for side in (facts, lookup)]
