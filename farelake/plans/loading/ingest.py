@@ -5,19 +5,20 @@ In the order of the walk, each month is then held against the store's size and e
 ledger entry. So a stop loses only the months in flight, and a damaged file only its own.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import UTC, date, datetime
 from enum import StrEnum
 from itertools import islice
+from operator import itemgetter
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake import schemas
-from farelake.errors import SPARK_ERRORS, error_summary, is_unreadable_file
+from farelake.errors import SPARK_ERRORS, VerificationError, error_summary, is_unreadable_file
 from farelake.functions.sizes import DEFAULT_BUDGET_BYTES
 from farelake.operators.cleaning import conform, missing_trip_columns
 from farelake.operators.unions import union_all
@@ -29,6 +30,8 @@ from farelake.sources.store import TripStore
 
 MONTHS_IN_FLIGHT = 8
 
+_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in schemas.TRIP_COLUMNS)
+
 
 class Status(StrEnum):
     """What became of a month. Only written months are finished; the others are tried again next time."""
@@ -115,6 +118,7 @@ class _Load:
                     size, recorded = size + outcome.bytes_added, len(entries)
         if entries[recorded:]:
             self._store.put_months({}, entries[recorded:])
+        self._read_back({entry["source_month"]: entry["rows_kept"] for entry in entries if entry["rows_kept"]})
         return local_table(self._store.spark, entries, schemas.LEDGER)
 
     def _check(self, month: date) -> None:
@@ -138,26 +142,37 @@ class _Load:
                 yield month
 
     def _stage(self, month: date, folder: Location) -> _Outcome:
-        """Write the month's complete rows, and count what was read and what can be read back."""
+        """Write the month's complete rows, and count on the way what is read and what is written."""
         if not (landed := self._landing.read(month)):
             return _Outcome(month, Status.EMPTY, rows_read=0, rows_kept=0, rows_dropped=0, tip_sum=0.0)
-        seen = Observation()
-        trips = union_all(map(conform, landed)).observe(seen, F.count("*").alias("rows"))
+        counts = Observation()
+        trips = union_all(map(conform, landed)).observe(
+            counts,
+            F.expr("count(*) AS read"),
+            F.expr(f"count_if({_COMPLETE}) AS kept"),
+            F.expr(f"sum(if({_COMPLETE}, tip_amount, 0)) AS tips"),
+        )
         try:
-            write_parquet(trips.dropna(), folder)
+            write_parquet(trips.where(_COMPLETE), folder)
         except SPARK_ERRORS as error:
             if not is_unreadable_file(error):
                 raise
             return _Outcome(month, Status.FAILED, error_summary(error))
-        written = self._store.spark.read.schema(schemas.TRIPS).parquet(folder.pattern)
-        [(kept, tips)] = written.selectExpr("count(*)", "zeroifnull(sum(tip_amount))").collect()
-        read = seen.get["rows"]
+        read, kept, tips = itemgetter("read", "kept", "tips")(counts.get)
         return _Outcome(
             month,
             Status.WRITTEN if kept else Status.EMPTY,
             rows_read=read,
             rows_kept=kept,
             rows_dropped=read - kept,
-            tip_sum=tips,
+            tip_sum=tips or 0.0,
             bytes_added=self._store.month_weight(folder, self._landed_bytes[month]) if kept else 0,
         )
+
+    def _read_back(self, written: Mapping[date, int]) -> None:
+        """Check that a reader of the store finds as many rows as were written for each month."""
+        if not written:
+            return
+        trips = self._store.trips().where(F.col("source_month").isin(list(written)))
+        if (found := dict(trips.groupBy("source_month").count().collect())) != written:
+            raise VerificationError(f"wrote {written} rows, but the store holds {found}")

@@ -15,6 +15,7 @@ from pyspark.sql.types import LongType, StructType
 from farelake.errors import SPARK_ERRORS, error_summary
 from farelake.functions.clock import from_micros
 from farelake.functions.numbers import floor_div
+from farelake.operators.cleaning import conform
 from farelake.operators.months import distinct_months
 from farelake.runtime.filesystem import Location
 from farelake.runtime.session import session_settings
@@ -87,11 +88,14 @@ class FolderLanding(Landing):
 
 
 class TableLanding(Landing):
-    """Staging tables that carry a ``source_month``, described by a catalog with one row per month."""
+    """Staging tables that carry a ``source_month``, described by a catalog with one row per month.
+
+    A table has one schema for all its months, so it is brought into the stored types once.
+    """
 
     def __init__(self, catalog: DataFrame, tables: Sequence[DataFrame]) -> None:
         self._catalog = catalog
-        self._tables = [(table, distinct_months(table, "source_month")) for table in tables]
+        self._tables = [(conform(rows, ["source_month"]), distinct_months(rows, "source_month")) for rows in tables]
 
     def months(self) -> list[date]:
         return sorted(self._described, reverse=True)
