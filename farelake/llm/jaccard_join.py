@@ -35,6 +35,7 @@ from farelake.llm.support.texts import Texts
 from farelake.llm.token_groups import are_similar, open_groups, store_groups
 from farelake.operators.components import connected_components
 from farelake.operators.joins import join_lookup, join_spread
+from farelake.operators.skew import sample_rows
 from farelake.runtime.scratch import release
 
 # A group holds about so many sets, or fewer if they have more tokens than this together.
@@ -45,6 +46,7 @@ GROUP_TOKENS = 1 << 18
 _BOILERPLATE_FACTOR = 4
 # Sets are wide rows, so already a small family is worth spreading.
 _HOT_FAMILY_SETS = 100
+_SIEVE_MASK = (1 << 20) - 1
 
 _SETS = "key long, size long, family long, oddness double, tokens array<long>, probes array<long>"
 _IDENTITY = ["high", "low"]
@@ -180,30 +182,39 @@ def _merge_sides(groups: DataFrame, percent: int) -> Iterator[DataFrame]:
     """Tables of ``side`` and the side it has ``merged`` into, to be applied one after the other."""
     is_first = F.col("share") == 0
     within = groups.where("mixed").select(F.col("id").alias("asker"), F.col("id").alias("holder"))
-    among_first = _worth_asking(groups.where(is_first), F.lit(True), percent)
+    among_first = _worth_asking(groups.where(is_first), percent)
     merged = _connect(groups, among_first.union(within), percent)
     yield merged
     if not groups.where(~is_first).isEmpty():
-        pairs = _worth_asking(_relabel(groups, merged), ~is_first, percent)
+        pairs = _worth_asking(_relabel(groups, merged), percent, askers=~is_first)
         yield _connect(groups, pairs, percent, merged)
 
 
-def _worth_asking(groups: DataFrame, asks: Column, percent: int) -> DataFrame:
-    """The ids of each ``asker`` and each ``holder`` of one of its probes, unless both are all of one side."""
+def _worth_asking(groups: DataFrame, percent: int, askers: Column | None = None) -> DataFrame:
+    """The ids of each ``asker`` and each ``holder`` of one of its probes, unless both are all of one side.
+
+    All groups ask, or only those that ``askers`` picks.
+    """
     camp = F.struct("mixed", F.when(F.col("mixed"), F.col("id")).otherwise(F.col("side")).alias("name"))
-    groups = groups.withColumns({"camp": camp, "asks": asks})
+    groups = groups.withColumns({"camp": camp, "asks": F.lit(True) if askers is None else askers})
     probes = groups.where("asks").select(
         F.explode("probes").alias("token"), F.col("id").alias("asker"), "camp", "smallest", "largest"
     )
     matrix = groups.select(
         F.explode("union").alias("token"), F.struct("id", "camp", "asks", "smallest", "largest").alias("holder")
     )
+    sample = sample_rows(groups).select(F.explode("union").alias("token"))
+    if askers is not None:
+        # Few groups ask, so most of the matrix can go before the shuffle. The mask bounds the broadcast.
+        low_bits = F.col("token").bitwiseAND(_SIEVE_MASK)
+        sieve = F.broadcast(probes.select(low_bits.alias("asked")).distinct())
+        matrix = matrix.join(sieve, low_bits == F.col("asked"), "semi")
     # A camp asks once for all its groups, so that they never meet each other in the join.
     questions = probes.groupBy("token", "camp").agg(F.min("smallest").alias("low"), F.max("largest").alias("high"))
     # Either of two linked sets finds the other, so of two camps that ask, one is enough.
     in_turn = F.when(F.col("holder.asks"), F.col("camp") < F.col("holder.camp"))
     return (
-        join_spread(matrix, questions, ["token"], "inner")
+        join_spread(matrix, questions, ["token"], "inner", sample=sample)
         .where(in_turn.otherwise(F.col("camp") != F.col("holder.camp")))
         .where(100 * F.least("high", "holder.largest") >= percent * F.greatest("low", "holder.smallest"))
         .join(probes, ["token", "camp"])

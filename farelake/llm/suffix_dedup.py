@@ -42,7 +42,7 @@ from farelake.operators.joins import join_lookup, join_spread
 from farelake.runtime.scratch import release
 
 BUCKET_BYTES = 1 << 19
-SHARDS_PER_BUCKET = 4
+SHARDS_PER_BUCKET = 8
 SEGMENTS_PER_ANCHOR = 1024
 
 _SLICE_BYTES = 1 << 17
