@@ -32,11 +32,13 @@ def resize_folder(spark: SparkSession, source: str, target: str, band: SizeBand
     """Publish the source's rows at ``target`` in files within the band; one per partition may stay smaller.
 
     Returns each file's ``file_name``, measured ``size_bytes``, ``size_class``, ``row_count`` and the ``pass_no``
-    that wrote it, 0 for a copy. An unreadable file is copied too. The source is left as it is.
+    that wrote it, 0 for a copy. An unreadable file is copied too, and one without rows is left out.
+    The source is left as it is.
     """
     require_apart(spark, source, target)
     require_settled(folder := Location(spark, source))
     files, rows_read = read_footers(data_files(folder), base_folder(folder))
+    files = files.where(~F.col("rows").eqNullSafe(0))
     with publishing(spark, target, Replaces.EVERYTHING) as staged:
         finished = union_all(_settle_in_passes(files, base_folder(folder), staged, band))
         outputs, written = materialize_with(finished, rows=F.sum("rows"))
