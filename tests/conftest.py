@@ -16,6 +16,7 @@ def spark() -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.default.parallelism", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")

@@ -27,6 +27,10 @@ def skewed_key(draw):
     return draw.choice(["hot"] * 6 + ["a", "b", None])
 
 
+def askers_and_offers(askers, offers):
+    return askers.withColumn("is_offer", F.lit(False)).union(offers.withColumn("is_offer", F.lit(True)))
+
+
 def by_key(rows):
     groups = defaultdict(list)
     for key, value in rows:
@@ -53,7 +57,7 @@ class TestOnLargeGroups:
         burst = spark.range(8000, 16_000).selectExpr("1 AS key", "id AS at")
         for swept in (
             timeline.count_neighbours(burst, ["key"], 1000),
-            timeline.wait_for_next(burst, burst, ["key"], 24_000),
+            timeline.wait_for_next(askers_and_offers(burst, burst), ["key"], 24_000),
         ):
             assert swept.groupBy(F.spark_partition_id()).agg(F.max(swept.columns[-1])).count() > 2
 
@@ -120,7 +124,8 @@ def test_union_keeps_repeats_and_refuses_other_types(spark):
 def test_wait_for_next(spark):
     draw = random.Random(3)
     askers, offers = ([(draw.choice([1, 1, 2]), draw.randint(-400, 400)) for _ in range(n)] for n in (400, 90))
-    waits = timeline.wait_for_next(*(table(spark, "key int, at long", rows) for rows in (askers, offers)), ["key"], 10)
+    events = askers_and_offers(*(table(spark, "key int, at long", rows) for rows in (askers, offers)))
+    waits = timeline.wait_for_next(events, ["key"], 10)
     expected = [
         (key, at, count, min((t - at for k, t in offers if k == key and 0 < t - at <= 10), default=None))
         for (key, at), count in Counter(askers).items()
