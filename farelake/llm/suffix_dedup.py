@@ -2,9 +2,10 @@
 
 One transform of a whole corpus fits no task, so the corpus is first dealt out such that equal windows meet.
 A window's *anchor* is the lowest hash among its shorter substrings, and neighbouring windows with one anchor
-form a *segment*. Equal windows have equal anchors, hence:
+form a *segment*. Its *core* is that substring widened to over half the window, towards the side with more room.
+Equal windows have equal anchors and equal cores, hence:
 
-- a segment whose anchor occurs nowhere else holds no repeat, and is left out;
+- a window whose core occurs nowhere else is no repeat, and is left out;
 - identical segments are repeats from end to end, and only one of them goes on;
 - the other segments go to a bucket by their anchor. Each shard of a bucket is transformed by a task of its own,
   and the transforms are merged. The merge's common prefixes give the repeated intervals.
@@ -22,18 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm import bwt
-from farelake.llm.support.arrays import (
-    from_binary,
-    merge_intervals,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-    run_sums,
-    to_lists,
-    to_structs,
-)
-from farelake.llm.support.hashing import RabinKarp
+from farelake.llm.anchors import anchored_runs
+from farelake.llm.support.arrays import from_binary, merge_intervals, run_offsets, run_sums, to_lists, to_structs
 from farelake.llm.support.keys import Keyed
 from farelake.llm.support.spans import SPANS, from_spans, or_no_spans, to_spans
 from farelake.llm.support.tasks import block_udf, settle, text_of, with_fields
@@ -47,7 +38,7 @@ SEGMENTS_PER_ANCHOR = 1024
 
 _SLICE_BYTES = 1 << 17
 _NARROWING = 8
-_CUTS = "array<struct<offset: long, length: long, anchor: long, echoes: boolean>>"
+_RUNS = "array<struct<segment: int, start: int, stop: int, anchor: long, core: long, echoes: boolean>>"
 _SHARDS = "bucket long, digests array<binary>, lengths array<long>, transform binary"
 
 
@@ -64,23 +55,25 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("a repeat needs at least one byte")
     keyed = Keyed.of(docs)
-    segments = reduce(DataFrame.unionByName, _segments(keyed.select(data=text_of().cast("binary")), min_bytes))
-    intervals = (
+    levels = list(_segments(keyed.select(data=text_of().cast("binary")), min_bytes))
+    segments = reduce(DataFrame.unionByName, levels)
+    intervals = settle(
         join_spread(segments.select("key", "offset", "digest"), _repeats(segments, min_bytes), ["digest"], "inner")
         .select("key", "offset", F.inline("spans"))
         .withColumns({edge: F.col("offset") + F.col(edge) for edge in ("start", "stop")})
         .groupBy("key")
         .agg(F.collect_list(F.struct("start", "stop")).alias("removed"))
     )
+    release(*levels)
     cut = block_udf(_cut_bytes, f"kept_bytes binary, n_bytes long, n_removed long, n_spans long, removed {SPANS}")
-    result = with_fields(keyed.attach(settle(intervals)), cut(text_of(), or_no_spans("removed")))
+    result = with_fields(keyed.attach(intervals), cut(text_of(), or_no_spans("removed")))
     return result.withColumn("text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
 def _segments(texts: DataFrame, width: int) -> Iterator[DataFrame]:
     """Tables of segments that together hold every window that may be repeated, and no crowded anchor."""
     choices = max(1, width - width // _NARROWING)
-    segments = _first_segments(texts, width, choices)
+    segments = _segments_with_company(_slices(texts, width), width, choices)
     while choices > 1:
         variants = segments.groupBy("anchor").agg(F.count_distinct("digest").alias("variants"))
         crowded = settle(variants.where(F.col("variants") > SEGMENTS_PER_ANCHOR).select("anchor"))
@@ -88,44 +81,45 @@ def _segments(texts: DataFrame, width: int) -> Iterator[DataFrame]:
             break
         yield join_lookup(segments, crowded, ["anchor"], "anti")
         choices = max(1, choices // _NARROWING)
-        pieces = join_lookup(segments, crowded, ["anchor"], "semi").withColumnRenamed("offset", "base")
-        finer = settle(_with_bytes(_cut(pieces, width, choices)))
-        segments = settle(_with_company(finer))
+        pieces = join_lookup(segments, crowded, ["anchor"], "semi").select("key", F.col("offset").alias("base"), "data")
+        segments = _segments_with_company(pieces, width, choices)
     yield segments
 
 
-def _first_segments(texts: DataFrame, width: int, choices: int) -> DataFrame:
-    """Only the anchors of the whole corpus are shuffled. Bytes are fetched for the segments that have company."""
-    slices = (
+def _slices(texts: DataFrame, width: int) -> DataFrame:
+    """The texts in pieces of bounded size, which overlap so that each window is in exactly one."""
+    return (
         texts.where(F.length("data") >= width)
         .withColumn("base", F.explode(F.sequence(F.lit(0), F.length("data") - width, F.lit(_SLICE_BYTES))))
         .withColumn("data", F.substring("data", F.col("base") + 1, _SLICE_BYTES + width - 1))
     )
-    cuts = settle(_cut(slices, width, choices).drop("data"))
-    listed = F.collect_list(F.struct("offset", "length", "anchor"))
-    wanted = settle(_with_company(cuts).groupBy("key", "base").agg(listed.alias("cuts")))
-    release(cuts)
-    fetched = slices.join(wanted.hint("shuffle_hash"), ["key", "base"])
-    return settle(_with_bytes(fetched.select("key", "base", "data", F.inline("cuts"))))
 
 
-def _cut(pieces: DataFrame, width: int, choices: int) -> DataFrame:
-    """A row for each segment of each piece of ``data``, which lies at ``base`` in its document."""
-    cuts = block_udf(partial(_anchored_runs, width, choices), _CUTS, _SLICE_BYTES)
-    return pieces.withColumn("cuts", cuts(F.col("data"))).select("key", "base", "data", F.inline("cuts"))
+def _segments_with_company(pieces: DataFrame, width: int, choices: int) -> DataFrame:
+    """Cut pieces of ``data``, each at ``base`` in its document, into segments of the windows whose core recurs.
 
-
-def _with_company(segments: DataFrame) -> DataFrame:
-    """The segments whose anchor is in another segment too, or twice in their own."""
-    shared = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.bool_or("echoes")).alias("shared"))
-    return join_spread(segments.drop("echoes"), shared.where("shared").select("anchor"), ["anchor"], "semi")
-
-
-def _with_bytes(cuts: DataFrame) -> DataFrame:
-    """Each segment with just its own ``data``, their ``digest`` and their ``offset`` in the document."""
-    data = F.substring("data", F.col("offset").cast("int") + 1, F.col("length").cast("int"))
-    placed = cuts.withColumns({"data": data, "offset": F.col("base") + F.col("offset")}).drop("base")
-    return placed.withColumn("digest", F.unhex(F.sha2("data", 256)))
+    Only hashes are shuffled to find these. Each then gets its own ``data``, their ``digest`` and their ``offset``.
+    """
+    cut = block_udf(partial(anchored_runs, width, choices), _RUNS, _SLICE_BYTES)
+    runs = settle(pieces.withColumn("runs", cut(F.col("data"))).select("key", "base", F.inline("runs")))
+    cores = runs.groupBy("core").agg(((F.count("*") > 1) | F.bool_or("echoes")).alias("recurs"))
+    wanted = settle(
+        join_spread(runs, cores.where("recurs").select("core"), ["core"], "semi")
+        .groupBy("key", "base", "segment", "anchor")
+        .agg(F.min("start").alias("start"), (F.max("stop") - F.min("start")).alias("length"))
+        .groupBy("key", "base")
+        .agg(F.collect_list(F.struct("anchor", "start", "length")).alias("segments"))
+    )
+    release(runs)
+    segments = settle(
+        pieces.join(wanted.hint("shuffle_hash"), ["key", "base"])
+        .select("key", "base", "data", F.inline("segments"))
+        .withColumn("data", F.substring("data", F.col("start") + 1, F.col("length")))
+        .withColumns({"offset": F.col("base") + F.col("start"), "digest": F.unhex(F.sha2("data", 256))})
+        .drop("base", "start")
+    )
+    release(wanted)
+    return segments
 
 
 def _repeats(segments: DataFrame, width: int) -> DataFrame:
@@ -151,38 +145,9 @@ def _repeats(segments: DataFrame, width: int) -> DataFrame:
         .groupBy("bucket")
         .applyInArrow(lambda shards: _merge_shards(shards, width), f"digest binary, spans {SPANS}")
     )
-    return settle(merged.where(F.isnotnull("digest"))).union(copied)
-
-
-def _anchored_runs(width: int, choices: int, column: pa.Array) -> pa.Array:
-    """Cut pieces of at least ``width`` bytes into segments. A window picks its anchor from ``choices`` substrings."""
-    data, offsets = from_binary(column)
-    hashes = RabinKarp(data).windows(width - choices + 1)
-    anchors, reach = hashes, 1
-    while reach < choices:
-        step = min(reach, choices - reach)
-        anchors, reach = np.minimum(anchors[:-step], anchors[step:]), reach + step
-
-    ends = offsets[1:] - width + 1
-    edges = np.union1d(run_offsets(anchors), np.concatenate([offsets[:-1], ends]))
-    piece = np.searchsorted(offsets, edges[:-1], side="right") - 1
-    # Runs that straddle two pieces go. In periodic text a run can be of any length, so long ones are divided.
-    parts = np.where(edges[:-1] < ends[piece], -(-np.diff(edges) // width), 0)
-    run = owners(offsets_of(parts))
-    starts, piece = edges[run] + width * ranges(np.zeros_like(parts), parts), piece[run]
-    windows, anchors = np.minimum(edges[run + 1] - starts, width), anchors[starts]
-
-    # Two windows of one segment can only be equal if its anchor occurs twice within a window's length.
-    low = np.flatnonzero(hashes <= anchors.max())
-    low = low[np.argsort(hashes[low], kind="stable")]
-    echoing = hashes[low[1:]][(np.diff(hashes[low]) == 0) & (np.diff(low) < width)]
-    cuts = to_structs(
-        offset=starts - offsets[piece],
-        length=windows + width - 1,
-        anchor=anchors.view(np.int64),
-        echoes=np.isin(anchors, echoing),
-    )
-    return to_lists(cuts, np.searchsorted(piece, np.arange(len(offsets))))
+    repeats = settle(merged.where(F.isnotnull("digest")).union(copied))
+    release(distinct)
+    return repeats
 
 
 def _transform_shard(shard: pa.Table) -> pa.Table:

@@ -1,11 +1,16 @@
 """Rabin-Karp hashes of stretches of a sequence, modulo 2**64."""
 
+from functools import cache
+
 import numpy as np
 
 # Two unrelated odd multipliers; each gives its own family of hashes.
 FIRST_BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xD1342543DE82EF95
 
+# A worker keeps so many powers of each base, which is enough for all but very long sequences.
+_KEPT_POWERS = 1 << 19
+
 
 class RabinKarp:
     """The polynomial hash of any stretch of the values, from one table of prefix sums.
@@ -24,10 +29,21 @@ class RabinKarp:
 
     def windows(self, width: int) -> np.ndarray:
         """The hash of the ``width`` values from each position that has so many ahead."""
-        return _scramble((self._prefix[width:] - self._prefix[:-width]) * self._powers[width:])
+        hashes = self._prefix[width:] - self._prefix[:-width]
+        hashes *= self._powers[width:]
+        return _scramble(hashes)
 
 
 def _powers(base: int, count: int) -> np.ndarray:
+    return _kept_powers(base)[:count] if count <= _KEPT_POWERS else _computed_powers(base, count)
+
+
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    return _computed_powers(base, _KEPT_POWERS)
+
+
+def _computed_powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count, base, np.uint64)
     factors[:1] = 1
     return np.cumprod(factors, out=factors)

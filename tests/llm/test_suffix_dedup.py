@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -10,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farelake.llm import bwt, queries, suffix_dedup
+from farelake.llm.anchors import anchored_runs
 from farelake.llm.suffix_dedup import remove_repeated_bytes
 from farelake.llm.support.arrays import from_binary
 from tests.helpers import rows_of
@@ -53,6 +55,33 @@ def test_a_merge_sorts_the_suffixes_and_knows_their_common_prefixes(shards, dept
     assert merge.common_prefix[1:-1].tolist() == [len(commonprefix(pair)) for pair in zip(merged, merged[1:])]
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.data(), st.integers(1, 12))
+def test_every_repeated_window_has_a_recurring_core_and_one_anchor(data, width):
+    choices = data.draw(st.integers(1, width))
+    pieces = data.draw(st.lists(st.text("ab", min_size=width, max_size=60), min_size=1, max_size=4))
+    runs = anchored_runs(width, choices, pa.array(pieces)).to_pylist()
+    windows = Counter(piece[at : at + width] for piece in pieces for at in range(len(piece) - width + 1))
+    cores = Counter(run["core"] for of_piece in runs for run in of_piece)
+    passed_on = {
+        (number, at, piece[at : at + width], run["anchor"])
+        for number, (piece, of_piece) in enumerate(zip(pieces, runs))
+        for run in of_piece
+        if run["echoes"] or cores[run["core"]] > 1
+        for at in range(run["start"], run["stop"] - width + 1)
+    }
+    meetings = Counter((window, anchor) for _, _, window, anchor in passed_on if windows[window] > 1)
+    repeated = [(window, count) for window, count in windows.items() if count > 1]
+    assert sorted((window, count) for (window, _), count in meetings.items()) == sorted(repeated)
+
+
+def test_a_shared_passage_of_half_a_window_gives_no_common_core():
+    passage = prose(1, 60).encode()[:200]
+    pieces = [prose(seed, 200).encode() + passage + prose(seed + 1, 200).encode() for seed in (2, 4)]
+    first, second = ({run["core"] for run in runs} for runs in anchored_runs(400, 350, pa.array(pieces)).to_pylist())
+    assert not first & second
+
+
 def test_overlaps_count_and_a_cut_may_break_a_character(spark):
     result = remove_repeated_bytes(numbered(spark, ["xaaaaay", "1abcé", "2abcè", "ab", "cd", "abcd"]), 4)
     kept = [("xy", 1), ("1�", 1), ("2�", 1), ("ab", 0), ("cd", 0), ("abcd", 0)]
