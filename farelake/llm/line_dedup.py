@@ -30,7 +30,7 @@ def remove_common_lines(docs: DataFrame, min_documents: int = 10, min_length: in
         .select("key", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length(F.left("line", F.lit(min_length))) >= min_length)
-        .withColumn("line", F.translate("line", ascii_uppercase, ascii_lowercase))
+        .withColumn("line", _ascii_lower(F.col("line")))
         .select("key", "position", F.xxhash64("line").alias("high"), F.xxhash64(F.lit(1), "line").alias("low"))
     )
     common = settle(
@@ -60,6 +60,12 @@ def remove_common_lines(docs: DataFrame, min_documents: int = 10, min_length: in
     )
 
 
+def _ascii_lower(line: Column) -> Column:
+    """A-Z in lower case. ``lower`` is much faster than ``translate``, but would change other letters too."""
+    is_ascii = F.length(line) == F.octet_length(line)
+    return F.when(is_ascii, F.lower(line)).otherwise(F.translate(line, ascii_uppercase, ascii_lowercase))
+
+
 def _reassemble(lines: Column, dropped: Column) -> Column:
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
     return F.concat_ws("\n", F.transform(staying, lambda position: F.get(lines, position)))

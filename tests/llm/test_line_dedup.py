@@ -16,6 +16,12 @@ def test_lines_are_compared_without_ascii_case_and_padding(spark):
     )
 
 
+def test_only_ascii_letters_lose_their_case(spark):
+    texts = ["5 K", "5 k", "5 \N{KELVIN SIGN}", "CAFé", "café", "cafÉ"]
+    result = remove_common_lines(numbered(spark, texts), min_documents=2)
+    assert_rows(result, ["text"], [("",)] * 4 + [("5 \N{KELVIN SIGN}",), ("cafÉ",)])
+
+
 def test_the_threshold_is_inclusive_and_short_lines_stay(spark):
     result = remove_common_lines(numbered(spark, ["ten\nnine\néé"] * 9 + ["ten\néé"]), min_length=3)
     assert_rows(result, ["text"], [("nine\néé",)] * 9 + [("éé",)])
