@@ -105,6 +105,19 @@ def test_crowded_anchors_are_cut_again_without_loss(spark, monkeypatch, width):
     assert_rows(remove_repeated_bytes(documents(spark, rows), width), COLUMNS, expected_rows(rows, width))
 
 
+def test_a_document_of_many_slices_fits_in_memory(spark, monkeypatch):
+    """One copy of the text for each of its slices would take 16 GB."""
+    monkeypatch.setattr(suffix_dedup, "_SLICE_BYTES", 256)
+    # Random digits, made up for the test. Only the passage occurs twice.
+    rng = random.Random(0)
+    passage, first, second = (rng.randbytes(length // 2).hex() for length in (1000, 1_000_000, 1_000_000))
+    result = remove_repeated_bytes(numbered(spark, [f"{first}({passage}){second}[{passage}]"]))
+    [(n_bytes, removed, text)] = rows_of(result, "n_bytes", "removed", "text")
+    assert n_bytes == 2_002_004
+    assert removed == [{"start": 1_000_001, "stop": 1_001_001}, {"start": 2_001_003, "stop": 2_002_003}]
+    assert text == f"{first}(){second}[]"
+
+
 def test_empty_table(spark):
     assert rows_of(remove_repeated_bytes(numbered(spark, [])), *COLUMNS) == []
 
